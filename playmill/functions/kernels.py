@@ -1,0 +1,126 @@
+"""Dense linear algebra on one Arrow batch: best dot products, and small linear systems.
+
+The module is shipped to executors by value, so they need numpy and pyarrow but not this package.
+"""
+
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Scores are computed in tiles that stay in the processor's cache.
+QUERY_TILE = 512
+FIRST_TARGET_TILE = 256
+LARGEST_TARGET_TILE = 2048
+# Covers the difference between a matrix product and a left-to-right sum of the same terms.
+RELATIVE_SLACK = 1e-12
+# Columns that steer a search and are not part of its result.
+SEARCH_COLUMNS = ("features", "floor", "excluded", "block", "shard")
+
+
+def as_matrix(vectors: pa.Array | pa.ChunkedArray, length: int = -1) -> np.ndarray:
+    """A column of equally long lists as a matrix of doubles; an empty one needs the ``length``."""
+    if isinstance(vectors, pa.ChunkedArray):
+        vectors = vectors.combine_chunks()
+    return np.asarray(vectors.flatten(), dtype=np.float64).reshape(len(vectors), length)
+
+
+def solve_ridge(sums: pa.Array, penalties: pa.Array, shared_gram: np.ndarray) -> pa.Array:
+    """Solve ``(gram + shared_gram + penalty * I) x = moments`` for every row.
+
+    A row of ``sums`` holds the moments followed by the upper triangle of its Gram matrix.
+    """
+    length = len(shared_gram)
+    moments, triangles = np.hsplit(as_matrix(sums), [length])
+    rows, columns = np.triu_indices(length)
+    systems = np.empty((len(sums), length, length))
+    systems[:, rows, columns] = systems[:, columns, rows] = triangles
+    systems += shared_gram + np.asarray(penalties)[:, None, None] * np.eye(length)
+    solutions = np.linalg.solve(systems, moments[:, :, None])
+    offsets = np.arange(len(sums) + 1, dtype=np.int32) * length
+    return pa.ListArray.from_arrays(offsets, solutions.ravel())
+
+
+def _carried(table: pa.Table) -> pa.Table:
+    return table.select([name for name in table.column_names if name not in SEARCH_COLUMNS])
+
+
+class TargetBlock:
+    """A bounded, non-empty table of ``key``, ``features`` and further columns to search in."""
+
+    def __init__(self, targets: pa.Table, key: str):
+        targets = targets.sort_by(key)
+        self.carried = _carried(targets)
+        self.ids = np.asarray(targets[key])
+        self.vectors = as_matrix(targets["features"])
+        self.norms = np.linalg.norm(self.vectors, axis=1)
+        self.longest_first = np.lexsort((*self.vectors.T, -self.norms))
+        places = np.arange(len(self.ids))
+        starts_run = np.r_[True, np.diff(self.vectors[self.longest_first], axis=0).any(axis=1)]
+        self.earlier_copies = places - np.maximum.accumulate(places * starts_run)
+
+    def best(self, queries: pa.Table, k: int, names: list[str]) -> Iterator[pa.Table]:
+        """Each query's ``k`` best targets: its own columns, the rank, the target's, the score.
+
+        Ties go to the lower id. The ids in a query's ``excluded`` list are passed over, and so
+        may be targets that score below its ``floor``.
+        """
+        for start in range(0, max(len(queries), 1), QUERY_TILE):
+            tile = queries.slice(start, QUERY_TILE)
+            rows, targets, scores, ranks = self._best_for_tile(
+                as_matrix(tile["features"], self.vectors.shape[1]),
+                k,
+                np.asarray(tile["floor"]),
+                tile["excluded"].combine_chunks(),
+            )
+            own = _carried(tile).take(rows)
+            columns = [*own.columns, ranks, *self.carried.take(targets).columns, scores]
+            yield pa.table(columns, names=names)
+
+    def _best_for_tile(self, queries, k, floors, excluded):
+        barred_counts = np.asarray(excluded.value_lengths().fill_null(0))
+        barred_rows = np.repeat(np.arange(len(queries)), barred_counts)
+        barred = np.zeros((len(queries), len(self.ids) if len(barred_rows) else 0), dtype=bool)
+        barred[barred_rows, np.searchsorted(self.ids, np.asarray(excluded.flatten()))] = True
+
+        # Among targets that tie for certain, only the lowest `depth` ids can be listed. That
+        # settles zero queries at once, and drops surplus copies of one target vector.
+        depth = min(k + barred_counts.max(initial=0), len(self.ids))
+        norms = np.linalg.norm(queries, axis=1)
+        rows, targets = np.nonzero(np.outer(norms == 0, np.ones(depth, dtype=bool)))
+        remaining = self.longest_first[self.earlier_copies < depth]
+
+        slack = RELATIVE_SLACK * norms * self.norms.max()
+        leaders = np.repeat(floors[:, None], k, axis=1)
+        active, width = np.flatnonzero(norms), FIRST_TARGET_TILE
+        while len(remaining) and len(active):
+            tile, remaining = remaining[:width], remaining[width:]
+            width = min(2 * width, LARGEST_TARGET_TILE)
+            bars = leaders[:, 0] - slack
+            active = active[norms[active] * self.norms[tile[0]] >= bars[active]]
+            scores = queries[active] @ self.vectors[tile].T
+            reaches_bar = scores.max(axis=1) >= bars[active]
+            improved, scores = active[reaches_bar], scores[reaches_bar]
+            if barred.size:
+                scores[barred[np.ix_(improved, tile)]] = -np.inf
+            leaders[improved] = np.partition(np.hstack([leaders[improved], scores]), -k)[:, -k:]
+            at_row, at_target = np.nonzero(scores >= (leaders[:, 0] - slack)[improved, None])
+            rows, targets = np.r_[rows, improved[at_row]], np.r_[targets, tile[at_target]]
+            if len(rows) > QUERY_TILE * LARGEST_TARGET_TILE:
+                rows, targets, _, _ = self._rank(queries, rows, targets, k, barred)
+        return self._rank(queries, rows, targets, k, barred)
+
+    def _rank(self, queries, rows, targets, k, barred):
+        """Score candidates left to right, so that equal vectors tie exactly; keep the best."""
+        if barred.size:
+            allowed = ~barred[rows, targets]
+            rows, targets = rows[allowed], targets[allowed]
+        scores = sum((queries[rows] * self.vectors[targets]).T, np.zeros(len(rows)))
+        order = np.lexsort((targets, -scores, rows))
+        ranks = np.arange(1, len(rows) + 1) - np.searchsorted(rows[order], rows[order])
+        kept = order[ranks <= k]
+        return rows[kept], targets[kept], scores[kept], ranks[ranks <= k].astype(np.int32)
