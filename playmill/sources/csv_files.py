@@ -8,11 +8,12 @@ from playmill.operators.lookup import Dimension, attach
 from playmill.operators.ordering import running_sum
 from playmill.runtime import pin
 
-# RFC 4180 quoting. Spark's defaults would trim text, treat backslashes as escapes and rewrite
-# line breaks inside values.
+# RFC 4180 quoting. Spark's defaults would trim text, treat backslashes and NUL characters as
+# escapes and rewrite line breaks inside values.
 LOSSLESS_CSV = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

@@ -1,13 +1,17 @@
 """Helpers for building input tables and comparing results."""
 
+import io
 import math
 import os
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from playmill import schemas
+from playmill.sources.commits import Commits
 
 TABLES = {
     "plays": schemas.PLAYS,
@@ -117,3 +122,57 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     differences = [pair for pair in zip(found, wanted) if not _close(*pair)]
     assert not differences, f"{len(differences)} rows differ; found and wanted: {differences[0]}"
     assert len(found) == len(wanted)
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text, with nothing abbreviated."""
+    text = io.StringIO()
+    with redirect_stdout(text):
+        result.explain("formatted")
+    return text.getvalue()
+
+
+def vectors_of(rows: DataFrame) -> dict[int, list[float]]:
+    return {row[0]: row.features for row in rows.collect()}
+
+
+def best_by_brute_force(users: dict, songs: dict, k: int, heard=frozenset()) -> list[tuple]:
+    """(user, rank, song, score) from scoring every pair, in order of user and rank."""
+    ids, columns = sorted(songs), np.array([songs[song] for song in sorted(songs)]).T
+    rows = []
+    for user in sorted(users):
+        scores = sum(weight * column for weight, column in zip(users[user], columns))
+        order = [i for i in np.argsort(-scores, kind="stable") if (user, ids[i]) not in heard]
+        rows += [(user, rank, ids[i], float(scores[i])) for rank, i in enumerate(order[:k], 1)]
+    return rows
+
+
+def ridge_vectors(plays: pd.DataFrame, key: str, fixed: dict, regularisation: float = 0.1) -> dict:
+    """Each user's or song's least-squares vector against the other side's ``fixed`` vectors."""
+    solved = {}
+    for entity, own in plays.groupby(key):
+        design = np.array([fixed[other] for other in own[schemas.OTHER_SIDE[key]]])
+        gram = design.T @ design + regularisation * len(own) * np.eye(design.shape[1])
+        solved[entity] = np.linalg.solve(gram, design.T @ own.listen_count.to_numpy())
+    return solved
+
+
+class Stopped(Exception):
+    """Stands for the loss of the application at an awkward moment."""
+
+
+@contextmanager
+def stopping_before_commit(table_name: str) -> Iterator[None]:
+    """Let writes to the table with this name fail after their files are in place."""
+    publish = Commits.publish
+
+    def publish_and_stop(commits, first, last, write):
+        def write_and_stop(folder):
+            write(folder)
+            if Path(folder).parent.name == table_name:
+                raise Stopped
+
+        return publish(commits, first, last, write_and_stop)
+
+    with patch.object(Commits, "publish", publish_and_stop):
+        yield
