@@ -19,11 +19,12 @@ from pyspark.sql.types import StructType
 from playmill import schemas
 from playmill.operators.factors import FactorModel
 from playmill.operators.training import DEFAULT_TRAINING, TrainingSettings
-from playmill.plans import baselines, blends, loading, producers, profiles, recommendations, training
+from playmill.plans import blends, loading, producers, recommendations, repairs, training
+from playmill.queries import named_queries
 from playmill.runtime import build_session
 from playmill.sources.csv_files import read_lines
 from playmill.sources.inputs import Inputs, read_table
-from playmill.sources.models import ModelStore
+from playmill.sources.models import ModelStore, is_spark_ml_model, read_spark_ml_model
 from playmill.sources.services import Services
 from playmill.sources.tables import save
 from playmill.sources.topics import EARLIEST, LATEST
@@ -36,6 +37,8 @@ COMMANDS: dict[str, Callable] = {
     "append-plays": loading.run_append_plays,
     "upsert-songs": loading.run_upsert_songs,
     "merge-log": loading.run_merge_log,
+    "repair-plays": repairs.run_repair_plays,
+    "repair-songs": repairs.run_repair_songs,
     "split": training.run_split,
     "history": training.run_history,
     "delivery-to-lists": training.run_delivery_to_lists,
@@ -44,7 +47,9 @@ COMMANDS: dict[str, Callable] = {
     "refresh": training.run_refresh,
     "tune": training.run_tune,
     "contest": training.run_contest,
-    "fold-in": recommendations.run_fold_in,
+    "churn": recommendations.run_churn,
+    "fold-in-users": recommendations.run_fold_in_users,
+    "fold-in-songs": recommendations.run_fold_in_songs,
     "serving-lists": recommendations.run_serving_lists,
     "final-lists": blends.run_final_lists,
     "song-report": blends.run_song_report,
@@ -76,8 +81,6 @@ COMMANDS: dict[str, Callable] = {
     "reconcile": end_to_end.run_reconcile,
     "live": end_to_end.run_live,
 }
-BATCH_MODULES = (loading, profiles, baselines, recommendations, blends, training, producers)
-STREAMING_MODULES = (consumers, totals, windows, monitoring, learning, end_to_end)
 
 COLLECTION_PREFIX = "collection:"
 
@@ -97,13 +100,20 @@ def _follow_model(spark: SparkSession, place: str) -> Callable[[], FactorModel]:
     store = ModelStore(spark, place)
     if store.versions():
         return store.load
-    model = Inputs(spark, place).model()
+    if is_spark_ml_model(spark, place):
+        model = read_spark_ml_model(spark, place)
+    else:
+        model = Inputs(spark, place).model()
     return lambda: model
 
 
+def _open_model(spark: SparkSession, place: str) -> FactorModel:
+    return _follow_model(spark, place)()
+
+
 _TABLE = f"a Parquet path, a table that a job wrote, or {COLLECTION_PREFIX}NAME"
 _LINES = "a folder of CSV files, or a .parquet table of their lines"
-_MODEL = "a model store, or a folder with user_factors.parquet and song_factors.parquet"
+_MODEL = "a model store, a saved Spark ML model, or a folder with both factor tables"
 
 SOURCES: dict[str, tuple[Callable[[SparkSession, str], Any], str]] = {
     "plays": (partial(_open_table, schema=schemas.PLAYS), f"the history: {_TABLE}"),
@@ -112,25 +122,14 @@ SOURCES: dict[str, tuple[Callable[[SparkSession, str], Any], str]] = {
     "messages": (partial(_open_table, schema=schemas.MESSAGES), f"recorded messages: {_TABLE}"),
     "play_lines": (_open_lines, f"delivered plays: {_LINES}"),
     "song_lines": (_open_lines, f"delivered songs: {_LINES}"),
-    "model": (lambda spark, place: _follow_model(spark, place)(), _MODEL),
-    "song_vectors": (lambda spark, place: _follow_model(spark, place)().songs, _MODEL),
+    "model": (_open_model, _MODEL),
+    "new_model": (_open_model, _MODEL),
+    "song_vectors": (lambda spark, place: _open_model(spark, place).songs, _MODEL),
     "current_model": (_follow_model, f"{_MODEL}; a store's new versions are picked up"),
     "mirror": (lambda spark, name: Services(spark).collection(name), "a collection to write too"),
 }
 
 
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of ``(spark, data_dir)``, by name."""
-    return {
-        name: function
-        for module in (*BATCH_MODULES, *STREAMING_MODULES)
-        for name, function in vars(module).items()
-        if inspect.isfunction(function)
-        and not name.startswith("_")
-        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-    }
-
-
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="playmill", description="Play count analytics on Spark.")
     common = argparse.ArgumentParser(add_help=False)

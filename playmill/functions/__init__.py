@@ -1 +1 @@
-"""Column expressions, and the two numeric kernels that run inside tasks."""
+"""Column expressions, and the numeric kernels that run inside tasks."""

@@ -12,17 +12,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmill.functions.measures import sum_or_zero
-from playmill.operators.history import both_sides, one_side, per_entity
-from playmill.operators.lookup import WORD_BYTES, Dimension
-from playmill.operators.matrix import PlayMatrix
+from playmill.operators.history import both_sides, is_side, one_side, per_entity
+from playmill.operators.lookup import Dimension
+from playmill.operators.matrix import PlayMatrix, TrainingSet
 from playmill.runtime import pin
-from playmill.schemas import COUNT, OTHER_SIDE, SIDE_NAME, SONG, USER
+from playmill.schemas import COUNT, OTHER_SIDE, SONG, USER
 
-# A key and one number, as a row of a broadcast table.
-_LOOKUP_ROW_BYTES = 4 * WORD_BYTES
+# The bias fit runs so many steps as one plan before it cuts their lineage.
+STEPS_PER_PIN = 3
 
 
 class BaselineNames(NamedTuple):
+    """What the columns of one side's baseline are called."""
+
     rows: str
     total: str
     average: str
@@ -87,7 +89,7 @@ class Baselines:
             F.count(SONG).alias(NAMES[USER].rows),
             F.sum(COUNT).alias("listen_sum"),
         )
-        is_song = F.col("side") == SIDE_NAME[SONG]
+        is_song = is_side(SONG)
         if only_user is not None:
             sums = sums.where(is_song | (F.col("entity_id") == only_user))
         sums = pin(sums)
@@ -106,41 +108,44 @@ class Baselines:
         return deviations(sums, key, self.mean)
 
     def averages(self, key: str) -> DataFrame:
+        """Every user with their ``useravg``, or every song with its ``songavg``."""
         return self.table(key).select(key, NAMES[key].average)
 
     def dimensions(self) -> list[Dimension]:
         """Lookups that give a play its ``songavg`` and ``useravg``."""
         return [
-            Dimension(self.averages(key), key, count * _LOOKUP_ROW_BYTES)
+            Dimension.counted(self.averages(key), key, count)
             for key, count in self.entity_counts.items()
         ]
 
-    @property
-    def estimate(self) -> Column:
-        """The baseline's estimate for a row that has ``songavg`` and ``useravg``."""
-        return F.col("songavg") + F.col("useravg") - self.mean
+    def estimate(self, song_average: Column, user_average: Column) -> Column:
+        """The mean, moved by the song's and by the user's deviation from it."""
+        return song_average + user_average - self.mean
 
 
-def fit_biases(plays: DataFrame, iterations: int) -> DataFrame:
+def fit_biases(plays: TrainingSet, iterations: int) -> DataFrame:
     """Fit song and user deviations in turn, each against the other's latest values.
 
     Unlike plain averages, this does not credit a song for being played by heavy listeners.
     Returns every user's and song's ``play_rows`` and ``fitted_level``, the mean plus its bias.
     """
+    mean = F.lit(plays.mean).cast("double")
+    residual = F.col("listen_sum") - F.col("play_rows") * (mean + F.col("bias"))
+    play_rows = F.sum("play_rows")
+    unbiased = [F.col("fitted_rows").alias("play_rows"), F.lit(0.0).alias("bias")]
+    biases = {key: plays.entities(key).select(key, *unbiased) for key in (USER, SONG)}
+    steps = [SONG, USER] * iterations
     with PlayMatrix(plays) as matrix:
-        mean = F.lit(matrix.mean).cast("double")
-        entities = pin(per_entity(matrix.cells, F.sum("play_rows").alias("play_rows")))
-        counts = dict(entities.groupBy("side").count().collect())
-        biases = {key: one_side(entities, key).withColumn("bias", F.lit(0.0)) for key in NAMES}
-        residual = F.col("listen_sum") - F.col("play_rows") * (mean + F.col("bias"))
-        for key, other in [(SONG, USER), (USER, SONG)] * iterations:
-            size_bytes = counts.get(SIDE_NAME[other], 0) * _LOOKUP_ROW_BYTES
-            cells = matrix.facing(Dimension(biases[other].select(other, "bias"), other, size_bytes))
-            biases[key] = pin(
-                cells.groupBy(key).agg(
-                    F.sum("play_rows").alias("play_rows"),
-                    (F.sum(residual) / F.sum("play_rows")).alias("bias"),
-                )
+        for number, key in enumerate(steps, start=1):
+            other = OTHER_SIDE[key]
+            fixed = Dimension.counted(biases[other].drop("play_rows"), other, plays.sizes[other])
+            biases[key] = (
+                matrix.joined(fixed)
+                .groupBy(key)
+                .agg(play_rows.alias("play_rows"), (F.sum(residual) / play_rows).alias("bias"))
             )
+            is_result = number >= len(steps) - 1
+            if is_result or number % STEPS_PER_PIN == 0:
+                biases[key] = pin(biases[key])
     fitted = both_sides(biases[USER], biases[SONG])
     return fitted.withColumn("fitted_level", mean + F.col("bias")).drop("bias")

@@ -1,14 +1,18 @@
 """Combining the factor model's predictions with the baselines."""
 
+from math import inf
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType
 
+from playmill.functions.lists import unnest
 from playmill.operators.baselines import Baselines
 from playmill.operators.factors import FactorModel
-from playmill.operators.ordering import top_per_key
-from playmill.operators.recommending import CANDIDATES, songs_for_users
+from playmill.operators.lookup import Dimension
+from playmill.operators.recommending import CANDIDATES
+from playmill.operators.search import MATCHES, MatchIndex
 from playmill.runtime import summary_frame
 from playmill.schemas import COUNT, PREDICTION, SONG, SONG_RANK, USER, record
 
@@ -19,45 +23,77 @@ WEIGHTS = record(term=StringType(), weight=DoubleType(), fitted_rows=LongType())
 DEPENDENCE_TOLERANCE = 1e-10
 
 
-def blends(baselines: Baselines) -> dict[str, Column]:
-    """The scores of a row that has ``prediction``, ``songavg`` and ``useravg``.
+def blends(baselines: Baselines, match: Column | None = None) -> dict[str, Column]:
+    """The scores of a row that has ``useravg``, and ``prediction`` and ``songavg`` either as
+    columns of its own or in the struct ``match``.
 
     ``finalpredictions1`` adds two estimates of the same count, so only its order means anything.
     ``finalpredictions2`` moves the baseline by as much as the model departs from the user's
     average, and stays on the scale of a listen count.
     """
-    baseline = baselines.estimate
+    field = F.col if match is None else match.getField
+    baseline = baselines.estimate(field("songavg"), F.col("useravg"))
     return {
         "globalbaseline": baseline,
-        "finalpredictions1": baseline + F.col(PREDICTION),
-        BLENDED_SCORE: baseline + (F.col(PREDICTION) - F.col("useravg")),
+        "finalpredictions1": baseline + field(PREDICTION),
+        BLENDED_SCORE: baseline + (field(PREDICTION) - F.col("useravg")),
     }
 
 
-def blend(model: FactorModel, baselines: Baselines, k: int = CANDIDATES) -> DataFrame:
-    """Each user's ``k`` best songs by the model, with their blended scores.
+class Blend:
+    """Each user's best ``candidates`` songs by the model, scored together with the baselines.
 
     Users and songs that the baselines lack are dropped and not replaced. The averages are joined
     to the vectors, one to one, and travel through the search; joining them to the lists instead
-    would shuffle ``k`` rows per user on a few much recommended songs.
+    would shuffle every list entry on a few much recommended songs.
     """
-    played = baselines.averages(SONG).withColumn("was_played", F.lit(True))
-    users = model.users.with_rows(model.users.rows.join(baselines.averages(USER), USER))
-    songs = model.songs.with_rows(model.songs.rows.join(played, SONG, "left"))
-    scores = (score.alias(name) for name, score in blends(baselines).items())
-    lists = songs_for_users(users, songs, k).where("was_played")
-    return lists.select(USER, SONG_RANK, SONG, PREDICTION, *scores)
-
-
-def best_blended(blended: DataFrame, k: int, keep_ties: bool = False) -> DataFrame:
-    """Re-rank each user's songs by blended score; ties share a rank or go to the lower song."""
-    order = [F.desc_nulls_last(BLENDED_SCORE)] + ([] if keep_ties else [SONG])
-    return top_per_key(blended, USER, order, k, SONG_RANK, keep_ties)
-
 
-def fully_known(plays: DataFrame, model: FactorModel, baselines: Baselines) -> DataFrame:
+    def __init__(self, model: FactorModel, baselines: Baselines, candidates: int = CANDIDATES):
+        played = baselines.averages(SONG).withColumn("was_played", F.lit(True))
+        users = model.users.with_rows(model.users.rows.join(baselines.averages(USER), USER))
+        songs = model.songs.with_rows(model.songs.rows.join(played, SONG, "left"))
+        self._lists = MatchIndex(songs).search(users, candidates)
+        self._baselines = baselines
+
+    def scores(self) -> DataFrame:
+        """A row per user and song with the model's ``song_rank`` and all :func:`blends`."""
+        entries = unnest(self._lists, MATCHES, SONG_RANK).where("was_played")
+        scores = (score.alias(name) for name, score in blends(self._baselines).items())
+        return entries.select(USER, SONG_RANK, SONG, PREDICTION, *scores)
+
+    def best(self, k: int, keep_ties: bool = False) -> DataFrame:
+        """Each user's first ``k`` songs by blended score, nulls last, with a new ``song_rank``.
+
+        Ties go to the lower song, or with ``keep_ties`` share a rank and leave gaps. A list is
+        sorted within its own row, so nothing is shuffled.
+        """
+
+        def sortable(match: Column) -> Column:
+            score = blends(self._baselines, match)[BLENDED_SCORE]
+            return F.struct(
+                F.coalesce(-score, F.lit(inf)).alias("order"),
+                match[SONG].alias(SONG),
+                match[PREDICTION].alias(PREDICTION),
+                score.alias(BLENDED_SCORE),
+            )
+
+        played = F.filter(MATCHES, lambda match: match["was_played"])
+        lists = self._lists.select(USER, F.sort_array(F.transform(played, sortable)).alias("songs"))
+        if keep_ties:
+            last_order = F.coalesce(F.get("songs", k - 1)["order"], F.lit(inf))
+            kept = F.filter("songs", lambda song: song["order"] <= last_order)
+            rank = F.array_position("songs.order", F.col("song.order")).cast("int")
+        else:
+            kept, rank = F.slice("songs", 1, k), F.col("place") + 1
+        entries = lists.select("*", F.posexplode(kept).alias("place", "song"))
+        return entries.select(USER, rank.alias(SONG_RANK), "song.*").drop("order")
+
+
+def fully_known(
+    plays: DataFrame, model: FactorModel, baselines: Baselines, *also: Dimension
+) -> DataFrame:
     """The plays that have a ``prediction``, a ``songavg`` and a ``useravg``, with all three."""
-    scored = model.score(plays, *baselines.dimensions())
+    scored = model.score(plays, *baselines.dimensions(), *also)
     return scored.dropna(subset=[PREDICTION, "songavg", "useravg", COUNT])
 
 
@@ -83,7 +119,8 @@ def fit_weights(plays: DataFrame, model: FactorModel, baselines: Baselines) -> D
         )
         .first()
     )
-    weights = _regress(np.array(means), np.reshape(covariances, (len(terms), -1))) if all_vary else []
+    covariances = np.reshape(covariances, (len(terms), len(names)))
+    weights = _regress(np.array(means), covariances) if all_vary else []
     fitted = dict(zip(["intercept", *terms], weights))
     return summary_frame(
         plays.sparkSession,

@@ -7,7 +7,7 @@ from playmill.operators.history import merge_outcome
 from playmill.operators.lookup import Dimension, attach
 from playmill.operators.numbering import number_by_frequency
 from playmill.operators.ordering import first_per_key
-from playmill.runtime import pin, together
+from playmill.runtime import pin, pin_large, together
 from playmill.schemas import SONG
 
 DETAILS = ("title", "release_name", "artist_name", "release_year")
@@ -50,10 +50,11 @@ def outer_match(recommendations: DataFrame, entries: DataFrame) -> DataFrame:
     most lists. So it is taken apart into a left join and the entries that match nothing.
     """
     recommendations, catalog = together(
-        entries.sparkSession, lambda: pin(recommendations), lambda: Dimension.pinned(entries, SONG)
+        entries.sparkSession,
+        lambda: pin_large(recommendations),
+        lambda: Dimension.pinned(entries, SONG),
     )
-    recommended = Dimension.pinned(recommendations.select(SONG).distinct(), SONG)
-    unmatched = attach(catalog.rows, recommended, how="left_anti")
+    unmatched = attach(catalog.rows, Dimension.of_keys(recommendations, SONG), how="left_anti")
     return attach(recommendations, catalog).unionByName(unmatched, allowMissingColumns=True)
 
 
@@ -96,3 +97,27 @@ def audit_numbers(plays: DataFrame, songs: DataFrame) -> DataFrame:
     return _sightings(plays, songs).select(
         "song_id", "play_number", "catalog_number", "play_rows", verdict.alias("verdict")
     )
+
+
+def repair_numbers(plays: DataFrame, songs: DataFrame) -> DataFrame:
+    """Each distinct entry with the lowest number that its song has in the plays.
+
+    An entry whose song has none there keeps its own, unless the plays give that to another song.
+    The ``outcome`` is ``kept``, ``numbered``, ``corrected`` or ``withdrawn``.
+    """
+    pairs = pin(plays.select("song_id", SONG).dropna().distinct())
+    own, taken = together(
+        plays.sparkSession,
+        lambda: Dimension.pinned(pairs.groupBy("song_id").agg(F.min(SONG).alias("own")), "song_id"),
+        lambda: Dimension.pinned(pairs.groupBy(SONG).agg(F.count("*").alias("owners")), SONG),
+    )
+    is_foreign = F.isnotnull("owners") & F.isnotnull("song_id")
+    number = F.coalesce("own", F.when(~is_foreign, F.col(SONG)))
+    outcome = (
+        F.when(number.eqNullSafe(F.col(SONG)), "kept")
+        .when(F.isnull(SONG), "numbered")
+        .when(number.isNull(), "withdrawn")
+        .otherwise("corrected")
+    )
+    entries = attach(songs.distinct(), own, taken, source=songs)
+    return entries.select("mid", "song_id", *DETAILS, number.alias(SONG), outcome.alias("outcome"))

@@ -10,7 +10,7 @@ from playmill.functions.columns import computed_once
 from playmill.functions.numbers import is_finite, parse_integer, parse_number
 from playmill.functions.text import csv_fields, csv_value
 from playmill.operators.ordering import first_per_key
-from playmill.runtime import pin
+from playmill.runtime import pin_large
 from playmill.schemas import DELIVERED_PLAYS, DELIVERED_SONGS
 
 
@@ -64,7 +64,7 @@ class Delivery:
     def pinned(self) -> "Delivery":
         """Parse once for a job that reads the result several times."""
         rejected_text = F.when(_is_rejected(), F.col("line_text"))
-        return Delivery(pin(self.lines.withColumn("line_text", rejected_text)), self.layout)
+        return Delivery(pin_large(self.lines.withColumn("line_text", rejected_text)), self.layout)
 
     def records(self) -> DataFrame:
         """The accepted lines: ``line_id`` and the layout's fields."""
@@ -81,7 +81,7 @@ class Delivery:
         """Per file: its lines by verdict, and how many repeat the row id of an earlier line."""
         accepted = F.col("verdict") == ACCEPTED
         row_id = F.when(accepted, F.col(self.layout.schema[0].name)).alias("row_id")
-        tallies = pin(
+        tallies = pin_large(
             self.lines.groupBy("file_name", row_id).agg(
                 F.min("line_id").alias("first_line"),
                 F.count("*").alias("line_count"),

@@ -9,9 +9,9 @@ from playmill.operators.baselines import Baselines
 from playmill.operators.blending import blends, fully_known
 from playmill.operators.factors import FactorModel
 from playmill.operators.history import has_ids
-from playmill.operators.lookup import attach
+from playmill.operators.lookup import Dimension, attach
 from playmill.operators.recommending import songs_for_users
-from playmill.runtime import pin
+from playmill.operators.search import MATCHES, MatchIndex
 from playmill.schemas import COUNT, PREDICTION, SONG, SONG_RANK, USER
 
 
@@ -33,7 +33,7 @@ def sum_errors(filled: DataFrame, *keys: Column | str) -> DataFrame:
 
 
 def with_rmse(sums: DataFrame) -> DataFrame:
-    """Replace summed errors by ``rmse_filled`` over all rows and ``rmse_known`` without the cold."""
+    """Turn summed errors into ``rmse_filled`` over all rows and ``rmse_known`` without the cold."""
     known_rows = F.col("scored_rows") - F.col("cold_rows")
     errors = {
         "rmse_filled": F.sqrt(F.try_divide("all_errors", "scored_rows")),
@@ -50,7 +50,7 @@ def error_report(filled: DataFrame, *keys: Column | str) -> DataFrame:
 def baseline_error(baselines: Baselines, test: DataFrame) -> DataFrame:
     """The baseline's error on ``test`` next to the plain mean's. Unknown ids take the mean."""
     mean = baselines.mean
-    estimate = F.coalesce("songavg", mean) + F.coalesce("useravg", mean) - mean
+    estimate = baselines.estimate(F.coalesce("songavg", mean), F.coalesce("useravg", mean))
     return attach(test, *baselines.dimensions()).agg(
         F.count("*").alias("test_rows"),
         F.count_if(F.isnull("songavg") | F.isnull("useravg")).alias("cold_rows"),
@@ -80,43 +80,81 @@ def compare_predictors(plays: DataFrame, model: FactorModel, baselines: Baseline
     return errors.select(rows_of(*rows))
 
 
+def errors_by_history(plays: DataFrame, model: FactorModel, baselines: Baselines) -> DataFrame:
+    """The errors of baseline, model and blend, by how many plays the user has in the history.
+
+    A band starts at ``history_rows``, a power of two, and ends before the next. Only plays that
+    all three can predict are counted.
+    """
+    band = F.expr("shiftleft(1L, length(bin(songcount)) - 1)").alias("history_rows")
+    users = baselines.table(USER).select(USER, band)
+    bands = Dimension.counted(users, USER, baselines.entity_counts[USER])
+    baseline, _, blended = blends(baselines).values()
+    return (
+        fully_known(plays, model, baselines, bands)
+        .groupBy("history_rows")
+        .agg(
+            F.count("*").alias("scored_rows"),
+            rmse(baseline).alias("baseline_rmse"),
+            rmse(F.col(PREDICTION)).alias("model_rmse"),
+            rmse(blended).alias("blend_rmse"),
+        )
+    )
+
+
+def list_churn(before: FactorModel, after: FactorModel, k: int) -> DataFrame:
+    """For each user of both models, how much of their best ``k`` songs stays the same."""
+
+    def songs_by(model: FactorModel, name: str) -> DataFrame:
+        lists = MatchIndex(model.songs).search(model.users, k)
+        return lists.select(USER, F.col(MATCHES)[SONG].alias(name))
+
+    lists = songs_by(before, "before").join(songs_by(after, "after"), USER)
+    kept = F.array_size(F.array_intersect("before", "after"))
+    return lists.select(
+        USER,
+        kept.alias("kept_songs"),
+        (F.array_size("after") - kept).alias("new_songs"),
+        F.get("before", 0).eqNullSafe(F.get("after", 0)).alias("same_first"),
+    )
+
+
 def list_quality(model: FactorModel, later_plays: DataFrame, k: int) -> DataFrame:
     """Precision, recall and reciprocal rank of each user's best ``k`` songs.
 
     A song is relevant to a user who went on to play it with a count above 0.
     """
     liked = later_plays.where(has_ids() & (F.col(COUNT) > 0))
-    pairs = pin(liked.select(USER, SONG).distinct())
-    relevant = pairs.groupBy(USER).agg(F.count("*").alias("relevant"))
-    judged = model.users.with_rows(model.users.rows.join(relevant, USER))
-    lists = _mark_hits(songs_for_users(judged, model.songs, k), pairs)
-    hits, first_hit = F.count("hit"), F.min(F.when(F.col("hit"), F.col(SONG_RANK)))
-    return lists.groupBy(USER, "relevant").agg(
+    pairs = _listed_or_played(songs_for_users(model.users.only(liked), model.songs, k), liked)
+    hit_rank = F.when(F.col("played"), F.col(SONG_RANK))
+    relevant, hits = F.count("played"), F.count(hit_rank)
+    users = pairs.groupBy(USER).agg(
+        relevant.alias("relevant"),
         hits.alias("hits"),
         (hits / k).alias(f"precision_at_{k}"),
-        (hits / F.col("relevant")).alias(f"recall_at_{k}"),
-        F.coalesce(1 / first_hit, F.lit(0.0)).alias("reciprocal_rank"),
+        (hits / relevant).alias(f"recall_at_{k}"),
+        F.coalesce(1 / F.min(hit_rank), F.lit(0.0)).alias("reciprocal_rank"),
     )
+    return users.join(model.users.rows.select(USER), USER)
 
 
 def exposure(model: FactorModel, plays: DataFrame, k: int) -> DataFrame:
     """For every song of the model: on how many lists it stands, and who has played it."""
-    pairs = pin(plays.where(has_ids()).select(USER, SONG).distinct())
-    listeners = pairs.groupBy(SONG).agg(F.count("*").alias("listeners"))
-    listed = (
-        _mark_hits(songs_for_users(model.users, model.songs, k), pairs)
-        .groupBy(SONG)
-        .agg(
-            F.count("*").alias("users"),
-            F.min(SONG_RANK).alias("best_rank"),
-            F.count("hit").alias("already_heard"),
-        )
+    pairs = _listed_or_played(songs_for_users(model.users, model.songs, k), plays.where(has_ids()))
+    songs = pairs.groupBy(SONG).agg(
+        F.count(SONG_RANK).alias("users"),
+        F.min(SONG_RANK).alias("best_rank"),
+        F.count("played").alias("listeners"),
+        F.count(F.when(F.col("played"), F.col(SONG_RANK))).alias("already_heard"),
     )
-    songs = model.songs.rows.join(listed, SONG, "left").join(listeners, SONG, "left")
-    counted = songs.fillna(0, ["users", "listeners", "already_heard"])
-    return counted.select(SONG, "users", "best_rank", "listeners", "already_heard")
+    known = model.songs.rows.select(SONG).join(songs, SONG, "left")
+    return known.fillna(0, ["users", "listeners", "already_heard"])
 
 
-def _mark_hits(lists: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Both sides hold a user and song at most once, so this join has no hot key."""
-    return lists.join(pairs.withColumn("hit", F.lit(True)), [USER, SONG], "left")
+def _listed_or_played(lists: DataFrame, plays: DataFrame) -> DataFrame:
+    """Each user and song of either table once, with ``song_rank`` and ``played`` null if not so."""
+    played = plays.select(USER, SONG, F.lit(True).alias("played"))
+    both = lists.select(USER, SONG, SONG_RANK).unionByName(played, allowMissingColumns=True)
+    return both.groupBy(USER, SONG).agg(
+        F.min(SONG_RANK).alias(SONG_RANK), F.bool_or("played").alias("played")
+    )

@@ -2,13 +2,14 @@
 
 from dataclasses import dataclass, replace
 
+from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmill.functions.measures import dot, is_missing
 from playmill.operators.lookup import WORD_BYTES, Dimension, attach
 from playmill.runtime import together
-from playmill.schemas import FEATURES, PREDICTION, SIDE_NAME, SONG, USER
+from playmill.schemas import FACTORS, FEATURES, PREDICTION, SIDE_NAME, SONG, USER, conform
 
 # What a row of a broadcast table needs besides the vector's elements.
 _ROW_OVERHEAD_WORDS = 6
@@ -41,12 +42,22 @@ class Factors:
         wanted = ids.select(self.key).distinct()
         return self.with_rows(self.rows.join(wanted, self.key, "left_semi"))
 
+    def plus(self, new: "Factors") -> "Factors":
+        """These vectors and the ``new`` ones, which have other keys."""
+        rows = self.rows.unionByName(new.rows.select(self.key, FEATURES))
+        return Factors(rows, self.key, self.max_rows + new.max_rows, self.length or new.length)
+
+    def ids(self) -> Dimension:
+        """The keys alone, for a semi or anti join."""
+        return Dimension.counted(self.rows.select(self.key), self.key, self.max_rows)
+
     @property
     def column(self) -> str:
         """The name under which :meth:`dimension` offers the vector."""
         return f"{SIDE_NAME[self.key]}_{FEATURES}"
 
     def dimension(self) -> Dimension:
+        """A lookup of the vectors."""
         rows = self.rows.select(self.key, F.col(FEATURES).alias(self.column))
         row_bytes = (self.length + _ROW_OVERHEAD_WORDS) * WORD_BYTES
         return Dimension(rows, self.key, self.max_rows * row_bytes)
@@ -65,6 +76,7 @@ class FactorModel:
 
     @classmethod
     def measured(cls, user_rows: DataFrame, song_rows: DataFrame) -> "FactorModel":
+        """Count and check both sides' vectors."""
         sides = together(
             user_rows.sparkSession,
             lambda: Factors.measured(user_rows, USER),
@@ -72,13 +84,28 @@ class FactorModel:
         )
         return cls(*sides)
 
-    def score(self, plays: DataFrame, *also: Dimension) -> DataFrame:
+    @property
+    def fits_broadcast(self) -> bool:
+        """Whether :meth:`score` needs only one pass over the plays, and no shuffle."""
+        return self.users.dimension().fits_broadcast and self.songs.dimension().fits_broadcast
+
+    def side(self, key: str) -> Factors:
+        return self.users if key == USER else self.songs
+
+    def with_side(self, factors: Factors) -> "FactorModel":
+        """This model with its user or its song vectors replaced."""
+        return replace(self, **{"users" if factors.key == USER else "songs": factors})
+
+    def score(
+        self, plays: DataFrame, *also: Dimension, source: DataFrame | None = None
+    ) -> DataFrame:
         """Add ``prediction``, null where a vector is lacking, and ``missing``, which says whose.
 
-        Dimensions given in ``also`` are attached in the same pass.
+        Dimensions given in ``also`` are attached in the same pass; see :func:`attach` for
+        ``source``.
         """
         user, song = self.users.column, self.songs.column
-        joined = attach(plays, self.users.dimension(), self.songs.dimension(), *also)
+        joined = attach(plays, self.users.dimension(), self.songs.dimension(), *also, source=source)
         scores = {
             PREDICTION: dot(user, song, self.users.length),
             "missing": _missing_side(F.isnull(user), F.isnull(song)),
@@ -91,6 +118,14 @@ def _missing_side(no_user: Column, no_song: Column) -> Column:
     return both.when(no_user, "user").when(no_song, "song").otherwise("none")
 
 
+def spark_ml_vectors(model: ALSModel) -> dict[str, DataFrame]:
+    """The user and the song vectors of a Spark ML model, under our column names."""
+    sides = {USER: model.userFactors, SONG: model.itemFactors}
+    return {
+        key: conform(rows.withColumnRenamed("id", key), FACTORS[key]) for key, rows in sides.items()
+    }
+
+
 def fill_cold(scored: DataFrame) -> DataFrame:
     """Flag plays without a prediction as ``cold`` and predict 0; other nulls stay null."""
     cold = is_missing(F.col(PREDICTION))

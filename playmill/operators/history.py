@@ -45,10 +45,14 @@ def per_entity(plays: DataFrame, *aggregates: Column) -> DataFrame:
     return groups.agg(side.alias("side"), entity_id, *aggregates).drop(USER, SONG)
 
 
+def is_side(key: str) -> Column:
+    """Whether a row of a :func:`per_entity` result is a user's, or a song's."""
+    return F.col("side") == SIDE_NAME[key]
+
+
 def one_side(entities: DataFrame, key: str) -> DataFrame:
     """The users' or the songs' rows of a :func:`per_entity` result, under their own key."""
-    rows = entities.where(F.col("side") == SIDE_NAME[key]).drop("side")
-    return rows.withColumnRenamed("entity_id", key)
+    return entities.where(is_side(key)).drop("side").withColumnRenamed("entity_id", key)
 
 
 def both_sides(users: DataFrame, songs: DataFrame) -> DataFrame:

@@ -1,145 +1,142 @@
 """Fitting one side's vectors while the other side's stay fixed.
 
 Spark ML offers this step only inside a whole training from a random start. On its own it folds
-new users into a model and continues from a stored one. The normal equations are plain sums, so
-they are combined in every task first and no user's or song's plays ever meet in one place.
+new users and songs into a model and continues from a stored one. The normal equations are plain
+sums, so a hot user or song is summed slice by slice and its plays never meet in one task.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmill.functions.kernels import solve_ridge
-from playmill.functions.measures import dot
+from playmill.functions.kernels.ridge import SOLVED, SOLVED_OR_SUMMED, Ridge
+from playmill.functions.lists import ranked_list
 from playmill.operators.factors import FactorModel, Factors
 from playmill.operators.lookup import attach
-from playmill.operators.matrix import PlayMatrix, to_cells
-from playmill.runtime import pin
-from playmill.schemas import FEATURES, OTHER_SIDE, SONG, USER
+from playmill.operators.matrix import PlayMatrix, TrainingSet
+from playmill.runtime import pin, pin_large
+from playmill.schemas import COUNT, FEATURES, OTHER_SIDE, SONG, USER
 
 
-def solve_vectors(
-    cells: DataFrame, fixed: Factors, regularisation: float, implicit: bool = False
-) -> DataFrame:
-    """The best vector for each entity opposite ``fixed``, from cells joined to its dimension.
+@dataclass(frozen=True)
+class Solution:
+    """One solved side, pinned.
 
-    A vector minimises its squared errors plus its ``penalty``: ``regularisation`` times
-    ``fitted_rows`` times its squared length; ``loss`` is that minimum. With ``implicit``, a cell
-    is a preference of 1 held with confidence 1 + its sum, every other pair a preference of 0
-    (Hu, Koren and Volinsky, ICDM 2008), and ``loss`` has no meaning.
+    Beside each vector, ``rows`` holds its ``fitted_rows``, its ``penalty``, and its ``gain``: by
+    how much its squared errors plus penalty are lower than those of a zero vector.
+    """
+
+    rows: DataFrame
+    factors: Factors
+
+
+def solve_side(
+    matrix: PlayMatrix, fixed: Factors, regularisation: float, implicit: bool = False
+) -> Solution:
+    """The best vector for each user or song opposite ``fixed``.
+
+    A vector minimises its squared errors plus a penalty: ``regularisation`` times its number of
+    plays times its squared length. With ``implicit``, a cell is a preference of 1 held with
+    confidence 1 + its sum, and every other pair a preference of 0 held with confidence 1
+    (Hu, Koren and Volinsky, ICDM 2008).
     """
     if regularisation <= 0:
         raise ValueError("regularisation must be above 0, or some vectors are undetermined")
-    key, length = OTHER_SIDE[fixed.key], fixed.length
-    target, weight = ("(1 + listen_sum)", "listen_sum") if implicit else ("listen_sum", "play_rows")
-    sums = [f"sum({target} * x{i})" for i in range(length)]
-    sums += [f"sum({weight} * x{i} * x{j})" for i, j in zip(*np.triu_indices(length))]
-    shared_gram = _gram(fixed) if implicit else np.zeros((length, length))
-
-    @F.arrow_udf("array<double>")
-    def solve(equations: pa.Array, penalties: pa.Array) -> pa.Array:
-        return solve_ridge(equations, penalties, shared_gram)
-
-    equations = (
-        cells.selectExpr("*", *_elements(fixed.column, length))
-        .groupBy(key)
-        .agg(
-            F.sum("play_rows").alias("fitted_rows"),
-            F.sum("square_sum").alias("square_sum"),
-            F.expr(f"CAST(array({', '.join(sums)}) AS array<double>)").alias("sums"),
-        )
-    )
-    ridge = regularisation * F.col("fitted_rows")
-    return equations.withColumn(FEATURES, solve("sums", ridge)).select(
-        key,
-        FEATURES,
-        "fitted_rows",
-        (ridge * dot(FEATURES, FEATURES, length)).alias("penalty"),
-        (F.col("square_sum") - dot(FEATURES, "sums", length)).alias("loss"),
+    key, length, listens = OTHER_SIDE[fixed.key], fixed.length, F.col("listen_sum")
+    ridge = Ridge(regularisation, _gram(fixed) if implicit else np.zeros((length, length)))
+    target, weight = (1 + listens, listens) if implicit else (listens, F.col("play_rows"))
+    cells = matrix.facing(fixed.dimension()).select(
+        F.col(key).alias("id"),
+        F.col(fixed.column).alias(FEATURES),
+        "is_sliced",
+        "play_rows",
+        target.alias("target"),
+        weight.alias("weight"),
     )
+    runs = pin(cells.mapInArrow(ridge.solve_cells, SOLVED_OR_SUMMED))
+    solved = runs.where(F.isnull("sums")).drop("sums")
+    if matrix.plays.has_hot[key]:
+        solved = solved.unionByName(pin(_add_slices(runs).mapInArrow(ridge.solve_sums, SOLVED)))
+    rows = solved.withColumnRenamed("id", key)
+    return Solution(rows, Factors(rows.select(key, FEATURES), key, matrix.plays.sizes[key], length))
 
 
-def _elements(column: str, length: int) -> list[str]:
-    return [f"double({column}[{i}]) AS x{i}" for i in range(length)]
+def _add_slices(runs: DataFrame) -> DataFrame:
+    terms = runs.select("id", F.posexplode("sums").alias("place", "term"))
+    sums = terms.groupBy("id", "place").agg(F.sum("term").alias("sum"))
+    return sums.groupBy("id").agg(ranked_list("place", F.col("sum")).alias("sums"))
 
 
 def _gram(factors: Factors) -> np.ndarray:
-    rows, columns = np.triu_indices(factors.length)
-    sums = [f"coalesce(sum(x{i} * x{j}), 0)" for i, j in zip(rows, columns)]
-    elements = factors.rows.selectExpr(*_elements(FEATURES, factors.length))
-    gram = np.empty((factors.length, factors.length))
-    gram[rows, columns] = gram[columns, rows] = elements.selectExpr(*sums).first()
+    """The sum of the outer products of all vectors with themselves."""
+    elements = factors.rows.select(FEATURES, F.posexplode(FEATURES).alias("row", "element"))
+    element = F.col("element").cast("double")
+    products = [F.sum(element * F.col(FEATURES)[column]) for column in range(factors.length)]
+    gram = np.zeros((factors.length, factors.length))
+    for row, *sums in elements.groupBy("row").agg(*products).collect():
+        gram[row] = sums
     return gram
 
 
-@dataclass(frozen=True)
-class Solution:
-    """One solved side: the rows of :func:`solve_vectors`, pinned, and the vectors among them."""
-
-    rows: DataFrame
-    factors: Factors
-
-
 def alternate(
-    matrix: PlayMatrix, start: Factors, steps: int, regularisation: float, implicit: bool = False
+    plays: TrainingSet, start: Factors, steps: int, regularisation: float, implicit: bool = False
 ) -> list[Solution]:
     """Solve the side opposite ``start``, then the side opposite that, and so on."""
-    solutions, fixed, counts = [], start, {start.key: start.max_rows}
-    for _ in range(steps):
-        key = OTHER_SIDE[fixed.key]
-        rows = pin(solve_vectors(matrix.facing(fixed.dimension()), fixed, regularisation, implicit))
-        if key not in counts:
-            counts[key] = rows.count()
-        fixed = Factors(rows.select(key, FEATURES), key, counts[key], start.length)
-        solutions.append(Solution(rows, fixed))
+    solutions, fixed = [], start
+    with PlayMatrix(plays) as matrix:
+        for _ in range(steps):
+            solutions.append(solve_side(matrix, fixed, regularisation, implicit))
+            fixed = solutions[-1].factors
     return solutions
 
 
-def fold_in_users(model: FactorModel, plays: DataFrame, regularisation: float) -> Factors:
-    """Vectors, with ``fitted_rows``, for the users in ``plays`` whom the model lacks."""
-    unknown = attach(plays, model.users.dimension(), how="left_anti")
-    cells = attach(to_cells(unknown), model.songs.dimension(), how="inner")
-    solved = solve_vectors(cells, model.songs, regularisation)
-    rows = pin(solved.select(USER, FEATURES, "fitted_rows"))
-    return Factors(rows, USER, rows.count(), model.songs.length)
+def fold_in(model: FactorModel, plays: DataFrame, key: str, regularisation: float) -> Factors:
+    """Vectors, with ``fitted_rows``, for the users or the songs in ``plays`` that ``model`` lacks.
+
+    Only plays whose other side the model knows can be used.
+    """
+    fixed = model.side(OTHER_SIDE[key])
+    unknown = attach(plays, model.side(key).ids(), how="left_anti")
+    usable = attach(unknown, fixed.ids(), how="left_semi", source=plays)
+    newcomers = TrainingSet(pin_large(usable.select(USER, SONG, COUNT)))
+    (solution,) = alternate(newcomers, fixed, 1, regularisation)
+    return solution.factors.with_rows(solution.rows.select(key, FEATURES, "fitted_rows"))
 
 
 def refresh(
-    songs: Factors, plays: DataFrame, iterations: int, regularisation: float
+    songs: Factors, plays: TrainingSet, iterations: int, regularisation: float
 ) -> tuple[FactorModel, DataFrame]:
     """Train on from stored song vectors; songs without one start at zero.
 
-    Returns the model and, for each iteration, its ``fitted_rows``, ``rmse`` and ``loss``.
+    Returns the model and, for each ``iteration``, its ``fitted_rows``, ``rmse`` and ``loss``.
     """
-    with PlayMatrix(plays) as matrix:
-        stored = matrix.cells.select(SONG).distinct().join(songs.rows, SONG, "left")
-        zeros = F.array_repeat(F.lit(0.0), songs.length)
-        start_rows = pin(stored.select(SONG, F.coalesce(FEATURES, zeros).alias(FEATURES)))
-        start = Factors(start_rows, SONG, start_rows.count(), songs.length)
-        solutions = alternate(matrix, start, 2 * iterations, regularisation)
-    model = FactorModel(solutions[-2].factors, solutions[-1].factors)
-    return model, _progress(solutions[::2], solutions[1::2])
-
-
-def _progress(user_steps: list[Solution], song_steps: list[Solution]) -> DataFrame:
-    """The songs are solved last, so their minima hold every squared error of an iteration."""
-    spark = user_steps[0].rows.sparkSession
-    terms = spark.range(1, len(user_steps) + 1, numPartitions=1).select(
-        F.col("id").cast("int").alias("iteration"), F.lit(0).alias("fitted_rows")
+    zeros = F.array_repeat(F.lit(0.0), songs.length)
+    stored = plays.entities(SONG).join(songs.rows, SONG, "left")
+    start_rows = stored.select(SONG, F.coalesce(FEATURES, zeros).alias(FEATURES))
+    start = Factors(start_rows, SONG, plays.sizes[SONG], songs.length)
+    steps = alternate(plays, start, 2 * iterations, regularisation)
+    fits = (
+        _fit_after(*steps[2 * done : 2 * done + 2], plays).select(
+            F.lit(done + 1).alias("iteration"), "*"
+        )
+        for done in range(iterations)
+    )
+    return FactorModel(steps[-2].factors, steps[-1].factors), reduce(DataFrame.unionByName, fits)
+
+
+def _fit_after(users: Solution, songs: Solution, plays: TrainingSet) -> DataFrame:
+    """The songs are solved last, so their gains tell the errors without a pass over the plays."""
+    terms = songs.rows.select("gain", "penalty").unionByName(
+        users.rows.select(F.col("penalty").alias("user_penalty")), allowMissingColumns=True
     )
-    for number, (users, songs) in enumerate(zip(user_steps, song_steps), start=1):
-        iteration = F.lit(number).alias("iteration")
-        errors = (F.col("loss") - F.col("penalty")).alias("squared_errors")
-        for part in (
-            users.rows.select(iteration, F.col("penalty").alias("loss")),
-            songs.rows.select(iteration, "fitted_rows", "loss", errors),
-        ):
-            terms = terms.unionByName(part, allowMissingColumns=True)
-    return terms.groupBy("iteration").agg(
-        F.sum("fitted_rows").alias("fitted_rows"),
-        F.sqrt(F.try_divide(F.abs(F.sum("squared_errors")), F.sum("fitted_rows"))).alias("rmse"),
-        F.sum("loss").alias("loss"),
+    song_loss = plays.square_sum - F.sum("gain")
+    squared_errors = F.abs(song_loss - F.sum("penalty"))
+    rows = F.lit(plays.row_count).cast("bigint")
+    return terms.agg(
+        rows.alias("fitted_rows"),
+        F.sqrt(F.try_divide(squared_errors, rows)).alias("rmse"),
+        (song_loss + F.sum("user_penalty")).alias("loss"),
     )

@@ -12,24 +12,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from playmill.functions.measures import sum_or_zero
-from playmill.runtime import pin
-
-BROADCAST_SETTING = "spark.playmill.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 * 2**20
-SALT = "_salt"
+from playmill.runtime import pin, pin_large
+from playmill.settings import BROADCAST_BYTES
 
+# A number in a broadcast table takes a word, and each row and each text a further two.
 WORD_BYTES = 8
+OVERHEAD_BYTES = 2 * WORD_BYTES
 # Hot keys are spotted in this share of the rows; the join itself takes every row.
 PROBE_SHARE = 0.01
 # A hot key is cut into slices of at most one in this many of an average task's rows.
 SLICES_PER_TASK = 4
 
+_SALT = "_salt"
+_SLICES = "_slices"
+
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The largest table to broadcast, in bytes; negative if the session forbids broadcasts."""
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return -1
-    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return BROADCAST_BYTES.of(spark)
 
 
 @dataclass(frozen=True)
@@ -40,6 +42,11 @@ class Dimension:
     key: str
     size_bytes: int
 
+    @classmethod
+    def counted(cls, rows: DataFrame, key: str, max_rows: int) -> "Dimension":
+        """Rows of plain numbers, of which there are known to be at most ``max_rows``."""
+        return cls(rows, key, max_rows * (OVERHEAD_BYTES + len(rows.columns) * WORD_BYTES))
+
     @classmethod
     def measured(cls, rows: DataFrame, key: str) -> "Dimension":
         """Measure rows that are cheap to read again."""
@@ -51,6 +58,11 @@ class Dimension:
         """Compute costly rows once, then measure them."""
         return cls.measured(pin(rows), key)
 
+    @classmethod
+    def of_keys(cls, facts: DataFrame, key: str) -> "Dimension":
+        """The distinct values of ``key``, for a semi or anti join."""
+        return cls.pinned(facts.select(key).distinct(), key)
+
     @property
     def fits_broadcast(self) -> bool:
         return self.size_bytes <= broadcast_limit(self.rows.sparkSession)
@@ -59,75 +71,73 @@ class Dimension:
 def _size_bytes(value: Column, data_type: DataType) -> Column:
     if isinstance(data_type, StructType):
         fields = (_size_bytes(value[field.name], field.dataType) for field in data_type)
-        return sum(fields, F.lit(2 * WORD_BYTES).cast("bigint"))
+        return sum(fields, F.lit(OVERHEAD_BYTES).cast("bigint"))
     if isinstance(data_type, StringType | BinaryType):
-        return F.coalesce(F.octet_length(value), F.lit(0)) + 2 * WORD_BYTES
+        return F.coalesce(F.octet_length(value), F.lit(0)) + OVERHEAD_BYTES
     if isinstance(data_type, ArrayType | MapType):
         raise TypeError("state the size of a dimension that holds arrays or maps")
     return F.lit(WORD_BYTES)
 
 
-class HotKeys:
-    """The values of ``key`` that are too frequent for one task, and into how many slices to cut
-    each. There are fewer than ``SLICES_PER_TASK`` of them per task."""
-
-    def __init__(self, facts: DataFrame, key: str, tasks: int | None = None):
-        tasks = tasks or int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        counts = facts.select(key).sample(PROBE_SHARE, seed=0).groupBy(key).count()
-        share = F.col("count") / counts.agg(F.sum("count")).scalar()
-        slices = F.ceil(share * tasks * SLICES_PER_TASK).cast("int").alias("_slices")
-        self._key = key
-        self._slices = F.broadcast(pin(counts.select(key, slices).where("_slices > 1")))
-
-    def salt(self, facts: DataFrame) -> DataFrame:
-        """Assign each fact to a slice of its key. Null keys match nothing and go anywhere.
-
-        The slice follows from the task that reads the row, which separates even identical rows
-        and is the same when the task is retried.
-        """
-        task = F.spark_partition_id()
-        salt = F.when(F.col(self._key).isNull(), task).otherwise(task % self._slice_count())
-        return self._with_salt(facts, salt)
-
-    def replicate(self, rows: DataFrame) -> DataFrame:
-        """Repeat a dimension's rows once for each slice of their key."""
-        return self._with_salt(rows, F.explode(F.sequence(F.lit(0), self._slice_count() - 1)))
-
-    def _with_salt(self, rows: DataFrame, salt: Column) -> DataFrame:
-        return rows.join(self._slices, self._key, "left").withColumn(SALT, salt).drop("_slices")
-
-    @staticmethod
-    def _slice_count() -> Column:
-        return F.coalesce("_slices", F.lit(1))
-
-
-def attach(facts: DataFrame, *dimensions: Dimension, how: str = "left") -> DataFrame:
+def attach(
+    facts: DataFrame, *dimensions: Dimension, how: str = "left", source: DataFrame | None = None
+) -> DataFrame:
     """Join ``facts`` to each dimension: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
 
-    Large dimensions with the same key share one shuffle of the facts.
+    Large dimensions with the same key share one shuffle, which is planned by a look at the facts.
+    If they are costly to read again, name as ``source`` the table that they were selected from.
     """
+    small = [dimension for dimension in dimensions if dimension.fits_broadcast]
+    large = [dimension for dimension in dimensions if not dimension.fits_broadcast]
     joined = facts
-    large_by_key: dict[str, list[Dimension]] = {}
-    small = []
-    for dimension in dimensions:
-        if dimension.fits_broadcast:
-            small.append(dimension)
-        else:
-            large_by_key.setdefault(dimension.key, []).append(dimension)
-
-    for key, large in large_by_key.items():
-        hot_keys = HotKeys(facts, key)
-        joined = hot_keys.salt(joined)
-        for dimension in large:
-            joined = joined.join(hot_keys.replicate(dimension.rows), [key, SALT], how)
-        joined = joined.drop(SALT)
+    for key in dict.fromkeys(dimension.key for dimension in large):
+        tables = [dimension.rows for dimension in large if dimension.key == key]
+        joined = _SaltedJoin(facts if source is None else source, key).join(joined, tables, how)
     for dimension in small:
         joined = joined.join(F.broadcast(dimension.rows), dimension.key, how)
     return joined
 
 
 def attach_to_costly(facts: DataFrame, *dimensions: Dimension) -> DataFrame:
-    """A left :func:`attach` for facts that must not be computed again to find their hot keys."""
+    """A left :func:`attach` for facts that have no cheap source and must be computed only once."""
     if not all(dimension.fits_broadcast for dimension in dimensions):
-        facts = pin(facts)
+        facts = pin_large(facts)
     return attach(facts, *dimensions)
+
+
+class _SaltedJoin:
+    """A shuffle join on ``key`` that cuts the values too frequent for one task into slices."""
+
+    def __init__(self, facts: DataFrame, key: str):
+        spark = facts.sparkSession
+        self._key = key
+        counts = pin(facts.select(key).sample(PROBE_SHARE, seed=0).groupBy(key).count())
+        probed_rows = counts.agg(sum_or_zero("count")).first()[0]
+
+        # Fewer than `most_slices` keys can exceed one slice, which bounds this broadcast.
+        most_slices = SLICES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
+        slices = F.ceil(F.col("count") * most_slices / max(probed_rows, 1)).cast("int")
+        self._hot_keys = F.broadcast(counts.where(slices > 1).select(key, slices.alias(_SLICES)))
+
+        # Few facts, such as one batch of a stream, must not shuffle all of a large table.
+        key_bytes = probed_rows / PROBE_SHARE * (OVERHEAD_BYTES + WORD_BYTES)
+        are_few = key_bytes <= broadcast_limit(spark)
+        self._used_keys = Dimension.of_keys(facts, key) if are_few else None
+
+    def join(self, facts: DataFrame, tables: list[DataFrame], how: str) -> DataFrame:
+        """Send each fact to one slice of its key, and each row of the ``tables`` to all of them.
+
+        The slice follows from the task that reads the fact, which separates even identical rows
+        and is the same when the task is retried. Null keys match nothing and go anywhere.
+        """
+        task, slices = F.spark_partition_id(), F.coalesce(_SLICES, F.lit(1))
+        joined = self._salted(facts, F.when(F.isnull(self._key), task).otherwise(task % slices))
+        for table in tables:
+            if self._used_keys and self._used_keys.fits_broadcast:
+                table = attach(table, self._used_keys, how="left_semi")
+            copies = self._salted(table, F.explode(F.sequence(F.lit(0), slices - 1)))
+            joined = joined.join(copies, [self._key, _SALT], how)
+        return joined.drop(_SALT)
+
+    def _salted(self, rows: DataFrame, salt: Column) -> DataFrame:
+        return rows.join(self._hot_keys, self._key, "left").withColumn(_SALT, salt).drop(_SLICES)

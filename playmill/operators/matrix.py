@@ -1,75 +1,140 @@
-"""The user-song matrix, laid out for fits that update users and songs in turn."""
+"""The user-song matrix: its profile, and its layout for fits that update both sides in turn."""
 
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmill.operators.history import is_usable
-from playmill.operators.lookup import SALT, Dimension, HotKeys
-from playmill.runtime import pin, together
+from playmill.functions.measures import sum_or_zero
+from playmill.operators.history import is_side, is_usable, one_side, per_entity
+from playmill.operators.lookup import Dimension
+from playmill.runtime import pin, pin_large, task_count
 from playmill.schemas import COUNT, OTHER_SIDE, SONG, USER
+from playmill.settings import SLICE_ROWS
 
-MIN_CELLS_PER_TASK = 50_000
-MAX_CELLS_PER_TASK = 4_000_000
+PLAYS_PER_TASK = 4_000_000
+# Slices grow so that no more users or songs than this exceed one; their list is broadcast.
+MAX_HOT_KEYS = 1_000_000
+CELL_COLUMNS = (USER, SONG, "play_rows", "listen_sum")
 
 
-def to_cells(plays: DataFrame) -> DataFrame:
-    """Usable plays summed per user and song, which is all that least squares needs of them."""
-    return (
-        plays.where(is_usable())
-        .groupBy(USER, SONG)
-        .agg(
-            F.count("*").alias("play_rows"),
-            F.sum(COUNT).alias("listen_sum"),
-            F.sum(F.col(COUNT) * F.col(COUNT)).alias("square_sum"),
+class TrainingSet:
+    """The plays that have user, song and count, profiled once for any number of fits.
+
+    ``sizes`` counts the users and the songs. ``has_hot`` says for both whether one of them has
+    too many plays for one task.
+    """
+
+    def __init__(self, plays: DataFrame):
+        self.spark = plays.sparkSession
+        self.rows = plays.where(is_usable()).select(USER, SONG, COUNT)
+        self._entities = pin(
+            per_entity(
+                self.rows,
+                F.count("*").alias("fitted_rows"),
+                F.sum(COUNT).alias("listen_sum"),
+                F.sum(F.col(COUNT) * F.col(COUNT)).alias("square_sum"),
+            )
         )
+        users, songs, self.has_wide_ids = self._entities.agg(
+            _side_totals(USER),
+            _side_totals(SONG),
+            F.count_if(F.col("entity_id").try_cast("int").isNull()) > 0,
+        ).first()
+        self.row_count: int = users.fitted_rows
+        self.square_sum: float = users.square_sum
+        self.mean = users.listen_sum / self.row_count if self.row_count else None
+        self.sizes = {USER: users.entities, SONG: songs.entities}
+        self._slice_rows = max(SLICE_ROWS.of(self.spark), ceil(self.row_count / MAX_HOT_KEYS))
+        largest = {USER: users.largest or 0, SONG: songs.largest or 0}
+        self.has_hot = {key: rows > self._slice_rows for key, rows in largest.items()}
+
+    @classmethod
+    def of_preferences(cls, plays: DataFrame) -> "TrainingSet":
+        """The set for an implicit fit: positive counts, summed per user and song."""
+        liked = plays.where(is_usable() & (F.col(COUNT) > 0))
+        return cls(pin_large(liked.groupBy(USER, SONG).agg(F.sum(COUNT).alias(COUNT))))
+
+    def entities(self, key: str) -> DataFrame:
+        """Every user or every song with its ``fitted_rows``."""
+        return one_side(self._entities, key).select(key, "fitted_rows")
+
+    def hot(self, key: str) -> DataFrame:
+        """The hot users or songs, each with the number of ``slices`` to cut it into."""
+        slices = F.ceil(F.col("fitted_rows") / self._slice_rows).alias("slices")
+        return self.entities(key).select(key, slices).where("slices > 1")
+
+
+def _side_totals(key: str) -> Column:
+    sums = ("fitted_rows", "listen_sum", "square_sum")
+    return F.struct(
+        F.count_if(is_side(key)).alias("entities"),
+        F.max(F.when(is_side(key), F.col("fitted_rows"))).alias("largest"),
+        *(sum_or_zero(F.when(is_side(key), F.col(name))).alias(name) for name in sums),
     )
 
 
 class PlayMatrix:
-    """The cells, cached once by user and once by song, with hot users and songs cut into slices.
+    """A training set summed into cells, one per user and song, and cached once for each side.
 
-    Use it in a ``with`` block, and pin results before the block ends.
+    In a side's copy, the cells of a user or song are neighbours in one task. Those of a hot one
+    lie in several tasks and are marked ``is_sliced``. Use the matrix in a ``with`` block, and pin
+    results before the block ends.
     """
 
-    def __init__(self, plays: DataFrame):
-        spark = plays.sparkSession
-        self.cells = pin(to_cells(plays))
-        cell_count, self.play_rows, self.mean = self.cells.agg(
-            F.count("*"), F.sum("play_rows"), F.sum("listen_sum") / F.sum("play_rows")
-        ).first()
-        busy_cores = min(spark.sparkContext.defaultParallelism, cell_count // MIN_CELLS_PER_TASK)
-        self._tasks = max(1, busy_cores, ceil(cell_count / MAX_CELLS_PER_TASK))
-        hot_users, hot_songs = together(
-            spark,
-            lambda: HotKeys(self.cells, USER, self._tasks),
-            lambda: HotKeys(self.cells, SONG, self._tasks),
+    def __init__(self, plays: TrainingSet):
+        self.plays = plays
+        self._tasks = task_count(plays.spark, plays.row_count, PLAYS_PER_TASK)
+        self._copies: dict[str, DataFrame] = {}
+        self._cells = plays.rows.groupBy(USER, SONG).agg(
+            F.count("*").alias("play_rows"), F.sum(COUNT).alias("listen_sum")
         )
-        self._hot = {USER: hot_users, SONG: hot_songs}
-        self._grouped_by = {key: self._group(self.cells, key) for key in self._hot}
 
     def __enter__(self) -> "PlayMatrix":
-        for cells in self._grouped_by.values():
-            cells.persist()
         return self
 
     def __exit__(self, *_) -> None:
-        for cells in self._grouped_by.values():
-            cells.unpersist()
+        for copy in reversed(self._copies.values()):
+            copy.unpersist()
+
+    def joined(self, fixed: Dimension) -> DataFrame:
+        """The cells with one side's current values. Only the values move, never the cells."""
+        if fixed.fits_broadcast:
+            return self._copy_by(OTHER_SIDE[fixed.key]).join(F.broadcast(fixed.rows), fixed.key)
+        values = self._with_slices(fixed.rows, fixed.key)
+        values = values.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+        on = self._task_key(fixed.key)
+        values = values.select(*on, *fixed.rows.drop(fixed.key).columns)
+        return self._copy_by(fixed.key).join(values, on)
 
     def facing(self, fixed: Dimension) -> DataFrame:
-        """The cells joined to one side's current values, in tasks grouped by the other side.
+        """The :meth:`joined` cells laid out by the other side.
 
-        Aggregating the result by that other side therefore shuffles little. The cells move at
-        most once here, and not at all if ``fixed`` can be broadcast.
+        This shuffles them once, unless ``fixed`` is small enough to be broadcast.
         """
-        other = OTHER_SIDE[fixed.key]
-        if fixed.fits_broadcast:
-            return self._grouped_by[other].join(F.broadcast(fixed.rows), fixed.key)
-        replicas = self._hot[fixed.key].replicate(fixed.rows).hint("shuffle_hash")
-        joined = self._grouped_by[fixed.key].join(replicas, [fixed.key, SALT])
-        return self._group(joined, other)
+        joined, other = self.joined(fixed), OTHER_SIDE[fixed.key]
+        return joined if fixed.fits_broadcast else self._lay_out(joined, other)
+
+    def _copy_by(self, key: str) -> DataFrame:
+        if key not in self._copies:
+            self._copies[key] = self._lay_out(self._cells, key).persist()
+            # The other side's copy is made from this one rather than from the plays.
+            self._cells = self._copies[key].select(*CELL_COLUMNS)
+        return self._copies[key]
+
+    def _lay_out(self, cells: DataFrame, key: str) -> DataFrame:
+        places = {
+            "slice": F.pmod(F.xxhash64(OTHER_SIDE[key]), "slices"),
+            "is_sliced": F.col("slices") > 1,
+        }
+        sliced = self._with_slices(cells, key).withColumns(places).drop("slices")
+        task_key = self._task_key(key)
+        return sliced.repartition(self._tasks, *task_key).sortWithinPartitions(*task_key)
+
+    def _with_slices(self, rows: DataFrame, key: str) -> DataFrame:
+        if not self.plays.has_hot[key]:
+            return rows.withColumn("slices", F.lit(1))
+        return rows.join(F.broadcast(self.plays.hot(key)), key, "left").fillna({"slices": 1})
 
-    def _group(self, cells: DataFrame, key: str) -> DataFrame:
-        return self._hot[key].salt(cells).repartition(self._tasks, key, SALT)
+    def _task_key(self, key: str) -> list[str]:
+        return [key, "slice"] if self.plays.has_hot[key] else [key]

@@ -4,12 +4,14 @@ Spark ML's ``StringIndexer`` gives the same numbers but holds every id in one pr
 here they stay in a table.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmill.operators.lookup import Dimension, attach
 from playmill.operators.ordering import number_rows
-from playmill.runtime import pin, together
+from playmill.runtime import pin, pin_large, together
 from playmill.schemas import DELIVERED_PLAYS, PLAYS, SONG, USER
 
 TEXT_ID = {USER: "user_id", SONG: "song_id"}
@@ -56,14 +58,28 @@ def with_numbers(plays: DataFrame, users: Dimension, songs: Dimension) -> DataFr
     return attach(plays, users, songs).select(*PLAYS.names)
 
 
+def fill_numbers(stored: DataFrame, log: DataFrame) -> DataFrame:
+    """The play store with a number for every text id; only the rows that lack one are joined."""
+    lacks = {key: F.isnull(key) & F.isnotnull(text_id) for key, text_id in TEXT_ID.items()}
+    has_gap = lacks[USER] | lacks[SONG]
+    gaps = pin_large(stored.where(has_gap))
+
+    def numbers(key: str) -> Dimension:
+        found = extended_numbers(gaps.where(lacks[key]), key, stored, log)
+        return replace(found, rows=found.rows.withColumnRenamed(key, f"found_{key}"))
+
+    lookups = together(stored.sparkSession, lambda: numbers(USER), lambda: numbers(SONG))
+    filled = attach(gaps, *lookups).withColumns({k: F.coalesce(k, f"found_{k}") for k in TEXT_ID})
+    return stored.where(~has_gap).unionByName(filled.select(*stored.columns))
+
+
 def not_yet_stored(plays: DataFrame, stored: DataFrame) -> DataFrame:
     """The delivered plays that equal no stored play, null equalling null.
 
-    The store is filtered by the delivery rather than the other way about, so a delivery that can
-    be broadcast never shuffles the store.
+    The store is first narrowed to the delivery's row ids, so a delivery whose ids can be
+    broadcast never shuffles the store.
     """
     fields = F.struct(*DELIVERED_PLAYS.names).alias("play")
-    delivered = Dimension.pinned(plays.select(fields).distinct(), "play")
-    repeats = attach(stored.select(fields), delivered, how="left_semi").distinct()
-    new = attach(plays.select(fields), Dimension.pinned(repeats, "play"), how="left_anti")
+    same_tid = attach(stored, Dimension.of_keys(plays, "tid"), how="left_semi").select(fields)
+    new = attach(plays.select(fields), Dimension.of_keys(same_tid, "play"), how="left_anti")
     return new.select("play.*")

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmill.functions.lists import unnest
 from playmill.functions.measures import sum_or_zero
 from playmill.operators.factors import FactorModel, Factors
 from playmill.operators.ordering import first_rows
-from playmill.operators.search import MatchIndex
+from playmill.operators.search import MATCHES, MatchIndex
 from playmill.runtime import pin
 from playmill.schemas import COUNT, PREDICTION, SONG, SONG_RANK, USER
 
@@ -14,6 +15,9 @@ from playmill.schemas import COUNT, PREDICTION, SONG, SONG_RANK, USER
 CANDIDATES = 20
 LIST_LENGTH = 10
 
+SERVING_LIST = f"array<struct<{SONG}:bigint,rating:double>>"
+
+# A shortlist is first drawn from so many users' lists, then from this many times as many.
 FIRST_PILOTS = 2_048
 PILOT_GROWTH = 4
 
@@ -22,12 +26,12 @@ def songs_for_users(
     users: Factors, songs: Factors, k: int = CANDIDATES, heard: DataFrame | None = None
 ) -> DataFrame:
     """Each user's ``k`` best songs with ``song_rank``, leaving out the pairs in ``heard``."""
-    return MatchIndex(songs).search(users, k, SONG_RANK, heard)
+    return unnest(MatchIndex(songs).search(users, k, heard), MATCHES, SONG_RANK)
 
 
 def users_for_songs(songs: Factors, users: Factors, k: int = LIST_LENGTH) -> DataFrame:
     """Each song's ``k`` most promising listeners with ``user_rank``."""
-    return MatchIndex(users).search(songs, k, "user_rank")
+    return unnest(MatchIndex(users).search(songs, k), MATCHES, "user_rank")
 
 
 def shortlist(model: FactorModel, k: int = CANDIDATES, recall: float = 0.98) -> Factors:
@@ -69,21 +73,7 @@ def with_fallback(model: FactorModel, plays: DataFrame, k: int = LIST_LENGTH) ->
     )
 
 
-def ranked_list(*fields: Column | str) -> Column:
-    """Aggregate the few ranked rows of a key into an array of ``fields`` in ``song_rank`` order."""
-    ranked = F.struct(SONG_RANK, F.struct(*fields).alias("entry"))
-    return F.sort_array(F.collect_list(ranked))["entry"]
-
-
-def nest(users: Factors, recommendations: DataFrame) -> DataFrame:
-    """One row per user with the array ``recommendations``, empty if there are none."""
-    entries = ranked_list(SONG, F.col(PREDICTION).alias("rating"))
-    lists = recommendations.groupBy(USER).agg(entries.alias("recommendations"))
-    everyone = users.rows.select(USER).join(lists, USER, "left")
-    return everyone.withColumn("recommendations", F.coalesce("recommendations", F.array()))
-
-
-def unnest(lists: DataFrame, key: str, column: str) -> DataFrame:
-    """One row per element of an array of structs, with its ``song_rank``."""
-    entries = lists.select(key, F.posexplode(column).alias("place", "entry"))
-    return entries.select(key, (F.col("place") + 1).alias(SONG_RANK), "entry.*")
+def serving_lists(users: Factors, songs: Factors, k: int = CANDIDATES) -> DataFrame:
+    """One row per user with the array ``recommendations``, empty if there are no songs."""
+    lists = MatchIndex(songs).search(users, k)
+    return lists.select(USER, F.col(MATCHES).cast(SERVING_LIST).alias("recommendations"))

@@ -8,31 +8,35 @@ query then travels only to those further blocks whose targets are long enough to
 """
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import accumulate
-from math import ceil
+from math import ceil, inf
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from playmill.functions.columns import integer_at
-from playmill.functions.kernels import RELATIVE_SLACK, TargetBlock
+from playmill.functions.kernels.products import TargetBlock
+from playmill.functions.lists import ranked_list
 from playmill.functions.measures import dot
 from playmill.operators.factors import Factors
-from playmill.operators.lookup import WORD_BYTES, Dimension, attach
+from playmill.operators.lookup import Dimension, attach
 from playmill.operators.ordering import number_rows, top_per_key
-from playmill.runtime import pin
+from playmill.runtime import pin, task_count
 from playmill.schemas import FEATURES, PREDICTION
+from playmill.settings import SEARCH_BLOCK_ROWS
 
-BLOCK_SETTING = "spark.playmill.searchBlockRows"
-DEFAULT_BLOCK_ROWS = 65_536
-# Fewer queries than this are not worth a task of their own.
-MIN_QUERIES_PER_TASK = 2_000
+MATCHES = "matches"
+
+QUERIES_PER_TASK = 250_000
 # A zero query ties on every target and gets the lowest ids. These take one in so many places
 # of the first block, so that such a query need not visit any other.
 LOWEST_ID_SPACING = 64
+# Keeps rounding errors from ruling out a block that holds a tie.
+LENGTH_SLACK = 1e-12
 
 
 class MatchIndex:
@@ -44,134 +48,138 @@ class MatchIndex:
     def __init__(self, targets: Factors):
         self._spark = targets.rows.sparkSession
         self._targets = targets
-        self._block_rows = int(self._spark.conf.get(BLOCK_SETTING, str(DEFAULT_BLOCK_ROWS)))
-        if targets.max_rows <= self._block_rows:
-            self._blocks, self._later_norms = targets.rows.withColumn("block", F.lit(0)), []
-        else:
-            self._blocks, self._later_norms = self._cut_into_blocks()
-        first_block = self._blocks.where("block = 0").drop("block")
-        self._first_block = self._spark.sparkContext.broadcast(first_block.toArrow())
-
-    def search(
-        self, queries: Factors, k: int, rank_name: str, excluded: DataFrame | None = None
-    ) -> DataFrame:
-        """Each query's ``k`` best targets by ``prediction``, ties to the lower target id.
-
-        Further columns of either side are carried into the result, which saves joining them to
-        ``k`` times as many rows afterwards. ``excluded`` lists pairs of keys to pass over.
+        self._block_rows = SEARCH_BLOCK_ROWS.of(self._spark)
+        self._blocks = targets.rows.withColumn("block", F.lit(0))
+        self._later_lengths: list[float] = []
+        self._last_low_id: int | None = None
+        if targets.max_rows > self._block_rows:
+            self._cut_into_blocks()
+        first_block = self._blocks.where("block = 0").drop("block").toArrow()
+        self._is_empty = not len(first_block)
+        self._first_block = self._spark.sparkContext.broadcast(first_block)
+
+        listed = targets.rows.drop(FEATURES).schema
+        self._to_block = partial(TargetBlock, key=targets.key, listed=listed.names)
+        match = StructType([*listed, StructField(PREDICTION, DoubleType())])
+        self._matches = StructField(MATCHES, ArrayType(match))
+
+    def search(self, queries: Factors, k: int, excluded: DataFrame | None = None) -> DataFrame:
+        """Every query's row, with the array ``matches`` in place of its vector.
+
+        The array holds the ``k`` best targets by ``prediction``, ties to the lower id. Further
+        columns of either side are carried along, which saves joining them to ``k`` times as many
+        rows afterwards. ``excluded`` lists pairs of keys to pass over.
         """
         if k < 1:
             raise ValueError(f"k must be at least 1, not {k}")
-        schema = StructType(
-            [
-                *queries.rows.drop(FEATURES).schema.toNullable(),
-                StructField(rank_name, IntegerType()),
-                *self._targets.rows.drop(FEATURES).schema.toNullable(),
-                StructField(PREDICTION, DoubleType()),
-            ]
-        )
+        if self._is_empty:
+            nothing = F.array().cast(self._matches.dataType)
+            return queries.rows.drop(FEATURES).withColumn(MATCHES, nothing)
         exclusions = None if excluded is None else self._lists_per_block(excluded, queries.key)
-        matches = self._search_first_block(queries, k, schema, exclusions)
-        if not self._later_norms:
-            return matches
-
-        matches = pin(matches)
-        unsettled = pin(self._unsettled(queries, matches.where(F.col(rank_name) == k)))
-        later = self._search_later_blocks(unsettled, queries.key, k, schema, exclusions)
-        best_first = [F.desc(PREDICTION), self._targets.key]
-        return top_per_key(matches.unionByName(later), queries.key, best_first, k, rank_name)
-
-    def _cut_into_blocks(self) -> tuple[DataFrame, list[float]]:
-        """The targets with their ``block``, and the longest length in each block but the first."""
-        rows, key, norm = self._targets.rows, self._targets.key, _norm(self._targets)
+        found = self._search_first_block(queries, k, exclusions)
+        if not self._later_lengths:
+            return found.drop(FEATURES)
+
+        found = pin(found.withColumns(self._demands(queries, k)))
+        is_settled = F.col("needed_length") > self._later_lengths[0]
+        unsettled = pin(found.where(~is_settled).withColumn("last_block", self._last_block()))
+        later = self._search_later_blocks(unsettled, queries, k, exclusions)
+        improved = self._merge(unsettled.select(later.columns).unionByName(later), queries.key, k)
+        return found.where(is_settled).select(later.columns).unionByName(improved)
+
+    def _cut_into_blocks(self) -> None:
+        """Give each target its ``block``, and note the longest length in each but the first."""
+        rows, key, length = self._targets.rows, self._targets.key, _length(self._targets)
         lowest_ids = rows.select(key).orderBy(key).limit(ceil(self._block_rows / LOWEST_ID_SPACING))
         self._last_low_id = lowest_ids.agg(F.max(key)).first()[0]
-        numbered = number_rows(rows, [F.col(key) > self._last_low_id, norm.desc(), key], "block")
-        blocks = numbered.withColumn("block", F.expr(f"int(block div {self._block_rows})"))
-        longest = blocks.where("block > 0").groupBy("block").agg(F.max(norm)).collect()
-        return blocks, [length for _, length in sorted(longest)]
+        numbered = number_rows(rows, [F.col(key) > self._last_low_id, length.desc(), key], "block")
+        self._blocks = numbered.withColumn("block", F.expr(f"int(block div {self._block_rows})"))
+        longest = self._blocks.where("block > 0").groupBy("block").agg(F.max(length))
+        self._later_lengths = [value for _, value in sorted(longest.collect())]
 
     def _lists_per_block(self, excluded: DataFrame, query_key: str) -> DataFrame:
         """Excluded targets per query and block; a list is never longer than a block."""
         key = self._targets.key
-        size_bytes = self._targets.max_rows * 4 * WORD_BYTES
-        block_of = Dimension(self._blocks.select(key, "block"), key, size_bytes)
+        block_of = Dimension.counted(self._blocks.select(key, "block"), key, self._targets.max_rows)
         located = attach(excluded.select(query_key, key), block_of, how="inner")
         lists = located.groupBy(query_key, "block").agg(F.collect_set(key).alias("excluded"))
-        return pin(lists) if self._later_norms else lists
+        return pin(lists) if self._later_lengths else lists
 
     def _search_first_block(
-        self, queries: Factors, k: int, schema: StructType, exclusions: DataFrame | None
+        self, queries: Factors, k: int, exclusions: DataFrame | None
     ) -> DataFrame:
-        first_block, key = self._first_block, self._targets.key
+        first_block, to_block, columns = self._first_block, self._to_block, queries.rows.columns
 
         def search_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if len(first_block.value):
-                block = TargetBlock(first_block.value, key)
-                for batch in batches:
-                    for found in block.best(pa.table(batch), k, schema.names):
-                        yield from found.to_batches()
-
-        cores = self._spark.sparkContext.defaultParallelism
-        busy_cores = min(cores, queries.max_rows // MIN_QUERIES_PER_TASK)
-        tasks = max(1, busy_cores, ceil(queries.max_rows / DEFAULT_BLOCK_ROWS))
-        visits = queries.rows.withColumns({"block": F.lit(0), "floor": F.lit(-np.inf)})
-        visits = _with_exclusions(visits, exclusions, queries.key).drop("block")
-        return visits.repartition(tasks, queries.key).mapInArrow(search_batches, schema)
-
-    def _unsettled(self, queries: Factors, last_places: DataFrame) -> DataFrame:
-        """The queries that later blocks may improve, with their ``floor`` and ``last_block``."""
-        ascending = -np.array(self._later_norms)
+            block = to_block(first_block.value)
+            for batch in batches:
+                yield batch.select(columns).append_column(MATCHES, block.best(batch, k))
+
+        tasks = task_count(self._spark, queries.max_rows, QUERIES_PER_TASK)
+        visits = queries.rows.repartition(tasks, queries.key)
+        visits = visits.withColumns({"block": F.lit(0), "floor": F.lit(-inf)})
+        schema = StructType([*queries.rows.schema, self._matches]).toNullable()
+        return _with_exclusions(visits, exclusions, queries.key).mapInArrow(search_batches, schema)
+
+    def _demands(self, queries: Factors, k: int) -> dict[str, Column]:
+        """The score that a further target must reach, and the length that it needs for that."""
+        last_match = F.get(MATCHES, k - 1)
+        floor = F.coalesce(last_match[PREDICTION], F.lit(-inf))
+        needed_length = (
+            F.when(_length(queries) > 0, floor / _length(queries) * (1 - LENGTH_SLACK))
+            .when(last_match[self._targets.key] <= self._last_low_id, inf)
+            .otherwise(0.0)
+        )
+        return {"floor": floor, "needed_length": needed_length}
+
+    def _last_block(self) -> Column:
+        """The last block that has a target of the ``needed_length``."""
+        ascending = -np.array(self._later_lengths)
 
         @F.arrow_udf("int")
         def blocks_as_long_as(lengths: pa.Array) -> pa.Array:
             return pa.array(np.searchsorted(ascending, -np.asarray(lengths), "right"), pa.int32())
 
-        floors = last_places.select(
-            queries.key,
-            F.col(PREDICTION).alias("floor"),
-            (F.col(self._targets.key) <= self._last_low_id).alias("has_lowest_ids"),
-        )
-        rows = queries.rows.join(floors, queries.key, "left").fillna({"floor": -np.inf})
-        needed_length = (
-            F.when(_norm(queries) > 0, F.col("floor") / _norm(queries) * (1 - RELATIVE_SLACK))
-            .when(F.col("has_lowest_ids"), np.inf)
-            .otherwise(0.0)
-        )
-        reach = rows.withColumn("last_block", blocks_as_long_as(needed_length))
-        return reach.where("last_block > 0").drop("has_lowest_ids")
+        return blocks_as_long_as("needed_length")
 
     def _search_later_blocks(
-        self,
-        unsettled: DataFrame,
-        query_key: str,
-        k: int,
-        schema: StructType,
-        exclusions: DataFrame | None,
+        self, unsettled: DataFrame, queries: Factors, k: int, exclusions: DataFrame | None
     ) -> DataFrame:
-        """Send queries to their blocks. A block gets one copy per block-sized shard of visitors."""
-        key = self._targets.key
+        """Send queries to their blocks. A block gets a copy per block-sized shard of visitors."""
+        to_block, own = self._to_block, queries.rows.drop(FEATURES).schema
 
         def search_shard(visitors: pa.Table, targets: pa.Table) -> pa.Table:
-            return pa.concat_tables(TargetBlock(targets, key).best(visitors, k, schema.names))
-
-        ending_at = dict(unsettled.groupBy("last_block").count().collect())
-        last_to_first = range(len(self._later_norms), 0, -1)
-        visitors = list(accumulate(ending_at.get(block, 0) for block in last_to_first))
-        shard_counts = [0, *(ceil(count / self._block_rows) for count in reversed(visitors))]
-        shards = integer_at(shard_counts, F.col("block"))
-
-        visits = unsettled.withColumn("block", F.explode(F.sequence(F.lit(1), "last_block")))
-        visits = _with_exclusions(visits.drop("last_block"), exclusions, query_key)
-        visits = visits.withColumn("shard", F.pmod(F.xxhash64(query_key), shards))
+            matches = to_block(targets).best(visitors, k)
+            return visitors.select(own.names).append_column(MATCHES, matches)
+
+        shards = integer_at(self._shard_counts(unsettled), F.col("block"))
+        block = F.explode(F.sequence(F.lit(1), "last_block")).alias("block")
+        visits = unsettled.select(*queries.rows.columns, "floor", block)
+        visits = _with_exclusions(visits, exclusions, queries.key)
+        visits = visits.withColumn("shard", F.pmod(F.xxhash64(queries.key), shards))
         copies = self._blocks.where(shards > 0).withColumn(
             "shard", F.explode(F.sequence(F.lit(0), shards - 1))
         )
         meetings = visits.groupBy("block", "shard").cogroup(copies.groupBy("block", "shard"))
-        return meetings.applyInArrow(search_shard, schema)
+        return meetings.applyInArrow(search_shard, StructType([*own, self._matches]).toNullable())
+
+    def _shard_counts(self, unsettled: DataFrame) -> list[int]:
+        """For each block, into how many shards its visitors are divided."""
+        ending_at = dict(unsettled.groupBy("last_block").count().collect())
+        last_to_first = range(len(self._later_lengths), 0, -1)
+        visitors = list(accumulate(ending_at.get(block, 0) for block in last_to_first))
+        return [0, *(ceil(count / self._block_rows) for count in reversed(visitors))]
+
+    def _merge(self, lists: DataFrame, query_key: str, k: int) -> DataFrame:
+        """Make one list of the several that a query got from its blocks."""
+        own = lists.drop(MATCHES).columns
+        entries = lists.select(*own, F.explode_outer(MATCHES).alias("match"))
+        best_first = [F.desc(f"match.{PREDICTION}"), f"match.{self._targets.key}"]
+        best = top_per_key(entries, query_key, best_first, k, "place")
+        return best.groupBy(*own).agg(ranked_list("place", F.col("match")).alias(MATCHES))
 
 
-def _norm(factors: Factors) -> Column:
+def _length(factors: Factors) -> Column:
     return F.sqrt(dot(FEATURES, FEATURES, factors.length))
 
 

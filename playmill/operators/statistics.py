@@ -33,8 +33,8 @@ def totals_per(plays: DataFrame, key: str, *within: Column) -> DataFrame:
 def overall_totals(plays: DataFrame) -> DataFrame:
     """Rows, listens and their ratio; a null count is a row with no listens."""
     rows, listens = F.count("*"), sum_or_zero(COUNT)
-    mean = F.try_divide(listens, rows)
-    return plays.agg(rows.alias("play_rows"), listens.alias("listen_sum"), mean.alias("global_mean"))
+    mean = F.try_divide(listens, rows).alias("global_mean")
+    return plays.agg(rows.alias("play_rows"), listens.alias("listen_sum"), mean)
 
 
 def count_histogram(plays: DataFrame) -> DataFrame:
@@ -149,7 +149,7 @@ def _chart_places(songs: DataFrame, listens: str, name: str) -> Dimension:
 
 
 def per_artist(plays: DataFrame) -> DataFrame:
-    """Rows, listens, distinct songs and distinct listeners of plays that have an ``artist_name``."""
+    """Rows, listens, distinct songs and distinct listeners for each ``artist_name``."""
     return plays.groupBy("artist_name").agg(
         F.count("*").alias("play_rows"),
         F.sum(COUNT).alias("listen_sum"),

@@ -12,18 +12,13 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmill.functions.measures import sum_or_zero
-from playmill.operators.factors import FactorModel, Factors
-from playmill.operators.history import is_usable, one_side, per_entity
+from playmill.operators.factors import FactorModel, Factors, spark_ml_vectors
 from playmill.operators.least_squares import alternate
-from playmill.operators.matrix import PlayMatrix
-from playmill.runtime import pin, together
-from playmill.schemas import COUNT, FEATURES, SIDE_NAME, SONG, USER
-
-BLOCK_SETTING = "spark.playmill.trainingBlockRows"
-DEFAULT_BLOCK_ROWS = 5_000_000
-MIN_BLOCK_ROWS = 50_000
-BLOCKS_BEFORE_GROWING = 8
+from playmill.operators.matrix import PLAYS_PER_TASK, TrainingSet
+from playmill.schemas import COUNT, FACTORS, FEATURES, SONG, USER, conform
+
+# Spark ML's start depends on its number of blocks, which therefore does not follow the cluster.
+MIN_BLOCKS = 8
 START_SPREAD = 0.3
 
 
@@ -45,80 +40,47 @@ class TrainingSettings:
 DEFAULT_TRAINING = TrainingSettings()
 
 
-class TrainingSet:
-    """The plays that have user, song and count, profiled once for any number of fits."""
-
-    def __init__(self, plays: DataFrame):
-        self.rows = plays.where(is_usable()).select(USER, SONG, COUNT)
-        self.entities = pin(per_entity(self.rows, F.count("*").alias("fitted_rows")))
-        is_user = F.col("side") == SIDE_NAME[USER]
-        self.row_count, users, songs, self._largest_entity, self._wide_ids = self.entities.agg(
-            sum_or_zero(F.when(is_user, F.col("fitted_rows"))),
-            F.count_if(is_user),
-            F.count_if(~is_user),
-            F.max("fitted_rows"),
-            F.count_if(F.col("entity_id").try_cast("int").isNull()),
-        ).first()
-        self._entity_counts = {USER: users, SONG: songs}
-
-    @classmethod
-    def of_preferences(cls, plays: DataFrame) -> "TrainingSet":
-        """The set for an implicit fit: positive counts, summed per user and song."""
-        liked = plays.where(is_usable() & (F.col(COUNT) > 0))
-        return cls(pin(liked.groupBy(USER, SONG).agg(F.sum(COUNT).alias(COUNT))))
-
-    def fit(self, settings: TrainingSettings = DEFAULT_TRAINING) -> FactorModel:
-        """Train a model; users are solved last, and equal input gives the same start."""
-        spark = self.rows.sparkSession
-        block_rows = int(spark.conf.get(BLOCK_SETTING, str(DEFAULT_BLOCK_ROWS)))
-        if not self.row_count:
-            users, songs = self._start(USER, settings).rows, self._start(SONG, settings).rows
-        elif self._wide_ids or self._largest_entity > block_rows:
-            users, songs = self._fit_in_slices(settings)
-        else:
-            users, songs = self._fit_in_blocks(settings, block_rows)
-        as_floats = F.col(FEATURES).cast("array<float>")
-        return FactorModel(
-            self._factors(users.select(USER, as_floats), USER, settings),
-            self._factors(songs.select(SONG, as_floats), SONG, settings),
-        )
-
-    def _fit_in_blocks(self, settings: TrainingSettings, block_rows: int) -> list[DataFrame]:
-        small_blocks = min(BLOCKS_BEFORE_GROWING, ceil(self.row_count / MIN_BLOCK_ROWS))
-        blocks = max(small_blocks, ceil(self.row_count / block_rows))
-        fitted = ALS(
-            userCol=USER,
-            itemCol=SONG,
-            ratingCol=COUNT,
-            rank=settings.factors,
-            maxIter=settings.iterations,
-            regParam=settings.regularisation,
-            implicitPrefs=settings.implicit,
-            seed=settings.seed,
-            numUserBlocks=blocks,
-            numItemBlocks=blocks,
-        ).fit(self.rows)
-        ids = F.col("id").cast("bigint")
-        return together(
-            self.rows.sparkSession,
-            lambda: pin(fitted.userFactors.select(ids.alias(USER), FEATURES)),
-            lambda: pin(fitted.itemFactors.select(ids.alias(SONG), FEATURES)),
-        )
-
-    def _fit_in_slices(self, settings: TrainingSettings) -> list[DataFrame]:
-        start, steps = self._start(USER, settings), 2 * settings.iterations
-        with PlayMatrix(self.rows) as matrix:
-            *_, songs, users = alternate(
-                matrix, start, steps, settings.regularisation, settings.implicit
-            )
-        return [users.rows, songs.rows]
-
-    def _start(self, key: str, settings: TrainingSettings) -> Factors:
-        """Vectors of a 1, which takes up the average count, and small values drawn by hash."""
-        hashes = (F.xxhash64(key, F.lit(settings.seed), F.lit(i)) for i in range(1, settings.factors))
-        features = F.array(F.lit(1.0), *(value * (START_SPREAD / 2**63) for value in hashes))
-        rows = one_side(self.entities, key).select(key, features.alias(FEATURES))
-        return self._factors(rows, key, settings)
-
-    def _factors(self, rows: DataFrame, key: str, settings: TrainingSettings) -> Factors:
-        return Factors(rows, key, self._entity_counts[key], settings.factors)
+def fit(plays: TrainingSet, settings: TrainingSettings = DEFAULT_TRAINING) -> FactorModel:
+    """Train a model; users are solved last, and equal input gives the same start."""
+    if not plays.row_count:
+        vectors = {key: _start(plays, key, settings).rows for key in (USER, SONG)}
+    elif plays.has_wide_ids or any(plays.has_hot.values()):
+        vectors = _fit_in_slices(plays, settings)
+    else:
+        vectors = _fit_with_spark_ml(plays, settings)
+
+    def side(key: str) -> Factors:
+        return Factors(conform(vectors[key], FACTORS[key]), key, plays.sizes[key], settings.factors)
+
+    return FactorModel(side(USER), side(SONG))
+
+
+def _fit_with_spark_ml(plays: TrainingSet, settings: TrainingSettings) -> dict[str, DataFrame]:
+    blocks = max(MIN_BLOCKS, ceil(plays.row_count / PLAYS_PER_TASK))
+    estimator = ALS(
+        userCol=USER,
+        itemCol=SONG,
+        ratingCol=COUNT,
+        rank=settings.factors,
+        maxIter=settings.iterations,
+        regParam=settings.regularisation,
+        implicitPrefs=settings.implicit,
+        seed=settings.seed,
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
+    )
+    return spark_ml_vectors(estimator.fit(plays.rows))
+
+
+def _fit_in_slices(plays: TrainingSet, settings: TrainingSettings) -> dict[str, DataFrame]:
+    start, steps = _start(plays, USER, settings), 2 * settings.iterations
+    *_, songs, users = alternate(plays, start, steps, settings.regularisation, settings.implicit)
+    return {USER: users.rows, SONG: songs.rows}
+
+
+def _start(plays: TrainingSet, key: str, settings: TrainingSettings) -> Factors:
+    """Vectors of a 1, which takes up the average count, and small values drawn by hash."""
+    hashes = (F.xxhash64(key, F.lit(settings.seed), F.lit(i)) for i in range(1, settings.factors))
+    features = F.array(F.lit(1.0), *(value * (START_SPREAD / 2**63) for value in hashes))
+    rows = plays.entities(key).select(key, features.alias(FEATURES))
+    return Factors(rows, key, plays.sizes[key], settings.factors)

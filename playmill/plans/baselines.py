@@ -7,6 +7,7 @@ from playmill.operators.baselines import Baselines, baseline_per, fit_biases
 from playmill.operators.evaluation import baseline_error
 from playmill.operators.history import has_ids, is_usable, split
 from playmill.operators.lookup import attach
+from playmill.operators.matrix import TrainingSet
 from playmill.operators.ordering import first_rows
 from playmill.schemas import COUNT, SONG, USER
 from playmill.sources.inputs import Inputs
@@ -57,4 +58,4 @@ def baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_bias_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Song and user levels fitted in turn, so that heavy listeners do not inflate their songs."""
-    return fit_biases(Inputs(spark, data_dir).plays(), BIAS_ITERATIONS)
+    return fit_biases(TrainingSet(Inputs(spark, data_dir).plays()), BIAS_ITERATIONS)

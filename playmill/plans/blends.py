@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from playmill.functions.measures import is_held_out
 from playmill.operators import catalog
 from playmill.operators.baselines import Baselines
-from playmill.operators.blending import BLENDED_SCORE, best_blended, blend, fit_weights
-from playmill.operators.evaluation import compare_predictors
+from playmill.operators.blending import BLENDED_SCORE, Blend, fit_weights
+from playmill.operators.evaluation import compare_predictors, errors_by_history
 from playmill.operators.factors import FactorModel, Factors, fill_cold
 from playmill.operators.history import has_ids
 from playmill.operators.lookup import Dimension, attach, attach_to_costly
 from playmill.operators.ordering import first_per_key, number_rows
 from playmill.operators.recommending import CANDIDATES, LIST_LENGTH
-from playmill.runtime import new_run_folder, pin, together
+from playmill.runtime import new_run_folder, pin_large, together
 from playmill.schemas import PREDICTION, SONG, SONG_RANK, USER
 from playmill.sources.inputs import Inputs
 from playmill.sources.tables import save
@@ -24,10 +24,9 @@ EXAMPLE_USER = 299
 ORDER_DECIMALS = 6
 
 
-def podiums(blended: DataFrame) -> DataFrame:
+def podiums(blend: Blend) -> DataFrame:
     """Each user's three best songs by blended score, and any that tie with them."""
-    best = best_blended(blended, PODIUM, keep_ties=True)
-    return best.select(USER, SONG, BLENDED_SCORE, SONG_RANK)
+    return blend.best(PODIUM, keep_ties=True).select(USER, SONG, BLENDED_SCORE, SONG_RANK)
 
 
 def run_song_report(
@@ -38,11 +37,12 @@ def run_song_report(
     candidates: int = CANDIDATES,
 ) -> DataFrame:
     """Write every user's ``output/top_three``, and ``output/report`` on the songs among them."""
-    blended = blend(model, Baselines.of(plays), candidates)
-    top_three = save(podiums(blended), f"{output}/top_three")
+    blend = Blend(model, Baselines.of(plays), candidates)
+    top_three = save(podiums(blend), f"{output}/top_three")
     reach = Dimension.pinned(top_three.groupBy(SONG).agg(F.count("*").alias("users")), SONG)
     entries = attach(songs, reach, how="inner").distinct()
-    return save(entries.select("mid", SONG, "song_id", *catalog.DETAILS, "users"), f"{output}/report")
+    report = entries.select("mid", SONG, "song_id", *catalog.DETAILS, "users")
+    return save(report, f"{output}/report")
 
 
 def run_final_lists(
@@ -54,13 +54,13 @@ def run_final_lists(
     list_length: int = LIST_LENGTH,
 ) -> DataFrame:
     """Replace ``output/lists`` with every user's best blended songs, with title and artist."""
-    blended, captions = together(
+    blend, captions = together(
         plays.sparkSession,
-        lambda: blend(model, Baselines.of(plays), candidates),
+        lambda: Blend(model, Baselines.of(plays), candidates),
         lambda: catalog.entries_by(songs, SONG, *catalog.CAPTION),
     )
     columns = [USER, SONG_RANK, SONG, BLENDED_SCORE]
-    lists = attach_to_costly(best_blended(blended, list_length).select(*columns), captions)
+    lists = attach_to_costly(blend.best(list_length).select(*columns), captions)
     return save(lists.select(*columns, *catalog.CAPTION), f"{output}/lists")
 
 
@@ -73,19 +73,18 @@ def run_user_lookup(
 ) -> DataFrame:
     """One user's best blended songs; no other user is scored or averaged."""
     vector = Factors(model.users.rows.where(F.col(USER) == user), USER, 1, model.songs.length)
-    baselines = Baselines.of(plays, only_user=user)
-    best = best_blended(blend(FactorModel(vector, model.songs), baselines, candidates), list_length)
-    return best.select(SONG_RANK, USER, SONG, PREDICTION, BLENDED_SCORE)
+    blend = Blend(model.with_side(vector), Baselines.of(plays, only_user=user), candidates)
+    return blend.best(list_length).select(SONG_RANK, USER, SONG, PREDICTION, BLENDED_SCORE)
 
 
 def blend_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's 20 model recommendations with the baseline and both blended scores."""
-    return blend(*_model_and_baselines(spark, data_dir)).drop(SONG_RANK)
+    return Blend(*_model_and_baselines(spark, data_dir)).scores().drop(SONG_RANK)
 
 
 def top_three_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's three best songs by blended score, keeping all ties."""
-    return podiums(blend_recommendations(spark, data_dir))
+    return podiums(Blend(*_model_and_baselines(spark, data_dir)))
 
 
 def top_ten_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,9 +109,11 @@ def one_user_recommendations(
 
 def blend_global_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all users' blended recommendations, strongest first, to files in that order."""
-    scores = pin(blend_recommendations(spark, data_dir).select(USER, SONG, BLENDED_SCORE))
-    order = [F.round(BLENDED_SCORE, ORDER_DECIMALS).desc_nulls_last(), USER, SONG]
-    return save(number_rows(scores, order, "row_no", start=1), new_run_folder(spark, "blend-export"))
+    scores = blend_recommendations(spark, data_dir).select(USER, SONG, BLENDED_SCORE)
+    # A sort first samples its input, which would run the search a second time.
+    scores = pin_large(scores.withColumn("strength", F.round(BLENDED_SCORE, ORDER_DECIMALS)))
+    numbered = number_rows(scores, [F.desc_nulls_last("strength"), USER, SONG], "row_no", start=1)
+    return save(numbered.drop("strength"), new_run_folder(spark, "blend-export"))
 
 
 def recs_outer_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,12 +133,13 @@ def play_blend_outer(spark: SparkSession, data_dir: str) -> DataFrame:
     ids = Inputs(spark, data_dir).plays().select("tid", USER, SONG)
     plays = first_per_key(ids, "tid", [F.asc_nulls_last(USER), F.asc_nulls_last(SONG)])
     plays = plays.withColumn("held_out", is_held_out()).where(has_ids() | F.col("held_out"))
+    baseline = baselines.estimate(F.col("songavg"), F.col("useravg"))
     prediction = F.when(F.col("held_out"), F.col(PREDICTION))
-    return fill_cold(model.score(pin(plays), *baselines.dimensions())).select(
+    return fill_cold(model.score(plays, *baselines.dimensions(), source=ids)).select(
         "tid",
-        baselines.estimate.alias("globalbaseline"),
+        baseline.alias("globalbaseline"),
         prediction.alias(PREDICTION),
-        (baselines.estimate + prediction).alias("finalpredictions"),
+        (baseline + prediction).alias("finalpredictions"),
     )
 
 
@@ -146,6 +148,11 @@ def predictor_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_predictors(Inputs(spark, data_dir).log(), *_model_and_baselines(spark, data_dir))
 
 
+def error_by_history_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For whom the model beats the baseline: errors on the log by the user's plays so far."""
+    return errors_by_history(Inputs(spark, data_dir).log(), *_model_and_baselines(spark, data_dir))
+
+
 def learn_blend_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from logged plays how to weigh the prediction against the two deviations."""
     return fit_weights(Inputs(spark, data_dir).log(), *_model_and_baselines(spark, data_dir))

@@ -80,11 +80,19 @@ FROM known"""
     ]
 )
 
-PREDICTOR_COMPARISON = f"""
-WITH {AVERAGES},
+_KNOWN = f"""{AVERAGES},
 known AS (
     SELECT *, songavg + useravg - mean AS baseline
     FROM {scored("stream_plays")}
     JOIN song_averages USING (newsongid) JOIN user_averages USING (newuserid)
-    WHERE prediction IS NOT NULL AND baseline IS NOT NULL)
-{_PREDICTOR_ERRORS}"""
+    WHERE prediction IS NOT NULL AND baseline IS NOT NULL)"""
+
+PREDICTOR_COMPARISON = f"WITH {_KNOWN} {_PREDICTOR_ERRORS}"
+
+ERROR_BY_HISTORY_SIZE = f"""
+WITH {_KNOWN}
+SELECT (2 ** floor(log2(songcount)))::BIGINT AS history_rows, count(*) AS scored_rows,
+    sqrt(avg((baseline - listen_count) ** 2)) AS baseline_rmse,
+    sqrt(avg((prediction - listen_count) ** 2)) AS model_rmse,
+    sqrt(avg((baseline + prediction - useravg - listen_count) ** 2)) AS blend_rmse
+FROM known GROUP BY history_rows"""

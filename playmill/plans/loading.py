@@ -16,7 +16,7 @@ from playmill.operators.numbering import (
     number_by_frequency,
     with_numbers,
 )
-from playmill.runtime import new_run_folder, pin, together
+from playmill.runtime import new_run_folder, pin_large, together
 from playmill.schemas import DELIVERED_SONGS, SONG, SONGS, USER, conform
 from playmill.sources.csv_files import export_csv, import_csv
 from playmill.sources.inputs import Inputs
@@ -85,7 +85,7 @@ def run_append_plays(
     )
     new, _ = together(
         spark,
-        lambda: pin(not_yet_stored(delivery.records(), stored)),
+        lambda: pin_large(not_yet_stored(delivery.records(), stored)),
         lambda: quarantine(output, delivery),
     )
     users, songs = together(
@@ -93,9 +93,7 @@ def run_append_plays(
         lambda: extended_numbers(new, USER, stored, log),
         lambda: extended_numbers(new, SONG, stored, log),
     )
-    appended = pin(with_numbers(new, users, songs))
-    store.append(appended)
-    return appended
+    return store.append(with_numbers(new, users, songs)).last_appended()
 
 
 def run_upsert_songs(song_lines: DataFrame, songs: DataFrame, output: str) -> DataFrame:

@@ -4,12 +4,12 @@ import logging
 import time
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmill.operators.history import PLAY_FIELDS
 from playmill.operators.messages import encode
-from playmill.runtime import new_run_folder
+from playmill.runtime import new_run_folder, pin
 from playmill.sources.inputs import Inputs
 from playmill.sources.topics import FolderTopic, Topic
 
@@ -28,12 +28,15 @@ class SendReport:
 
 
 def send(messages: DataFrame, topic: Topic) -> SendReport:
-    """Publish ``messages``, counting them as they pass."""
-    sent = Observation()
+    """Publish ``messages`` and time it.
+
+    They are counted beforehand, which reads no column, because not every sink reports observed
+    metrics.
+    """
+    count = messages.count()
     started = time.perf_counter()
-    topic.publish(messages.observe(sent, F.count("*").alias("messages")))
+    topic.publish(messages)
     seconds = time.perf_counter() - started
-    count = sent.get["messages"]
     logger.info("sent %d messages, %.0f per second", count, count / seconds)
     return SendReport(count, seconds, count / seconds)
 
@@ -46,7 +49,7 @@ def run_export(plays: DataFrame, topic: Topic) -> SendReport:
 def run_replay(plays: DataFrame, topic: Topic, replay_rows: int = REPLAY_ROWS) -> SendReport:
     """Publish the first ``replay_rows`` plays by ``tid`` as messages in parentheses."""
     first = plays.select(*PLAY_FIELDS).orderBy(*map(F.asc_nulls_last, PLAY_FIELDS))
-    return send(encode(first.limit(replay_rows), parenthesised=True), topic)
+    return send(encode(pin(first.limit(replay_rows)), parenthesised=True), topic)
 
 
 def export_producer_job(spark: SparkSession, data_dir: str) -> DataFrame:

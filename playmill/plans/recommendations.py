@@ -6,11 +6,16 @@ from pyspark.sql import functions as F
 from playmill.operators import evaluation, recommending
 from playmill.operators.factors import FactorModel, Factors, fill_cold
 from playmill.operators.history import HISTORY, PLAY_FIELDS, STREAM
-from playmill.operators.least_squares import fold_in_users
-from playmill.operators.recommending import CANDIDATES, LIST_LENGTH, songs_for_users
+from playmill.operators.least_squares import fold_in
+from playmill.operators.recommending import (
+    CANDIDATES,
+    LIST_LENGTH,
+    songs_for_users,
+    users_for_songs,
+)
 from playmill.operators.training import DEFAULT_TRAINING
 from playmill.runtime import new_run_folder
-from playmill.schemas import FEATURES, PREDICTION, SONG, SONG_RANK, USER
+from playmill.schemas import PREDICTION, SIDE_NAME, SONG, USER
 from playmill.sources.inputs import Inputs
 from playmill.sources.models import ModelStore
 from playmill.sources.tables import save
@@ -20,29 +25,57 @@ def run_serving_lists(
     model: FactorModel, log: DataFrame, output: str, candidates: int = CANDIDATES
 ) -> DataFrame:
     """Replace ``output/lists`` with one nested list for each known user in the log."""
-    active = model.users.only(log)
-    lists = songs_for_users(active, model.songs, candidates)
-    return save(recommending.nest(active, lists), f"{output}/lists")
+    lists = recommending.serving_lists(model.users.only(log), model.songs, candidates)
+    return save(lists, f"{output}/lists")
 
 
-def run_fold_in(
+def run_churn(
+    model: FactorModel, new_model: FactorModel, output: str, candidates: int = CANDIDATES
+) -> DataFrame:
+    """Write to ``output/churn`` how each user's list would change with ``new_model``."""
+    return save(evaluation.list_churn(model, new_model, candidates), f"{output}/churn")
+
+
+def run_fold_in_users(
     model: FactorModel,
     log: DataFrame,
     output: str,
     regularisation: float = DEFAULT_TRAINING.regularisation,
     list_length: int = LIST_LENGTH,
 ) -> DataFrame:
-    """Add the log's new users to the model without retraining, and return their lists.
+    """Add the log's new users to the model without retraining, and return their best songs.
 
     The widened model is published in ``output/models``; the stored vectors are unchanged.
     """
-    new = fold_in_users(model, log, regularisation)
-    rows = model.users.rows.unionByName(new.rows.select(USER, FEATURES))
-    users = Factors(rows, USER, model.users.max_rows + new.max_rows, new.length)
-    store = ModelStore(log.sparkSession, f"{output}/models")
-    store.publish(FactorModel(users, model.songs), folded_in_users=new.max_rows)
-    lists = songs_for_users(new, model.songs, list_length)
-    return lists.select(USER, SONG_RANK, SONG, PREDICTION, F.col("fitted_rows").alias("used_rows"))
+    new = fold_in(model, log, USER, regularisation)
+    _publish_widened(model, new, output)
+    return _with_used_rows(songs_for_users(new, model.songs, list_length))
+
+
+def run_fold_in_songs(
+    model: FactorModel,
+    log: DataFrame,
+    output: str,
+    regularisation: float = DEFAULT_TRAINING.regularisation,
+    list_length: int = LIST_LENGTH,
+) -> DataFrame:
+    """Add the log's new songs to the model without retraining, and return their best listeners.
+
+    The widened model is published in ``output/models``; the stored vectors are unchanged.
+    """
+    new = fold_in(model, log, SONG, regularisation)
+    _publish_widened(model, new, output)
+    return _with_used_rows(users_for_songs(new, model.users, list_length))
+
+
+def _publish_widened(model: FactorModel, new: Factors, output: str) -> None:
+    widened = model.with_side(model.side(new.key).plus(new))
+    store = ModelStore(new.rows.sparkSession, f"{output}/models")
+    store.publish(widened, folded_in={SIDE_NAME[new.key]: new.max_rows})
+
+
+def _with_used_rows(lists: DataFrame) -> DataFrame:
+    return lists.withColumn("used_rows", F.col("fitted_rows")).drop("fitted_rows")
 
 
 def score_plays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +86,7 @@ def score_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_model_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model's error on history and log, and its missing predictions before and after filling."""
+    """The model's error on history and log, and missing predictions before and after filling."""
     inputs = Inputs(spark, data_dir)
     model = inputs.model()
 
@@ -79,7 +112,7 @@ def top_songs_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_users_per_song(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 10 most promising listeners for every song that the model knows."""
     model = Inputs(spark, data_dir).model()
-    return recommending.users_for_songs(model.songs, model.users)
+    return users_for_songs(model.songs, model.users)
 
 
 def approx_top_songs_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +143,13 @@ def fallback_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 def fold_in_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lists for the users who first appeared on the stream, fitting only their own vectors."""
     inputs = Inputs(spark, data_dir)
-    return run_fold_in(inputs.model(), inputs.log(), new_run_folder(spark, "fold-in"))
+    return run_fold_in_users(inputs.model(), inputs.log(), new_run_folder(spark, "new-users"))
+
+
+def fold_in_new_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Promising listeners for the songs that first appeared on the stream, without retraining."""
+    inputs = Inputs(spark, data_dir)
+    return run_fold_in_songs(inputs.model(), inputs.log(), new_run_folder(spark, "new-songs"))
 
 
 def ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,17 +12,18 @@ from pyspark.sql.types import BooleanType, DoubleType, IntegerType, LongType, St
 from playmill.functions.measures import TEST_TENTHS, is_held_out, rmse
 from playmill.operators import catalog, least_squares
 from playmill.operators.baselines import Baselines
-from playmill.operators.blending import blend
-from playmill.operators.evaluation import error_report
+from playmill.operators.blending import Blend
+from playmill.operators.evaluation import error_report, list_churn
 from playmill.operators.factors import FactorModel, Factors, fill_cold
 from playmill.operators.history import PLAY_FIELDS, both_sides, is_usable, split, with_log
 from playmill.operators.lookup import Dimension, attach_to_costly
+from playmill.operators.matrix import TrainingSet
 from playmill.operators.messages import decode, well_formed
 from playmill.operators.numbering import fresh_numbers, with_numbers
 from playmill.operators.recommending import CANDIDATES, LIST_LENGTH, songs_for_users
-from playmill.operators.training import DEFAULT_TRAINING, TrainingSet, TrainingSettings
+from playmill.operators.training import DEFAULT_TRAINING, TrainingSettings, fit
 from playmill.plans.loading import parse_deliveries, quarantine, save_catalog
-from playmill.runtime import new_run_folder, pin, summary_frame, together
+from playmill.runtime import new_run_folder, pin_large, summary_frame, together
 from playmill.schemas import COUNT, PREDICTION, SONG, SONG_RANK, USER, record
 from playmill.sources.inputs import Inputs
 from playmill.sources.models import ModelStore
@@ -49,8 +50,8 @@ CONTEST = record(
 
 def train_and_publish(plays: TrainingSet, output: str, settings: TrainingSettings) -> FactorModel:
     """Fit a model, make it the current version in ``output/models`` and load it back."""
-    store = ModelStore(plays.rows.sparkSession, f"{output}/models")
-    return store.publish(plays.fit(settings), trained_rows=plays.row_count, **asdict(settings))
+    store = ModelStore(plays.spark, f"{output}/models")
+    return store.publish(fit(plays, settings), trained_rows=plays.row_count, **asdict(settings))
 
 
 def run_history(
@@ -83,7 +84,7 @@ def run_history(
     evaluation, blended = together(
         spark,
         lambda: save(report, f"{output}/evaluation"),
-        lambda: blend(model, baselines, candidates),
+        lambda: Blend(model, baselines, candidates).scores(),
     )
     test_rmse = evaluation.select("rmse_filled").scalar()
     return save(blended.withColumn("test_rmse", test_rmse), f"{output}/recommendations")
@@ -139,8 +140,8 @@ def run_train(
     """Train on all plays, publish the model in ``output/models`` and return its vectors."""
     training = TrainingSet(plays)
     model = train_and_publish(training, output, settings)
-    vectors = both_sides(model.users.rows, model.songs.rows)
-    return training.entities.join(vectors, ["side", "entity_id"])
+    users, songs = (training.entities(key).join(model.side(key).rows, key) for key in (USER, SONG))
+    return both_sides(users, songs)
 
 
 def run_retrain(
@@ -159,7 +160,7 @@ def run_refresh(
     regularisation: float = DEFAULT_TRAINING.regularisation,
 ) -> DataFrame:
     """Train on from stored song vectors, publish the result and report each iteration's fit."""
-    all_plays = with_log(plays, log)
+    all_plays = TrainingSet(with_log(plays, log))
     model, progress = least_squares.refresh(song_vectors, all_plays, iterations, regularisation)
     store = ModelStore(plays.sparkSession, f"{output}/models")
     store.publish(model, warm_start=True, iterations=iterations, regularisation=regularisation)
@@ -179,11 +180,15 @@ def run_tune(
     Of equally good models the simplest wins: fewer factors, then stronger regularisation.
     """
     spark = plays.sparkSession
-    sets = [rows.select(USER, SONG, COUNT) for rows in split(plays.where(is_usable()), test_tenths)]
-    training, test = together(spark, lambda: TrainingSet(pin(sets[0])), lambda: pin(sets[1]))
+    kept, held_out = split(plays.where(is_usable()), test_tenths)
+    training, test = together(
+        spark,
+        lambda: TrainingSet(pin_large(kept.select(USER, SONG, COUNT))),
+        lambda: pin_large(held_out.select(USER, SONG, COUNT)),
+    )
 
     def attempt(trial: TrainingSettings) -> tuple[FactorModel, dict]:
-        model = training.fit(trial)
+        model = fit(training, trial)
         errors = _errors(model, test)
         scored_rows = errors.scored_rows - errors.cold_rows
         return model, {**asdict(trial), "scored_rows": scored_rows, "rmse": errors.rmse_known}
@@ -220,8 +225,8 @@ def run_contest(
     stored_version, retrained, test = together(
         spark,
         lambda: store.save(model),
-        lambda: TrainingSet(with_log(plays, log)).fit(settings),
-        lambda: pin(well_formed(decode(messages)).select(USER, SONG, COUNT)),
+        lambda: fit(TrainingSet(with_log(plays, log)), settings),
+        lambda: pin_large(well_formed(decode(messages)).select(USER, SONG, COUNT)),
     )
     versions = {"stored": stored_version, "retrained": store.save(retrained, **asdict(settings))}
     old, new = together(spark, *(partial(_errors, store.load(v), test) for v in versions.values()))
@@ -273,14 +278,14 @@ def retrain_on_union(spark: SparkSession, data_dir: str) -> DataFrame:
 def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on four fifths of the history and predict every play of the other fifth."""
     training, test = split(Inputs(spark, data_dir).plays())
-    scored = TrainingSet(training).fit().score(test)
+    scored = fit(TrainingSet(training)).score(test)
     return fill_cold(scored).select(*PLAY_FIELDS, "cold", PREDICTION)
 
 
 def evaluate_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new model's training error, and its test error with and without the cold plays."""
     plays = Inputs(spark, data_dir).plays().where(is_usable())
-    model = TrainingSet(plays.where(~is_held_out())).fit()
+    model = fit(TrainingSet(plays.where(~is_held_out())))
     held_out, cold, prediction = F.col("held_out"), F.col("cold"), F.col(PREDICTION)
     return fill_cold(model.score(plays.withColumn("held_out", is_held_out()))).agg(
         F.count_if(~held_out).alias("train_rows"),
@@ -301,7 +306,7 @@ def implicit_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Treat counts as confidence rather than ratings, and recommend 10 unheard songs."""
     training, _ = split(Inputs(spark, data_dir).plays())
     liked = TrainingSet.of_preferences(training)
-    model = liked.fit(TrainingSettings(implicit=True))
+    model = fit(liked, TrainingSettings(implicit=True))
     lists = songs_for_users(model.users, model.songs, LIST_LENGTH, heard=liked.rows)
     return lists.withColumnRenamed(PREDICTION, "score")
 
@@ -312,6 +317,13 @@ def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_contest(inputs.model(), inputs.plays(), inputs.log(), inputs.messages(), output)
 
 
+def recommendation_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each user's top 20 would change if the model were retrained now."""
+    inputs = Inputs(spark, data_dir)
+    stored, retrained = together(spark, inputs.model, lambda: fit(TrainingSet(inputs.all_plays())))
+    return list_churn(stored, retrained, CANDIDATES)
+
+
 def warm_start_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the stored model by further training, and report how the fit improves."""
     inputs, output = Inputs(spark, data_dir), new_run_folder(spark, "refresh")

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from math import ceil
 from typing import Any
 
 import pyarrow as pa
@@ -16,8 +17,13 @@ from pyspark.sql.types import StructType
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.ui.enabled": "false",
+    # Jobs and batches repeat many plans; these keep building and compiling them cheap.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 MAX_CONCURRENT_ACTIONS = 6
+MIN_ROWS_PER_TASK = 100
 
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -53,10 +59,30 @@ def pin(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def pin_large(frame: DataFrame) -> DataFrame:
+    """Like :func:`pin`, for as many rows as there are plays.
+
+    They are written as Parquet beside the application's checkpoints, which takes a fraction of
+    the space and lets each later pass read only the columns that it needs.
+    """
+    spark = frame.sparkSession
+    shared_folder(spark)
+    path = f"{spark.sparkContext.getCheckpointDir()}/table-{uuid.uuid4().hex}"
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+def task_count(spark: SparkSession, rows: int, max_rows_per_task: int) -> int:
+    """Enough tasks for ``rows`` to keep every core busy and each task within its size."""
+    busy_cores = min(spark.sparkContext.defaultParallelism, ceil(rows / MIN_ROWS_PER_TASK))
+    return max(1, busy_cores, ceil(rows / max_rows_per_task))
+
+
 @contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
+def cached(frame: DataFrame, unless: bool = False) -> Iterator[DataFrame]:
     """Cache ``frame`` for the actions in a block; lost partitions are recomputed."""
-    frame.persist()
+    if not unless:
+        frame.persist()
     try:
         yield frame
     finally:

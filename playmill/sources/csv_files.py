@@ -6,7 +6,7 @@ from pyspark.sql.types import StringType, StructType
 
 from playmill.operators.lookup import Dimension, attach
 from playmill.operators.ordering import running_sum
-from playmill.runtime import pin
+from playmill.runtime import pin_large
 
 # RFC 4180 quoting. Spark's defaults would trim text, treat backslashes and NUL characters as
 # escapes and rewrite line breaks inside values.
@@ -28,7 +28,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     Lines are numbered from 0 through the files in order of path, however Spark splits them.
     """
     split = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split")
-    lines = pin(
+    lines = pin_large(
         spark.read.text(path, recursiveFileLookup=True).select(
             split,
             F.monotonically_increasing_id().alias("position"),
@@ -36,7 +36,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
             F.col("value").alias("line_text"),
         )
     )
-    splits = lines.groupBy("split").agg(F.count("*").alias("lines"), F.max("position").alias("last"))
+    splits = lines.groupBy("split").agg(
+        F.count("*").alias("lines"), F.max("position").alias("last")
+    )
     ends = running_sum(splits, ["split"], "lines", "last_id", start=-1)
     shifts = ends.select("split", (F.col("last_id") - F.col("last")).alias("shift"))
     line_id = (F.col("position") + F.col("shift")).alias("line_id")

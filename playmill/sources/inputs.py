@@ -8,6 +8,7 @@ from playmill.operators.factors import FactorModel, Factors
 from playmill.operators.history import with_log
 from playmill.runtime import together
 from playmill.schemas import SIDE_NAME, SONG, USER, conform
+from playmill.sources.files import Folder
 from playmill.sources.tables import Table
 from playmill.sources.topics import FolderTopic
 
@@ -15,7 +16,8 @@ from playmill.sources.topics import FolderTopic
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A Parquet file or folder, or a table that a job wrote; a missing column is an error."""
     table = Table(spark, path)
-    return conform(table.read() if table.exists() else spark.read.parquet(path), schema)
+    is_table = not Folder(spark, path).is_file() and table.exists()
+    return conform(table.read() if is_table else spark.read.parquet(path), schema)
 
 
 class Inputs:

@@ -1,11 +1,12 @@
-"""A store of model versions, one of which is current."""
+"""Saved models: a store of versions, one of which is current, and those saved by Spark ML."""
 
 from functools import partial
 from typing import Any
 
+from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import SparkSession
 
-from playmill.operators.factors import FactorModel, Factors
+from playmill.operators.factors import FactorModel, Factors, spark_ml_vectors
 from playmill.runtime import together
 from playmill.schemas import FACTORS, SIDE_NAME, SONG, USER, conform
 from playmill.sources.commits import Commits
@@ -94,3 +95,14 @@ class ModelStore:
 
 def _side_path(folder: str, key: str) -> str:
     return f"{folder}/{SIDE_NAME[key]}_factors.parquet"
+
+
+def is_spark_ml_model(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` was written by Spark ML's ``ALSModel.save``."""
+    return {"metadata", "userFactors", "itemFactors"} <= set(Folder(spark, path).names())
+
+
+def read_spark_ml_model(spark: SparkSession, path: str) -> FactorModel:
+    """A model that Spark ML saved, for use in any job without retraining."""
+    vectors = spark_ml_vectors(ALSModel.read().session(spark).load(path))
+    return FactorModel.measured(vectors[USER], vectors[SONG])

@@ -35,7 +35,9 @@ class Services:
 
     def topic(self, name: str, **settings) -> Topic:
         if self._servers:
-            return KafkaTopic(self._spark, self._servers, name, client_options=self._kafka, **settings)
+            return KafkaTopic(
+                self._spark, self._servers, name, client_options=self._kafka, **settings
+            )
         return FolderTopic(self._spark, self._stand_in(name), **settings)
 
     def collection(self, name: str) -> Collection:

@@ -78,6 +78,11 @@ class Table:
             raise FileNotFoundError(f"no table has been written to {self.path}")
         return self._read(current).drop(_WRITE_NUMBER)
 
+    def last_appended(self) -> DataFrame:
+        """The rows of the latest append."""
+        appends = [commit for commit in self._commits.finished() if commit.first == commit.last]
+        return self._read(appends[-1:]).drop(_WRITE_NUMBER)
+
     def append(self, rows: DataFrame, number: int | None = None) -> "Table":
         """Add ``rows``. A write ``number`` that the table already has is skipped."""
         number = self.next_number if number is None else number

@@ -26,7 +26,7 @@ class Topic(Protocol):
 
     ``max_disorder`` is how far behind the newest ``arrived_at`` a record can be when it is read,
     such as ``"10 minutes"``. Consumers then forget the state of older windows. With ``None``
-    they keep it, and no order of reading loses a record.
+    they use no watermark, and no order of reading loses a record.
     """
 
     spark: SparkSession

@@ -7,14 +7,16 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmill.functions.lists import unnest
 from playmill.operators.factors import FactorModel, Factors, fill_cold
 from playmill.operators.history import with_log
 from playmill.operators.lookup import attach
+from playmill.operators.matrix import TrainingSet
 from playmill.operators.ordering import running_sum
-from playmill.operators.recommending import CANDIDATES, LIST_LENGTH, nest, songs_for_users, unnest
-from playmill.operators.search import MatchIndex
-from playmill.operators.training import DEFAULT_TRAINING, TrainingSet, TrainingSettings
-from playmill.runtime import new_run_folder, pin, together
+from playmill.operators.recommending import CANDIDATES, LIST_LENGTH, songs_for_users
+from playmill.operators.search import MATCHES, MatchIndex
+from playmill.operators.training import DEFAULT_TRAINING, TrainingSettings, fit
+from playmill.runtime import cached, new_run_folder, pin, together
 from playmill.schemas import PREDICTION, SONG, SONG_RANK, USER
 from playmill.sources.inputs import Inputs
 from playmill.sources.models import ModelStore
@@ -75,7 +77,7 @@ def start_retraining(
         if log_rows not in models.versions():
             training = TrainingSet(with_log(plays, play_log.plays.read()))
             notes = {"trained_rows": training.row_count, **asdict(settings)}
-            models.save(training.fit(settings), log_rows, **notes)
+            models.save(fit(training, settings), log_rows, **notes)
         models.make_current(log_rows)
         model, trained_rows = models.load(log_rows), models.notes(log_rows)["trained_rows"]
         lists = songs_for_users(model.users, model.songs, candidates)
@@ -105,8 +107,9 @@ def start_retrain_schedule(
 ) -> Consumer:
     """Track the log's size second by second and mark the seconds at which retraining is due."""
     plays = expiring(streamed_plays(topic, output), topic)
-    seconds = plays.groupBy(F.window("arrived_at", "1 second")).count()
-    flat = seconds.select(F.col("window.start").alias("batch_start"), F.col("count").alias("batch_rows"))
+    second = F.window("arrived_at", "1 second")
+    seconds = plays.groupBy(second).agg(F.count("*").alias("batch_rows"))
+    flat = seconds.select(F.col("window.start").alias("batch_start"), "batch_rows")
 
     def with_schedule(batches: DataFrame) -> DataFrame:
         sizes = running_sum(batches, ["batch_start"], "batch_rows", "stored_rows", log.count())
@@ -135,7 +138,7 @@ class DailyModels:
         """
         if not self._days or day > self._days[-1]:
             earlier = with_log(self._past, streamed.where(F.col("day") < day))
-            model = TrainingSet(earlier).fit(self._settings) if self._days else self._first
+            model = fit(TrainingSet(earlier), self._settings) if self._days else self._first
             self._store.save(model, len(self._days), day=day)
             self._days.append(day)
         self._store.make_current(len(self._days) - 1)
@@ -167,13 +170,15 @@ def start_model_swap(
     def write_batch(batch: DataFrame, number: int) -> None:
         if scored.has(number):
             return
-        batch = pin(batch)
-        streamed = batch.unionByName(scored.read().select(*batch.columns)) if scored.exists() else batch
-        days = []
-        for (day,) in sorted(batch.select("day").distinct().collect()):
-            version = models.version_for(day, streamed)
-            days.append(score(batch.where(F.col("day") == day), store.load(version), version))
-        scored.append(reduce(DataFrame.unionByName, days or [score(batch, model, 0)]), number)
+        streamed = batch
+        if scored.exists():
+            streamed = batch.unionByName(scored.read().select(*batch.columns))
+        with cached(batch):
+            parts = []
+            for (day,) in sorted(batch.select("day").distinct().collect()):
+                version = models.version_for(day, streamed)
+                parts.append(score(batch.where(F.col("day") == day), store.load(version), version))
+            scored.append(reduce(DataFrame.unionByName, parts or [score(batch, model, 0)]), number)
 
     def result() -> DataFrame:
         return scored.read().select("msg_id", USER, SONG, "model_version", "cold", PREDICTION)
@@ -205,11 +210,11 @@ def start_fresh_lists(
             lambda: heard.append(pairs, number),
             lambda: Factors.measured(pin(model.users.only(pairs).rows), USER),
         )
-        played = attach(heard.read(), active.dimension(), how="left_semi")
-        lists.append(nest(active, index.search(active, list_length, SONG_RANK, played)), number)
+        played = attach(heard.read(), active.ids(), how="left_semi")
+        lists.append(index.search(active, list_length, played), number)
 
     def result() -> DataFrame:
-        return unnest(lists.read(), USER, "recommendations").withColumnRenamed("rating", PREDICTION)
+        return unnest(lists.read(), MATCHES, SONG_RANK)
 
     stream = streamed_plays(topic, output).select(USER, SONG)
     return start_consumer(stream, output, interval, write_batch, result)

@@ -28,12 +28,14 @@ DEFAULT_INTERVAL = "60 seconds"
 SEED = 0
 
 # Aggregation state lives on the executors' disks rather than their heaps, and a batch uploads
-# only its changes. A session's own choices take precedence.
-STATE_SETTINGS = {
+# only its changes. A cached batch is too short-lived to be worth compressing. A session's own
+# choices take precedence.
+STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 _settings_lock = threading.Lock()
 
@@ -53,6 +55,7 @@ class Consumer:
         return self.result()
 
     def stop(self) -> DataFrame:
+        """Stop the consumer and return its result."""
         self.query.stop()
         return self.wait()
 
@@ -101,7 +104,7 @@ def start_consumer(
 
     trigger = {"availableNow": True} if interval is CATCH_UP else {"processingTime": interval}
     writer = stream.writeStream.outputMode("update").trigger(**trigger).foreachBatch(on_batch)
-    with _state_settings(spark):
+    with _stream_settings(spark):
         return Consumer(writer.start(checkpointLocation=f"{output}/checkpoint"), result, finish)
 
 
@@ -124,13 +127,30 @@ def start_upserts(
     return start_consumer(aggregates, output, interval, upsert, lambda: view(totals.read()))
 
 
+def start_sums(
+    stream: DataFrame,
+    sums_of: Callable[[DataFrame], DataFrame],
+    keys: Sequence[str],
+    output: str,
+    interval: Interval,
+) -> Consumer:
+    """Add the sums of each batch to those in ``output/totals``; this needs no state at all."""
+    rule = MergeRule(keys, summed=sums_of(stream).drop(*keys).columns)
+    totals = Table(stream.sparkSession, f"{output}/totals", rule)
+
+    def add(batch: DataFrame, number: int) -> None:
+        totals.append(sums_of(batch), number)
+
+    return start_consumer(stream, output, interval, add, totals.read)
+
+
 @contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
+def _stream_settings(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings when it starts; afterwards they are put back."""
     with _settings_lock:
-        unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+        unset = [name for name in STREAM_SETTINGS if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.set(name, STATE_SETTINGS[name])
+            spark.conf.set(name, STREAM_SETTINGS[name])
         try:
             yield
         finally:

@@ -1,17 +1,19 @@
 """Totals in windows of time.
 
-Windows on ``arrived_at`` are streaming aggregations whose state ends with the topic's
-``max_disorder``. Windows on ``sent_at`` can be corrected at any later time, so they keep no
-state: each batch adds its own sums to a table.
+State per window would grow for as long as a consumer runs, unless a watermark ends it; and a
+watermark loses records that are read out of order. So windows on ``arrived_at`` are watermarked
+aggregations on a topic that promises a ``max_disorder``. On any other topic, and for windows on
+``sent_at``, which can be corrected at any later time, each batch adds its own sums to a table.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmill.functions.lists import ranked_list, unnest
 from playmill.functions.measures import sum_or_zero
-from playmill.operators.lookup import WORD_BYTES, Dimension, attach
+from playmill.operators.lookup import Dimension, attach
 from playmill.operators.ordering import top_per_key
-from playmill.operators.recommending import LIST_LENGTH, ranked_list, unnest
+from playmill.operators.recommending import LIST_LENGTH
 from playmill.operators.statistics import totals_per
 from playmill.runtime import cached, new_run_folder, pin, together
 from playmill.schemas import COUNT, SONG, SONG_RANK, USER
@@ -26,6 +28,7 @@ from playmill.streaming.runner import (
     expiring,
     period_start,
     start_consumer,
+    start_sums,
     start_upserts,
     streamed_plays,
 )
@@ -35,6 +38,7 @@ SLIDE_SECONDS = 100
 GAUGE_SECONDS = 20
 LATE_SECONDS = 600
 HOUR_SECONDS = 3_600
+BOUNDS = ("window_start", "window_end")
 
 
 def start_song_windows(
@@ -46,8 +50,7 @@ def start_song_windows(
 ) -> Consumer:
     """Keep rows and listens per song in overlapping windows of arrival time."""
     window = F.window("arrived_at", f"{window_seconds} seconds", f"{slide_seconds} seconds")
-    plays = expiring(streamed_plays(topic, output), topic)
-    return _upsert_windows(totals_per(plays, SONG, window), [SONG], output, interval)
+    return _start_arrival_windows(topic, SONG, window, output, interval)
 
 
 def start_user_windows(
@@ -58,8 +61,19 @@ def start_user_windows(
 ) -> Consumer:
     """Keep rows and listens per user in consecutive windows of arrival time."""
     window = F.window("arrived_at", f"{window_seconds} seconds")
-    plays = expiring(streamed_plays(topic, output), topic)
-    return _upsert_windows(totals_per(plays, USER, window), [USER], output, interval)
+    return _start_arrival_windows(topic, USER, window, output, interval)
+
+
+def _start_arrival_windows(
+    topic: Topic, key: str, window: Column, output: str, interval: Interval
+) -> Consumer:
+    def totals_of(plays: DataFrame) -> DataFrame:
+        return _with_bounds(totals_per(plays, key, window))
+
+    stream = streamed_plays(topic, output).select("arrived_at", USER, SONG, COUNT)
+    if topic.max_disorder:
+        return start_upserts(totals_of(expiring(stream, topic)), [*BOUNDS, key], output, interval)
+    return start_sums(stream, totals_of, [*BOUNDS, key], output, interval)
 
 
 def start_gauge(
@@ -68,19 +82,27 @@ def start_gauge(
     interval: Interval = "1 second",
     window_seconds: int = GAUGE_SECONDS,
 ) -> Consumer:
-    """Keep, for every second, the rows and listens of the ``window_seconds`` from then on."""
-    window = F.window("arrived_at", f"{window_seconds} seconds", "1 second")
-    windows = expiring(streamed_plays(topic, output), topic).groupBy(window)
-    totals = windows.agg(F.count("*").alias("play_rows"), F.sum(COUNT).alias("listen_sum"))
-    return _upsert_windows(totals, [], output, interval)
+    """Keep, for every second, the rows and listens of the ``window_seconds`` from then on.
+
+    A batch is summed per second first, so that these sums are copied into their many windows
+    rather than every message.
+    """
+    window = F.window("second.start", f"{window_seconds} seconds", "1 second")
 
+    def totals_of(plays: DataFrame) -> DataFrame:
+        seconds = plays.groupBy(F.window("arrived_at", "1 second").alias("second")).agg(
+            F.count("*").alias("play_rows"), F.sum(COUNT).alias("listen_sum")
+        )
+        sums = (F.sum(name).alias(name) for name in ("play_rows", "listen_sum"))
+        return _with_bounds(seconds.groupBy(window).agg(*sums))
 
-def _upsert_windows(
-    totals: DataFrame, keys: list[str], output: str, interval: Interval
-) -> Consumer:
+    stream = streamed_plays(topic, output).select("arrived_at", COUNT)
+    return start_sums(stream, totals_of, BOUNDS, output, interval)
+
+
+def _with_bounds(totals: DataFrame) -> DataFrame:
     bounds = [F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")]
-    flat = totals.select(*bounds, "*").drop("window")
-    return start_upserts(flat, ["window_start", *keys], output, interval)
+    return totals.select(*bounds, "*").drop("window")
 
 
 def start_sent_windows(
@@ -96,7 +118,7 @@ def start_sent_windows(
     to have been read, and one sender with a fast clock would make all others late.
     """
     sums = ["play_rows", "listen_sum", "late_rows"]
-    totals = Table(topic.spark, f"{output}/totals", MergeRule(["window_start", "window_end"], sums))
+    totals = Table(topic.spark, f"{output}/totals", MergeRule(BOUNDS, sums))
     set_aside = Table(topic.spark, f"{output}/set_aside")
     late = F.unix_micros("arrived_at") - F.unix_micros("sent_at") > late_seconds * 1_000_000
     reason = F.when(F.isnull("sent_at"), "undated").when(late, "late")
@@ -146,15 +168,15 @@ def start_hourly_chart(
         )
         # The bound lets the scan skip the files of older hours.
         recent = totals.read().where(F.col(hour) >= F.timestamp_seconds(F.lit(earliest or 0)))
-        touched = attach(recent, Dimension(hours, hour, hour_count * 3 * WORD_BYTES), how="left_semi")
+        touched = attach(recent, Dimension.counted(hours, hour, hour_count), how="left_semi")
         best = top_per_key(touched, hour, [F.desc("popularsong"), SONG], list_length, SONG_RANK)
-        chart = ranked_list(SONG, "popularsong").alias("chart")
+        chart = ranked_list(SONG_RANK, F.struct(SONG, "popularsong")).alias("chart")
         charts.append(best.groupBy(hour).agg(chart), number)
 
     dated = streamed_plays(topic, output).where(F.isnotnull("sent_at"))
     stream = dated.select(period_start("sent_at", HOUR_SECONDS).alias(hour), SONG, COUNT)
     return start_consumer(
-        stream, output, interval, write_batch, lambda: unnest(charts.read(), hour, "chart")
+        stream, output, interval, write_batch, lambda: unnest(charts.read(), "chart", SONG_RANK)
     )
 
 

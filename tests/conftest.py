@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import SparkSession
 
+from playmill.runtime import SESSION_SETTINGS
 from tests.odd_tables import odd_rows
 from tests.support import AS_IF_LARGE, sample_folder, session_settings, write_tables
 
@@ -9,14 +10,15 @@ from tests.support import AS_IF_LARGE, sample_folder, session_settings, write_ta
 def spark(tmp_path_factory):
     """A local session. Its time zone is not UTC, on which no result may depend."""
     settings = {
+        **SESSION_SETTINGS,
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-        "spark.sql.codegen.cache.maxEntries": "2000",
+        # Nothing here runs for long enough to repay the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")

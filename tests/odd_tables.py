@@ -96,7 +96,8 @@ def _plays(rng: random.Random) -> list[tuple]:
     for _ in range(500):
         user, song = rng.choice(USERS), _song(rng)
         fields = (f"u{user}", f"s{song}", rng.choice(COUNTS), user, song)
-        rows.append((rng.randrange(-50, 700), *(None if rng.random() < 0.06 else f for f in fields)))
+        tid = rng.randrange(-50, 700)
+        rows.append((tid, *(None if rng.random() < 0.06 else field for field in fields)))
     rows += [(800 + i, text, text, 1.0, None, None) for i, text in enumerate(LOOKALIKE_IDS)]
     rows += [
         (900, "uncounted", "s6000", None, 5000, 6000),

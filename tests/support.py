@@ -3,7 +3,8 @@
 import io
 import math
 import os
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -14,11 +15,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from playmill import schemas
+from playmill.settings import SEARCH_BLOCK_ROWS, SLICE_ROWS
 from playmill.sources.commits import Commits
 
 TABLES = {
@@ -37,8 +40,8 @@ TABLES = {
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.playmill.searchBlockRows": "12",
-    "spark.playmill.trainingBlockRows": "3",
+    SEARCH_BLOCK_ROWS.name: "12",
+    SLICE_ROWS.name: "3",
 }
 
 START = datetime(2025, 3, 7, tzinfo=UTC)
@@ -89,6 +92,17 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+def side_by_side(request: pytest.FixtureRequest, work: Callable) -> dict[str, Future]:
+    """Do ``work`` for the ``name`` of every selected test that uses the requesting fixture.
+
+    On small tables most of the time goes into planning, which keeps only one core busy.
+    """
+    users = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    names = [item.callspec.params["name"] for item in users]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(work, name) for name in names}
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows in a fixed order, with every timestamp as a UTC instant."""
     table = result.toArrow() if isinstance(result, DataFrame) else result

@@ -4,8 +4,8 @@ import importlib
 
 import pytest
 
-from playmill.cli import named_queries
-from tests.support import assert_same_rows, run_sql
+from playmill.queries import named_queries
+from tests.support import AS_IF_LARGE, assert_same_rows, run_sql, session_settings, side_by_side
 
 QUERIES = named_queries()
 STATEMENTS = {
@@ -15,28 +15,43 @@ STATEMENTS = {
 }
 
 
-def check(spark, name, folder):
-    result = QUERIES[name](spark, folder)
-    assert_same_rows(result, run_sql(STATEMENTS[name], folder))
+def results(request, spark, folder):
+    return side_by_side(request, lambda name: QUERIES[name](spark, folder).toArrow())
+
+
+@pytest.fixture(scope="module")
+def on_sample(request, spark, sample):
+    return results(request, spark, sample)
+
+
+@pytest.fixture(scope="module")
+def on_odd_as_if_large(request, spark, odd):
+    with session_settings(spark, AS_IF_LARGE):
+        return results(request, spark, odd)
+
+
+@pytest.fixture(scope="module")
+def on_empty(request, spark, empty):
+    return results(request, spark, empty)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_sample_tables(spark, sample, name):
-    check(spark, name, sample)
+def test_sample_tables(on_sample, sample, name):
+    assert_same_rows(on_sample[name].result(), run_sql(STATEMENTS[name], sample))
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_odd_rows_handled_like_large_tables(spark, odd, as_if_large, name):
-    check(spark, name, odd)
+def test_odd_rows_handled_like_large_tables(on_odd_as_if_large, odd, name):
+    assert_same_rows(on_odd_as_if_large[name].result(), run_sql(STATEMENTS[name], odd))
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_empty_tables(spark, empty, name):
-    check(spark, name, empty)
+def test_empty_tables(on_empty, empty, name):
+    assert_same_rows(on_empty[name].result(), run_sql(STATEMENTS[name], empty))
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys()))
-def test_fits_and_estimates_on_empty_tables(spark, empty, name):
+def test_fits_and_estimates_on_empty_tables(on_empty, name):
     fixed_row_counts = {
         "approx_play_quantiles": 15,
         "compare_model_versions": 2,
@@ -46,4 +61,4 @@ def test_fits_and_estimates_on_empty_tables(spark, empty, name):
         "tune_factor_model": 6,
         "warm_start_refresh": 5,
     }
-    assert len(QUERIES[name](spark, empty).collect()) == fixed_row_counts.get(name, 0)
+    assert len(on_empty[name].result()) == fixed_row_counts.get(name, 0)

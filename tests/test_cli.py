@@ -39,24 +39,28 @@ def test_a_named_query_is_written_to_a_table(spark, run, sample, output):
 
 
 def test_from_csv_files_to_a_scored_stream(spark, run, tmp_path, empty, output):
-    plays = [f"{user * 10 + song},u{user},s{song},{user + song}" for user in (1, 2) for song in (1, 2, 3)]
-    (tmp_path / "plays.csv").write_text("\n".join(["tid,user_id,song_id,listen_count", *plays, "?"]))
+    plays = [f"{u}{s},u{u},s{s},{u + s}" for u in (1, 2) for s in (1, 2, 3)]
+    # The last line is broken on purpose.
+    lines = ["tid,user_id,song_id,listen_count", *plays, "?"]
+    (tmp_path / "plays.csv").write_text("\n".join(lines))
 
     run(f"load-plays --play-lines {tmp_path}/plays.csv --output {output}")
     run(f"train --plays {output}/plays --output {output} --factors 2 --regularisation 0.001")
     sent = run(f"replay --plays {output}/plays --topic {output}/topic --replay-rows 4")
     scored = run(
         f"scoring --topic {output}/topic --current-model {output}/models --catch-up"
-        f" --log {empty}/stream_plays.parquet --output {output}/consumer --mirror {output}/documents"
-    )
-    best = run(f"user-lookup --model {output}/models --plays {output}/plays --user 0 --list-length 1")
-    lists = run(
-        f"serving-lists --model {output}/models --log collection:{output}/documents --output {output}"
+        f" --log {empty}/stream_plays.parquet --output {output}/consumer"
+        f" --mirror {output}/documents"
     )
+    model = f"--model {output}/models"
+    best = run(f"user-lookup {model} --plays {output}/plays --user 0 --list-length 1")
+    lists = run(f"serving-lists {model} --log collection:{output}/documents --output {output}")
+    rejects = Table(spark, f"{output}/rejects").read()
+    progress = Table(spark, f"{output}/consumer/progress").read()
 
-    assert rows_of(Table(spark, f"{output}/rejects").read()) == [("plays", 7, "plays.csv", "?", "layout")]
+    assert rows_of(rejects) == [("plays", 7, "plays.csv", "?", "layout")]
     assert ModelStore(spark, f"{output}/models").load().users.length == 2
-    assert sent.messages == Table(spark, f"{output}/consumer/progress").read().first().input_rows == 4
+    assert sent.messages == progress.first().input_rows == 4
     assert sorted(row.tid for row in scored.collect()) == [11, 12, 13, 21]
     assert all(abs(row.prediction - row.listen_count) < 0.3 for row in scored.collect())
     assert rows_of(best.select("newsongid")) == [(2,)]

@@ -42,6 +42,7 @@ from tests.support import (
     best_by_brute_force,
     rows_of,
     run_sql,
+    side_by_side,
     stopping_before_commit,
     vectors_of,
 )
@@ -68,6 +69,7 @@ CONSUMERS = [
     (learning.start_retrain_schedule, [Inputs.log], learning_sql.STREAM_RETRAIN_SCHEDULE),
     (learning.start_fresh_lists, [Inputs.model], learning_sql.STREAM_USER_RECOMMENDATIONS),
 ]
+CASES = {case[0].__name__: case for case in CONSUMERS}
 
 
 class Feed:
@@ -104,29 +106,39 @@ def in_arrival_order(folder):
     return sorted(rows_of(pq.read_table(f"{folder}/play_messages.parquet")), key=lambda m: m[4])
 
 
-@pytest.mark.parametrize(
-    ("start", "readers", "statement"), CONSUMERS, ids=[case[0].__name__ for case in CONSUMERS]
-)
-def test_unordered_and_repeated_batches_change_nothing(
-    spark, odd, feed, output, start, readers, statement
-):
-    sources = [read(Inputs(spark, odd)) for read in readers]
-    messages = odd_rows()["play_messages"]
-    assert start(feed.topic, *sources, output, CATCH_UP).wait().columns
-
-    feed.deliver(messages[::2])
-    start(feed.topic, *sources, output, CATCH_UP).wait()
-    forget_last_batch(output)
-    feed.deliver(messages[1::2])
-    assert_same_rows(start(feed.topic, *sources, output, CATCH_UP).wait(), run_sql(statement, odd))
+@pytest.fixture(scope="module")
+def after_restarts(request, spark, odd, tmp_path_factory):
+    """Each consumer's result after an idle run, a run whose batch is repeated, and a last one."""
+    folder, messages = tmp_path_factory.mktemp("restarts"), odd_rows()["play_messages"]
+
+    def consume(name):
+        start, readers, _ = CASES[name]
+        sources = [read(Inputs(spark, odd)) for read in readers]
+        feed, output = Feed(spark, folder / f"{name}-topic"), str(folder / name)
+        assert start(feed.topic, *sources, output, CATCH_UP).wait().columns
+
+        feed.deliver(messages[::2])
+        start(feed.topic, *sources, output, CATCH_UP).wait()
+        forget_last_batch(output)
+        feed.deliver(messages[1::2])
+        return start(feed.topic, *sources, output, CATCH_UP).wait().toArrow()
+
+    return side_by_side(request, consume)
+
+
+@pytest.mark.parametrize("name", CASES)
+def test_unordered_and_repeated_batches_change_nothing(after_restarts, odd, name):
+    *_, statement = CASES[name]
+    assert_same_rows(after_restarts[name].result(), run_sql(statement, odd))
 
 
 @pytest.mark.parametrize("table", ["log", "song_totals"])
-def test_scoring_resumes_from_a_batch_that_reached_only_some_tables(spark, odd, feed, output, table):
+def test_scoring_resumes_a_batch_that_reached_only_some_tables(spark, odd, feed, output, table):
     inputs, messages = Inputs(spark, odd), odd_rows()["play_messages"]
 
     def consume():
-        return consumers.start_scoring(feed.topic, inputs.model, inputs.log(), output, CATCH_UP).wait()
+        sources = (inputs.model, inputs.log())
+        return consumers.start_scoring(feed.topic, *sources, output, CATCH_UP).wait()
 
     feed.deliver(messages[:100])
     consume()
@@ -204,7 +216,7 @@ def test_heavy_songs_are_found_with_few_counters(spark, feed, output):
 
 def test_listeners_are_not_counted_again_in_later_batches(spark, feed, output):
     for users in (range(0, 30), range(20, 50)):
-        feed.deliver([message(u, seconds=hour * 3600, user=u + hour) for u in users for hour in (0, 5)])
+        feed.deliver([message(u, hour * 3600, user=u + hour) for u in users for hour in (0, 5)])
         audience = monitoring.start_audience(feed.topic, output, CATCH_UP).wait()
         forget_last_batch(output)
     assert rows_of(audience) == [(at(0), 60, 50, 50), (at(5 * 3600), 60, 50, 55)]
@@ -294,7 +306,8 @@ def test_progress_has_a_row_per_batch_across_restarts(spark, feed, output):
     assert [row.batch_id for row in progress] == [0, 1, 2]
     assert sorted(row.input_rows for row in progress) == [2, 3, 5]
     for row in progress:
-        assert row.rows_per_second == pytest.approx(1000 * row.input_rows / row.duration_ms, abs=0.2)
+        pace = 1000 * row.input_rows / row.duration_ms
+        assert row.rows_per_second == pytest.approx(pace, abs=0.2)
 
 
 def test_reconciling_resumes_without_sending_or_storing_twice(spark, odd, output):

@@ -23,7 +23,8 @@ def awkward_songs(characters):
     def text():
         return "".join(rng.choices(characters, k=rng.randrange(5))) or None
 
-    return [(mid, text(), text(), text(), text(), rng.choice([None, 0, -1])) for mid in range(2_000)]
+    years = [None, 0, -1]
+    return [(mid, text(), text(), text(), text(), rng.choice(years)) for mid in range(2_000)]
 
 
 def test_verdicts(spark):

@@ -4,7 +4,16 @@ import logging
 
 import pytest
 
-from playmill.plans import blends, loading, loading_sql, producers, recommendations, training
+from playmill.operators import catalog
+from playmill.plans import (
+    blends,
+    loading,
+    loading_sql,
+    producers,
+    recommendations,
+    repairs,
+    training,
+)
 from playmill.schemas import PLAYS, SONGS
 from playmill.sources.inputs import Inputs, read_table
 from playmill.sources.tables import Table
@@ -23,7 +32,8 @@ def test_loading_twice_adds_no_rows(spark, inputs, odd, output):
         songs = loading.run_load_songs(inputs.song_lines(), inputs.play_lines(), output)
     assert_same_rows(plays, run_sql(loading_sql.LOAD_PLAYS_JOB, odd))
     assert_same_rows(songs, run_sql(loading_sql.LOAD_SONGS_JOB, odd))
-    assert_same_rows(Table(spark, f"{output}/rejects").read(), run_sql(loading_sql.CSV_REJECTS, odd))
+    rejects = Table(spark, f"{output}/rejects").read()
+    assert_same_rows(rejects, run_sql(loading_sql.CSV_REJECTS, odd))
 
 
 def test_appending_keeps_stored_rows_and_a_repeat_adds_nothing(spark, inputs, odd, output):
@@ -51,6 +61,17 @@ def test_merging_the_same_log_again_changes_no_play(inputs, output):
     assert_same_rows(second.drop("outcome"), first.drop("outcome"))
 
 
+def test_after_both_repairs_plays_and_catalogue_agree(inputs, output):
+    plays = repairs.run_repair_plays(inputs.plays(), inputs.log(), output)
+    songs = repairs.run_repair_songs(inputs.songs(), plays, output).drop("outcome")
+    audit = catalog.audit_numbers(plays, songs)
+    in_both = audit.where(~audit.verdict.isin("never_played", "not_in_catalog")).collect()
+    assert in_both and all(row.verdict != "unnumbered" for row in in_both)
+    assert all(row.play_number == row.catalog_number for row in in_both)
+    again = repairs.run_repair_songs(songs, plays, output)
+    assert {row.outcome for row in again.collect()} == {"kept"}
+
+
 def test_each_side_of_the_split_can_be_read_alone(spark, inputs, output):
     both = training.run_split(inputs.plays(), output)
     (folder,) = Table(spark, f"{output}/split").folders()
@@ -60,10 +81,10 @@ def test_each_side_of_the_split_can_be_read_alone(spark, inputs, output):
 
 
 def test_lists_replace_the_earlier_ones(inputs, output):
-    model = inputs.model()
+    model, plays, songs = inputs.model(), inputs.plays(), inputs.songs()
     for length in (5, 2):
         serving = recommendations.run_serving_lists(model, inputs.log(), f"{output}/a", length)
-        final = blends.run_final_lists(model, inputs.plays(), inputs.songs(), f"{output}/b", 20, length)
+        final = blends.run_final_lists(model, plays, songs, f"{output}/b", 20, length)
     assert {len(row.recommendations) for row in serving.collect()} == {2}
     assert {row.song_rank for row in final.collect()} == {1, 2}
 
@@ -81,7 +102,8 @@ def test_an_unknown_user_has_no_list(spark, odd):
 def test_producers_report_what_they_sent(spark, inputs, output, caplog):
     topic, plays = FolderTopic(spark, output), inputs.plays()
     with caplog.at_level(logging.INFO, "playmill"):
-        exported, replayed = producers.run_export(plays, topic), producers.run_replay(plays, topic, 7)
+        exported = producers.run_export(plays, topic)
+        replayed = producers.run_replay(plays, topic, 7)
     assert (exported.messages, replayed.messages) == (plays.count(), 7)
     assert replayed.per_second == pytest.approx(7 / replayed.seconds)
     assert "sent 7 messages" in caplog.text

@@ -1,8 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from playmill.operators.lookup import BROADCAST_SETTING, Dimension, attach
-from tests.support import assert_same_rows, plan_of, session_settings
+from playmill.operators.lookup import Dimension, attach
+from playmill.settings import BROADCAST_BYTES
+from tests.support import assert_same_rows, frame, plan_of, session_settings
 
 ROWS = 90_000
 
@@ -34,10 +35,19 @@ def test_no_task_receives_a_whole_hot_key(facts, names, as_if_large):
 
 def test_only_a_dimension_within_the_limit_is_broadcast(spark, facts, names):
     for limit, salted in [(names.size_bytes, False), (names.size_bytes - 1, True)]:
-        with session_settings(spark, {BROADCAST_SETTING: str(limit)}):
+        with session_settings(spark, {BROADCAST_BYTES.name: str(limit)}):
             assert ("_salt" in plan_of(attach(facts, names))) == salted
 
 
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+def test_a_few_facts_filter_a_large_dimension_before_its_shuffle(spark, names, how):
+    few = frame(spark, [(7,), (7,), (None,), (899,), (900,)], "key bigint")
+    with session_settings(spark, {BROADCAST_BYTES.name: str(names.size_bytes - 1)}):
+        found = attach(few, names, how=how)
+    assert "BroadcastHashJoin LeftSemi" in plan_of(found)
+    assert_same_rows(found, few.join(names.rows, "key", how))
+
+
 def test_size_includes_long_text(spark):
     rows = spark.range(10).withColumn("entry", F.struct(F.repeat(F.lit("é"), 50_000)))
     assert Dimension.measured(rows, "id").size_bytes > 1_000_000

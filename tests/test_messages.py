@@ -13,7 +13,8 @@ def decoded(spark, values):
 
 
 def test_both_formats_give_the_same_play(spark):
-    rows = decoded(spark, ["299.0,417.0,3.0,52", "(299.0,417.0,3.0,52)", "( 2.99E2 ,+417,3., 052 )"])
+    values = ["299.0,417.0,3.0,52", "(299.0,417.0,3.0,52)", "( 2.99E2 ,+417,3., 052 )"]
+    rows = decoded(spark, values)
     assert {row[1:] for row in rows.values()} == {(299, 417, 3.0, 52, None)}
 
 
@@ -51,7 +52,7 @@ def test_nulls_keep_their_place_in_a_message(spark):
 
 def test_counts_are_written_as_shortest_plain_decimals(spark):
     counts = [0.0, -0.0, 3.0, -2.5, 0.1, 0.001, 0.0002, 1.5e-10, 1e7, 12345678.9, 0.1 + 0.2, 1 / 3]
-    counts += [2e23, 1e23, -2.0**60, 1e300, 123456789012345.0, 9999999.999999998]
+    counts += [2e23, 1e23, -(2.0**60), 1e300, 123456789012345.0, 9999999.999999998]
     plays = frame(spark, [(1, 2, count, tid) for tid, count in enumerate(counts)], LOGGED_PLAYS)
     fields = [row.msg_value.split(",") for row in encode(plays, parenthesised=False).collect()]
     plain = [format(Decimal(repr(count)), "f") for count in counts]
@@ -63,8 +64,9 @@ def test_counts_are_written_as_shortest_plain_decimals(spark):
 def test_any_play_survives_encoding_and_decoding(spark):
     rng = random.Random(1)
     doubles = [struct.unpack("d", rng.randbytes(8))[0] for _ in range(3_000)]
+    draw = rng.randrange
     rows = [
-        (rng.randrange(1 - 2**53, 2**53), rng.randrange(10**9), count, rng.randrange(-(2**63), 2**63))
+        (draw(1 - 2**53, 2**53), draw(10**9), count, draw(-(2**63), 2**63))
         for count in [*doubles, 5e-324]
         if abs(count) < float("inf")
     ]

@@ -36,8 +36,9 @@ def test_previous_value(values):
 def test_running_sketch_counts_each_id_once(spark, any_size):
     ids = [(step, number) for step in range(30) for number in range(step, step + 3)]
     steps = frame(spark, ids, "step int, id bigint").groupBy("step")
-    unions = ordering.running_sketch(steps.agg(F.hll_sketch_agg("id").alias("s")), ["step"], "s", "u")
-    found = unions.select("step", F.hll_sketch_estimate("u"))
+    sketches = steps.agg(F.hll_sketch_agg("id").alias("sketch"))
+    unions = ordering.running_sketch(sketches, ["step"], "sketch", "so_far")
+    found = unions.select("step", F.hll_sketch_estimate("so_far"))
     assert sorted(rows_of(found)) == [(step, step + 3) for step in range(30)]
 
 

@@ -4,12 +4,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from playmill.functions.kernels import TargetBlock
+from playmill.functions.kernels.products import TargetBlock
 from playmill.operators import recommending
 from playmill.operators.factors import FactorModel, Factors
-from playmill.operators.search import BLOCK_SETTING
 from playmill.plans import recommendations
 from playmill.schemas import FACTORS, SONG, USER
+from playmill.settings import SEARCH_BLOCK_ROWS
 from tests.support import best_by_brute_force, frame, rows_of, sample_folder, session_settings
 
 
@@ -20,6 +20,10 @@ def draw_vectors(rng, count, style):
         vectors = np.rint(vectors)
     elif style == "uneven":
         vectors = (vectors + 1) * rng.lognormal(size=(count, 1))
+    elif style == "extreme":
+        vectors *= 10.0 ** rng.integers(-30, 30, (count, 1))
+    elif style == "close":
+        vectors = 1 + vectors * 1e-7
     vectors[rng.random(count) < 0.3] = vectors[0]
     vectors[rng.random(count) < 0.1] = 0
     ids = rng.choice(2**40, count, replace=False) - 2**39
@@ -36,13 +40,13 @@ def factors(spark, vectors, key):
     return Factors.measured(frame(spark, list(vectors.items()), FACTORS[key]), key)
 
 
-@settings(max_examples=60, deadline=None, derandomize=True)
+@settings(max_examples=100, deadline=None, derandomize=True)
 @given(
     seed=st.integers(0, 10**6),
     user_count=st.sampled_from([1, 7, 600]),
-    song_count=st.sampled_from([1, 5, 300, 900]),
+    song_count=st.sampled_from([1, 5, 300, 900, 4_000]),
     k=st.sampled_from([1, 20, 400]),
-    style=st.sampled_from(["plain", "coarse", "uneven"]),
+    style=st.sampled_from(["plain", "coarse", "uneven", "extreme", "close"]),
     with_heard=st.booleans(),
 )
 def test_one_block_equals_brute_force(seed, user_count, song_count, k, style, with_heard):
@@ -52,15 +56,19 @@ def test_one_block_equals_brute_force(seed, user_count, song_count, k, style, wi
     excluded = [[song for song in songs if (user, song) in heard] or None for user in users]
     queries = pa.table(
         {
-            "user": list(users),
             "features": list(users.values()),
             "floor": [-np.inf] * user_count,
             "excluded": pa.array(excluded, pa.list_(pa.int64())),
         }
     )
-    block = TargetBlock(pa.table({"song": list(songs), "features": list(songs.values())}), "song")
-    found = pa.concat_tables(block.best(queries, k, ["user", "rank", "song", "score"]))
-    assert sorted(zip(*found.to_pydict().values())) == best_by_brute_force(users, songs, k, heard)
+    targets = pa.table({"song": list(songs), "features": list(songs.values())})
+    lists = TargetBlock(targets, "song", ["song"]).best(queries, k).to_pylist()
+    found = [
+        (user, rank, match["song"], match["prediction"])
+        for user, matches in zip(users, lists)
+        for rank, match in enumerate(matches, start=1)
+    ]
+    assert sorted(found) == best_by_brute_force(users, songs, k, heard)
 
 
 @pytest.mark.parametrize("style", ["coarse", "uneven"])
@@ -71,7 +79,7 @@ def test_many_blocks_equal_brute_force(spark, style, block_rows, with_heard):
     heard = draw_heard(rng, users, songs) if with_heard else set()
     pairs = frame(spark, list(heard), f"{USER} bigint, {SONG} bigint") if with_heard else None
     k = 10 if block_rows < 10 else 2
-    with session_settings(spark, {BLOCK_SETTING: str(block_rows)}):
+    with session_settings(spark, {SEARCH_BLOCK_ROWS.name: str(block_rows)}):
         lists = recommending.songs_for_users(
             factors(spark, users, USER), factors(spark, songs, SONG), k, pairs
         )
@@ -80,8 +88,7 @@ def test_many_blocks_equal_brute_force(spark, style, block_rows, with_heard):
 
 def test_users_get_empty_lists_from_a_model_without_songs(spark):
     users, songs = factors(spark, {1: [1.0]}, USER), factors(spark, {}, SONG)
-    lists = recommending.nest(users, recommending.songs_for_users(users, songs))
-    assert rows_of(lists) == [(1, [])]
+    assert rows_of(recommending.serving_lists(users, songs)) == [(1, [])]
 
 
 def test_vectors_of_different_lengths_are_refused(spark):

@@ -1,10 +1,13 @@
 """Fits have no SQL; they are checked by their defining equations and on held-out plays."""
 
+from collections import defaultdict
+
 import numpy as np
 import pytest
 
 from playmill.operators.history import split
-from playmill.operators.training import TrainingSet, TrainingSettings
+from playmill.operators.matrix import TrainingSet
+from playmill.operators.training import TrainingSettings, fit
 from playmill.plans import baselines_sql, blends, blends_sql, loading_sql, recommendations, training
 from playmill.plans.shared_sql import ALL_PLAYS, AVERAGES, HELD_OUT, SONG_DELIVERY, USABLE, scored
 from playmill.schemas import LOGGED_PLAYS, SONG, USER
@@ -51,9 +54,8 @@ def triples(plays):
 def assert_fitted(result, plays):
     """Every entity is there with its rows, and the users solve their normal equations."""
     rows = result.collect()
-    users, songs = (
-        {row.entity_id: row.features for row in rows if row.side == side} for side in ("user", "song")
-    )
+    users = {row.entity_id: row.features for row in rows if row.side == "user"}
+    songs = {row.entity_id: row.features for row in rows if row.side == "song"}
     assert {(row.side, row.entity_id): row.fitted_rows for row in rows} == {
         (side, entity): count
         for side, key in [("user", USER), ("song", SONG)]
@@ -78,17 +80,20 @@ def test_a_planted_low_rank_matrix_is_recovered_whatever_the_partitioning(spark,
     rng = np.random.default_rng(6)
     truth = rng.uniform(0, 1.5, (60, 3)) @ rng.uniform(0, 1.5, (3, 40))
     seen = rng.random(truth.shape) < 0.6
-    cells = {flag: [(int(u), int(s), truth[u, s]) for u, s in np.argwhere(seen == flag)] for flag in (0, 1)}
-    plays = frame(spark, [(*cell, 0) for cell in cells[1]], LOGGED_PLAYS)
+    known, hidden = (
+        [(user, song, truth[user, song]) for user, song in np.argwhere(mask).tolist()]
+        for mask in (seen, ~seen)
+    )
+    plays = frame(spark, [(*cell, 0) for cell in known], LOGGED_PLAYS)
     settings = TrainingSettings(factors=3, iterations=5, regularisation=0.01)
-    first, second = (both_vectors(TrainingSet(plays.repartition(n)).fit(settings)) for n in (1, 7))
-    assert rmse_of(cells[0], *first) < 0.15 * truth.std()
+    first, second = (both_vectors(fit(TrainingSet(plays.repartition(n)), settings)) for n in (1, 7))
+    assert rmse_of(hidden, *first) < 0.15 * truth.std()
     assert all(np.allclose(first[0][user], second[0][user], atol=1e-4) for user in first[0])
 
 
 def test_implicit_users_solve_the_weighted_equations_over_all_songs(spark, sample, any_size):
     liked = TrainingSet.of_preferences(Inputs(spark, sample).plays())
-    users, songs = both_vectors(liked.fit(TrainingSettings(implicit=True, iterations=2)))
+    users, songs = both_vectors(fit(liked, TrainingSettings(implicit=True, iterations=2)))
     sums = usable_plays(sample).query("listen_count > 0").groupby([USER, SONG]).listen_count.sum()
     design = np.array(list(songs.values()))
     for user, vector in users.items():
@@ -102,7 +107,8 @@ def test_implicit_lists_find_held_out_plays(spark):
     folder = sample_folder("sf0.01")
     positive = "origin = 'history' AND listen_count > 0"
     trained, held = (usable_plays(folder, f"{positive} AND {no} {HELD_OUT}") for no in ("NOT", ""))
-    heard, users, songs = set(zip(trained[USER], trained[SONG])), set(trained[USER]), set(trained[SONG])
+    users, songs = set(trained[USER]), set(trained[SONG])
+    heard = set(zip(trained[USER], trained[SONG]))
     wanted = {(u, s) for u, s in zip(held[USER], held[SONG]) if u in users and s in songs} - heard
     unheard = len(songs) - trained.groupby(USER)[SONG].nunique()
     by_chance = sum(10 / unheard[user] for user, _ in wanted)
@@ -218,7 +224,8 @@ def test_the_better_model_becomes_current(spark, sample, output, regularisation,
     inputs, settings = Inputs(spark, sample), TrainingSettings(regularisation=regularisation)
     sources = (inputs.model(), inputs.plays(), inputs.log(), inputs.messages())
     rows = training.run_contest(*sources, output, settings).collect()
-    plays = rows_of(run_sql(f"WITH {STREAMED} SELECT {USER}, {SONG}, listen_count FROM streamed", sample))
+    streamed = f"WITH {STREAMED} SELECT {USER}, {SONG}, listen_count FROM streamed"
+    plays = rows_of(run_sql(streamed, sample))
     store = ModelStore(spark, f"{output}/models")
     for version, row in enumerate(rows):
         users, songs = both_vectors(store.load(version))
@@ -253,7 +260,7 @@ def test_new_users_are_folded_in_and_old_ones_kept(spark, odd, output, any_size)
     used = log[~log[USER].isin(known) & log[SONG].isin(songs)]
     new, row_counts = ridge_vectors(used, USER, songs), used[USER].value_counts()
 
-    found = sorted(rows_of(recommendations.run_fold_in(inputs.model(), inputs.log(), output)))
+    found = sorted(rows_of(recommendations.run_fold_in_users(inputs.model(), inputs.log(), output)))
     assert new and found == [
         (user, rank, song, pytest.approx(score), row_counts[user])
         for user, rank, song, score in best_by_brute_force(new, songs, 10)
@@ -263,6 +270,37 @@ def test_new_users_are_folded_in_and_old_ones_kept(spark, odd, output, any_size)
     assert saved_users == {**known, **{user: pytest.approx(list(new[user])) for user in new}}
 
 
+def test_new_songs_are_folded_in_and_old_ones_kept(spark, odd, output):
+    inputs = Inputs(spark, odd)
+    users, known = both_vectors(inputs.model())
+    log = usable_plays(odd, "origin = 'stream'")
+    used = log[log[USER].isin(users) & ~log[SONG].isin(known)]
+    new, row_counts = ridge_vectors(used, SONG, users), used[SONG].value_counts()
+
+    found = sorted(rows_of(recommendations.run_fold_in_songs(inputs.model(), inputs.log(), output)))
+    assert new and found == [
+        (song, rank, user, pytest.approx(score), row_counts[song])
+        for song, rank, user, score in best_by_brute_force(new, users, 10)
+    ]
+    saved_users, saved_songs = both_vectors(ModelStore(spark, f"{output}/models").load())
+    assert saved_users == users
+    assert saved_songs == {**known, **{song: pytest.approx(list(new[song])) for song in new}}
+
+
+def test_churn_compares_the_lists_of_users_in_both_models(spark, odd, output):
+    inputs = Inputs(spark, odd)
+    models = inputs.model(), fit(TrainingSet(inputs.all_plays()), TrainingSettings(iterations=1))
+    before, after = defaultdict(list), defaultdict(list)
+    for lists, model in zip((before, after), models):
+        for user, _, song, _ in best_by_brute_force(*both_vectors(model), 20):
+            lists[user].append(song)
+    kept = {user: len({*before[user]} & {*after[user]}) for user in before.keys() & after.keys()}
+    assert sorted(rows_of(recommendations.run_churn(*models, output))) == [
+        (user, count, 20 - count, before[user][0] == after[user][0])
+        for user, count in sorted(kept.items())
+    ]
+
+
 def test_blend_weights_equal_least_squares(spark, odd):
     terms = f"""
         WITH {AVERAGES}
