@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmill.functions.columns import rows_of
-from playmill.functions.measures import is_missing, rmse, squared_error, sum_or_zero
+from playmill.functions.measures import is_missing, rmse, squared_error
 from playmill.operators.baselines import Baselines
 from playmill.operators.blending import blends, fully_known
 from playmill.operators.factors import FactorModel

@@ -14,7 +14,7 @@ from playmill.plans import (
     repairs,
     training,
 )
-from playmill.schemas import PLAYS, SONGS
+from playmill.schemas import SONGS
 from playmill.sources.inputs import Inputs, read_table
 from playmill.sources.tables import Table
 from playmill.sources.topics import FolderTopic
