@@ -11,22 +11,19 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from functools import partial
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from playmill import schemas
-from playmill.operators.factors import FactorModel
 from playmill.operators.training import DEFAULT_TRAINING, TrainingSettings
 from playmill.plans import blends, loading, producers, recommendations, repairs, training
 from playmill.queries import named_queries
 from playmill.runtime import build_session
-from playmill.sources.csv_files import read_lines
-from playmill.sources.inputs import Inputs, read_table
-from playmill.sources.models import ModelStore, is_spark_ml_model, read_spark_ml_model
+from playmill.sources import places
 from playmill.sources.services import Services
-from playmill.sources.tables import save
+from playmill.sources.tables import Table, save
 from playmill.sources.topics import EARLIEST, LATEST
 from playmill.streaming import consumers, end_to_end, learning, monitoring, totals, windows
 from playmill.streaming.runner import CATCH_UP, Consumer
@@ -82,51 +79,56 @@ COMMANDS: dict[str, Callable] = {
     "live": end_to_end.run_live,
 }
 
-COLLECTION_PREFIX = "collection:"
 
+class Source(NamedTuple):
+    """How a job's input is opened from the place that its option names."""
 
-def _open_table(spark: SparkSession, place: str, schema: StructType) -> DataFrame:
-    if place.startswith(COLLECTION_PREFIX):
-        return Services(spark).collection(place.removeprefix(COLLECTION_PREFIX)).read(schema)
-    return read_table(spark, place, schema)
+    open: Callable[[SparkSession, str | None], Any]
+    help: str
+    required: bool = True
 
 
-def _open_lines(spark: SparkSession, place: str) -> DataFrame:
-    is_table = place.rstrip("/").endswith(".parquet")
-    return read_table(spark, place, schemas.LINES) if is_table else read_lines(spark, place)
+def _table(schema: StructType, what: str, required: bool = True) -> Source:
+    opener = partial(places.open_table, schema=schema)
+    return Source(opener, f"{what}: {places.TABLE_FORMS}", required)
 
 
-def _follow_model(spark: SparkSession, place: str) -> Callable[[], FactorModel]:
-    store = ModelStore(spark, place)
-    if store.versions():
-        return store.load
-    if is_spark_ml_model(spark, place):
-        model = read_spark_ml_model(spark, place)
-    else:
-        model = Inputs(spark, place).model()
-    return lambda: model
-
-
-def _open_model(spark: SparkSession, place: str) -> FactorModel:
-    return _follow_model(spark, place)()
-
-
-_TABLE = f"a Parquet path, a table that a job wrote, or {COLLECTION_PREFIX}NAME"
-_LINES = "a folder of CSV files, or a .parquet table of their lines"
-_MODEL = "a model store, a saved Spark ML model, or a folder with both factor tables"
-
-SOURCES: dict[str, tuple[Callable[[SparkSession, str], Any], str]] = {
-    "plays": (partial(_open_table, schema=schemas.PLAYS), f"the history: {_TABLE}"),
-    "songs": (partial(_open_table, schema=schemas.SONGS), f"the catalogue: {_TABLE}"),
-    "log": (partial(_open_table, schema=schemas.LOGGED_PLAYS), f"the logged plays: {_TABLE}"),
-    "messages": (partial(_open_table, schema=schemas.MESSAGES), f"recorded messages: {_TABLE}"),
-    "play_lines": (_open_lines, f"delivered plays: {_LINES}"),
-    "song_lines": (_open_lines, f"delivered songs: {_LINES}"),
-    "model": (_open_model, _MODEL),
-    "new_model": (_open_model, _MODEL),
-    "song_vectors": (lambda spark, place: _open_model(spark, place).songs, _MODEL),
-    "current_model": (_follow_model, f"{_MODEL}; a store's new versions are picked up"),
-    "mirror": (lambda spark, name: Services(spark).collection(name), "a collection to write too"),
+SOURCES = {
+    "plays": _table(schemas.PLAYS, "the history"),
+    "songs": _table(schemas.SONGS, "the catalogue"),
+    "log": _table(schemas.LOGGED_PLAYS, "the plays logged so far, if any", required=False),
+    "messages": _table(schemas.MESSAGES, "recorded messages"),
+    "play_lines": Source(places.open_lines, f"delivered plays: {places.LINES_FORMS}"),
+    "song_lines": Source(places.open_lines, f"delivered songs: {places.LINES_FORMS}"),
+    "model": Source(places.open_model, places.MODEL_FORMS),
+    "new_model": Source(places.open_model, places.MODEL_FORMS),
+    "song_vectors": Source(lambda *place: places.open_model(*place).songs, places.MODEL_FORMS),
+    "current_model": Source(places.follow_model, f"{places.MODEL_FORMS}; asked before each batch"),
+    "mirror": Source(places.open_collection, "a collection to write to as well", required=False),
+}
+
+OPTION_HELP = {
+    "candidates": "songs that the model proposes for each user",
+    "counters": "songs to remember",
+    "factor_choices": "numbers of factors to try",
+    "factors": "length of each user's and song's vector",
+    "implicit": "take counts as confidence rather than as ratings",
+    "interval": "time between batches",
+    "iterations": "times that both sides are solved",
+    "late_seconds": "delay beyond which a message is late",
+    "list_length": "entries on a finished list",
+    "output": "the folder for the job's tables",
+    "regularisation": "weight of the penalty on long vectors",
+    "regularisation_choices": "weights of the penalty to try",
+    "replay_rows": "plays to send",
+    "retrain_every": "logged plays between two trainings",
+    "seed": "chooses the vectors that training starts from",
+    "share": "part of all plays from which a song is reported",
+    "slide_seconds": "time between the starts of two windows",
+    "test_tenths": "tenths of the plays to hold out",
+    "topic_name": "the topic to send through",
+    "user": "the user's number",
+    "window_seconds": "length of a window",
 }
 
 
@@ -144,6 +146,9 @@ def build_parser() -> argparse.ArgumentParser:
     query.add_argument("--input", required=True, help="a folder of <table>.parquet")
     query.add_argument("--output", help="the table to write; without it, rows are printed")
 
+    show = subcommands.add_parser("show", parents=[common], help="Print a table that a job wrote.")
+    show.add_argument("table", metavar="PATH")
+
     for name, function in COMMANDS.items():
         text = inspect.getdoc(function).replace("``", "").replace("%", "%%")
         command = subcommands.add_parser(
@@ -156,9 +161,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     name, default = parameter.name, parameter.default
-    required = default is inspect.Parameter.empty
     if name in SOURCES:
-        command.add_argument(_flag(name), required=required, help=SOURCES[name][1])
+        command.add_argument(_flag(name), required=SOURCES[name].required, help=SOURCES[name].help)
     elif name == "topic":
         command.add_argument("--topic", required=True, help="a Kafka topic, or else a folder")
         command.add_argument("--start", choices=[EARLIEST, LATEST], help="where a first run begins")
@@ -175,8 +179,10 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
     elif name == "settings":
         for setting, value in asdict(default).items():
             _add_setting(command, setting, value)
-    elif required:
-        command.add_argument(_flag(name), required=True, type=parameter.annotation)
+    elif default is inspect.Parameter.empty:
+        command.add_argument(
+            _flag(name), required=True, type=parameter.annotation, help=OPTION_HELP[name]
+        )
     else:
         _add_setting(command, name, default)
 
@@ -188,7 +194,8 @@ def _add_setting(command: argparse.ArgumentParser, name: str, default: Any) -> N
         kind = {"type": type(default[0]), "nargs": "+"}
     else:
         kind = {"type": type(default)}
-    command.add_argument(_flag(name), default=default, help="default: %(default)s", **kind)
+    text = f"{OPTION_HELP[name]} (default: %(default)s)"
+    command.add_argument(_flag(name), default=default, help=text, **kind)
 
 
 def _flag(name: str) -> str:
@@ -201,8 +208,8 @@ def _argument(spark: SparkSession, name: str, options: dict[str, Any]) -> Any:
     if name == "topic":
         chosen = {field: options[field] for field in ("start", "max_disorder") if options[field]}
         return Services(spark).topic(options[name], **chosen)
-    if name in SOURCES and options[name] is not None:
-        return SOURCES[name][0](spark, options[name])
+    if name in SOURCES:
+        return SOURCES[name].open(spark, options[name])
     return options[name]
 
 
@@ -211,6 +218,8 @@ def run(spark: SparkSession, options: argparse.Namespace) -> Any:
     if options.command == "query":
         result = named_queries()[options.name](spark, options.input)
         return save(result, options.output) if options.output else result
+    if options.command == "show":
+        return Table(spark, options.table).read()
     function = COMMANDS[options.command]
     names = inspect.signature(function).parameters
     outcome = function(**{name: _argument(spark, name, vars(options)) for name in names})

@@ -1,7 +1,8 @@
 """Many small ridge regressions at once, one for each user or song in a task."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,9 @@ from playmill.functions.kernels.arrays import to_lists, to_matrix
 SOLVED = "id bigint, features array<double>, fitted_rows bigint, penalty double, gain double"
 SOLVED_OR_SUMMED = f"{SOLVED}, sums array<double>"
 
+# About so many cells are summed at a time, which keeps their vectors in the processor's cache.
+CELLS_PER_CHUNK = 8_192
+
 
 @dataclass(frozen=True)
 class Ridge:
@@ -21,40 +25,53 @@ class Ridge:
     """
 
     regularisation: float
+    implicit: bool
     shared_gram: np.ndarray
 
-    def solve_cells(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row of ``SOLVED_OR_SUMMED`` for each run of cells with one ``id``.
+    def solve_slices(
+        self, batches: Iterable[pa.RecordBatch], fixed: pa.Table
+    ) -> Iterator[pa.RecordBatch]:
+        """A row of ``SOLVED_OR_SUMMED`` for each slice, given its partners' ``fixed`` vectors.
 
-        A cell has ``features``, ``play_rows``, a ``weight`` for the Gram matrix and a ``target``
-        for the moments. If it ``is_sliced``, its id's row has ``sums`` and is not yet the answer.
+        A slice has an ``id`` and the parallel lists ``partner``, ``play_rows`` and ``listen_sum``.
+        Unless it ``is_whole``, its row has ``sums`` and is not yet the answer for its id.
         """
-        held = None
-        for cells in batches:
-            runs = _Runs(np.asarray(cells["id"]), np.asarray(cells["is_sliced"]), _terms(cells))
-            runs = runs.added_up() if held is None else (held + runs.added_up()).added_up()
-            # The last run may go on in the next batch.
-            held = runs[-1:]
-            yield self._solve_runs(runs[:-1])
-        if held is not None:
-            yield self._solve_runs(held)
-
-    def solve_sums(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fixed = fixed.sort_by("id")
+        partners, vectors = np.asarray(fixed["id"]), to_matrix(fixed["features"], self._length)
+        for slices in _in_chunks(batches):
+            places = np.searchsorted(partners, np.asarray(slices["partner"].flatten()))
+            sums = self._sum_cells(slices, vectors[places].T.copy())
+            parts = pa.array(np.arange(len(slices)), mask=np.asarray(slices["is_whole"]))
+            yield self._solve(slices["id"], sums).append_column("sums", to_lists(sums).take(parts))
+
+    def solve_sums(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row of ``SOLVED`` for each ``id`` with its complete ``sums``."""
         for batch in batches:
-            yield self._solve(np.asarray(batch["id"]), to_matrix(batch["sums"]))
+            yield self._solve(batch["id"], to_matrix(batch["sums"]))
+
+    @property
+    def _length(self) -> int:
+        return len(self.shared_gram)
+
+    def _sum_cells(self, slices: pa.RecordBatch, elements: np.ndarray) -> np.ndarray:
+        """Each slice's sums; ``elements`` has a column with the partner's vector for each cell."""
+        rows, listens = (np.asarray(slices[name].flatten()) for name in ("play_rows", "listen_sum"))
+        weights, targets = (listens, 1 + listens) if self.implicit else (rows, listens)
+        starts = _offsets(slices)[:-1]
 
-    def _solve_runs(self, runs: "_Runs") -> pa.RecordBatch:
-        sums = to_lists(runs.sums).take(pa.array(np.arange(len(runs.ids)), mask=~runs.is_sliced))
-        return self._solve(runs.ids, runs.sums).append_column("sums", sums)
+        def per_slice(terms: np.ndarray) -> np.ndarray:
+            return np.add.reduceat(terms, starts, axis=-1)
 
-    def _solve(self, ids: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
-        length = len(self.shared_gram)
+        triangle = (per_slice(weights * elements[i] * elements[i:]) for i in range(self._length))
+        return np.vstack([per_slice(rows), per_slice(targets * elements), *triangle]).T
+
+    def _solve(self, ids: pa.Array, sums: np.ndarray) -> pa.RecordBatch:
+        length = self._length
         rows, moments, triangles = sums[:, 0], sums[:, 1 : 1 + length], sums[:, 1 + length :]
         ridges = self.regularisation * rows
-        upper = np.triu_indices(length)
+        i, j = np.triu_indices(length)
         systems = np.empty((len(ids), length, length))
-        systems[:, upper[0], upper[1]] = systems[:, upper[1], upper[0]] = triangles
+        systems[:, i, j] = systems[:, j, i] = triangles
         systems += self.shared_gram + ridges[:, None, None] * np.eye(length)
         vectors = np.linalg.solve(systems, moments[:, :, None])[:, :, 0]
         return pa.record_batch(
@@ -68,33 +85,14 @@ class Ridge:
         )
 
 
-def _terms(cells: pa.RecordBatch) -> np.ndarray:
-    """What each cell adds to the sums of its id."""
-    elements = to_matrix(cells["features"]).T.copy()
-    weighted = elements * np.asarray(cells["weight"])
-    triangle = [weighted[i] * elements[i:] for i in range(len(elements))]
-    return np.vstack([cells["play_rows"], elements * np.asarray(cells["target"]), *triangle]).T
-
+def _offsets(slices: pa.RecordBatch) -> np.ndarray:
+    """Where each slice's cells start among those of all, and where the last one's end."""
+    offsets = np.asarray(slices["partner"].offsets)
+    return offsets - offsets[0]
 
-@dataclass(frozen=True)
-class _Runs:
-    """Rows of sums in which equal ids are neighbours."""
-
-    ids: np.ndarray
-    is_sliced: np.ndarray
-    sums: np.ndarray
-
-    def __getitem__(self, rows: slice) -> "_Runs":
-        return _Runs(self.ids[rows], self.is_sliced[rows], self.sums[rows])
-
-    def __add__(self, later: "_Runs") -> "_Runs":
-        return _Runs(
-            np.concatenate([self.ids, later.ids]),
-            np.concatenate([self.is_sliced, later.is_sliced]),
-            np.concatenate([self.sums, later.sums]),
-        )
 
-    def added_up(self) -> "_Runs":
-        """One row for each id."""
-        starts = np.flatnonzero(np.r_[True, self.ids[1:] != self.ids[:-1]])
-        return _Runs(self.ids[starts], self.is_sliced[starts], np.add.reduceat(self.sums, starts))
+def _in_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for slices in batches:
+        _, firsts = np.unique(_offsets(slices)[:-1] // CELLS_PER_CHUNK, return_index=True)
+        for first, end in pairwise([*firsts, len(slices)]):
+            yield slices[first:end]

@@ -11,6 +11,8 @@ from pyspark.sql.types import DataType
 # The number syntax of CSV lines and messages. Possessive quantifiers keep matching linear.
 INTEGER_SYNTAX = r"\A *+[+-]?[0-9]++ *+\z"
 NUMBER_SYNTAX = r"\A *+[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?+ *+\z"
+# Every form that only the casts accept has some character other than these.
+PLAIN_CHARACTERS = r"\A[-+0-9.eE,()]*+\z"
 
 # From here on a double no longer tells neighbouring whole numbers apart.
 EXACT_WHOLE_LIMIT = float(2**53)
@@ -18,14 +20,24 @@ EXACT_WHOLE_LIMIT = float(2**53)
 SAFE_DIGITS = 15
 
 
-def parse_integer(text: Column, data_type: DataType | str = "bigint") -> Column:
+def is_plain(text: Column) -> Column:
+    """Whether the casts alone are strict enough for all parts of ``text``.
+
+    One such test of a whole record is cheaper than matching the syntax of each of its fields.
+    """
+    return text.rlike(PLAIN_CHARACTERS)
+
+
+def parse_integer(
+    text: Column, data_type: DataType | str = "bigint", plain: Column | bool = False
+) -> Column:
     """The integer in ``text``; null if it is none or does not fit ``data_type``."""
-    return F.when(text.rlike(INTEGER_SYNTAX), text.try_cast(data_type))
+    return F.when(F.lit(plain) | text.rlike(INTEGER_SYNTAX), text.try_cast(data_type))
 
 
-def parse_number(text: Column) -> Column:
+def parse_number(text: Column, plain: Column | bool = False) -> Column:
     """The number in ``text`` as a double; null if it is none, infinite if it overflows."""
-    return F.when(text.rlike(NUMBER_SYNTAX), text.try_cast("double"))
+    return F.when(F.lit(plain) | text.rlike(NUMBER_SYNTAX), text.try_cast("double"))
 
 
 def is_finite(value: Column) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from playmill.functions.measures import sum_or_zero
 from playmill.operators.history import both_sides, is_side, one_side, per_entity
 from playmill.operators.lookup import Dimension
-from playmill.operators.matrix import PlayMatrix, TrainingSet
+from playmill.operators.matrix import CellMatrix, TrainingSet
 from playmill.runtime import pin
 from playmill.schemas import COUNT, OTHER_SIDE, SONG, USER
 
@@ -135,7 +135,7 @@ def fit_biases(plays: TrainingSet, iterations: int) -> DataFrame:
     unbiased = [F.col("fitted_rows").alias("play_rows"), F.lit(0.0).alias("bias")]
     biases = {key: plays.entities(key).select(key, *unbiased) for key in (USER, SONG)}
     steps = [SONG, USER] * iterations
-    with PlayMatrix(plays) as matrix:
+    with CellMatrix(plays) as matrix:
         for number, key in enumerate(steps, start=1):
             other = OTHER_SIDE[key]
             fixed = Dimension.counted(biases[other].drop("play_rows"), other, plays.sizes[other])

@@ -16,7 +16,7 @@ from playmill.functions.kernels.ridge import SOLVED, SOLVED_OR_SUMMED, Ridge
 from playmill.functions.lists import ranked_list
 from playmill.operators.factors import FactorModel, Factors
 from playmill.operators.lookup import attach
-from playmill.operators.matrix import PlayMatrix, TrainingSet
+from playmill.operators.matrix import BlockMatrix, TrainingSet
 from playmill.runtime import pin, pin_large
 from playmill.schemas import COUNT, FEATURES, OTHER_SIDE, SONG, USER
 
@@ -34,7 +34,7 @@ class Solution:
 
 
 def solve_side(
-    matrix: PlayMatrix, fixed: Factors, regularisation: float, implicit: bool = False
+    matrix: BlockMatrix, fixed: Factors, regularisation: float, implicit: bool = False
 ) -> Solution:
     """The best vector for each user or song opposite ``fixed``.
 
@@ -45,27 +45,20 @@ def solve_side(
     """
     if regularisation <= 0:
         raise ValueError("regularisation must be above 0, or some vectors are undetermined")
-    key, length, listens = OTHER_SIDE[fixed.key], fixed.length, F.col("listen_sum")
-    ridge = Ridge(regularisation, _gram(fixed) if implicit else np.zeros((length, length)))
-    target, weight = (1 + listens, listens) if implicit else (listens, F.col("play_rows"))
-    cells = matrix.facing(fixed.dimension()).select(
-        F.col(key).alias("id"),
-        F.col(fixed.column).alias(FEATURES),
-        "is_sliced",
-        "play_rows",
-        target.alias("target"),
-        weight.alias("weight"),
-    )
-    runs = pin(cells.mapInArrow(ridge.solve_cells, SOLVED_OR_SUMMED))
-    solved = runs.where(F.isnull("sums")).drop("sums")
+    key, length = OTHER_SIDE[fixed.key], fixed.length
+    shared_gram = _gram(fixed) if implicit else np.zeros((length, length))
+    ridge = Ridge(regularisation, implicit, shared_gram)
+    slices = pin(matrix.map_blocks(ridge.solve_slices, fixed, SOLVED_OR_SUMMED))
+    solved = slices.where(F.isnull("sums")).drop("sums")
     if matrix.plays.has_hot[key]:
-        solved = solved.unionByName(pin(_add_slices(runs).mapInArrow(ridge.solve_sums, SOLVED)))
+        solved = solved.unionByName(pin(_add_up(slices).mapInArrow(ridge.solve_sums, SOLVED)))
     rows = solved.withColumnRenamed("id", key)
     return Solution(rows, Factors(rows.select(key, FEATURES), key, matrix.plays.sizes[key], length))
 
 
-def _add_slices(runs: DataFrame) -> DataFrame:
-    terms = runs.select("id", F.posexplode("sums").alias("place", "term"))
+def _add_up(slices: DataFrame) -> DataFrame:
+    """Add the ``sums`` of each hot id's slices, element by element."""
+    terms = slices.select("id", F.posexplode("sums").alias("place", "term"))
     sums = terms.groupBy("id", "place").agg(F.sum("term").alias("sum"))
     return sums.groupBy("id").agg(ranked_list("place", F.col("sum")).alias("sums"))
 
@@ -86,7 +79,7 @@ def alternate(
 ) -> list[Solution]:
     """Solve the side opposite ``start``, then the side opposite that, and so on."""
     solutions, fixed = [], start
-    with PlayMatrix(plays) as matrix:
+    with BlockMatrix(plays) as matrix:
         for _ in range(steps):
             solutions.append(solve_side(matrix, fixed, regularisation, implicit))
             fixed = solutions[-1].factors

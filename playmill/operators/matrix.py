@@ -1,21 +1,27 @@
-"""The user-song matrix: its profile, and its layout for fits that update both sides in turn."""
+"""The user-song matrix: its profile, and its layouts for fits that update both sides in turn."""
 
+from collections.abc import Callable, Iterable, Iterator
 from math import ceil
+from typing import Self
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmill.functions.measures import sum_or_zero
+from playmill.operators.factors import Factors
 from playmill.operators.history import is_side, is_usable, one_side, per_entity
 from playmill.operators.lookup import Dimension
 from playmill.runtime import pin, pin_large, task_count
-from playmill.schemas import COUNT, OTHER_SIDE, SONG, USER
+from playmill.schemas import COUNT, FEATURES, OTHER_SIDE, SONG, USER
 from playmill.settings import SLICE_ROWS
 
-PLAYS_PER_TASK = 4_000_000
+PLAYS_PER_TASK = 2_000_000
 # Slices grow so that no more users or songs than this exceed one; their list is broadcast.
 MAX_HOT_KEYS = 1_000_000
-CELL_COLUMNS = (USER, SONG, "play_rows", "listen_sum")
+
+# Turns a block's slices, given the `id` and `features` of their partners, into result rows.
+BlockKernel = Callable[[Iterable[pa.RecordBatch], pa.Table], Iterator[pa.RecordBatch]]
 
 
 class TrainingSet:
@@ -59,10 +65,23 @@ class TrainingSet:
         """Every user or every song with its ``fitted_rows``."""
         return one_side(self._entities, key).select(key, "fitted_rows")
 
-    def hot(self, key: str) -> DataFrame:
-        """The hot users or songs, each with the number of ``slices`` to cut it into."""
+    def cells(self) -> DataFrame:
+        """The plays summed per user and song, which is all that a fit needs of them."""
+        sums = F.count("*").alias("play_rows"), F.sum(COUNT).alias("listen_sum")
+        return self.rows.groupBy(USER, SONG).agg(*sums)
+
+    def with_slices(self, rows: DataFrame, key: str) -> DataFrame:
+        """Add the number of ``slices`` that each row's user or song is cut into; 1 unless hot."""
+        if not self.has_hot[key]:
+            return rows.withColumn("slices", F.lit(1))
         slices = F.ceil(F.col("fitted_rows") / self._slice_rows).alias("slices")
-        return self.entities(key).select(key, slices).where("slices > 1")
+        hot = self.entities(key).select(key, slices).where("slices > 1")
+        return rows.join(F.broadcast(hot), key, "left").fillna({"slices": 1})
+
+    def sliced(self, cells: DataFrame, key: str) -> DataFrame:
+        """Add ``slices``, and the ``slice`` of its user or song to which each cell belongs."""
+        place = F.pmod(F.xxhash64(OTHER_SIDE[key]), "slices")
+        return self.with_slices(cells, key).withColumn("slice", place)
 
 
 def _side_totals(key: str) -> Column:
@@ -74,67 +93,95 @@ def _side_totals(key: str) -> Column:
     )
 
 
-class PlayMatrix:
-    """A training set summed into cells, one per user and song, and cached once for each side.
+class _Matrix:
+    """A training set's cells, cached on first use once by user and once by song.
 
-    In a side's copy, the cells of a user or song are neighbours in one task. Those of a hot one
-    lie in several tasks and are marked ``is_sliced``. Use the matrix in a ``with`` block, and pin
-    results before the block ends.
+    Use a matrix in a ``with`` block, and pin results before the block ends.
     """
 
     def __init__(self, plays: TrainingSet):
         self.plays = plays
         self._tasks = task_count(plays.spark, plays.row_count, PLAYS_PER_TASK)
-        self._copies: dict[str, DataFrame] = {}
-        self._cells = plays.rows.groupBy(USER, SONG).agg(
-            F.count("*").alias("play_rows"), F.sum(COUNT).alias("listen_sum")
-        )
+        self._cells = pin(plays.cells())
+        self._cached: dict[tuple[Callable, str], DataFrame] = {}
 
-    def __enter__(self) -> "PlayMatrix":
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_) -> None:
-        for copy in reversed(self._copies.values()):
-            copy.unpersist()
+        for rows in reversed(self._cached.values()):
+            rows.unpersist()
+
+    def _once(self, lay_out: Callable[[str], DataFrame], key: str) -> DataFrame:
+        if (lay_out, key) not in self._cached:
+            self._cached[lay_out, key] = lay_out(key).persist()
+        return self._cached[lay_out, key]
+
+
+class CellMatrix(_Matrix):
+    """A row per cell, for fits whose step is a join and an aggregation."""
 
     def joined(self, fixed: Dimension) -> DataFrame:
         """The cells with one side's current values. Only the values move, never the cells."""
         if fixed.fits_broadcast:
-            return self._copy_by(OTHER_SIDE[fixed.key]).join(F.broadcast(fixed.rows), fixed.key)
-        values = self._with_slices(fixed.rows, fixed.key)
-        values = values.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+            cells = self._once(self._cells_by, OTHER_SIDE[fixed.key])
+            return cells.join(F.broadcast(fixed.rows), fixed.key)
         on = self._task_key(fixed.key)
-        values = values.select(*on, *fixed.rows.drop(fixed.key).columns)
-        return self._copy_by(fixed.key).join(values, on)
+        every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
+        values = self.plays.with_slices(fixed.rows, fixed.key).withColumn("slice", every_slice)
+        cells = self._once(self._cells_by, fixed.key)
+        return cells.join(values, on).drop("slice", "slices")
 
-    def facing(self, fixed: Dimension) -> DataFrame:
-        """The :meth:`joined` cells laid out by the other side.
-
-        This shuffles them once, unless ``fixed`` is small enough to be broadcast.
-        """
-        joined, other = self.joined(fixed), OTHER_SIDE[fixed.key]
-        return joined if fixed.fits_broadcast else self._lay_out(joined, other)
-
-    def _copy_by(self, key: str) -> DataFrame:
-        if key not in self._copies:
-            self._copies[key] = self._lay_out(self._cells, key).persist()
-            # The other side's copy is made from this one rather than from the plays.
-            self._cells = self._copies[key].select(*CELL_COLUMNS)
-        return self._copies[key]
-
-    def _lay_out(self, cells: DataFrame, key: str) -> DataFrame:
-        places = {
-            "slice": F.pmod(F.xxhash64(OTHER_SIDE[key]), "slices"),
-            "is_sliced": F.col("slices") > 1,
-        }
-        sliced = self._with_slices(cells, key).withColumns(places).drop("slices")
-        task_key = self._task_key(key)
-        return sliced.repartition(self._tasks, *task_key).sortWithinPartitions(*task_key)
-
-    def _with_slices(self, rows: DataFrame, key: str) -> DataFrame:
-        if not self.plays.has_hot[key]:
-            return rows.withColumn("slices", F.lit(1))
-        return rows.join(F.broadcast(self.plays.hot(key)), key, "left").fillna({"slices": 1})
+    def _cells_by(self, key: str) -> DataFrame:
+        cells, task_key = self.plays.sliced(self._cells, key).drop("slices"), self._task_key(key)
+        return cells.repartition(self._tasks, *task_key).sortWithinPartitions(*task_key)
 
     def _task_key(self, key: str) -> list[str]:
         return [key, "slice"] if self.plays.has_hot[key] else [key]
+
+
+class BlockMatrix(_Matrix):
+    """A row per slice of a user or song, in blocks of one task each, for fits of whole vectors.
+
+    A slice has its user's or song's ``id``, whether it ``is_whole``, and its cells as the parallel
+    lists ``partner``, ``play_rows`` and ``listen_sum``.
+    """
+
+    def map_blocks(self, kernel: BlockKernel, fixed: Factors, schema: str) -> DataFrame:
+        """Run ``kernel`` on each block of the side opposite ``fixed``.
+
+        The blocks stay where they are. Unless ``fixed`` is small enough to be broadcast, each of
+        its vectors is sent once to every block that has a use for it.
+        """
+        key = OTHER_SIDE[fixed.key]
+        blocks = self._once(self._blocks_of, key)
+        vectors = fixed.rows.select(F.col(fixed.key).alias("id"), FEATURES)
+        if fixed.dimension().fits_broadcast:
+            shared = self.plays.spark.sparkContext.broadcast(vectors.toArrow())
+            return blocks.mapInArrow(lambda slices: kernel(slices, shared.value), schema)
+
+        def run_block(slices: pa.Table, partners: pa.Table) -> pa.Table:
+            return pa.Table.from_batches(kernel(slices.to_batches(), partners))
+
+        sent = self._once(self._partners_of, key).join(vectors, "id")
+        arrived = sent.repartitionById(self._tasks, "to_block").groupBy("to_block")
+        return blocks.groupBy("block").cogroup(arrived).applyInArrow(run_block, schema)
+
+    def _blocks_of(self, key: str) -> DataFrame:
+        block = F.pmod(F.hash(key, "slice"), F.lit(self._tasks))
+        cell = F.struct(F.col(OTHER_SIDE[key]).alias("partner"), "play_rows", "listen_sum")
+        slices = (
+            self.plays.sliced(self._cells, key)
+            .withColumns({"block": block, "is_whole": F.col("slices") == 1})
+            .repartitionById(self._tasks, "block")
+            .groupBy("block", F.col(key).alias("id"), "slice", "is_whole")
+            .agg(F.collect_list(cell).alias("cells"))
+        )
+        lists = ["cells.partner", "cells.play_rows", "cells.listen_sum"]
+        return slices.select("block", "id", "is_whole", *lists)
+
+    def _partners_of(self, key: str) -> DataFrame:
+        """Each ``id`` of the other side with the blocks of this one that need its vector."""
+        blocks = self._once(self._blocks_of, key)
+        uses = blocks.select(F.explode("partner").alias("id"), F.col("block").alias("to_block"))
+        return uses.distinct().repartition(self._tasks, "id").sortWithinPartitions("id")

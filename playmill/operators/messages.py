@@ -7,6 +7,7 @@ from playmill.functions.columns import computed_once
 from playmill.functions.numbers import (
     is_exact_whole,
     is_finite,
+    is_plain,
     parse_integer,
     parse_number,
     shortest_text,
@@ -46,7 +47,10 @@ def decode(messages: DataFrame) -> DataFrame:
     """
     value = F.col("msg_value")
     parsers = {USER: parse_number, SONG: parse_number, COUNT: parse_number, "tid": parse_integer}
-    numbers = {name: parsers[name](F.get("fields", place)) for place, name in enumerate(FIELDS)}
+    numbers = {
+        name: parsers[name](F.get("fields", place), plain=F.col("is_plain"))
+        for place, name in enumerate(FIELDS)
+    }
     checked = {
         USER: F.when(is_exact_whole(F.col(USER)), F.col(USER).try_cast("bigint")),
         SONG: F.when(is_exact_whole(F.col(SONG)), F.col(SONG).try_cast("bigint")),
@@ -58,6 +62,7 @@ def decode(messages: DataFrame) -> DataFrame:
         reason = reason.when(F.isnull(name), name)
     return (
         messages.withColumn("fields", F.split(without_parentheses(value), ",", len(FIELDS) + 1))
+        .withColumn("is_plain", is_plain(value))
         .withColumns(numbers)
         .withColumns(checked)
         .select(*messages.columns, computed_once(*map(F.col, FIELDS), reason.alias("reason")))

@@ -42,11 +42,11 @@ def shortlist(model: FactorModel, k: int = CANDIDATES, recall: float = 0.98) ->
     only estimate what a further user would miss (Good, Biometrika 1953); while that is too much,
     more pilots are drawn.
     """
-    users, pilots = model.users, FIRST_PILOTS
+    users, index, pilots = model.users, MatchIndex(model.songs), FIRST_PILOTS
     while pilots < users.max_rows:
         drawn = users.rows.where(F.pmod(F.xxhash64(USER), F.lit(users.max_rows)) < pilots)
-        lists = songs_for_users(Factors.measured(drawn, USER), model.songs, k)
-        votes = pin(lists.groupBy(SONG).count())
+        lists = index.search(Factors.measured(drawn, USER), k)
+        votes = pin(lists.select(F.inline(MATCHES)).groupBy(SONG).count())
         songs, entries, seen_once = votes.agg(
             F.count("*"), sum_or_zero("count"), F.count_if(F.col("count") == 1)
         ).first()

@@ -116,7 +116,8 @@ class MatchIndex:
                 yield batch.select(columns).append_column(MATCHES, block.best(batch, k))
 
         tasks = task_count(self._spark, queries.max_rows, QUERIES_PER_TASK)
-        visits = queries.rows.repartition(tasks, queries.key)
+        join_key = [] if exclusions is None else [queries.key]
+        visits = queries.rows.repartition(tasks, *join_key)
         visits = visits.withColumns({"block": F.lit(0), "floor": F.lit(-inf)})
         schema = StructType([*queries.rows.schema, self._matches]).toNullable()
         return _with_exclusions(visits, exclusions, queries.key).mapInArrow(search_batches, schema)

@@ -1,5 +1,6 @@
 """Jobs that train factor models, evaluate them and recommend from them."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import asdict, replace
 from functools import partial
@@ -15,7 +16,14 @@ from playmill.operators.baselines import Baselines
 from playmill.operators.blending import Blend
 from playmill.operators.evaluation import error_report, list_churn
 from playmill.operators.factors import FactorModel, Factors, fill_cold
-from playmill.operators.history import PLAY_FIELDS, both_sides, is_usable, split, with_log
+from playmill.operators.history import (
+    PLAY_FIELDS,
+    both_sides,
+    is_usable,
+    pinned_split,
+    split,
+    with_log,
+)
 from playmill.operators.lookup import Dimension, attach_to_costly
 from playmill.operators.matrix import TrainingSet
 from playmill.operators.messages import decode, well_formed
@@ -47,6 +55,8 @@ CONTEST = record(
     is_current=BooleanType(),
 )
 
+logger = logging.getLogger(__name__)
+
 
 def train_and_publish(plays: TrainingSet, output: str, settings: TrainingSettings) -> FactorModel:
     """Fit a model, make it the current version in ``output/models`` and load it back."""
@@ -67,7 +77,7 @@ def run_history(
     ``recommendations`` under ``output``.
     """
     spark = plays.sparkSession
-    training, test = split(plays, test_tenths)
+    training, test = pinned_split(plays, test_tenths)
 
     def write_baselines() -> Baselines:
         baselines = Baselines.of(plays)
@@ -83,10 +93,11 @@ def run_history(
     )
     evaluation, blended = together(
         spark,
-        lambda: save(report, f"{output}/evaluation"),
+        lambda: save(report, f"{output}/evaluation").first(),
         lambda: Blend(model, baselines, candidates).scores(),
     )
-    test_rmse = evaluation.select("rmse_filled").scalar()
+    logger.info("evaluated on held-out plays: %s", evaluation.asDict())
+    test_rmse = F.lit(evaluation.rmse_filled).cast("double")
     return save(blended.withColumn("test_rmse", test_rmse), f"{output}/recommendations")
 
 
@@ -180,12 +191,8 @@ def run_tune(
     Of equally good models the simplest wins: fewer factors, then stronger regularisation.
     """
     spark = plays.sparkSession
-    kept, held_out = split(plays.where(is_usable()), test_tenths)
-    training, test = together(
-        spark,
-        lambda: TrainingSet(pin_large(kept.select(USER, SONG, COUNT))),
-        lambda: pin_large(held_out.select(USER, SONG, COUNT)),
-    )
+    kept, test = pinned_split(plays.where(is_usable()), test_tenths)
+    training = TrainingSet(kept)
 
     def attempt(trial: TrainingSettings) -> tuple[FactorModel, dict]:
         model = fit(training, trial)
@@ -277,17 +284,17 @@ def retrain_on_union(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on four fifths of the history and predict every play of the other fifth."""
-    training, test = split(Inputs(spark, data_dir).plays())
+    training, test = pinned_split(Inputs(spark, data_dir).plays())
     scored = fit(TrainingSet(training)).score(test)
     return fill_cold(scored).select(*PLAY_FIELDS, "cold", PREDICTION)
 
 
 def evaluate_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new model's training error, and its test error with and without the cold plays."""
-    plays = Inputs(spark, data_dir).plays().where(is_usable())
-    model = fit(TrainingSet(plays.where(~is_held_out())))
+    training, test = pinned_split(Inputs(spark, data_dir).plays().where(is_usable()))
+    model = fit(TrainingSet(training))
     held_out, cold, prediction = F.col("held_out"), F.col("cold"), F.col(PREDICTION)
-    return fill_cold(model.score(plays.withColumn("held_out", is_held_out()))).agg(
+    return fill_cold(model.score(training.unionByName(test))).agg(
         F.count_if(~held_out).alias("train_rows"),
         F.count_if(held_out).alias("test_rows"),
         F.count_if(cold).alias("cold_rows"),

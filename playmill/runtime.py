@@ -40,7 +40,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="playmill-")
     if context.getCheckpointDir() is None:
@@ -63,7 +63,8 @@ def pin_large(frame: DataFrame) -> DataFrame:
     """Like :func:`pin`, for as many rows as there are plays.
 
     They are written as Parquet beside the application's checkpoints, which takes a fraction of
-    the space and lets each later pass read only the columns that it needs.
+    the space and lets each later pass read only the columns that it needs. Spark does not clean
+    them away as it does checkpoints, so this is not for steps that a consumer repeats.
     """
     spark = frame.sparkSession
     shared_folder(spark)
@@ -90,10 +91,19 @@ def cached(frame: DataFrame, unless: bool = False) -> Iterator[DataFrame]:
 
 
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Submit independent Spark actions at the same time and return their results in order."""
-    in_job_group = inheritable_thread_target(spark)
+    """Submit independent Spark actions at the same time and return their results in order.
+
+    Each runs in the caller's job group and with ``spark`` as its thread's active session, where
+    Spark looks up registered data sources.
+    """
+
+    def run(action: Callable[[], Any]) -> Any:
+        spark._jvm.org.apache.spark.sql.SparkSession.setActiveSession(spark._jsparkSession)
+        return action()
+
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(in_job_group(action)) for action in actions]
+        # A wrapper holds one copy of the job properties, which threads must not share.
+        running = [pool.submit(inheritable_thread_target(spark)(run), each) for each in actions]
         return [action.result() for action in running]
 
 

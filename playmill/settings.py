@@ -22,6 +22,6 @@ class Limit:
 # The largest lookup table to broadcast. Larger ones are joined by a salted shuffle.
 BROADCAST_BYTES = Limit("spark.playmill.broadcastBytes", 64 * 2**20)
 # The most vectors that one task searches. Larger catalogues are cut into blocks.
-SEARCH_BLOCK_ROWS = Limit("spark.playmill.searchBlockRows", 65_536)
+SEARCH_BLOCK_ROWS = Limit("spark.playmill.searchBlockRows", 250_000)
 # The most plays of one user or song that one task fits. Larger ones are cut into slices.
 SLICE_ROWS = Limit("spark.playmill.sliceRows", 500_000)

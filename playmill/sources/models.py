@@ -1,5 +1,6 @@
 """Saved models: a store of versions, one of which is current, and those saved by Spark ML."""
 
+import logging
 from functools import partial
 from typing import Any
 
@@ -15,6 +16,8 @@ from playmill.sources.files import Folder
 _DESCRIPTION = "model.json"
 _CHOICE = "version.json"
 
+logger = logging.getLogger(__name__)
+
 
 class ModelStore:
     """Versions are never changed or removed, and become visible only when completely written.
@@ -29,9 +32,11 @@ class ModelStore:
         self._choices = Commits(spark, f"{path}/current")
 
     def versions(self) -> list[int]:
+        """The numbers of the completely written versions, ascending."""
         return [commit.last for commit in self._versions.finished()]
 
     def current_version(self) -> int | None:
+        """The version that readers get; none before the first was made current."""
         choices = self._choices.finished()
         return Folder(self._spark, choices[-1].folder).read_json(_CHOICE) if choices else None
 
@@ -62,6 +67,7 @@ class ModelStore:
             self._choices.publish(
                 number, number, lambda path: Folder(self._spark, path).write_json(_CHOICE, version)
             )
+            logger.info("version %d of %s is current", version, self._path)
 
     def publish(self, model: FactorModel, **notes: Any) -> FactorModel:
         """Save a new version, make it current and return it as loaded back."""

@@ -13,6 +13,7 @@ from playmill.sources.files import Folder
 
 EARLIEST = "earliest"
 LATEST = "latest"
+KAFKA_FORMAT = "kafka"
 
 # A backlog is worked off in batches of at most this size.
 DEFAULT_BATCH_BYTES = 256 * 2**30
@@ -127,11 +128,11 @@ class KafkaTopic:
         return {"topic": self.name, **self._client_options()}
 
     def subscribe(self, state_folder: str) -> DataFrame:
-        return from_kafka(self.spark.readStream.load(format="kafka", **self.source_options()))
+        return from_kafka(self.spark.readStream.load(format=KAFKA_FORMAT, **self.source_options()))
 
     def publish(self, messages: DataFrame) -> None:
         records = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
-        records.write.save(format="kafka", mode="append", **self.sink_options())
+        records.write.save(format=KAFKA_FORMAT, mode="append", **self.sink_options())
 
     def _client_options(self) -> dict[str, str]:
         options = {"bootstrap.servers": self.servers, **self.client_options}

@@ -99,6 +99,7 @@ def start_consumer(
 
     def finish() -> None:
         if not had_batch.is_set():
+            # Even an idle run leaves readable tables; those that exist skip this write.
             write_batch(summary_frame(spark, [], stream.schema), SEED)
         at_end()
 

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
+from itertools import islice
 from pathlib import Path
 from unittest.mock import patch
 
@@ -156,8 +157,9 @@ def best_by_brute_force(users: dict, songs: dict, k: int, heard=frozenset()) ->
     rows = []
     for user in sorted(users):
         scores = sum(weight * column for weight, column in zip(users[user], columns))
-        order = [i for i in np.argsort(-scores, kind="stable") if (user, ids[i]) not in heard]
-        rows += [(user, rank, ids[i], float(scores[i])) for rank, i in enumerate(order[:k], 1)]
+        unheard = (i for i in np.argsort(-scores, kind="stable") if (user, ids[i]) not in heard)
+        best = enumerate(islice(unheard, k), start=1)
+        rows += [(user, rank, ids[i], float(scores[i])) for rank, i in best]
     return rows
 
 

@@ -38,7 +38,7 @@ def test_a_named_query_is_written_to_a_table(spark, run, sample, output):
     assert_same_rows(Table(spark, output).read(), run_sql(profiles_sql.POPULAR_SONGS, sample))
 
 
-def test_from_csv_files_to_a_scored_stream(spark, run, tmp_path, empty, output):
+def test_from_csv_files_to_a_scored_stream(spark, run, tmp_path, output):
     plays = [f"{u}{s},u{u},s{s},{u + s}" for u in (1, 2) for s in (1, 2, 3)]
     # The last line is broken on purpose.
     lines = ["tid,user_id,song_id,listen_count", *plays, "?"]
@@ -49,14 +49,13 @@ def test_from_csv_files_to_a_scored_stream(spark, run, tmp_path, empty, output):
     sent = run(f"replay --plays {output}/plays --topic {output}/topic --replay-rows 4")
     scored = run(
         f"scoring --topic {output}/topic --current-model {output}/models --catch-up"
-        f" --log {empty}/stream_plays.parquet --output {output}/consumer"
-        f" --mirror {output}/documents"
+        f" --output {output}/consumer --mirror {output}/documents"
     )
     model = f"--model {output}/models"
     best = run(f"user-lookup {model} --plays {output}/plays --user 0 --list-length 1")
     lists = run(f"serving-lists {model} --log collection:{output}/documents --output {output}")
-    rejects = Table(spark, f"{output}/rejects").read()
-    progress = Table(spark, f"{output}/consumer/progress").read()
+    rejects = run(f"show {output}/rejects")
+    progress = run(f"show {output}/consumer/progress")
 
     assert rows_of(rejects) == [("plays", 7, "plays.csv", "?", "layout")]
     assert ModelStore(spark, f"{output}/models").load().users.length == 2

@@ -33,6 +33,7 @@ from playmill.streaming import (
 )
 from playmill.streaming.runner import CATCH_UP
 from playmill.streaming.shared_sql import STREAMED
+from tests.fake_services import FakeBroker, FakeDatabase
 from tests.odd_tables import odd_rows
 from tests.support import (
     Stopped,
@@ -42,6 +43,7 @@ from tests.support import (
     best_by_brute_force,
     rows_of,
     run_sql,
+    session_settings,
     side_by_side,
     stopping_before_commit,
     vectors_of,
@@ -320,12 +322,29 @@ def test_reconciling_resumes_without_sending_or_storing_twice(spark, odd, output
         assert_same_rows(end_to_end.run_reconcile(plays, output), wanted)
 
 
-def test_every_message_of_the_live_job_is_stored_or_rejected(spark, odd):
+def live_balance(odd, broker, store):
+    """Each consumer must have stored or rejected every message."""
     tables = odd_rows()
     sent = len(tables["plays"]) + len(tables["play_messages"])
     stored = sum(run_sql(end_to_end_sql.PRODUCE_CONSUME_JOB, odd)["stored"].to_pylist())
     stored += len(run_sql(consumers_sql.INGEST_CONSUMER_JOB, odd))
-    assert rows_of(end_to_end.live_broker_and_store_job(spark, odd)) == [
-        (consumer, "folder", "json", sent, stored, sent - stored)
-        for consumer in ("ingest", "scoring")
-    ]
+    return [(name, broker, store, sent, stored, sent - stored) for name in ("ingest", "scoring")]
+
+
+def test_the_live_job_on_folders(spark, odd):
+    found = rows_of(end_to_end.live_broker_and_store_job(spark, odd))
+    assert found == live_balance(odd, "folder", "json")
+
+
+def test_the_live_job_through_connectors(spark, odd, tmp_path, monkeypatch):
+    spark.dataSource.register(FakeBroker)
+    spark.dataSource.register(FakeDatabase)
+    monkeypatch.setattr("playmill.sources.topics.KAFKA_FORMAT", FakeBroker.name())
+    services = {
+        "spark.playmill.kafka.bootstrap.servers": str(tmp_path / "broker"),
+        "spark.playmill.documents.format": FakeDatabase.name(),
+        "spark.playmill.documents.connection.uri": str(tmp_path / "database"),
+    }
+    with session_settings(spark, services):
+        found = rows_of(end_to_end.live_broker_and_store_job(spark, odd))
+    assert found == live_balance(odd, "kafka", FakeDatabase.name())

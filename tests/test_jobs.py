@@ -2,6 +2,7 @@
 
 import logging
 
+import pyarrow.parquet as pq
 import pytest
 
 from playmill.operators import catalog
@@ -95,6 +96,13 @@ def test_the_song_report_also_writes_every_top_three(spark, inputs, odd, output)
     assert_same_rows(written, blends.top_three_per_user(spark, odd))
 
 
+def test_the_files_of_the_ordered_export_follow_the_row_numbers(spark, odd, as_if_large):
+    files = sorted(blends.blend_global_order(spark, odd).inputFiles())
+    numbers = [number for file in files for number in pq.read_table(file)["row_no"].to_pylist()]
+    assert len(files) > 1
+    assert numbers == list(range(1, len(numbers) + 1))
+
+
 def test_an_unknown_user_has_no_list(spark, odd):
     assert blends.one_user_recommendations(spark, odd, user=123_456).isEmpty()
 

@@ -6,10 +6,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from playmill.functions.kernels.ridge import Ridge
+from playmill.functions.kernels.ridge import CELLS_PER_CHUNK, Ridge
 from playmill.operators.factors import Factors
 from playmill.operators.least_squares import solve_side
-from playmill.operators.matrix import PlayMatrix, TrainingSet
+from playmill.operators.matrix import BlockMatrix, TrainingSet
 from playmill.schemas import COUNT, FEATURES, SONG, USER
 from playmill.settings import BROADCAST_BYTES, SLICE_ROWS
 from tests.support import ridge_vectors, session_settings, vectors_of
@@ -42,19 +42,24 @@ def users(plays):
 
 
 def test_only_a_hot_song_is_spread_over_tasks(plays, users):
+    def count_cells(batches, _):
+        for slices in batches:
+            cells = slices["partner"].value_lengths()
+            yield slices.select(["id", "is_whole"]).append_column("cells", cells)
+
     assert plays.has_hot == {USER: False, SONG: True}
-    with PlayMatrix(plays) as matrix:
-        cells = matrix.facing(users.dimension()).withColumn("task", F.spark_partition_id())
-        shares = cells.groupBy(SONG, "is_sliced", "task").count().toPandas()
-    assert set(shares[shares.is_sliced][SONG]) == {HOT_SONG}
-    assert shares[~shares.is_sliced][SONG].is_unique
-    assert shares["count"].sum() == PLAYS
-    assert shares["count"].max() < PLAYS / 3 / 2
+    with BlockMatrix(plays) as matrix:
+        counted = matrix.map_blocks(count_cells, users, "id bigint, is_whole boolean, cells int")
+        slices = counted.withColumn("task", F.spark_partition_id()).toPandas()
+    assert set(slices[~slices.is_whole].id) == {HOT_SONG}
+    assert slices[slices.is_whole].id.is_unique
+    assert slices.cells.sum() == PLAYS
+    assert slices.groupby(["id", "task"]).cells.sum().max() < PLAYS / 3 / 2
 
 
 def test_sliced_and_whole_songs_are_solved_exactly_even_if_the_cache_is_lost(spark, plays, users):
     wanted = ridge_vectors(plays.rows.toPandas(), SONG, vectors_of(users.rows))
-    with PlayMatrix(plays) as matrix:
+    with BlockMatrix(plays) as matrix:
         first = solve_side(matrix, users, 0.1)
         for blocks in spark.sparkContext._jsc.getPersistentRDDs().values():
             blocks.unpersist(True)
@@ -65,28 +70,29 @@ def test_sliced_and_whole_songs_are_solved_exactly_even_if_the_cache_is_lost(spa
         assert all(np.allclose(found[song], wanted[song], atol=1e-10) for song in wanted)
 
 
-@pytest.mark.parametrize("batch_rows", [1, 7, 1_000])
+@pytest.mark.parametrize("batch_rows", [1, 2, 1_000])
 @pytest.mark.parametrize("length", [1, 40])
-def test_an_id_may_span_any_number_of_batches(batch_rows, length):
+def test_slices_of_any_size_are_solved_in_batches_of_any_size(batch_rows, length):
     rng = np.random.default_rng(batch_rows)
-    ids = np.repeat([5, -2, 2**40, 0, 9], [1, 30, 7, 2, 20])
-    fixed, counts = rng.normal(size=(len(ids), length)), rng.normal(size=len(ids))
-    ones = np.ones(len(ids))
-    cells = pa.table(
+    ids, sizes = [5, -2, 2**40, 0, 9], [1, 2 * CELLS_PER_CHUNK, 7, CELLS_PER_CHUNK, 20]
+    fixed = dict(zip(rng.permutation(100).tolist(), rng.normal(size=(100, length)).tolist()))
+    plays = pd.DataFrame({USER: np.repeat(ids, sizes), SONG: rng.integers(100, size=sum(sizes))})
+    plays[COUNT] = rng.normal(size=len(plays))
+    own = plays.groupby(USER, sort=False).agg(list)
+    slices = pa.table(
         {
             "id": ids,
-            "features": fixed.tolist(),
-            "is_sliced": ids == -2,
-            "play_rows": ones,
-            "weight": ones,
-            "target": counts,
+            "is_whole": [user != -2 for user in ids],
+            "partner": own[SONG],
+            "play_rows": [[1] * size for size in sizes],
+            "listen_sum": own[COUNT],
         }
     )
-    ridge = Ridge(0.1, np.zeros((length, length)))
-    solved = pa.Table.from_batches(ridge.solve_cells(cells.to_batches(batch_rows))).to_pylist()
+    partners = pa.table({"id": list(fixed), "features": list(fixed.values())})
+    ridge = Ridge(0.1, implicit=False, shared_gram=np.zeros((length, length)))
+    batches = ridge.solve_slices(slices.to_batches(batch_rows), partners)
 
-    plays = pd.DataFrame({USER: ids, SONG: range(len(ids)), COUNT: counts})
-    wanted = ridge_vectors(plays, USER, dict(enumerate(fixed)))
-    assert [row["id"] for row in solved] == [5, -2, 2**40, 0, 9]
+    solved, wanted = pa.Table.from_batches(batches).to_pylist(), ridge_vectors(plays, USER, fixed)
+    assert [row["id"] for row in solved] == ids
     assert [row["id"] for row in solved if row["sums"]] == [-2]
     assert all(np.allclose(row["features"], wanted[row["id"]]) for row in solved)

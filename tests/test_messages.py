@@ -1,7 +1,12 @@
 import random
 import struct
 from decimal import Decimal
+from itertools import product
 
+import pytest
+from pyspark.sql import functions as F
+
+from playmill.functions.numbers import is_plain, parse_integer, parse_number
 from playmill.operators.messages import FIELDS, decode, encode, well_formed
 from playmill.schemas import LOGGED_PLAYS
 from tests.support import frame, plan_of, rows_of
@@ -42,6 +47,14 @@ def test_the_first_fault_is_the_reason(spark):
     assert {value: row.reason for value, row in decoded(spark, reasons).items()} == reasons
 
 
+@pytest.mark.parametrize("parse", [parse_number, parse_integer])
+def test_plain_text_needs_no_check_of_its_syntax(spark, parse):
+    texts = [("".join(text),) for size in range(6) for text in product("+-07.eE(d\t", repeat=size)]
+    text = F.col("text")
+    differs = ~parse(text).eqNullSafe(parse(text, plain=is_plain(text)))
+    assert rows_of(frame(spark, texts, "text string").repartition(8).where(differs)) == []
+
+
 def test_nulls_keep_their_place_in_a_message(spark):
     plays = frame(spark, [(None, 417, None, 52), (2**62 + 1, None, 2.5, -1)], LOGGED_PLAYS)
     assert set(rows_of(encode(plays, parenthesised=True))) == {
@@ -77,4 +90,5 @@ def test_any_play_survives_encoding_and_decoding(spark):
 def test_filters_do_not_parse_a_message_again(spark, sample):
     plays = well_formed(decode(spark.read.parquet(f"{sample}/play_messages.parquet")))
     plan = plan_of(plays.where("newuserid > 0 AND listen_count > 0"))
-    assert (plan.count("split("), plan.count("RLIKE")) == (1, len(FIELDS))
+    # One pattern for the whole message and one for each field, none of them twice.
+    assert (plan.count("split("), plan.count("RLIKE")) == (1, 1 + len(FIELDS))

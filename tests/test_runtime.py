@@ -47,6 +47,18 @@ def test_actions_run_at_the_same_time_in_the_callers_job_group(spark):
         context.setLocalProperty("spark.jobGroup.id", None)
 
 
+def test_actions_do_not_see_each_others_job_properties(spark):
+    context, meeting = spark.sparkContext, threading.Barrier(2, timeout=30)
+
+    def described_as(text):
+        context.setJobDescription(text)
+        meeting.wait()
+        return context.getLocalProperty("spark.job.description")
+
+    actions = (lambda: described_as("first"), lambda: described_as("second"))
+    assert runtime.together(spark, *actions) == ["first", "second"]
+
+
 def test_a_failed_action_fails_the_job(spark):
     with pytest.raises(ZeroDivisionError):
         runtime.together(spark, lambda: 1, lambda: 1 / 0)

@@ -140,11 +140,15 @@ def test_held_out_plays_are_predicted_better_than_by_their_mean(spark, sample):
     assert report.train_rmse < report.rmse_known < test[~test.cold].listen_count.std()
 
 
-def test_held_out_counts_never_reach_the_model(spark, sample):
-    plays = Inputs(spark, sample).plays()
-    kept, held = split(plays)
+def test_held_out_counts_never_reach_the_model(spark, sample, tmp_path):
+    kept, held = split(Inputs(spark, sample).plays())
     altered = kept.unionByName(held.withColumn("listen_count", held.listen_count * 100))
-    assert_same_rows(split(altered)[0], kept)
+    altered.write.parquet(str(tmp_path / "plays.parquet"))
+    found, wanted = (
+        rows_of(training.holdout_predictions(spark, folder).drop("listen_count"))
+        for folder in (str(tmp_path), sample)
+    )
+    assert found == [(*play, pytest.approx(score, abs=1e-3)) for *play, score in wanted]
 
 
 def test_the_history_job_recommends_from_the_model_it_saved(spark, odd, output, tmp_path):
