@@ -94,7 +94,8 @@ def _table(schema: StructType, what: str, required: bool = True) -> Source:
 
 
 SOURCES = {
-    "plays": _table(schemas.PLAYS, "the history"),
+    "play_store": _table(schemas.PLAYS, "the history with its text ids"),
+    "plays": _table(schemas.LOGGED_PLAYS, "the history"),
     "songs": _table(schemas.SONGS, "the catalogue"),
     "log": _table(schemas.LOGGED_PLAYS, "the plays logged so far, if any", required=False),
     "messages": _table(schemas.MESSAGES, "recorded messages"),
@@ -148,6 +149,10 @@ def build_parser() -> argparse.ArgumentParser:
 
     show = subcommands.add_parser("show", parents=[common], help="Print a table that a job wrote.")
     show.add_argument("table", metavar="PATH")
+    unused = subcommands.add_parser(
+        "superseded", parents=[common], help="Print the paths that a table no longer needs."
+    )
+    unused.add_argument("table", metavar="PATH")
 
     for name, function in COMMANDS.items():
         text = inspect.getdoc(function).replace("``", "").replace("%", "%%")
@@ -220,6 +225,8 @@ def run(spark: SparkSession, options: argparse.Namespace) -> Any:
         return save(result, options.output) if options.output else result
     if options.command == "show":
         return Table(spark, options.table).read()
+    if options.command == "superseded":
+        return Table(spark, options.table).superseded()
     function = COMMANDS[options.command]
     names = inspect.signature(function).parameters
     outcome = function(**{name: _argument(spark, name, vars(options)) for name in names})
@@ -238,3 +245,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     is_stored = vars(options).get("output") is not None
     if isinstance(outcome, DataFrame) and (options.show or not is_stored):
         outcome.show(options.show or 20, truncate=False)
+    elif isinstance(outcome, list):
+        for path in outcome:
+            print(path)

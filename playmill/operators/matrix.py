@@ -12,7 +12,7 @@ from playmill.functions.measures import sum_or_zero
 from playmill.operators.factors import Factors
 from playmill.operators.history import is_side, is_usable, one_side, per_entity
 from playmill.operators.lookup import Dimension
-from playmill.runtime import pin, pin_large, task_count
+from playmill.runtime import pin, task_count
 from playmill.schemas import COUNT, FEATURES, OTHER_SIDE, SONG, USER
 from playmill.settings import SLICE_ROWS
 
@@ -28,12 +28,17 @@ class TrainingSet:
     """The plays that have user, song and count, profiled once for any number of fits.
 
     ``sizes`` counts the users and the songs. ``has_hot`` says for both whether one of them has
-    too many plays for one task.
+    too many plays for one task. An ``implicit`` fit takes only positive counts, summed per user
+    and song.
     """
 
-    def __init__(self, plays: DataFrame):
+    def __init__(self, plays: DataFrame, implicit: bool = False):
         self.spark = plays.sparkSession
+        self.implicit = implicit
         self.rows = plays.where(is_usable()).select(USER, SONG, COUNT)
+        if implicit:
+            liked = self.rows.where(F.col(COUNT) > 0)
+            self.rows = pin(liked.groupBy(USER, SONG).agg(F.sum(COUNT).alias(COUNT)))
         self._entities = pin(
             per_entity(
                 self.rows,
@@ -55,12 +60,6 @@ class TrainingSet:
         largest = {USER: users.largest or 0, SONG: songs.largest or 0}
         self.has_hot = {key: rows > self._slice_rows for key, rows in largest.items()}
 
-    @classmethod
-    def of_preferences(cls, plays: DataFrame) -> "TrainingSet":
-        """The set for an implicit fit: positive counts, summed per user and song."""
-        liked = plays.where(is_usable() & (F.col(COUNT) > 0))
-        return cls(pin_large(liked.groupBy(USER, SONG).agg(F.sum(COUNT).alias(COUNT))))
-
     def entities(self, key: str) -> DataFrame:
         """Every user or every song with its ``fitted_rows``."""
         return one_side(self._entities, key).select(key, "fitted_rows")

@@ -42,6 +42,8 @@ DEFAULT_TRAINING = TrainingSettings()
 
 def fit(plays: TrainingSet, settings: TrainingSettings = DEFAULT_TRAINING) -> FactorModel:
     """Train a model; users are solved last, and equal input gives the same start."""
+    if plays.implicit != settings.implicit:
+        raise ValueError("training set and settings must both be implicit, or neither")
     if not plays.row_count:
         vectors = {key: _start(plays, key, settings).rows for key in (USER, SONG)}
     elif plays.has_wide_ids or any(plays.has_hot.values()):

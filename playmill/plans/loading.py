@@ -71,17 +71,19 @@ def run_load_songs(song_lines: DataFrame, play_lines: DataFrame, output: str) ->
 
 
 def run_append_plays(
-    play_lines: DataFrame, plays: DataFrame, log: DataFrame, output: str
+    play_lines: DataFrame, play_store: DataFrame, log: DataFrame, output: str
 ) -> DataFrame:
     """Append a delivery's new plays to ``output/plays`` and return them.
 
-    A store that does not exist yet starts as a copy of ``plays``. Stored numbers never change,
-    and plays that are stored already are skipped, so a repeated delivery adds nothing.
+    A store that does not exist yet starts as a copy of ``play_store``. Stored numbers never
+    change, and plays that are stored already are skipped, so a repeated delivery adds nothing.
     """
-    spark = plays.sparkSession
+    spark = play_lines.sparkSession
     store = Table(spark, f"{output}/plays")
     delivery, stored = together(
-        spark, Delivery.parse(play_lines, PLAY_FILES).pinned, lambda: store.append(plays, 0).read()
+        spark,
+        Delivery.parse(play_lines, PLAY_FILES).pinned,
+        lambda: store.append(play_store, number=0).read(),
     )
     new, _ = together(
         spark,

@@ -8,14 +8,14 @@ from playmill.sources.inputs import Inputs
 from playmill.sources.tables import save
 
 
-def run_repair_plays(plays: DataFrame, log: DataFrame, output: str) -> DataFrame:
+def run_repair_plays(play_store: DataFrame, log: DataFrame, output: str) -> DataFrame:
     """Write ``output/plays``, in which every text id has a number. No stored number changes."""
-    return save(numbering.fill_numbers(plays, log), f"{output}/plays")
+    return save(numbering.fill_numbers(play_store, log), f"{output}/plays")
 
 
-def run_repair_songs(songs: DataFrame, plays: DataFrame, output: str) -> DataFrame:
+def run_repair_songs(songs: DataFrame, play_store: DataFrame, output: str) -> DataFrame:
     """Write ``output/songs``, in which every entry has the number that its song has in plays."""
-    return save(catalog.repair_numbers(plays, songs), f"{output}/songs")
+    return save(catalog.repair_numbers(play_store, songs), f"{output}/songs")
 
 
 def repair_play_numbers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,9 +85,10 @@ def run_history(
         save(baselines.table(USER), f"{output}/user_baseline")
         return baselines
 
-    model, baselines = together(
-        spark, lambda: train_and_publish(TrainingSet(training), output, settings), write_baselines
-    )
+    def train() -> FactorModel:
+        return train_and_publish(TrainingSet(training, settings.implicit), output, settings)
+
+    model, baselines = together(spark, train, write_baselines)
     report = error_report(fill_cold(model.score(test))).withColumnsRenamed(
         {"scored_rows": "test_rows", "cold_rows": "bad_before", "unfilled_rows": "bad_after"}
     )
@@ -124,7 +125,7 @@ def run_delivery_to_lists(
 
     def store_and_train() -> FactorModel:
         stored = save(with_numbers(plays.records(), user_numbers, song_numbers), f"{output}/plays")
-        return train_and_publish(TrainingSet(stored), output, settings)
+        return train_and_publish(TrainingSet(stored, settings.implicit), output, settings)
 
     entries = catalog.latest_delivered(songs.records()).select("song_id", *catalog.CAPTION)
     model, captions, _ = together(
@@ -149,7 +150,7 @@ def run_train(
     plays: DataFrame, output: str, settings: TrainingSettings = DEFAULT_TRAINING
 ) -> DataFrame:
     """Train on all plays, publish the model in ``output/models`` and return its vectors."""
-    training = TrainingSet(plays)
+    training = TrainingSet(plays, settings.implicit)
     model = train_and_publish(training, output, settings)
     users, songs = (training.entities(key).join(model.side(key).rows, key) for key in (USER, SONG))
     return both_sides(users, songs)
@@ -192,7 +193,7 @@ def run_tune(
     """
     spark = plays.sparkSession
     kept, test = pinned_split(plays.where(is_usable()), test_tenths)
-    training = TrainingSet(kept)
+    training = TrainingSet(kept, settings.implicit)
 
     def attempt(trial: TrainingSettings) -> tuple[FactorModel, dict]:
         model = fit(training, trial)
@@ -232,7 +233,7 @@ def run_contest(
     stored_version, retrained, test = together(
         spark,
         lambda: store.save(model),
-        lambda: fit(TrainingSet(with_log(plays, log)), settings),
+        lambda: fit(TrainingSet(with_log(plays, log), settings.implicit), settings),
         lambda: pin_large(well_formed(decode(messages)).select(USER, SONG, COUNT)),
     )
     versions = {"stored": stored_version, "retrained": store.save(retrained, **asdict(settings))}
@@ -312,7 +313,7 @@ def tune_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def implicit_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Treat counts as confidence rather than ratings, and recommend 10 unheard songs."""
     training, _ = split(Inputs(spark, data_dir).plays())
-    liked = TrainingSet.of_preferences(training)
+    liked = TrainingSet(training, implicit=True)
     model = fit(liked, TrainingSettings(implicit=True))
     lists = songs_for_users(model.users, model.songs, LIST_LENGTH, heard=liked.rows)
     return lists.withColumnRenamed(PREDICTION, "score")

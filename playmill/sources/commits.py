@@ -14,6 +14,8 @@ from pyspark.sql import SparkSession
 
 from playmill.sources.files import Folder
 
+_MARKERS = "_commits"
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -22,6 +24,7 @@ class Commit:
     first: int
     last: int
     folder: str
+    marker: str
 
 
 class Commits:
@@ -29,7 +32,7 @@ class Commits:
 
     def __init__(self, spark: SparkSession, path: str):
         self._path = path.rstrip("/")
-        self._markers = Folder(spark, f"{self._path}/_commits")
+        self._markers = Folder(spark, f"{self._path}/{_MARKERS}")
 
     def finished(self) -> list[Commit]:
         """All commits by ascending ``last``; of two with the same, the wider one comes later."""
@@ -51,4 +54,5 @@ class Commits:
 
     def _from_name(self, name: str) -> Commit:
         first, last, _ = name.split("-")
-        return Commit(int(first), int(last), f"{self._path}/{name}")
+        marker = f"{self._path}/{_MARKERS}/{name}"
+        return Commit(int(first), int(last), f"{self._path}/{name}", marker)

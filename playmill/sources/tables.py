@@ -1,5 +1,6 @@
 """Parquet result tables that jobs replace, append to or upsert into, once per numbered write."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
@@ -17,6 +18,8 @@ LARGE_FOLDER_BYTES = 2**30
 _DESCRIPTION = "_table.json"
 _WRITE_NUMBER = "_write"
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class MergeRule:
@@ -68,9 +71,18 @@ class Table:
         return self.has(0)
 
     def folders(self) -> list[str]:
-        """The Parquet folders that make up the table now; any other may be cleaned away."""
+        """The Parquet folders that make up the table now."""
         return [commit.folder for commit in self._current()]
 
+    def superseded(self) -> list[str]:
+        """The folders and markers of writes that have been replaced or merged.
+
+        They can be removed, also while a job writes, once readers that began earlier are done.
+        """
+        finished = self._commits.finished()
+        current = set(_in_force(finished))
+        return [path for old in finished if old not in current for path in (old.folder, old.marker)]
+
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not change the returned DataFrame."""
         current = self._current()
@@ -102,13 +114,7 @@ class Table:
         return self
 
     def _current(self) -> list[Commit]:
-        if self._written is not None:
-            return self._written
-        current: list[Commit] = []
-        for commit in reversed(self._commits.finished()):
-            if not current or commit.last < current[-1].first:
-                current.append(commit)
-        return current[::-1]
+        return _in_force(self._commits.finished()) if self._written is None else self._written
 
     def _stamp(self, rows: DataFrame, number: int) -> DataFrame:
         return rows.withColumn(_WRITE_NUMBER, F.lit(number).cast("bigint")) if self._rule else rows
@@ -147,6 +153,17 @@ class Table:
         return Folder(self.spark, commit.folder).size_bytes() >= LARGE_FOLDER_BYTES
 
 
+def _in_force(finished: Sequence[Commit]) -> list[Commit]:
+    """The commits whose writes no later or wider commit stands for."""
+    current: list[Commit] = []
+    for commit in reversed(finished):
+        if not current or commit.last < current[-1].first:
+            current.append(commit)
+    return current[::-1]
+
+
 def save(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table at ``path`` with ``rows`` and return what it then holds."""
-    return Table(rows.sparkSession, path).replace(rows, partition_by=partition_by).read()
+    table = Table(rows.sparkSession, path).replace(rows, partition_by=partition_by)
+    logger.info("wrote %s", path)
+    return table.read()

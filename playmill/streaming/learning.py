@@ -75,7 +75,7 @@ def start_retraining(
         if recommendations.has(log_rows):
             return
         if log_rows not in models.versions():
-            training = TrainingSet(with_log(plays, play_log.plays.read()))
+            training = TrainingSet(with_log(plays, play_log.plays.read()), settings.implicit)
             notes = {"trained_rows": training.row_count, **asdict(settings)}
             models.save(fit(training, settings), log_rows, **notes)
         models.make_current(log_rows)
@@ -137,13 +137,16 @@ class DailyModels:
         A day that turns up only after a later one gets the version that was then in force.
         """
         if not self._days or day > self._days[-1]:
-            earlier = with_log(self._past, streamed.where(F.col("day") < day))
-            model = fit(TrainingSet(earlier), self._settings) if self._days else self._first
+            model = self._fit(streamed.where(F.col("day") < day)) if self._days else self._first
             self._store.save(model, len(self._days), day=day)
             self._days.append(day)
         self._store.make_current(len(self._days) - 1)
         return max(bisect_right(self._days, day) - 1, 0)
 
+    def _fit(self, streamed: DataFrame) -> FactorModel:
+        plays = TrainingSet(with_log(self._past, streamed), self._settings.implicit)
+        return fit(plays, self._settings)
+
 
 def start_model_swap(
     topic: Topic,

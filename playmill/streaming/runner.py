@@ -94,12 +94,12 @@ def start_consumer(
     had_batch = threading.Event()
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        had_batch.set()
         write_batch(batch, batch_id + 1)
+        had_batch.set()
 
     def finish() -> None:
         if not had_batch.is_set():
-            # Even an idle run leaves readable tables; those that exist skip this write.
+            # Leave readable tables even without a whole batch; those that exist skip this write.
             write_batch(summary_frame(spark, [], stream.schema), SEED)
         at_end()
 

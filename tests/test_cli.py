@@ -1,7 +1,10 @@
+from pathlib import Path
+
 import pytest
 
 from playmill import cli
 from playmill.plans import profiles_sql
+from playmill.queries import named_queries
 from playmill.sources.models import ModelStore
 from playmill.sources.tables import Table
 from tests.support import assert_same_rows, rows_of, run_sql
@@ -12,7 +15,7 @@ def run(spark):
     return lambda line: cli.run(spark, cli.build_parser().parse_args(line.split()))
 
 
-@pytest.mark.parametrize("command", ["query", *cli.COMMANDS])
+@pytest.mark.parametrize("command", ["query", "show", "superseded", *cli.COMMANDS])
 def test_every_command_has_help(command, capsys):
     with pytest.raises(SystemExit, match="0"):
         cli.build_parser().parse_args([command, "--help"])
@@ -33,6 +36,12 @@ def test_batch_intervals(arguments, interval):
     assert options.interval == interval
 
 
+def test_every_named_query_is_documented():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    for name, query in named_queries().items():
+        assert query.__doc__ and f"`{name}`" in readme
+
+
 def test_a_named_query_is_written_to_a_table(spark, run, sample, output):
     run(f"query popular_songs --input {sample} --output {output}")
     assert_same_rows(Table(spark, output).read(), run_sql(profiles_sql.POPULAR_SONGS, sample))

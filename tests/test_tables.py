@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -68,6 +70,17 @@ def test_many_writes_leave_few_folders(spark, output, monkeypatch, rule):
     assert sorted(rows_of(table.read())) == ([(0, 7, 12), (1, 7, 13)] if rule else sorted(rows))
 
 
+def test_superseded_paths_are_those_of_replaced_writes_only(spark, output):
+    table = Table(spark, output)
+    (first,) = table.append(numbers(spark, 1)).folders()
+    assert table.superseded() == []
+    table.replace(numbers(spark, 2)).append(numbers(spark, 3))
+    with stopping_before_commit("output"), pytest.raises(Stopped):
+        table.append(numbers(spark, 4))
+    assert table.superseded() == [first, f"{output}/_commits/{Path(first).name}"]
+    assert all(Path(path).exists() for path in table.superseded())
+
+
 def test_model_versions_stay_loadable_and_can_be_rolled_back(spark, output):
     store = ModelStore(spark, output)
     for weight in (1.0, 2.0):

@@ -92,7 +92,7 @@ def test_a_planted_low_rank_matrix_is_recovered_whatever_the_partitioning(spark,
 
 
 def test_implicit_users_solve_the_weighted_equations_over_all_songs(spark, sample, any_size):
-    liked = TrainingSet.of_preferences(Inputs(spark, sample).plays())
+    liked = TrainingSet(Inputs(spark, sample).plays(), implicit=True)
     users, songs = both_vectors(fit(liked, TrainingSettings(implicit=True, iterations=2)))
     sums = usable_plays(sample).query("listen_count > 0").groupby([USER, SONG]).listen_count.sum()
     design = np.array(list(songs.values()))
@@ -103,6 +103,13 @@ def test_implicit_users_solve_the_weighted_equations_over_all_songs(spark, sampl
         assert np.allclose(vector, np.linalg.solve(gram, weighted @ (listens > 0)), atol=1e-4)
 
 
+def test_an_implicit_training_job_takes_each_liked_song_once(spark, output):
+    plays = [(1, 7, 2.0, 0), (1, 7, 3.0, 1), (1, 8, -5.0, 2), (2, 7, 1.0, 3), (3, 7, 0.0, 4)]
+    settings = TrainingSettings(implicit=True, iterations=1)
+    fitted = training.run_train(frame(spark, plays, LOGGED_PLAYS), output, settings)
+    assert rows_of(fitted.drop("features")) == [("song", 7, 2), ("user", 1, 1), ("user", 2, 1)]
+
+
 def test_implicit_lists_find_held_out_plays(spark):
     folder = sample_folder("sf0.01")
     positive = "origin = 'history' AND listen_count > 0"
