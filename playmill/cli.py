@@ -134,6 +134,7 @@ OPTION_HELP = {
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The parser for all subcommands."""
     parser = argparse.ArgumentParser(prog="playmill", description="Play count analytics on Spark.")
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument(
@@ -237,6 +238,7 @@ def run(spark: SparkSession, options: argparse.Namespace) -> Any:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command in a new session. A result is printed if it is not stored, or on request."""
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)

@@ -83,8 +83,11 @@ class _Search:
     def settle(
         self, queries: np.ndarray, targets: np.ndarray, next_length: float = -np.inf
     ) -> np.ndarray:
-        """Search ``targets`` for the ascending ``queries``, and return the queries whose list a
-        further target of ``next_length`` could still enter. The others' matches are kept."""
+        """Search ``targets`` for the ascending ``queries``, and return those not yet settled.
+
+        A query is settled, and its matches are kept, if no further target of ``next_length``
+        could enter its list.
+        """
         scaled_targets = (self._block.vectors[targets] / self._target_scale).astype(np.float32).T
         column_of = np.full(len(self._block.ids), -1)
         column_of[targets] = np.arange(len(targets))
@@ -114,6 +117,7 @@ class _Search:
         )
 
     def _strike_excluded(self, scores: np.ndarray, tile: np.ndarray, column_of: np.ndarray) -> None:
+        """Give the pairs that the ``tile``'s queries exclude a score that reaches no bar."""
         span = slice(*np.searchsorted(self._barred_queries, [tile[0], tile[-1] + 1]))
         queries, columns = self._barred_queries[span], column_of[self._barred_targets[span]]
         rows = np.searchsorted(tile, queries)

@@ -19,7 +19,7 @@ from playmill.runtime import pin
 from playmill.schemas import COUNT, OTHER_SIDE, SONG, USER
 
 # The bias fit runs so many steps as one plan before it cuts their lineage.
-STEPS_PER_PIN = 3
+STEPS_PER_PIN = 4
 
 
 class BaselineNames(NamedTuple):

@@ -24,9 +24,9 @@ DEPENDENCE_TOLERANCE = 1e-10
 
 
 def blends(baselines: Baselines, match: Column | None = None) -> dict[str, Column]:
-    """The scores of a row that has ``useravg``, and ``prediction`` and ``songavg`` either as
-    columns of its own or in the struct ``match``.
+    """The baseline and both blended scores of a row that has ``useravg``.
 
+    ``prediction`` and ``songavg`` are the row's own columns, or the fields of ``match``.
     ``finalpredictions1`` adds two estimates of the same count, so only its order means anything.
     ``finalpredictions2`` moves the baseline by as much as the model departs from the user's
     average, and stays on the scale of a listen count.

@@ -90,6 +90,7 @@ class FactorModel:
         return self.users.dimension().fits_broadcast and self.songs.dimension().fits_broadcast
 
     def side(self, key: str) -> Factors:
+        """The user vectors or the song vectors, by the name of their key."""
         return self.users if key == USER else self.songs
 
     def with_side(self, factors: Factors) -> "FactorModel":

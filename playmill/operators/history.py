@@ -13,6 +13,7 @@ STREAM = "stream"
 
 
 def has_ids() -> Column:
+    """Whether a play has both a user number and a song number."""
     return F.col(USER).isNotNull() & F.col(SONG).isNotNull()
 
 
@@ -22,6 +23,7 @@ def is_usable() -> Column:
 
 
 def comes_from(origin: str) -> Column:
+    """Whether a row of :func:`with_log` stems from the ``HISTORY``, or from the ``STREAM``."""
     return F.col("origin") == origin
 
 

@@ -65,6 +65,7 @@ class Dimension:
 
     @property
     def fits_broadcast(self) -> bool:
+        """Whether the table is within the session's :func:`broadcast_limit`."""
         return self.size_bytes <= broadcast_limit(self.rows.sparkSession)
 
 

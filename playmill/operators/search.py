@@ -80,7 +80,7 @@ class MatchIndex:
         if not self._later_lengths:
             return found.drop(FEATURES)
 
-        found = pin(found.withColumns(self._demands(queries, k)))
+        found = pin(found.withColumns(self._needs(queries, k)))
         is_settled = F.col("needed_length") > self._later_lengths[0]
         unsettled = pin(found.where(~is_settled).withColumn("last_block", self._last_block()))
         later = self._search_later_blocks(unsettled, queries, k, exclusions)
@@ -122,7 +122,7 @@ class MatchIndex:
         schema = StructType([*queries.rows.schema, self._matches]).toNullable()
         return _with_exclusions(visits, exclusions, queries.key).mapInArrow(search_batches, schema)
 
-    def _demands(self, queries: Factors, k: int) -> dict[str, Column]:
+    def _needs(self, queries: Factors, k: int) -> dict[str, Column]:
         """The score that a further target must reach, and the length that it needs for that."""
         last_match = F.get(MATCHES, k - 1)
         floor = F.coalesce(last_match[PREDICTION], F.lit(-inf))

@@ -1,5 +1,7 @@
 """What the stored model predicts and recommends, and how good that is."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from playmill.operators.recommending import (
     users_for_songs,
 )
 from playmill.operators.training import DEFAULT_TRAINING
-from playmill.runtime import new_run_folder
+from playmill.runtime import new_run_folder, together
 from playmill.schemas import PREDICTION, SIDE_NAME, SONG, USER
 from playmill.sources.inputs import Inputs
 from playmill.sources.models import ModelStore
@@ -48,8 +50,7 @@ def run_fold_in_users(
     The widened model is published in ``output/models``; the stored vectors are unchanged.
     """
     new = fold_in(model, log, USER, regularisation)
-    _publish_widened(model, new, output)
-    return _with_used_rows(songs_for_users(new, model.songs, list_length))
+    return _widen(model, new, output, lambda: songs_for_users(new, model.songs, list_length))
 
 
 def run_fold_in_songs(
@@ -64,17 +65,16 @@ def run_fold_in_songs(
     The widened model is published in ``output/models``; the stored vectors are unchanged.
     """
     new = fold_in(model, log, SONG, regularisation)
-    _publish_widened(model, new, output)
-    return _with_used_rows(users_for_songs(new, model.users, list_length))
-
+    return _widen(model, new, output, lambda: users_for_songs(new, model.users, list_length))
 
-def _publish_widened(model: FactorModel, new: Factors, output: str) -> None:
-    widened = model.with_side(model.side(new.key).plus(new))
-    store = ModelStore(new.rows.sparkSession, f"{output}/models")
-    store.publish(widened, folded_in={SIDE_NAME[new.key]: new.max_rows})
 
-
-def _with_used_rows(lists: DataFrame) -> DataFrame:
+def _widen(
+    model: FactorModel, new: Factors, output: str, search: Callable[[], DataFrame]
+) -> DataFrame:
+    """Publish ``model`` with the ``new`` vectors added, and return their lists."""
+    spark, widened = new.rows.sparkSession, model.with_side(model.side(new.key).plus(new))
+    store, added = ModelStore(spark, f"{output}/models"), {SIDE_NAME[new.key]: new.max_rows}
+    lists, _ = together(spark, search, lambda: store.publish(widened, folded_in=added))
     return lists.withColumn("used_rows", F.col("fitted_rows")).drop("fitted_rows")
 
 

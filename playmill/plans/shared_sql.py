@@ -8,11 +8,13 @@ DOT = "list_dot_product(u.features::DOUBLE[], s.features::DOUBLE[])"
 
 
 def integer_in(text: str, sql_type: str = "BIGINT") -> str:
+    """The integer that the expression ``text`` spells, or null."""
     return f"""CASE WHEN regexp_full_match({text}, ' *[+-]?[0-9]+ *')
         THEN try_cast(trim({text}) AS {sql_type}) END"""
 
 
 def number_in(text: str) -> str:
+    """The finite number that the expression ``text`` spells, or null."""
     return rf"""CASE
         WHEN regexp_full_match({text}, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')
             AND isfinite(try_cast(trim({text}) AS DOUBLE))

@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 
 @dataclass(frozen=True)
 class Limit:
+    """A whole-numbered setting with its default."""
+
     name: str
     default: int
 

@@ -34,6 +34,7 @@ class Services:
         return "kafka" if self._servers else "folder"
 
     def topic(self, name: str, **settings) -> Topic:
+        """The broker's topic, or its stand-in, with ``settings`` such as where to ``start``."""
         if self._servers:
             return KafkaTopic(
                 self._spark, self._servers, name, client_options=self._kafka, **settings
@@ -41,6 +42,7 @@ class Services:
         return FolderTopic(self._spark, self._stand_in(name), **settings)
 
     def collection(self, name: str) -> Collection:
+        """The database's collection, or its stand-in."""
         if self._format:
             return Collection(self._spark, self._format, {**self._database, "collection": name})
         return Collection.in_folder(self._spark, self._stand_in(name))

@@ -34,6 +34,7 @@ class MergeRule:
     latest_by: Sequence[str] = ()
 
     def apply(self, rows: DataFrame) -> DataFrame:
+        """One row for each key."""
         others = [name for name in rows.columns if name not in (*self.keys, *self.summed)]
         recency = F.struct(*self.latest_by) if self.latest_by else F.col(_WRITE_NUMBER)
         merged = rows.groupBy(*self.keys).agg(

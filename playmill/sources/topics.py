@@ -56,6 +56,7 @@ class FolderTopic:
         return self.spark.read.schema(MESSAGES).parquet(self.path)
 
     def subscribe(self, state_folder: str) -> DataFrame:
+        """Stream the files. Spark cannot start at the end of a folder, so a filter does that."""
         reader = self.spark.readStream.schema(MESSAGES)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
@@ -70,6 +71,7 @@ class FolderTopic:
         return stream.where((arrived > end) | ((arrived == end) & (F.col("msg_id") > msg_id)))
 
     def publish(self, messages: DataFrame) -> None:
+        """Add the messages with higher ids than any so far and with the present time."""
         Folder(self.spark, self.path).create()
         last_id = self.records().agg(F.coalesce(F.max("msg_id"), F.lit(-1))).first()[0]
         stamps = {
@@ -131,6 +133,7 @@ class KafkaTopic:
         return from_kafka(self.spark.readStream.load(format=KAFKA_FORMAT, **self.source_options()))
 
     def publish(self, messages: DataFrame) -> None:
+        """Send the messages at least once: a retried task sends its share again."""
         records = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
         records.write.save(format=KAFKA_FORMAT, mode="append", **self.sink_options())
 

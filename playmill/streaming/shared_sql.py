@@ -4,6 +4,7 @@ from playmill.plans.shared_sql import integer_in, number_in
 
 
 def period_start(time: str, seconds: int) -> str:
+    """The start of the UTC period of so many ``seconds`` that holds the column ``time``."""
     return f"make_timestamp(floor(epoch_us({time}) / {seconds}e6)::BIGINT * {seconds}000000)"
 
 
