@@ -75,14 +75,13 @@ def _gram(factors: Factors) -> np.ndarray:
 
 
 def alternate(
-    plays: TrainingSet, start: Factors, steps: int, regularisation: float, implicit: bool = False
+    matrix: BlockMatrix, start: Factors, steps: int, regularisation: float, implicit: bool = False
 ) -> list[Solution]:
     """Solve the side opposite ``start``, then the side opposite that, and so on."""
     solutions, fixed = [], start
-    with BlockMatrix(plays) as matrix:
-        for _ in range(steps):
-            solutions.append(solve_side(matrix, fixed, regularisation, implicit))
-            fixed = solutions[-1].factors
+    for _ in range(steps):
+        solutions.append(solve_side(matrix, fixed, regularisation, implicit))
+        fixed = solutions[-1].factors
     return solutions
 
 
@@ -94,8 +93,8 @@ def fold_in(model: FactorModel, plays: DataFrame, key: str, regularisation: floa
     fixed = model.side(OTHER_SIDE[key])
     unknown = attach(plays, model.side(key).ids(), how="left_anti")
     usable = attach(unknown, fixed.ids(), how="left_semi", source=plays)
-    newcomers = TrainingSet(pin_large(usable.select(USER, SONG, COUNT)))
-    (solution,) = alternate(newcomers, fixed, 1, regularisation)
+    with BlockMatrix(TrainingSet(pin_large(usable.select(USER, SONG, COUNT)))) as matrix:
+        solution = solve_side(matrix, fixed, regularisation)
     return solution.factors.with_rows(solution.rows.select(key, FEATURES, "fitted_rows"))
 
 
@@ -110,12 +109,11 @@ def refresh(
     stored = plays.entities(SONG).join(songs.rows, SONG, "left")
     start_rows = stored.select(SONG, F.coalesce(FEATURES, zeros).alias(FEATURES))
     start = Factors(start_rows, SONG, plays.sizes[SONG], songs.length)
-    steps = alternate(plays, start, 2 * iterations, regularisation)
+    with BlockMatrix(plays) as matrix:
+        steps = alternate(matrix, start, 2 * iterations, regularisation)
     fits = (
-        _fit_after(*steps[2 * done : 2 * done + 2], plays).select(
-            F.lit(done + 1).alias("iteration"), "*"
-        )
-        for done in range(iterations)
+        _fit_after(*both_steps, plays).select(F.lit(number).alias("iteration"), "*")
+        for number, both_steps in enumerate(zip(steps[::2], steps[1::2]), start=1)
     )
     return FactorModel(steps[-2].factors, steps[-1].factors), reduce(DataFrame.unionByName, fits)
 

@@ -1,5 +1,6 @@
 """The user-song matrix: its profile, and its layouts for fits that update both sides in turn."""
 
+import threading
 from collections.abc import Callable, Iterable, Iterator
 from math import ceil
 from typing import Self
@@ -95,7 +96,8 @@ def _side_totals(key: str) -> Column:
 class _Matrix:
     """A training set's cells, cached on first use once by user and once by song.
 
-    Use a matrix in a ``with`` block, and pin results before the block ends.
+    Use a matrix in a ``with`` block, and pin results before the block ends. Fits that run at the
+    same time may share one.
     """
 
     def __init__(self, plays: TrainingSet):
@@ -103,6 +105,7 @@ class _Matrix:
         self._tasks = task_count(plays.spark, plays.row_count, PLAYS_PER_TASK)
         self._cells = pin(plays.cells())
         self._cached: dict[tuple[Callable, str], DataFrame] = {}
+        self._lock = threading.RLock()
 
     def __enter__(self) -> Self:
         return self
@@ -112,9 +115,10 @@ class _Matrix:
             rows.unpersist()
 
     def _once(self, lay_out: Callable[[str], DataFrame], key: str) -> DataFrame:
-        if (lay_out, key) not in self._cached:
-            self._cached[lay_out, key] = lay_out(key).persist()
-        return self._cached[lay_out, key]
+        with self._lock:
+            if (lay_out, key) not in self._cached:
+                self._cached[lay_out, key] = lay_out(key).persist()
+            return self._cached[lay_out, key]
 
 
 class CellMatrix(_Matrix):

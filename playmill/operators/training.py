@@ -5,7 +5,9 @@ a song in one task, so a history with wider ids or with a user or song too large
 fitted with :mod:`playmill.operators.least_squares`, which minimises the same loss.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from math import ceil
 
 from pyspark.ml.recommendation import ALS
@@ -14,7 +16,8 @@ from pyspark.sql import functions as F
 
 from playmill.operators.factors import FactorModel, Factors, spark_ml_vectors
 from playmill.operators.least_squares import alternate
-from playmill.operators.matrix import PLAYS_PER_TASK, TrainingSet
+from playmill.operators.matrix import PLAYS_PER_TASK, BlockMatrix, TrainingSet
+from playmill.runtime import together
 from playmill.schemas import COUNT, FACTORS, FEATURES, SONG, USER, conform
 
 # Spark ML's start depends on its number of blocks, which therefore does not follow the cluster.
@@ -42,22 +45,22 @@ DEFAULT_TRAINING = TrainingSettings()
 
 def fit(plays: TrainingSet, settings: TrainingSettings = DEFAULT_TRAINING) -> FactorModel:
     """Train a model; users are solved last, and equal input gives the same start."""
-    if plays.implicit != settings.implicit:
-        raise ValueError("training set and settings must both be implicit, or neither")
-    if not plays.row_count:
-        vectors = {key: _start(plays, key, settings).rows for key in (USER, SONG)}
-    elif plays.has_wide_ids or any(plays.has_hot.values()):
-        vectors = _fit_in_slices(plays, settings)
-    else:
-        vectors = _fit_with_spark_ml(plays, settings)
+    return fit_each(plays, [settings])[0]
 
-    def side(key: str) -> Factors:
-        return Factors(conform(vectors[key], FACTORS[key]), key, plays.sizes[key], settings.factors)
 
-    return FactorModel(side(USER), side(SONG))
+def fit_each(plays: TrainingSet, trials: Sequence[TrainingSettings]) -> list[FactorModel]:
+    """Train a model for each of the ``trials``, side by side."""
+    if any(trial.implicit != plays.implicit for trial in trials):
+        raise ValueError("training set and settings must both be implicit, or neither")
+    if not plays.row_count:
+        return [_empty_model(plays, trial) for trial in trials]
+    if plays.has_wide_ids or any(plays.has_hot.values()):
+        with BlockMatrix(plays) as matrix:
+            return together(plays.spark, *(partial(_fit_in_slices, matrix, t) for t in trials))
+    return together(plays.spark, *(partial(_fit_with_spark_ml, plays, t) for t in trials))
 
 
-def _fit_with_spark_ml(plays: TrainingSet, settings: TrainingSettings) -> dict[str, DataFrame]:
+def _fit_with_spark_ml(plays: TrainingSet, settings: TrainingSettings) -> FactorModel:
     blocks = max(MIN_BLOCKS, ceil(plays.row_count / PLAYS_PER_TASK))
     estimator = ALS(
         userCol=USER,
@@ -71,13 +74,26 @@ def _fit_with_spark_ml(plays: TrainingSet, settings: TrainingSettings) -> dict[s
         numUserBlocks=blocks,
         numItemBlocks=blocks,
     )
-    return spark_ml_vectors(estimator.fit(plays.rows))
+    return _model_of(spark_ml_vectors(estimator.fit(plays.rows)), plays, settings)
+
 
+def _fit_in_slices(matrix: BlockMatrix, settings: TrainingSettings) -> FactorModel:
+    start, steps = _start(matrix.plays, USER, settings), 2 * settings.iterations
+    *_, songs, users = alternate(matrix, start, steps, settings.regularisation, settings.implicit)
+    return _model_of({USER: users.rows, SONG: songs.rows}, matrix.plays, settings)
 
-def _fit_in_slices(plays: TrainingSet, settings: TrainingSettings) -> dict[str, DataFrame]:
-    start, steps = _start(plays, USER, settings), 2 * settings.iterations
-    *_, songs, users = alternate(plays, start, steps, settings.regularisation, settings.implicit)
-    return {USER: users.rows, SONG: songs.rows}
+
+def _empty_model(plays: TrainingSet, settings: TrainingSettings) -> FactorModel:
+    return _model_of({key: _start(plays, key, settings).rows for key in FACTORS}, plays, settings)
+
+
+def _model_of(
+    vectors: dict[str, DataFrame], plays: TrainingSet, settings: TrainingSettings
+) -> FactorModel:
+    def side(key: str) -> Factors:
+        return Factors(conform(vectors[key], FACTORS[key]), key, plays.sizes[key], settings.factors)
+
+    return FactorModel(side(USER), side(SONG))
 
 
 def _start(plays: TrainingSet, key: str, settings: TrainingSettings) -> Factors:

@@ -29,7 +29,7 @@ from playmill.operators.matrix import TrainingSet
 from playmill.operators.messages import decode, well_formed
 from playmill.operators.numbering import fresh_numbers, with_numbers
 from playmill.operators.recommending import CANDIDATES, LIST_LENGTH, songs_for_users
-from playmill.operators.training import DEFAULT_TRAINING, TrainingSettings, fit
+from playmill.operators.training import DEFAULT_TRAINING, TrainingSettings, fit, fit_each
 from playmill.plans.loading import parse_deliveries, quarantine, save_catalog
 from playmill.runtime import new_run_folder, pin_large, summary_frame, together
 from playmill.schemas import COUNT, PREDICTION, SONG, SONG_RANK, USER, record
@@ -192,28 +192,26 @@ def run_tune(
     Of equally good models the simplest wins: fewer factors, then stronger regularisation.
     """
     spark = plays.sparkSession
-    kept, test = pinned_split(plays.where(is_usable()), test_tenths)
-    training = TrainingSet(kept, settings.implicit)
-
-    def attempt(trial: TrainingSettings) -> tuple[FactorModel, dict]:
-        model = fit(training, trial)
-        errors = _errors(model, test)
-        scored_rows = errors.scored_rows - errors.cold_rows
-        return model, {**asdict(trial), "scored_rows": scored_rows, "rmse": errors.rmse_known}
-
-    def preference(figures: dict) -> tuple:
-        error = inf if figures["rmse"] is None else figures["rmse"]
-        return error, figures["factors"], -figures["regularisation"]
-
+    training, test = pinned_split(plays.where(is_usable()), test_tenths)
     trials = [
         replace(settings, factors=factors, regularisation=regularisation)
         for factors in factor_choices
         for regularisation in regularisation_choices
     ]
-    outcomes = together(spark, *(partial(attempt, trial) for trial in trials))
-    best_model, best = min(outcomes, key=lambda outcome: preference(outcome[1]))
-    ModelStore(spark, f"{output}/models").publish(best_model, **best)
-    return summary_frame(spark, ({**row, "chosen": row is best} for _, row in outcomes), TRIALS)
+    models = fit_each(TrainingSet(training, settings.implicit), trials)
+    errors = together(spark, *(partial(_errors, model, test) for model in models))
+    rows = [
+        {**asdict(trial), "scored_rows": own.scored_rows - own.cold_rows, "rmse": own.rmse_known}
+        for trial, own in zip(trials, errors)
+    ]
+    best = min(rows, key=_preference)
+    ModelStore(spark, f"{output}/models").publish(models[rows.index(best)], **best)
+    return summary_frame(spark, ({**row, "chosen": row is best} for row in rows), TRIALS)
+
+
+def _preference(trial: dict) -> tuple:
+    error = inf if trial["rmse"] is None else trial["rmse"]
+    return error, trial["factors"], -trial["regularisation"]
 
 
 def run_contest(

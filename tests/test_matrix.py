@@ -10,6 +10,7 @@ from playmill.functions.kernels.ridge import CELLS_PER_CHUNK, Ridge
 from playmill.operators.factors import Factors
 from playmill.operators.least_squares import solve_side
 from playmill.operators.matrix import BlockMatrix, TrainingSet
+from playmill.operators.training import TrainingSettings, fit_each
 from playmill.schemas import COUNT, FEATURES, SONG, USER
 from playmill.settings import BROADCAST_BYTES, SLICE_ROWS
 from tests.support import ridge_vectors, session_settings, vectors_of
@@ -70,6 +71,16 @@ def test_sliced_and_whole_songs_are_solved_exactly_even_if_the_cache_is_lost(spa
         assert all(np.allclose(found[song], wanted[song], atol=1e-10) for song in wanted)
 
 
+def test_fits_that_share_a_matrix_each_follow_their_own_settings(plays):
+    trials = [TrainingSettings(2, 1, 0.5), TrainingSettings(3, 1, 0.01)]
+    some_plays = plays.rows.toPandas().query(f"{USER} < 100")
+    for trial, model in zip(trials, fit_each(plays, trials)):
+        users, songs = vectors_of(model.users.rows), vectors_of(model.songs.rows)
+        assert {len(vector) for vector in users.values()} == {trial.factors}
+        wanted = ridge_vectors(some_plays, USER, songs, trial.regularisation)
+        assert all(np.allclose(users[user], wanted[user], atol=1e-4) for user in wanted)
+
+
 @pytest.mark.parametrize("batch_rows", [1, 2, 1_000])
 @pytest.mark.parametrize("length", [1, 40])
 def test_slices_of_any_size_are_solved_in_batches_of_any_size(batch_rows, length):
