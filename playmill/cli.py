@@ -34,6 +34,7 @@ COMMANDS: dict[str, Callable] = {
     "append-plays": loading.run_append_plays,
     "upsert-songs": loading.run_upsert_songs,
     "merge-log": loading.run_merge_log,
+    "to-collection": loading.run_to_collection,
     "repair-plays": repairs.run_repair_plays,
     "repair-songs": repairs.run_repair_songs,
     "split": training.run_split,
@@ -105,6 +106,8 @@ SOURCES = {
     "new_model": Source(places.open_model, places.MODEL_FORMS),
     "song_vectors": Source(lambda *place: places.open_model(*place).songs, places.MODEL_FORMS),
     "current_model": Source(places.follow_model, f"{places.MODEL_FORMS}; asked before each batch"),
+    "table": Source(lambda *place: Table(*place).read(), "a table that a job wrote"),
+    "collection": Source(places.open_collection, "the collection to write to"),
     "mirror": Source(places.open_collection, "a collection to write to as well", required=False),
 }
 

@@ -19,6 +19,7 @@ from playmill.operators.numbering import (
 from playmill.runtime import new_run_folder, pin_large, together
 from playmill.schemas import DELIVERED_SONGS, SONG, SONGS, USER, conform
 from playmill.sources.csv_files import export_csv, import_csv
+from playmill.sources.documents import Collection
 from playmill.sources.inputs import Inputs
 from playmill.sources.tables import Table, save
 
@@ -114,6 +115,11 @@ def run_merge_log(plays: DataFrame, log: DataFrame, output: str) -> DataFrame:
     return save(history.merge_log(plays, log), f"{output}/history")
 
 
+def run_to_collection(table: DataFrame, collection: Collection) -> None:
+    """Add every row of a table to a document collection; a second run adds them again."""
+    collection.put(table)
+
+
 def load_plays_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered play files into a new, numbered play store."""
     return run_load_plays(Inputs(spark, data_dir).play_lines(), new_run_folder(spark, "load-plays"))

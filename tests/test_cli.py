@@ -47,9 +47,18 @@ def test_a_named_query_is_written_to_a_table(spark, run, sample, output):
     assert_same_rows(Table(spark, output).read(), run_sql(profiles_sql.POPULAR_SONGS, sample))
 
 
+def test_a_catalogue_goes_into_a_collection_and_serves_from_there(spark, run, odd, output):
+    lines = f"--song-lines {odd}/song_lines.parquet --output {output}"
+    stored = run(f"upsert-songs --songs {odd}/songs.parquet {lines}")
+    run(f"to-collection --table {output}/songs --collection {output}/documents")
+    again = run(f"upsert-songs --songs collection:{output}/documents {lines}")
+    assert_same_rows(again.drop("outcome"), stored.drop("outcome"))
+    assert len(run(f"superseded {output}/songs")) == 2
+
+
 def test_from_csv_files_to_a_scored_stream(spark, run, tmp_path, output):
     plays = [f"{u}{s},u{u},s{s},{u + s}" for u in (1, 2) for s in (1, 2, 3)]
-    # The last line is broken on purpose.
+    # Made up for the test; the last line is broken on purpose.
     lines = ["tid,user_id,song_id,listen_count", *plays, "?"]
     (tmp_path / "plays.csv").write_text("\n".join(lines))
 

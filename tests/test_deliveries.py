@@ -28,7 +28,7 @@ def awkward_songs(characters):
 
 
 def test_verdicts(spark):
-    # Corrupted on purpose for this test.
+    # Made up, and corrupted on purpose, for this test.
     verdicts = {
         "": "skipped",
         PLAY_FILES.header: "skipped",

@@ -24,7 +24,7 @@ def test_both_formats_give_the_same_play(spark):
 
 
 def test_the_first_fault_is_the_reason(spark):
-    # Corrupted on purpose for this test.
+    # Made up, and corrupted on purpose, for this test.
     reasons = {
         None: "empty",
         "": "empty",
@@ -49,6 +49,7 @@ def test_the_first_fault_is_the_reason(spark):
 
 @pytest.mark.parametrize("parse", [parse_number, parse_integer])
 def test_plain_text_needs_no_check_of_its_syntax(spark, parse):
+    # Made up for this test: every short text of these characters, of which few are numbers.
     texts = [("".join(text),) for size in range(6) for text in product("+-07.eE(d\t", repeat=size)]
     text = F.col("text")
     differs = ~parse(text).eqNullSafe(parse(text, plain=is_plain(text)))

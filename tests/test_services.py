@@ -3,7 +3,7 @@
 import pytest
 from pyspark.errors import PySparkException
 
-from playmill.schemas import LOGGED_PLAYS, MESSAGES
+from playmill.schemas import LOGGED_PLAYS, MESSAGES, SONGS
 from playmill.sources.documents import Collection
 from playmill.sources.services import Services
 from playmill.sources.topics import FolderTopic, from_kafka
@@ -19,9 +19,9 @@ LIVE_SETTINGS = {
 }
 
 
-def read_documents(spark, folder, *documents):
+def read_documents(spark, folder, *documents, schema=LOGGED_PLAYS):
     (folder / "plays.json").write_text("\n".join(documents))
-    return Collection.in_folder(spark, str(folder)).read(LOGGED_PLAYS)
+    return Collection.in_folder(spark, str(folder)).read(schema)
 
 
 def test_documents_are_conformed_by_field_name(spark, tmp_path):
@@ -39,6 +39,14 @@ def test_documents_are_conformed_by_field_name(spark, tmp_path):
     }
 
 
+def test_catalogue_fields_may_be_named_as_in_the_song_files(spark, tmp_path):
+    documents = ['{"mid": 1, "release": "A", "year": 1999}', '{"mid": 2, "release_name": "B"}']
+    songs = read_documents(spark, tmp_path, *documents, schema=SONGS)
+    assert songs.columns == SONGS.names
+    found = rows_of(songs.select("mid", "release_name", "release_year"))
+    assert found == [(1, "A", 1999), (2, "B", None)]
+
+
 def test_a_value_of_the_wrong_type_is_an_error(spark, tmp_path):
     with pytest.raises(PySparkException, match="not a bigint: 1.5"):
         read_documents(spark, tmp_path, '{"newuserid": 1.5}').collect()
