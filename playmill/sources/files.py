@@ -45,3 +45,11 @@ class Folder:
     def read_json(self, name: str) -> Any:
         with closing(self._system.open(self._to_path(self._root, name))) as stream:
             return json.loads(stream.readAllBytes())
+
+
+def stream_pattern(spark: SparkSession, path: str) -> str:
+    """The streaming file source refuses the path of a single file, but takes a pattern for it."""
+    if not Folder(spark, path).is_file():
+        return path
+    parent, slash, name = path.rpartition("/")
+    return f"{parent}{slash}{{{name}}}"

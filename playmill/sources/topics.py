@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from playmill.schemas import MESSAGES
 from playmill.sources.commits import Commits
-from playmill.sources.files import Folder
+from playmill.sources.files import Folder, stream_pattern
 
 EARLIEST = "earliest"
 LATEST = "latest"
@@ -62,7 +62,7 @@ class FolderTopic:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         elif self.bytes_per_batch:
             reader = reader.option("maxBytesPerTrigger", self.bytes_per_batch)
-        stream = reader.parquet(self._pattern())
+        stream = reader.parquet(stream_pattern(self.spark, self.path))
         backlog_end = self._end_at_first_start(state_folder) if self.start == LATEST else None
         if backlog_end is None:
             return stream
@@ -85,13 +85,6 @@ class FolderTopic:
         """Add records that already have their ids and timestamps."""
         records.select(*MESSAGES.names).write.parquet(self.path, mode="append")
 
-    def _pattern(self) -> str:
-        """The file source refuses the path of a single file, but takes a pattern for it."""
-        if not Folder(self.spark, self.path).is_file():
-            return self.path
-        parent, slash, name = self.path.rpartition("/")
-        return f"{parent}{slash}{{{name}}}"
-
     def _end_at_first_start(self, state_folder: str) -> list[int] | None:
         """Arrival time and id of the newest record when the consumer first subscribed."""
 
