@@ -111,7 +111,7 @@ FULL_TEXTS = {
 # The parts of one-line notices: "This work is" "licensed under" "the" "MIT License".
 _SUBJECTS = ("", "This work is", "This file is", "This project is", "This software is")
 _VERBS = ("licensed under", "released under", "distributed under", "available under")
-_ARTICLES = ("", "a", "the", "the terms of the")
+_ARTICLES = ("", "the", "the terms of the")
 _VERSIONED = {
     "Apache": ("Apache License", ["2.0"]),
     "MPL": ("Mozilla Public License", ["2.0"]),
@@ -157,4 +157,5 @@ def _names() -> Iterator[tuple[str, list[str]]]:
         terms = limits[0] + limits[1]
         licence = "-".join(["CC-BY", *terms, "4.0"])
         spelt = " ".join(["Creative Commons Attribution", *map(_COMMONS_TERMS.get, terms), "4.0"])
-        yield licence, [licence, spelt, f"{spelt} International License"]
+        in_full = f"{spelt} International License"
+        yield licence, [licence, spelt, in_full, f"a {in_full}"]
