@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmill.functions.measures import TEST_TENTHS, is_held_out, sum_or_zero
-from playmill.runtime import pin_large
 from playmill.schemas import COUNT, PLAYS, SIDE_NAME, SONG, USER
 
 PLAY_FIELDS = ("tid", USER, SONG, COUNT)
@@ -40,15 +39,6 @@ def split(plays: DataFrame, test_tenths: int = TEST_TENTHS) -> tuple[DataFrame,
     return plays.where(~held_out), plays.where(held_out)
 
 
-def pinned_split(plays: DataFrame, test_tenths: int = TEST_TENTHS) -> tuple[DataFrame, DataFrame]:
-    """The :func:`split` of the plays' numbers, for a job that passes over them several times.
-
-    The store is read and every ``tid`` hashed only once. Both sets have the column ``held_out``.
-    """
-    marked = pin_large(plays.select(*PLAY_FIELDS, is_held_out(test_tenths).alias("held_out")))
-    return marked.where("NOT held_out"), marked.where("held_out")
-
-
 def per_entity(plays: DataFrame, *aggregates: Column) -> DataFrame:
     """Aggregate per user and per song in one pass, keyed by ``side`` and ``entity_id``."""
     side = F.when(F.grouping(USER) == 0, SIDE_NAME[USER]).otherwise(SIDE_NAME[SONG])

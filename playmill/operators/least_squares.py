@@ -1,8 +1,8 @@
 """Fitting one side's vectors while the other side's stay fixed.
 
-Spark ML offers this step only inside a whole training from a random start. On its own it folds
-new users and songs into a model and continues from a stored one. The normal equations are plain
-sums, so a hot user or song is summed slice by slice and its plays never meet in one task.
+Repeated, this step trains a model or continues from a stored one; on its own it folds new users and
+songs in. The normal equations are plain sums, so a hot user or song is summed slice by slice and
+its plays never meet in one task. Spark ML's ``ALS`` cannot do that, and takes only 32-bit ids.
 """
 
 from dataclasses import dataclass
@@ -17,13 +17,13 @@ from playmill.functions.lists import ranked_list
 from playmill.operators.factors import FactorModel, Factors
 from playmill.operators.lookup import attach
 from playmill.operators.matrix import BlockMatrix, TrainingSet
-from playmill.runtime import pin, pin_large
-from playmill.schemas import COUNT, FEATURES, OTHER_SIDE, SONG, USER
+from playmill.runtime import pin
+from playmill.schemas import FEATURES, OTHER_SIDE, SONG
 
 
 @dataclass(frozen=True)
 class Solution:
-    """One solved side, pinned.
+    """One solved side.
 
     Beside each vector, ``rows`` holds its ``fitted_rows``, its ``penalty``, and its ``gain``: by
     how much its squared errors plus penalty are lower than those of a zero vector.
@@ -34,7 +34,11 @@ class Solution:
 
 
 def solve_side(
-    matrix: BlockMatrix, fixed: Factors, regularisation: float, implicit: bool = False
+    matrix: BlockMatrix,
+    fixed: Factors,
+    regularisation: float,
+    implicit: bool = False,
+    keep: bool = True,
 ) -> Solution:
     """The best vector for each user or song opposite ``fixed``.
 
@@ -42,18 +46,25 @@ def solve_side(
     plays times its squared length. With ``implicit``, a cell is a preference of 1 held with
     confidence 1 + its sum, and every other pair a preference of 0 held with confidence 1
     (Hu, Koren and Volinsky, ICDM 2008).
+
+    The step is pinned. Without ``keep`` it serves only the next step, and vectors that this will
+    broadcast anyway are not written first.
     """
     if regularisation <= 0:
         raise ValueError("regularisation must be above 0, or some vectors are undetermined")
     key, length = OTHER_SIDE[fixed.key], fixed.length
     shared_gram = _gram(fixed) if implicit else np.zeros((length, length))
     ridge = Ridge(regularisation, implicit, shared_gram)
-    slices = pin(matrix.map_blocks(ridge.solve_slices, fixed, SOLVED_OR_SUMMED))
+    slices = matrix.map_blocks(ridge.solve_slices, fixed, SOLVED_OR_SUMMED)
+    factors = Factors(slices.withColumnRenamed("id", key), key, matrix.plays.sizes[key], length)
+    has_hot = matrix.plays.has_hot[key]
+    if keep or implicit or has_hot or not factors.dimension().fits_broadcast:
+        slices = pin(slices)
     solved = slices.where(F.isnull("sums")).drop("sums")
-    if matrix.plays.has_hot[key]:
-        solved = solved.unionByName(pin(_add_up(slices).mapInArrow(ridge.solve_sums, SOLVED)))
+    if has_hot:
+        solved = solved.unionByName(_add_up(slices).mapInArrow(ridge.solve_sums, SOLVED))
     rows = solved.withColumnRenamed("id", key)
-    return Solution(rows, Factors(rows.select(key, FEATURES), key, matrix.plays.sizes[key], length))
+    return Solution(rows, factors.with_rows(rows.select(key, FEATURES)))
 
 
 def _add_up(slices: DataFrame) -> DataFrame:
@@ -93,7 +104,7 @@ def fold_in(model: FactorModel, plays: DataFrame, key: str, regularisation: floa
     fixed = model.side(OTHER_SIDE[key])
     unknown = attach(plays, model.side(key).ids(), how="left_anti")
     usable = attach(unknown, fixed.ids(), how="left_semi", source=plays)
-    with BlockMatrix(TrainingSet(pin_large(usable.select(USER, SONG, COUNT)))) as matrix:
+    with BlockMatrix(TrainingSet(usable)) as matrix:
         solution = solve_side(matrix, fixed, regularisation)
     return solution.factors.with_rows(solution.rows.select(key, FEATURES, "fitted_rows"))
 

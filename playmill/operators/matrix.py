@@ -28,31 +28,29 @@ BlockKernel = Callable[[Iterable[pa.RecordBatch], pa.Table], Iterator[pa.RecordB
 class TrainingSet:
     """The plays that have user, song and count, profiled once for any number of fits.
 
-    ``sizes`` counts the users and the songs. ``has_hot`` says for both whether one of them has
-    too many plays for one task. An ``implicit`` fit takes only positive counts, summed per user
-    and song.
+    The plays are read once. ``cells`` holds them summed per user and song, which is all that a
+    fit needs of them. ``sizes`` counts the users and the songs. ``has_hot`` says for both whether
+    one of them has too many plays for one task. An ``implicit`` fit takes only positive counts,
+    and each cell as one play.
     """
 
     def __init__(self, plays: DataFrame, implicit: bool = False):
         self.spark = plays.sparkSession
         self.implicit = implicit
-        self.rows = plays.where(is_usable()).select(USER, SONG, COUNT)
-        if implicit:
-            liked = self.rows.where(F.col(COUNT) > 0)
-            self.rows = pin(liked.groupBy(USER, SONG).agg(F.sum(COUNT).alias(COUNT)))
-        self._entities = pin(
-            per_entity(
-                self.rows,
-                F.count("*").alias("fitted_rows"),
-                F.sum(COUNT).alias("listen_sum"),
-                F.sum(F.col(COUNT) * F.col(COUNT)).alias("square_sum"),
+        count = F.col(COUNT)
+        is_fitted = is_usable() & (count > 0) if implicit else is_usable()
+        self.rows = plays.where(is_fitted).select(USER, SONG, COUNT)
+        cells = pin(
+            self.rows.groupBy(USER, SONG).agg(
+                (F.lit(1).cast("bigint") if implicit else F.count("*")).alias("play_rows"),
+                F.sum(count).alias("listen_sum"),
+                (F.sum(count) ** 2 if implicit else F.sum(count * count)).alias("square_sum"),
             )
         )
-        users, songs, self.has_wide_ids = self._entities.agg(
-            _side_totals(USER),
-            _side_totals(SONG),
-            F.count_if(F.col("entity_id").try_cast("int").isNull()) > 0,
-        ).first()
+        self.cells = cells.drop("square_sum")
+        sums = (F.sum(name).alias(name) for name in ("listen_sum", "square_sum"))
+        self._entities = pin(per_entity(cells, F.sum("play_rows").alias("fitted_rows"), *sums))
+        users, songs = self._entities.agg(_side_totals(USER), _side_totals(SONG)).first()
         self.row_count: int = users.fitted_rows
         self.square_sum: float = users.square_sum
         self.mean = users.listen_sum / self.row_count if self.row_count else None
@@ -65,11 +63,6 @@ class TrainingSet:
         """Every user or every song with its ``fitted_rows``."""
         return one_side(self._entities, key).select(key, "fitted_rows")
 
-    def cells(self) -> DataFrame:
-        """The plays summed per user and song, which is all that a fit needs of them."""
-        sums = F.count("*").alias("play_rows"), F.sum(COUNT).alias("listen_sum")
-        return self.rows.groupBy(USER, SONG).agg(*sums)
-
     def with_slices(self, rows: DataFrame, key: str) -> DataFrame:
         """Add the number of ``slices`` that each row's user or song is cut into; 1 unless hot."""
         if not self.has_hot[key]:
@@ -103,7 +96,7 @@ class _Matrix:
     def __init__(self, plays: TrainingSet):
         self.plays = plays
         self._tasks = task_count(plays.spark, plays.row_count, PLAYS_PER_TASK)
-        self._cells = pin(plays.cells())
+        self._cells = plays.cells
         self._cached: dict[tuple[Callable, str], DataFrame] = {}
         self._lock = threading.RLock()
 

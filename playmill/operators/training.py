@@ -1,27 +1,22 @@
 """Training a factor model by alternating least squares.
 
-Spark ML's ``ALS`` does the work wherever it can. It takes only 32-bit ids and keeps all plays of
-a song in one task, so a history with wider ids or with a user or song too large for a task is
-fitted with :mod:`playmill.operators.least_squares`, which minimises the same loss.
+There is one solver, :mod:`playmill.operators.least_squares`, and each user's start follows from
+their id alone. So the model depends neither on the cluster and its size limits, nor on plays that
+share no user or song with the others.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
-from math import ceil
 
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmill.operators.factors import FactorModel, Factors, spark_ml_vectors
-from playmill.operators.least_squares import alternate
-from playmill.operators.matrix import PLAYS_PER_TASK, BlockMatrix, TrainingSet
+from playmill.operators.factors import FactorModel, Factors
+from playmill.operators.least_squares import solve_side
+from playmill.operators.matrix import BlockMatrix, TrainingSet
 from playmill.runtime import together
-from playmill.schemas import COUNT, FACTORS, FEATURES, SONG, USER, conform
+from playmill.schemas import FACTORS, FEATURES, SONG, USER, conform
 
-# Spark ML's start depends on its number of blocks, which therefore does not follow the cluster.
-MIN_BLOCKS = 8
 START_SPREAD = 0.3
 
 
@@ -53,47 +48,26 @@ def fit_each(plays: TrainingSet, trials: Sequence[TrainingSettings]) -> list[Fac
     if any(trial.implicit != plays.implicit for trial in trials):
         raise ValueError("training set and settings must both be implicit, or neither")
     if not plays.row_count:
-        return [_empty_model(plays, trial) for trial in trials]
-    if plays.has_wide_ids or any(plays.has_hot.values()):
-        with BlockMatrix(plays) as matrix:
-            return together(plays.spark, *(partial(_fit_in_slices, matrix, t) for t in trials))
-    return together(plays.spark, *(partial(_fit_with_spark_ml, plays, t) for t in trials))
+        return [FactorModel(_start(plays, USER, t), _start(plays, SONG, t)) for t in trials]
+    with BlockMatrix(plays) as matrix:
+        return together(plays.spark, *(partial(_fit, matrix, trial) for trial in trials))
 
 
-def _fit_with_spark_ml(plays: TrainingSet, settings: TrainingSettings) -> FactorModel:
-    blocks = max(MIN_BLOCKS, ceil(plays.row_count / PLAYS_PER_TASK))
-    estimator = ALS(
-        userCol=USER,
-        itemCol=SONG,
-        ratingCol=COUNT,
-        rank=settings.factors,
-        maxIter=settings.iterations,
-        regParam=settings.regularisation,
-        implicitPrefs=settings.implicit,
-        seed=settings.seed,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-    )
-    return _model_of(spark_ml_vectors(estimator.fit(plays.rows)), plays, settings)
+def _fit(matrix: BlockMatrix, settings: TrainingSettings) -> FactorModel:
+    def solve(fixed: Factors, keep: bool) -> Factors:
+        solution = solve_side(matrix, fixed, settings.regularisation, settings.implicit, keep)
+        return _single_precision(solution.factors)
 
+    users = _start(matrix.plays, USER, settings)
+    for remaining in reversed(range(settings.iterations)):
+        songs = solve(users, keep=not remaining)
+        users = solve(songs, keep=not remaining)
+    return FactorModel(users, songs)
 
-def _fit_in_slices(matrix: BlockMatrix, settings: TrainingSettings) -> FactorModel:
-    start, steps = _start(matrix.plays, USER, settings), 2 * settings.iterations
-    *_, songs, users = alternate(matrix, start, steps, settings.regularisation, settings.implicit)
-    return _model_of({USER: users.rows, SONG: songs.rows}, matrix.plays, settings)
 
-
-def _empty_model(plays: TrainingSet, settings: TrainingSettings) -> FactorModel:
-    return _model_of({key: _start(plays, key, settings).rows for key in FACTORS}, plays, settings)
-
-
-def _model_of(
-    vectors: dict[str, DataFrame], plays: TrainingSet, settings: TrainingSettings
-) -> FactorModel:
-    def side(key: str) -> Factors:
-        return Factors(conform(vectors[key], FACTORS[key]), key, plays.sizes[key], settings.factors)
-
-    return FactorModel(side(USER), side(SONG))
+def _single_precision(factors: Factors) -> Factors:
+    """The vectors as a model stores them, which also halves what is sent to the next step."""
+    return factors.with_rows(conform(factors.rows, FACTORS[factors.key]))
 
 
 def _start(plays: TrainingSet, key: str, settings: TrainingSettings) -> Factors:
@@ -101,4 +75,4 @@ def _start(plays: TrainingSet, key: str, settings: TrainingSettings) -> Factors:
     hashes = (F.xxhash64(key, F.lit(settings.seed), F.lit(i)) for i in range(1, settings.factors))
     features = F.array(F.lit(1.0), *(value * (START_SPREAD / 2**63) for value in hashes))
     rows = plays.entities(key).select(key, features.alias(FEATURES))
-    return Factors(rows, key, plays.sizes[key], settings.factors)
+    return _single_precision(Factors(rows, key, plays.sizes[key], settings.factors))

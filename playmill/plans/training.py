@@ -16,14 +16,7 @@ from playmill.operators.baselines import Baselines
 from playmill.operators.blending import Blend
 from playmill.operators.evaluation import error_report, list_churn
 from playmill.operators.factors import FactorModel, Factors, fill_cold
-from playmill.operators.history import (
-    PLAY_FIELDS,
-    both_sides,
-    is_usable,
-    pinned_split,
-    split,
-    with_log,
-)
+from playmill.operators.history import PLAY_FIELDS, both_sides, is_usable, split, with_log
 from playmill.operators.lookup import Dimension, attach_to_costly
 from playmill.operators.matrix import TrainingSet
 from playmill.operators.messages import decode, well_formed
@@ -77,7 +70,7 @@ def run_history(
     ``recommendations`` under ``output``.
     """
     spark = plays.sparkSession
-    training, test = pinned_split(plays, test_tenths)
+    training, test = split(plays.select(*PLAY_FIELDS), test_tenths)
 
     def write_baselines() -> Baselines:
         baselines = Baselines.of(plays)
@@ -192,7 +185,7 @@ def run_tune(
     Of equally good models the simplest wins: fewer factors, then stronger regularisation.
     """
     spark = plays.sparkSession
-    training, test = pinned_split(plays.where(is_usable()), test_tenths)
+    training, test = split(plays.where(is_usable()), test_tenths)
     trials = [
         replace(settings, factors=factors, regularisation=regularisation)
         for factors in factor_choices
@@ -283,17 +276,18 @@ def retrain_on_union(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on four fifths of the history and predict every play of the other fifth."""
-    training, test = pinned_split(Inputs(spark, data_dir).plays())
+    training, test = split(Inputs(spark, data_dir).plays())
     scored = fit(TrainingSet(training)).score(test)
     return fill_cold(scored).select(*PLAY_FIELDS, "cold", PREDICTION)
 
 
 def evaluate_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new model's training error, and its test error with and without the cold plays."""
-    training, test = pinned_split(Inputs(spark, data_dir).plays().where(is_usable()))
-    model = fit(TrainingSet(training))
+    plays = Inputs(spark, data_dir).plays().where(is_usable())
+    plays = plays.select(USER, SONG, COUNT, is_held_out().alias("held_out"))
     held_out, cold, prediction = F.col("held_out"), F.col("cold"), F.col(PREDICTION)
-    return fill_cold(model.score(training.unionByName(test))).agg(
+    model = fit(TrainingSet(plays.where(~held_out)))
+    return fill_cold(model.score(plays)).agg(
         F.count_if(~held_out).alias("train_rows"),
         F.count_if(held_out).alias("test_rows"),
         F.count_if(cold).alias("cold_rows"),
@@ -313,7 +307,7 @@ def implicit_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     training, _ = split(Inputs(spark, data_dir).plays())
     liked = TrainingSet(training, implicit=True)
     model = fit(liked, TrainingSettings(implicit=True))
-    lists = songs_for_users(model.users, model.songs, LIST_LENGTH, heard=liked.rows)
+    lists = songs_for_users(model.users, model.songs, LIST_LENGTH, heard=liked.cells)
     return lists.withColumnRenamed(PREDICTION, "score")
 
 
@@ -324,7 +318,10 @@ def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommendation_churn(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each user's top 20 would change if the model were retrained now."""
+    """How much of each user's top 20 would change if the model were retrained now.
+
+    Not all of the change is due to new plays: fits from different starts differ widely as well.
+    """
     inputs = Inputs(spark, data_dir)
     stored, retrained = together(spark, inputs.model, lambda: fit(TrainingSet(inputs.all_plays())))
     return list_churn(stored, retrained, CANDIDATES)

@@ -1,7 +1,7 @@
 """The size limits at which operators change from their plan for small data to that for large.
 
-Each is a Spark setting. They change how a result is computed, and the defaults suit executors
-with about 4 GB of memory per core.
+Each is a Spark setting. They change how a result is computed but, rounding apart, not what it is.
+The defaults suit executors with about 4 GB of memory per core.
 """
 
 from dataclasses import dataclass
@@ -23,7 +23,8 @@ class Limit:
 
 # The largest lookup table to broadcast. Larger ones are joined by a salted shuffle.
 BROADCAST_BYTES = Limit("spark.playmill.broadcastBytes", 64 * 2**20)
-# The most vectors that one task searches. Larger catalogues are cut into blocks.
+# The most vectors that one task searches, if as many can be broadcast.
+# Larger catalogues are cut into blocks.
 SEARCH_BLOCK_ROWS = Limit("spark.playmill.searchBlockRows", 250_000)
 # The most plays of one user or song that one task fits. Larger ones are cut into slices.
 SLICE_ROWS = Limit("spark.playmill.sliceRows", 500_000)
