@@ -83,39 +83,50 @@ def compare_predictors(plays: DataFrame, model: FactorModel, baselines: Baseline
 def errors_by_history(plays: DataFrame, model: FactorModel, baselines: Baselines) -> DataFrame:
     """The errors of baseline, model and blend, by how many plays the user has in the history.
 
-    A band starts at ``history_rows``, a power of two, and ends before the next. Only plays that
-    all three can predict are counted.
+    A band starts at ``history_rows``, which is 0 or a power of two, and ends before the next. Every
+    play with a count is in one band. The ``cold_rows`` are those that lack a vector or an average.
+    In the first three errors a missing prediction is 0 and a missing average is the mean; the
+    three that end in ``_known`` leave the cold rows out.
     """
-    band = F.expr("shiftleft(1L, length(bin(songcount)) - 1)").alias("history_rows")
-    users = baselines.table(USER).select(USER, band)
+    band = F.expr("if(songcount > 0, shiftleft(1L, length(bin(songcount)) - 1), 0)")
+    users = baselines.table(USER).select(USER, band.alias("history_rows"))
     bands = Dimension.counted(users, USER, baselines.entity_counts[USER])
+    scored = model.score(plays.where(F.isnotnull(COUNT)), *baselines.dimensions(), bands)
+    defaults = {PREDICTION: F.lit(0.0), "songavg": baselines.mean, "useravg": baselines.mean}
+    filled = {name: F.coalesce(name, default) for name, default in defaults.items()}
+    scored = scored.withColumns({"cold": F.greatest(*map(F.isnull, defaults)), **filled})
+
     baseline, _, blended = blends(baselines).values()
-    return (
-        fully_known(plays, model, baselines, bands)
-        .groupBy("history_rows")
-        .agg(
-            F.count("*").alias("scored_rows"),
-            rmse(baseline).alias("baseline_rmse"),
-            rmse(F.col(PREDICTION)).alias("model_rmse"),
-            rmse(blended).alias("blend_rmse"),
-        )
+    estimates = {"baseline": baseline, "model": F.col(PREDICTION), "blend": blended}.items()
+    return scored.groupBy(F.coalesce("history_rows", F.lit(0)).alias("history_rows")).agg(
+        F.count("*").alias("scored_rows"),
+        F.count_if("cold").alias("cold_rows"),
+        *(rmse(value).alias(f"{name}_rmse") for name, value in estimates),
+        *(rmse(F.when(~F.col("cold"), each)).alias(f"{name}_rmse_known") for name, each in estimates),
     )
 
 
 def list_churn(before: FactorModel, after: FactorModel, k: int) -> DataFrame:
-    """For each user of both models, how much of their best ``k`` songs stays the same."""
+    """For each user of either model, how many of their best ``k`` songs stay, come and go.
+
+    The ``status`` is ``gained`` or ``lost`` if only one model knows the user, else ``compared``.
+    """
 
     def songs_by(model: FactorModel, name: str) -> DataFrame:
         lists = MatchIndex(model.songs).search(model.users, k)
         return lists.select(USER, F.col(MATCHES)[SONG].alias(name))
 
-    lists = songs_by(before, "before").join(songs_by(after, "after"), USER)
-    kept = F.array_size(F.array_intersect("before", "after"))
+    lists = songs_by(before, "before").join(songs_by(after, "after"), USER, "full")
+    status = F.when(F.isnull("before"), "gained").when(F.isnull("after"), "lost")
+    old, new = (F.coalesce(name, F.array()) for name in ("before", "after"))
+    kept = F.array_size(F.array_intersect(old, new))
     return lists.select(
         USER,
+        status.otherwise("compared").alias("status"),
         kept.alias("kept_songs"),
-        (F.array_size("after") - kept).alias("new_songs"),
-        F.get("before", 0).eqNullSafe(F.get("after", 0)).alias("same_first"),
+        (F.array_size(new) - kept).alias("new_songs"),
+        (F.array_size(old) - kept).alias("dropped_songs"),
+        F.get(old, 0).eqNullSafe(F.get(new, 0)).alias("same_first"),
     )
 
 

@@ -89,10 +89,20 @@ known AS (
 
 PREDICTOR_COMPARISON = f"WITH {_KNOWN} {_PREDICTOR_ERRORS}"
 
+_BAND_ERRORS = ", ".join(
+    f"sqrt(avg(({name} - listen_count) ** 2) FILTER ({rows})) AS {name}_rmse{suffix}"
+    for suffix, rows in [("", "true"), ("_known", "NOT cold")]
+    for name in ("baseline", "model", "blend")
+)
+
 ERROR_BY_HISTORY_SIZE = f"""
-WITH {_KNOWN}
-SELECT (2 ** floor(log2(songcount)))::BIGINT AS history_rows, count(*) AS scored_rows,
-    sqrt(avg((baseline - listen_count) ** 2)) AS baseline_rmse,
-    sqrt(avg((prediction - listen_count) ** 2)) AS model_rmse,
-    sqrt(avg((baseline + prediction - useravg - listen_count) ** 2)) AS blend_rmse
-FROM known GROUP BY history_rows"""
+WITH {AVERAGES},
+estimates AS (
+    SELECT listen_count, songcount, prediction + songavg + useravg IS NULL AS cold,
+        coalesce(songavg, o.mean) + coalesce(useravg, o.mean) - o.mean AS baseline,
+        coalesce(prediction, 0) AS model, model + coalesce(songavg, o.mean) - o.mean AS blend
+    FROM {scored("stream_plays")}
+    LEFT JOIN song_averages USING (newsongid) LEFT JOIN user_averages USING (newuserid), overall o)
+SELECT if(songcount > 0, 2 ** floor(log2(songcount)), 0)::BIGINT AS history_rows,
+    count(*) AS scored_rows, count(*) FILTER (cold) AS cold_rows, {_BAND_ERRORS}
+FROM estimates GROUP BY history_rows"""

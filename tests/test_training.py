@@ -5,12 +5,13 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from playmill.operators.history import split
+from playmill.operators.history import split, with_log
 from playmill.operators.matrix import TrainingSet
 from playmill.operators.training import TrainingSettings, fit
 from playmill.plans import baselines_sql, blends, blends_sql, loading_sql, recommendations, training
 from playmill.plans.shared_sql import ALL_PLAYS, AVERAGES, HELD_OUT, SONG_DELIVERY, USABLE, scored
 from playmill.schemas import LOGGED_PLAYS, SONG, USER
+from playmill.settings import BROADCAST_BYTES, SLICE_ROWS
 from playmill.sources.inputs import Inputs
 from playmill.sources.models import ModelStore
 from playmill.sources.tables import Table
@@ -24,6 +25,7 @@ from tests.support import (
     rows_of,
     run_sql,
     sample_folder,
+    session_settings,
     vectors_of,
     write_tables,
 )
@@ -66,6 +68,11 @@ def assert_fitted(result, plays):
     return users, songs
 
 
+@pytest.fixture(scope="module")
+def usual_model(spark, sample):
+    return both_vectors(fit(TrainingSet(Inputs(spark, sample).plays())))
+
+
 def test_training_fits_the_history(spark, sample, any_size):
     plays = usable_plays(sample)
     vectors = assert_fitted(training.train_factor_model(spark, sample), plays)
@@ -91,6 +98,24 @@ def test_a_planted_low_rank_matrix_is_recovered_whatever_the_partitioning(spark,
     assert all(np.allclose(first[0][user], second[0][user], atol=1e-4) for user in first[0])
 
 
+@pytest.mark.parametrize(
+    ("limits", "stranger"),
+    [
+        ({SLICE_ROWS.name: "40"}, []),
+        ({BROADCAST_BYTES.name: "0"}, []),
+        ({SLICE_ROWS.name: "7", BROADCAST_BYTES.name: "0"}, []),
+        ({}, [(2**40, -(2**50), 3.0, 0)]),
+    ],
+    ids=["slices", "no broadcast", "both", "an unrelated play with wide ids"],
+)
+def test_the_model_does_not_depend_on_size(spark, sample, usual_model, limits, stranger):
+    plays = with_log(Inputs(spark, sample).plays(), frame(spark, stranger, LOGGED_PLAYS))
+    with session_settings(spark, limits):
+        found = both_vectors(fit(TrainingSet(plays)))
+    for side, usual in zip(found, usual_model):
+        assert all(np.allclose(side[entity], usual[entity], atol=1e-4, rtol=0) for entity in usual)
+
+
 def test_implicit_users_solve_the_weighted_equations_over_all_songs(spark, sample, any_size):
     liked = TrainingSet(Inputs(spark, sample).plays(), implicit=True)
     users, songs = both_vectors(fit(liked, TrainingSettings(implicit=True, iterations=2)))
@@ -298,17 +323,38 @@ def test_new_songs_are_folded_in_and_old_ones_kept(spark, odd, output):
     assert saved_songs == {**known, **{song: pytest.approx(list(new[song])) for song in new}}
 
 
-def test_churn_compares_the_lists_of_users_in_both_models(spark, odd, output):
+def test_churn_has_a_row_for_every_user_of_either_model(spark, odd, output):
     inputs = Inputs(spark, odd)
     models = inputs.model(), fit(TrainingSet(inputs.all_plays()), TrainingSettings(iterations=1))
     before, after = defaultdict(list), defaultdict(list)
     for lists, model in zip((before, after), models):
         for user, _, song, _ in best_by_brute_force(*both_vectors(model), 20):
             lists[user].append(song)
-    kept = {user: len({*before[user]} & {*after[user]}) for user in before.keys() & after.keys()}
-    assert sorted(rows_of(recommendations.run_churn(*models, output))) == [
-        (user, count, 20 - count, before[user][0] == after[user][0])
-        for user, count in sorted(kept.items())
+    status = dict.fromkeys(before, "lost") | dict.fromkeys(after, "gained")
+    status |= dict.fromkeys(before.keys() & after.keys(), "compared")
+    wanted = []
+    for user in sorted(status):
+        old, new = set(before[user]), set(after[user])
+        counts = map(len, (old & new, new - old, old - new))
+        wanted.append((user, status[user], *counts, before[user][:1] == after[user][:1]))
+    assert len(set(status.values())) == 3
+    assert sorted(rows_of(recommendations.run_churn(*models, output))) == wanted
+
+
+def test_bands_of_history_hold_every_logged_play(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        plays=[(tid, None, None, 2.0, user, 7) for tid, user in enumerate([1, 1, 1, 2])],
+        stream_plays=[(1, 7, 4.0, 0), (1, 8, 4.0, 1), (2, 7, 4.0, 2), (3, 7, 5.0, 3)],
+        user_factors=[(1, [3.0])],
+        song_factors=[(7, [1.0])],
+    )
+    bands = blends.error_by_history_size(spark, folder)
+    columns = ("history_rows", "scored_rows", "cold_rows", "model_rmse", "model_rmse_known")
+    assert rows_of(bands.select(*columns)) == [
+        (0, 1, 1, 5.0, None),
+        (1, 1, 1, 4.0, None),
+        (2, 2, 1, pytest.approx(8.5**0.5), 1.0),
     ]
 
 
