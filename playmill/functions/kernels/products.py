@@ -1,23 +1,40 @@
 """The largest dot products between a batch of query vectors and a bounded block of targets.
 
-A matrix product in single precision screens the targets. The few that come close enough to a
+The block is an inverted file: its cells hold targets of like length and direction. A query probes
+its most promising cells to learn a bar that its whole list will clear, and then visits only the
+cells whose cones can reach that bar.
+
+A matrix product in single precision screens a cell. The few targets that come close enough to a
 query's list are scored again in double precision, term by term, so that the result does not
 depend on the processor and equal vectors tie exactly.
 """
 
+from collections.abc import Iterator
+from math import ceil, isqrt
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from playmill.functions.kernels.arrays import to_matrix
-
-# Every query first tries so many of the longest targets, then this many times as many, and so on.
-FIRST_WIDTH = 1_024
-WIDTH_GROWTH = 3
-# Scores are computed in tiles that stay in the processor's cache.
-SCORES_PER_TILE = 2**20
-# With so many groups of targets per place on a list, two of the best seldom share a group.
+from playmill.functions.kernels.cones import (
+    BAND_RATIO,
+    EXACT,
+    Cones,
+    find_axes,
+    nearest_axis,
+    tiles,
+    unit,
+)
+
+# A cell has about the square root of the block's targets, and at least so many.
+MIN_CELL_ROWS = 64
+# A probe notes the best score in each of so many groups of a cell's targets.
+GROUPS_PER_CELL = 32
+# With so many groups per place on a list, two of the best targets seldom share a group.
 GROUPS_PER_MATCH = 12
+# The most pairs of query and cell, and of query and close target, that are held at once.
+MAX_HELD_PAIRS = 2**21
 # What single precision may lose per element when two products of unit vectors are compared.
 SLACK_PER_ELEMENT = 4 * float(np.finfo(np.float32).eps)
 
@@ -25,17 +42,25 @@ SLACK_PER_ELEMENT = 4 * float(np.finfo(np.float32).eps)
 class TargetBlock:
     """A non-empty table of ``key``, ``features`` and the ``listed`` columns, longest first."""
 
-    def __init__(self, targets: pa.Table, key: str, listed: list[str]):
+    def __init__(self, targets: pa.Table, key: str, listed: list[str], reach: float = EXACT):
         ids, vectors = np.asarray(targets[key]), to_matrix(targets["features"])
         lengths = np.linalg.norm(vectors, axis=1)
         order = np.lexsort((ids, -lengths))
         self.ids, self.vectors, self.lengths = ids[order], vectors[order], lengths[order]
         self.columns = targets.select(listed).take(order)
         self.by_id = np.argsort(self.ids)
+        self.reach = reach
 
         places = np.arange(len(order))
         is_new_vector = np.r_[True, np.diff(self.vectors, axis=0).any(axis=1)]
-        self._earlier_copies = places - np.maximum.accumulate(places * is_new_vector)
+        self.earlier_copies = places - np.maximum.accumulate(places * is_new_vector)
+
+        self.cells, axes, cosines = zip(*self._cells())
+        longest = self.lengths[[members[0] for members in self.cells]]
+        self.cones = Cones(np.array(axes), np.array(cosines), longest)
+        self.cell_of = np.empty_like(places)
+        for cell, members in enumerate(self.cells):
+            self.cell_of[members] = cell
 
     def best(self, queries: pa.RecordBatch | pa.Table, k: int) -> pa.ListArray:
         """For each query, its ``k`` best targets' columns and ``prediction``, best first.
@@ -43,104 +68,130 @@ class TargetBlock:
         A query has ``features``, a list of ``excluded`` ids of this block, and a ``floor`` below
         which matches are of no interest and may be left out. Ties go to the lower id.
         """
-        search = _Search(self, queries, k)
-        # Of targets that tie for certain, only so many of the lowest ids can make a list. That
-        # settles the zero queries at once and rules out surplus copies of a target vector.
-        depth = k + search.most_excluded
-        search.settle(np.flatnonzero(search.lengths == 0), self.by_id[:depth])
-        eligible = np.flatnonzero(self._earlier_copies < depth)
-
-        unsettled, width = np.flatnonzero(search.lengths > 0), FIRST_WIDTH
-        while len(unsettled):
-            next_length = self.lengths[eligible[width]] if width < len(eligible) else -np.inf
-            unsettled = search.settle(unsettled, eligible[:width], next_length)
-            width *= WIDTH_GROWTH
-        return search.lists()
+        step = max(1, MAX_HELD_PAIRS // max(len(self.cells), GROUPS_PER_MATCH * k))
+        parts = (queries.slice(start, step) for start in range(0, max(len(queries), 1), step))
+        return pa.concat_arrays([_Search(self, part, k).lists() for part in parts])
+
+    def _cells(self) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
+        """Cluster each band of lengths by direction: members, axis and lowest cosine per cell."""
+        cell_rows, start = max(MIN_CELL_ROWS, isqrt(len(self.ids))), 0
+        while start < len(self.ids):
+            end = np.searchsorted(-self.lengths, -self.lengths[start] / BAND_RATIO, side="right")
+            band = self.vectors[start : max(end, start + cell_rows)]
+            axes = find_axes(band, ceil(len(band) / cell_rows))
+            nearest, cosines = nearest_axis(band, axes)
+            order = np.argsort(nearest, kind="stable")
+            for members in np.split(order, np.flatnonzero(np.diff(nearest[order])) + 1):
+                yield start + members, axes[nearest[members[0]]], cosines[members].min()
+            start += len(band)
 
 
 class _Search:
-    """One batch's matches as they are found. Queries and targets are named by row number."""
+    """The search for some queries. Queries and targets are named by row number."""
 
     def __init__(self, block: TargetBlock, queries: pa.RecordBatch | pa.Table, k: int):
         self._block, self._k = block, k
         self._vectors = to_matrix(queries["features"], block.vectors.shape[1])
-        self.lengths = np.linalg.norm(self._vectors, axis=1)
-        self._matches = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+        self._lengths = np.linalg.norm(self._vectors, axis=1)
 
         # Screening divides by both lengths, which keeps all its scores between -1 and 1.
-        own_scales = np.where(self.lengths > 0, self.lengths, 1)
-        self._target_scale = block.lengths[0] or 1
-        self._directions = (self._vectors / own_scales[:, None]).astype(np.float32)
-        floors = np.asarray(queries["floor"]) / own_scales / self._target_scale
-        self._floors = np.maximum(floors, -1)
-        self._slack = SLACK_PER_ELEMENT * self._vectors.shape[1]
+        self._scale = block.lengths[0] or 1
+        self._directions = unit(self._vectors).astype(np.float32)
+        own_scales = np.where(self._lengths > 0, self._lengths, 1)
+        self._floors = np.maximum(np.asarray(queries["floor"]) / own_scales / self._scale, -1)
 
         excluded_ids = np.asarray(pc.list_flatten(queries["excluded"]))
-        self._barred_queries = np.asarray(pc.list_parent_indices(queries["excluded"]))
-        self._barred_targets = block.by_id[np.searchsorted(block.ids[block.by_id], excluded_ids)]
-        self.most_excluded = np.bincount(self._barred_queries).max(initial=0)
-
-    def settle(
-        self, queries: np.ndarray, targets: np.ndarray, next_length: float = -np.inf
-    ) -> np.ndarray:
-        """Search ``targets`` for the ascending ``queries``, and return those not yet settled.
-
-        A query is settled, and its matches are kept, if no further target of ``next_length``
-        could enter its list.
-        """
-        scaled_targets = (self._block.vectors[targets] / self._target_scale).astype(np.float32).T
-        column_of = np.full(len(self._block.ids), -1)
-        column_of[targets] = np.arange(len(targets))
-        is_settled = np.zeros(len(self._vectors), dtype=bool)
-        tile_rows = max(1, SCORES_PER_TILE // len(targets))
-        for start in range(0, len(queries), tile_rows):
-            tile = queries[start : start + tile_rows]
-            scores = self._directions[tile] @ scaled_targets
-            self._strike_excluded(scores, tile, column_of)
-            bars = np.maximum(self._reached_by_k(scores), self._floors[tile]) - self._slack
-            is_settled[tile] = bars > next_length / self._target_scale
-            bars = np.where(is_settled[tile], bars, np.inf).astype(np.float32)
-            rows, columns = np.divmod(np.flatnonzero(scores >= bars[:, None]), len(targets))
-            self._keep_best(tile[rows], targets[columns])
-        return queries[~is_settled[queries]]
+        barred = block.by_id[np.searchsorted(block.ids, excluded_ids, sorter=block.by_id)]
+        barring = np.asarray(pc.list_parent_indices(queries["excluded"]), dtype=np.int64)
+        order = np.argsort(block.cell_of[barred], kind="stable")
+        self._barred, self._barring = barred[order], barring[order]
+        self._barred_at = block.cell_of[self._barred] * len(self._vectors) + self._barring
+        # Of targets that tie for certain, only so many of the lowest ids can make a list. That
+        # settles the zero queries at once and rules out surplus copies of a target vector.
+        self._depth = k + np.bincount(barring).max(initial=0)
 
     def lists(self) -> pa.ListArray:
-        """The kept matches, as one list per query."""
-        queries, targets, scores = map(np.concatenate, zip(*self._matches))
-        order = np.argsort(queries, kind="stable")
-        entries = self._block.columns.take(targets[order])
-        entries = entries.append_column("prediction", pa.array(scores[order]))
+        """The matches, as one list per query."""
+        held, count = [(np.empty(0, int),) * 2], 0
+        for pairs in self._close_pairs():
+            held.append(pairs)
+            if (count := count + len(pairs[0])) > MAX_HELD_PAIRS:
+                held, count = [self._best_of(held)[:2]], 0
+        queries, targets, scores = self._best_of(held)
+        entries = self._block.columns.take(targets).append_column("prediction", pa.array(scores))
         fields = [column.combine_chunks() for column in entries.columns]
-        offsets = np.searchsorted(queries[order], np.arange(len(self._vectors) + 1))
+        offsets = np.searchsorted(queries, np.arange(len(self._vectors) + 1))
         return pa.ListArray.from_arrays(
             offsets, pa.StructArray.from_arrays(fields, entries.column_names)
         )
 
-    def _strike_excluded(self, scores: np.ndarray, tile: np.ndarray, column_of: np.ndarray) -> None:
-        """Give the pairs that the ``tile``'s queries exclude a score that reaches no bar."""
-        span = slice(*np.searchsorted(self._barred_queries, [tile[0], tile[-1] + 1]))
-        queries, columns = self._barred_queries[span], column_of[self._barred_targets[span]]
-        rows = np.searchsorted(tile, queries)
-        is_in_tile = (tile[rows] == queries) & (columns >= 0)
-        scores[rows[is_in_tile], columns[is_in_tile]] = -np.inf
-
-    def _reached_by_k(self, scores: np.ndarray) -> np.ndarray | float:
-        """Per row, a score that ``k`` targets reach: the k-th best of many groups' winners.
-
-        That is nearly the k-th best of all scores, and several times cheaper to find.
+    def _close_pairs(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Queries with the targets that may be on their lists."""
+        block, cones = self._block, self._block.cones
+        for query in np.flatnonzero(self._lengths == 0):
+            lowest = block.by_id[: self._depth]
+            lowest = lowest[~np.isin(lowest, self._barred[self._barring == query])][: self._k]
+            yield np.full(len(lowest), query), lowest
+
+        longest, has_length = (cones.lengths / self._scale).astype(np.float32), self._lengths > 0
+        promise = (self._directions @ cones.axes.astype(np.float32).T + 1) * longest
+        probes = min(len(longest), ceil(GROUPS_PER_MATCH * self._k / GROUPS_PER_CELL))
+        probed = np.argpartition(promise, -probes)[:, -probes:]
+        bars = np.maximum(self._reached_by_k(probed), self._floors)
+        bars = np.where(has_length, bars - SLACK_PER_ELEMENT * self._vectors.shape[1], np.inf)
+        bars = bars.clip(max=2).astype(np.float32)
+
+        visits = cones.bounds(self._directions, block.reach) * longest >= bars[:, None]
+        np.put_along_axis(visits, probed, has_length[:, None], axis=1)
+        for cell, visitors in enumerate(np.ascontiguousarray(visits.T)):
+            for targets, queries, scores in self._screen(cell, np.flatnonzero(visitors)):
+                rows, columns = np.divmod(np.flatnonzero(scores >= bars[queries]), len(queries))
+                yield queries[columns], targets[rows]
+
+    def _reached_by_k(self, probed: np.ndarray) -> np.ndarray | float:
+        """Per query, a score that ``k`` targets of its probed cells reach.
+
+        The k-th best of many groups' winners is nearly the k-th best of all, and cheaper to find.
         """
-        rows, width = scores.shape
-        if width < self._k:
+        if probed.shape[1] * GROUPS_PER_CELL < self._k:
             return -np.inf
-        groups = min(width, GROUPS_PER_MATCH * self._k)
-        winners = scores[:, : width - width % groups].reshape(rows, -1, groups).max(axis=1)
+        winners = np.full((*probed.shape, GROUPS_PER_CELL), -np.inf, dtype=np.float32)
+        done = np.zeros(len(probed), dtype=int)
+        visitors = np.argsort(probed, axis=None, kind="stable") // probed.shape[1]
+        for cell, own in enumerate(np.split(visitors, np.cumsum(np.bincount(probed.flat))[:-1])):
+            for targets, queries, scores in self._screen(cell, own):
+                groups = min(len(targets), GROUPS_PER_CELL)
+                grouped = scores[: len(targets) // groups * groups].reshape(-1, groups, len(queries))
+                winners[queries, done[queries], :groups] = grouped.max(axis=0).T
+                done[queries] += 1
+        winners = winners.reshape(len(probed), probed.shape[1] * GROUPS_PER_CELL)
         return np.partition(winners, -self._k)[:, -self._k]
 
-    def _keep_best(self, queries: np.ndarray, targets: np.ndarray) -> None:
-        """Score pairs, given in order of query, exactly, and keep each query's best."""
-        terms = self._vectors[queries] * self._block.vectors[targets]
-        scores = sum(terms.T, start=np.zeros(len(terms)))
+    def _screen(self, cell: int, visitors: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Tiles of a cell's targets, ascending visitors, and scores; excluded pairs reach no bar."""
+        members = self._block.cells[cell]
+        targets = members[self._block.earlier_copies[members] < self._depth]
+        if not len(visitors) or not len(targets):
+            return
+        scaled = (self._block.vectors[targets] / self._scale).astype(np.float32)
+        for queries in tiles(visitors, len(targets)):
+            scores = scaled @ self._directions[queries].T
+            ends = cell * len(self._vectors) + queries[[0, -1]] + [0, 1]
+            span = slice(*np.searchsorted(self._barred_at, ends))
+            barred, barring = self._barred[span], self._barring[span]
+            rows = np.searchsorted(targets[:-1], barred)
+            columns = np.searchsorted(queries, barring)
+            is_in_tile = (targets[rows] == barred) & (queries[columns] == barring)
+            scores[rows[is_in_tile], columns[is_in_tile]] = -np.inf
+            yield targets, queries, scores
+
+    def _best_of(self, pairs: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, ...]:
+        """Score pairs exactly; each query's best as queries, targets and scores, in list order."""
+        queries, targets = map(np.concatenate, zip(*pairs))
+        scores = np.zeros(len(queries))
+        for own, other in zip(self._vectors.T, self._block.vectors.T):
+            scores += own[queries] * other[targets]
         order = np.lexsort((self._block.ids[targets], -scores, queries))
-        places = np.arange(len(queries)) - np.searchsorted(queries, queries)
+        places = np.arange(len(order)) - np.searchsorted(queries[order], queries[order])
         best = order[places < self._k]
-        self._matches.append((queries[best], targets[best], scores[best]))
+        return queries[best], targets[best], scores[best]

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmill.functions.kernels.cones import EXACT
 from playmill.functions.lists import unnest
 from playmill.functions.measures import sum_or_zero
 from playmill.operators.factors import FactorModel, Factors
@@ -17,16 +18,22 @@ LIST_LENGTH = 10
 
 SERVING_LIST = f"array<struct<{SONG}:bigint,rating:double>>"
 
-# A shortlist is first drawn from so many users' lists, then from this many times as many.
-FIRST_PILOTS = 2_048
-PILOT_GROWTH = 4
+# A near-best search takes each cone of songs to be this much as wide as it is.
+NEAR_BEST_REACH = 0.6
 
 
 def songs_for_users(
-    users: Factors, songs: Factors, k: int = CANDIDATES, heard: DataFrame | None = None
+    users: Factors,
+    songs: Factors,
+    k: int = CANDIDATES,
+    heard: DataFrame | None = None,
+    reach: float = EXACT,
 ) -> DataFrame:
-    """Each user's ``k`` best songs with ``song_rank``, leaving out the pairs in ``heard``."""
-    return unnest(MatchIndex(songs).search(users, k, heard), MATCHES, SONG_RANK)
+    """Each user's ``k`` best songs with ``song_rank``, leaving out the pairs in ``heard``.
+
+    With a ``reach`` below ``EXACT`` the search is faster and may miss some; see ``MatchIndex``.
+    """
+    return unnest(MatchIndex(songs, reach).search(users, k, heard), MATCHES, SONG_RANK)
 
 
 def users_for_songs(songs: Factors, users: Factors, k: int = LIST_LENGTH) -> DataFrame:
@@ -34,28 +41,6 @@ def users_for_songs(songs: Factors, users: Factors, k: int = LIST_LENGTH) -> Dat
     return unnest(MatchIndex(users).search(songs, k), MATCHES, "user_rank")
 
 
-def shortlist(model: FactorModel, k: int = CANDIDATES, recall: float = 0.98) -> Factors:
-    """A small set of songs that holds about ``recall`` of all users' best ``k``.
-
-    Few songs are anyone's favourites. The exact lists of some pilot users reveal them, at a cost
-    that grows with the catalogue but not with the audience. Entries that occur on one pilot list
-    only estimate what a further user would miss (Good, Biometrika 1953); while that is too much,
-    more pilots are drawn.
-    """
-    users, index, pilots = model.users, MatchIndex(model.songs), FIRST_PILOTS
-    while pilots < users.max_rows:
-        drawn = users.rows.where(F.pmod(F.xxhash64(USER), F.lit(users.max_rows)) < pilots)
-        lists = index.search(Factors.measured(drawn, USER), k)
-        votes = pin(lists.select(F.inline(MATCHES)).groupBy(SONG).count())
-        songs, entries, seen_once = votes.agg(
-            F.count("*"), sum_or_zero("count"), F.count_if(F.col("count") == 1)
-        ).first()
-        if seen_once < (1 - recall) * entries:
-            return Factors(model.songs.only(votes).rows, SONG, songs, model.songs.length)
-        pilots *= PILOT_GROWTH
-    return model.songs
-
-
 def with_fallback(model: FactorModel, plays: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """A list for every user in ``plays``: the model's, or else the most listened songs."""
     listeners = pin(plays.select(USER).dropna().distinct())

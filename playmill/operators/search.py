@@ -1,15 +1,13 @@
-"""Exact top-k dot products between two sets of vectors, without forming their pairs as rows.
+"""Top-k dot products between two sets of vectors, without forming their pairs as rows.
 
-The targets are sorted by length and cut into blocks of bounded size. The first block is
-broadcast and searched where the queries lie; for a catalogue of one block that is all. Otherwise
-it gives every query a floor, the score of its k-th match so far. Since ``q . t <= |q| |t|``, a
-query then travels only to those further blocks whose targets are long enough to reach its floor
-(Teflioudi, Gemulla and Mykytiuk, "LEMP", SIGMOD 2015).
+The targets are cut into blocks of bounded size. The first holds the longest; it is broadcast and
+searched where the queries lie, and for a catalogue of one block that is all. Otherwise it gives
+every query a floor, the score of its k-th match so far. The further blocks hold targets of like
+length and direction, and a query travels only to those whose cones can reach its floor.
 """
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import accumulate
 from math import ceil, inf
 
 import numpy as np
@@ -19,15 +17,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from playmill.functions.columns import integer_at
+from playmill.functions.kernels.arrays import to_matrix
+from playmill.functions.kernels.cones import BAND_RATIO, EXACT, Cones, find_axes, nearest_axis
 from playmill.functions.kernels.products import TargetBlock
 from playmill.functions.lists import ranked_list
 from playmill.functions.measures import dot
 from playmill.operators.factors import Factors
-from playmill.operators.lookup import Dimension, attach
+from playmill.operators.lookup import WORD_BYTES, Dimension, attach
 from playmill.operators.ordering import number_rows, top_per_key
 from playmill.runtime import pin, task_count
 from playmill.schemas import FEATURES, PREDICTION
-from playmill.settings import SEARCH_BLOCK_ROWS
+from playmill.settings import BROADCAST_BYTES, SEARCH_BLOCK_ROWS
 
 MATCHES = "matches"
 
@@ -35,22 +35,29 @@ QUERIES_PER_TASK = 250_000
 # A zero query ties on every target and gets the lowest ids. These take one in so many places
 # of the first block, so that such a query need not visit any other.
 LOWEST_ID_SPACING = 64
-# Keeps rounding errors from ruling out a block that holds a tie.
-LENGTH_SLACK = 1e-12
+# So many directions share a further block, which keeps their cones narrow.
+AXES_PER_BLOCK = 2
 
 
 class MatchIndex:
     """Target vectors laid out for any number of searches.
 
-    No task and no broadcast holds more than ``spark.playmill.searchBlockRows`` targets.
+    No task and no broadcast holds more than ``spark.playmill.searchBlockRows`` targets, or more than
+    ``spark.playmill.broadcastBytes``. With a ``reach`` below ``EXACT``, blocks and their cells are
+    passed over unless a target within that share of their cone's angle could enter a list. Lists
+    are then still full and their scores true, but may miss some of the best targets.
     """
 
-    def __init__(self, targets: Factors):
+    def __init__(self, targets: Factors, reach: float = EXACT):
         self._spark = targets.rows.sparkSession
         self._targets = targets
-        self._block_rows = SEARCH_BLOCK_ROWS.of(self._spark)
+        self._reach = reach
+        row_bytes = (targets.length + len(targets.rows.columns)) * WORD_BYTES
+        fitting_rows = max(1, BROADCAST_BYTES.of(self._spark) // row_bytes)
+        self._block_rows = min(SEARCH_BLOCK_ROWS.of(self._spark), fitting_rows)
         self._blocks = targets.rows.withColumn("block", F.lit(0))
-        self._later_lengths: list[float] = []
+        self._later_cones: Cones | None = None
+        self._block_of_cone = np.empty(0, int)
         self._last_low_id: int | None = None
         if targets.max_rows > self._block_rows:
             self._cut_into_blocks()
@@ -59,7 +66,7 @@ class MatchIndex:
         self._first_block = self._spark.sparkContext.broadcast(first_block)
 
         listed = targets.rows.drop(FEATURES).schema
-        self._to_block = partial(TargetBlock, key=targets.key, listed=listed.names)
+        self._to_block = partial(TargetBlock, key=targets.key, listed=listed.names, reach=reach)
         match = StructType([*listed, StructField(PREDICTION, DoubleType())])
         self._matches = StructField(MATCHES, ArrayType(match))
 
@@ -77,25 +84,44 @@ class MatchIndex:
             return queries.rows.drop(FEATURES).withColumn(MATCHES, nothing)
         exclusions = None if excluded is None else self._lists_per_block(excluded, queries.key)
         found = self._search_first_block(queries, k, exclusions)
-        if not self._later_lengths:
+        if not self._later_cones:
             return found.drop(FEATURES)
 
-        found = pin(found.withColumns(self._needs(queries, k)))
-        is_settled = F.col("needed_length") > self._later_lengths[0]
-        unsettled = pin(found.where(~is_settled).withColumn("last_block", self._last_block()))
+        found = found.withColumn("floor", self._floor(queries, k))
+        found = pin(found.withColumn("to_visit", self._blocks_in_reach()))
+        is_settled = F.array_size("to_visit") == 0
+        unsettled = found.where(~is_settled)
         later = self._search_later_blocks(unsettled, queries, k, exclusions)
         improved = self._merge(unsettled.select(later.columns).unionByName(later), queries.key, k)
         return found.where(is_settled).select(later.columns).unionByName(improved)
 
     def _cut_into_blocks(self) -> None:
-        """Give each target its ``block``, and note the longest length in each but the first."""
+        """Give each target its ``block``, and note the cones of all blocks but the first."""
         rows, key, length = self._targets.rows, self._targets.key, _length(self._targets)
         lowest_ids = rows.select(key).orderBy(key).limit(ceil(self._block_rows / LOWEST_ID_SPACING))
         self._last_low_id = lowest_ids.agg(F.max(key)).first()[0]
-        numbered = number_rows(rows, [F.col(key) > self._last_low_id, length.desc(), key], "block")
-        self._blocks = numbered.withColumn("block", F.expr(f"int(block div {self._block_rows})"))
-        longest = self._blocks.where("block > 0").groupBy("block").agg(F.max(length))
-        self._later_lengths = [value for _, value in sorted(longest.collect())]
+        ranked = number_rows(rows, [F.col(key) > self._last_low_id, length.desc(), key], "place")
+        block = F.expr(f"int(place div {self._block_rows})").alias("block")
+        first, later = ranked.where(block == 0), ranked.where(block > 0)
+        if later.isEmpty():
+            return
+
+        sample = to_matrix(first.select(FEATURES).toArrow()[FEATURES])
+        axes = find_axes(sample, AXES_PER_BLOCK * ceil(self._targets.max_rows / self._block_rows))
+
+        @F.arrow_udf("struct<axis bigint, cosine double>")
+        def bearing(vectors: pa.Array) -> pa.Array:
+            nearest = nearest_axis(to_matrix(vectors), axes)
+            return pa.StructArray.from_arrays(nearest, ["axis", "cosine"])
+
+        longest = later.agg(F.max(length)).first()[0]
+        band = F.floor(F.log(BAND_RATIO, F.try_divide(F.lit(longest), length)))
+        later = later.select(*rows.columns, band.alias("band"), bearing(FEATURES).alias("bearing"))
+        later = number_rows(later, ["band", "bearing.axis", key], "place", self._block_rows)
+        cones = later.groupBy(block, "band", "bearing.axis").agg(F.min("bearing.cosine"), F.max(length))
+        self._block_of_cone, _, axis, cosines, lengths = map(np.array, zip(*cones.collect()))
+        self._later_cones = Cones(axes[axis], cosines, lengths)
+        self._blocks = first.select(*rows.columns, block).union(later.select(*rows.columns, block))
 
     def _lists_per_block(self, excluded: DataFrame, query_key: str) -> DataFrame:
         """Excluded targets per query and block; a list is never longer than a block."""
@@ -103,7 +129,7 @@ class MatchIndex:
         block_of = Dimension.counted(self._blocks.select(key, "block"), key, self._targets.max_rows)
         located = attach(excluded.select(query_key, key), block_of, how="inner")
         lists = located.groupBy(query_key, "block").agg(F.collect_set(key).alias("excluded"))
-        return pin(lists) if self._later_lengths else lists
+        return pin(lists) if self._later_cones else lists
 
     def _search_first_block(
         self, queries: Factors, k: int, exclusions: DataFrame | None
@@ -122,26 +148,23 @@ class MatchIndex:
         schema = StructType([*queries.rows.schema, self._matches]).toNullable()
         return _with_exclusions(visits, exclusions, queries.key).mapInArrow(search_batches, schema)
 
-    def _needs(self, queries: Factors, k: int) -> dict[str, Column]:
-        """The score that a further target must reach, and the length that it needs for that."""
-        last_match = F.get(MATCHES, k - 1)
-        floor = F.coalesce(last_match[PREDICTION], F.lit(-inf))
-        needed_length = (
-            F.when(_length(queries) > 0, floor / _length(queries) * (1 - LENGTH_SLACK))
-            .when(last_match[self._targets.key] <= self._last_low_id, inf)
-            .otherwise(0.0)
-        )
-        return {"floor": floor, "needed_length": needed_length}
+    def _floor(self, queries: Factors, k: int) -> Column:
+        """The score that a further target must reach."""
+        last = F.get(MATCHES, k - 1)
+        is_final = (_length(queries) == 0) & (last[self._targets.key] <= self._last_low_id)
+        return F.when(is_final, inf).otherwise(F.coalesce(last[PREDICTION], F.lit(-inf)))
 
-    def _last_block(self) -> Column:
-        """The last block that has a target of the ``needed_length``."""
-        ascending = -np.array(self._later_lengths)
+    def _blocks_in_reach(self) -> Column:
+        """The further blocks that may have a target which reaches the query's ``floor``."""
+        cones, block_of_cone, reach = self._later_cones, self._block_of_cone, self._reach
 
-        @F.arrow_udf("int")
-        def blocks_as_long_as(lengths: pa.Array) -> pa.Array:
-            return pa.array(np.searchsorted(ascending, -np.asarray(lengths), "right"), pa.int32())
+        @F.arrow_udf("array<int>")
+        def blocks(vectors: pa.Array, floors: pa.Array) -> pa.Array:
+            query, cone = cones.in_reach(to_matrix(vectors), np.asarray(floors), reach)
+            offsets = np.searchsorted(query, np.arange(len(floors) + 1))
+            return pa.ListArray.from_arrays(offsets, block_of_cone[cone].astype(np.int32))
 
-        return blocks_as_long_as("needed_length")
+        return F.array_distinct(blocks(FEATURES, "floor"))
 
     def _search_later_blocks(
         self, unsettled: DataFrame, queries: Factors, k: int, exclusions: DataFrame | None
@@ -154,8 +177,7 @@ class MatchIndex:
             return visitors.select(own.names).append_column(MATCHES, matches)
 
         shards = integer_at(self._shard_counts(unsettled), F.col("block"))
-        block = F.explode(F.sequence(F.lit(1), "last_block")).alias("block")
-        visits = unsettled.select(*queries.rows.columns, "floor", block)
+        visits = unsettled.select(*queries.rows.columns, "floor", F.explode("to_visit").alias("block"))
         visits = _with_exclusions(visits, exclusions, queries.key)
         visits = visits.withColumn("shard", F.pmod(F.xxhash64(queries.key), shards))
         copies = self._blocks.where(shards > 0).withColumn(
@@ -166,10 +188,10 @@ class MatchIndex:
 
     def _shard_counts(self, unsettled: DataFrame) -> list[int]:
         """For each block, into how many shards its visitors are divided."""
-        ending_at = dict(unsettled.groupBy("last_block").count().collect())
-        last_to_first = range(len(self._later_lengths), 0, -1)
-        visitors = list(accumulate(ending_at.get(block, 0) for block in last_to_first))
-        return [0, *(ceil(count / self._block_rows) for count in reversed(visitors))]
+        visits = unsettled.select(F.explode("to_visit").alias("block"))
+        visitors = dict(visits.groupBy("block").count().collect())
+        blocks = range(self._block_of_cone.max() + 1)
+        return [ceil(visitors.get(block, 0) / self._block_rows) for block in blocks]
 
     def _merge(self, lists: DataFrame, query_key: str, k: int) -> DataFrame:
         """Make one list of the several that a query got from its blocks."""

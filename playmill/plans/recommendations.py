@@ -116,9 +116,9 @@ def top_users_per_song(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_top_songs_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Near-best 20 songs for every user, chosen from a shortlist instead of the whole catalogue."""
+    """Near-best 20 songs for every user, from the few cells of an index nearest to their taste."""
     model = Inputs(spark, data_dir).model()
-    return songs_for_users(model.users, recommending.shortlist(model))
+    return songs_for_users(model.users, model.songs, reach=recommending.NEAR_BEST_REACH)
 
 
 def active_user_lists(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,14 +3,26 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from playmill.functions.kernels.arrays import to_lists
+from playmill.functions.kernels.cones import EXACT, tiles, unit
 from playmill.functions.kernels.products import TargetBlock
+from playmill.functions.lists import unnest
 from playmill.operators import recommending
 from playmill.operators.factors import FactorModel, Factors
+from playmill.operators.search import MATCHES, MatchIndex
 from playmill.plans import recommendations
 from playmill.schemas import FACTORS, SONG, USER
-from playmill.settings import SEARCH_BLOCK_ROWS
-from tests.support import best_by_brute_force, frame, rows_of, sample_folder, session_settings
+from playmill.settings import BROADCAST_BYTES, SEARCH_BLOCK_ROWS
+from tests.support import (
+    best_by_brute_force,
+    frame,
+    rows_of,
+    sample_folder,
+    session_settings,
+    vectors_of,
+)
 
 
 def draw_vectors(rng, count, style):
@@ -98,15 +110,38 @@ def test_vectors_of_different_lengths_are_refused(spark):
         FactorModel(factors(spark, {1: [1.0]}, USER), factors(spark, {1: [1.0, 2.0]}, SONG))
 
 
-def test_shortlist_is_short_and_meets_its_recall(spark):
-    rng = np.random.default_rng(4)
-    users = dict(enumerate(rng.normal(0.5, 1, (12_000, 6)).tolist()))
-    songs = dict(enumerate(rng.normal(0.5, 1, (20_000, 6)).tolist()))
-    model = FactorModel(factors(spark, users, USER), factors(spark, songs, SONG))
-    shortlist = {row[SONG] for row in recommending.shortlist(model, 5, 0.98).rows.collect()}
-    exact = recommending.songs_for_users(model.users, model.songs, 5).toPandas()
-    assert len(shortlist) < len(songs) / 10
-    assert exact[SONG].isin(shortlist).mean() > 0.97
+def test_among_unit_vectors_few_are_screened_and_fewer_for_near_best_lists(monkeypatch):
+    users, songs = np.split(unit(np.random.default_rng(4).normal(size=(101_000, 10))), [1_000])
+    excluded = pa.nulls(len(users), pa.list_(pa.int64()))
+    queries = pa.table({"features": to_lists(users), "floor": [-np.inf] * 1_000, "excluded": excluded})
+    targets = pa.table({"song": np.arange(len(songs)), "features": to_lists(songs)})
+    screened, shares, scores = [], [], []
+
+    def counted_tiles(rows, width):
+        screened.append(len(rows) * width)
+        return tiles(rows, width)
+
+    monkeypatch.setattr("playmill.functions.kernels.products.tiles", counted_tiles)
+    for reach in (EXACT, recommending.NEAR_BEST_REACH):
+        screened.clear()
+        lists = TargetBlock(targets, "song", ["song"], reach).best(queries, 20)
+        scores.append(np.reshape(lists.flatten().field("prediction"), (-1, 20)))
+        shares.append(sum(screened) / len(users) / len(songs))
+    assert shares[0] < 0.4 and shares[1] < 0.1
+    assert (scores[1] >= scores[0][:, -1:]).mean() > 0.93
+
+
+def test_among_unit_vectors_a_user_visits_few_blocks(spark):
+    users, songs = np.split(unit(np.random.default_rng(5).normal(size=(20_200, 3))), [200])
+    users, songs = dict(enumerate(users.tolist())), dict(enumerate(songs.tolist()))
+    sides = factors(spark, users, USER), factors(spark, songs, SONG)
+    with session_settings(spark, {BROADCAST_BYTES.name: str(400 * 5 * 8)}):
+        index = MatchIndex(sides[1])
+    queries = sides[0].rows.withColumn("floor", F.lit(0.98))
+    assert index._block_of_cone.max() == 20_000 // 400 - 1
+    assert queries.select(F.avg(F.size(index._blocks_in_reach()))).first()[0] < 10
+    found = sorted(rows_of(unnest(index.search(sides[0], 3), MATCHES, "rank")))
+    assert found == best_by_brute_force(*(vectors_of(side.rows) for side in sides), 3)
 
 
 def test_approximate_lists_are_complete_and_nearly_exact(spark):
