@@ -105,8 +105,12 @@ class FactorModel:
         Dimensions given in ``also`` are attached in the same pass; see :func:`attach` for
         ``source``.
         """
+        sides = self.users.dimension(), self.songs.dimension()
+        return self.score_joined(attach(plays, *sides, *also, source=source))
+
+    def score_joined(self, joined: DataFrame) -> DataFrame:
+        """:meth:`score` for plays that already have both vectors, each in its side's ``column``."""
         user, song = self.users.column, self.songs.column
-        joined = attach(plays, self.users.dimension(), self.songs.dimension(), *also, source=source)
         scores = {
             PREDICTION: dot(user, song, self.users.length),
             "missing": _missing_side(F.isnull(user), F.isnull(song)),

@@ -116,8 +116,8 @@ def run_merge_log(plays: DataFrame, log: DataFrame, output: str) -> DataFrame:
 
 
 def run_to_collection(table: DataFrame, collection: Collection) -> None:
-    """Add every row of a table to a document collection; a second run adds them again."""
-    collection.put(table)
+    """Store every row of a table in a document collection; a second run adds nothing."""
+    collection.replace(table)
 
 
 def load_plays_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,6 +52,11 @@ class Commits:
         finished = self.finished()
         return (finished[0] if finished else self.publish(0, 0, write)).folder
 
+    def renew(self, write: Callable[[str], object]) -> str:
+        """The new folder that ``write`` filled, which takes the place of all earlier ones."""
+        last = max((commit.last for commit in self.finished()), default=-1)
+        return self.publish(0, last + 1, write).folder
+
     def _from_name(self, name: str) -> Commit:
         first, last, _ = name.split("-")
         marker = f"{self._path}/{_MARKERS}/{name}"

@@ -1,20 +1,24 @@
-"""Saved models: a store of versions, one of which is current, and those saved by Spark ML."""
+"""Saved models: a store of versions, one of which is current, and Spark ML's layout."""
 
 import logging
-from functools import partial
+import time
+from functools import lru_cache, partial
 from typing import Any
 
 from pyspark.ml.recommendation import ALSModel
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playmill.operators.factors import FactorModel, Factors, spark_ml_vectors
+from playmill.operators.history import both_sides
 from playmill.runtime import together
-from playmill.schemas import FACTORS, SIDE_NAME, SONG, USER, conform
+from playmill.schemas import FACTORS, FEATURES, SIDE_NAME, SONG, USER, conform
 from playmill.sources.commits import Commits
 from playmill.sources.files import Folder
 
 _DESCRIPTION = "model.json"
 _CHOICE = "version.json"
+_SPARK_ML_SIDES = {USER: "userFactors", SONG: "itemFactors"}
 
 logger = logging.getLogger(__name__)
 
@@ -30,6 +34,7 @@ class ModelStore:
         self._path = path
         self._versions = Commits(spark, f"{path}/versions")
         self._choices = Commits(spark, f"{path}/current")
+        self._read = lru_cache(maxsize=1)(self._read_folder)
 
     def versions(self) -> list[int]:
         """The numbers of the completely written versions, ascending."""
@@ -76,8 +81,17 @@ class ModelStore:
         return self.load(version)
 
     def load(self, version: int | None = None) -> FactorModel:
-        """A version, by default the current one. No Spark job runs until it is used."""
-        folder = self._folder(version)
+        """A version, by default the current one. No Spark job runs until it is used.
+
+        Asking for the same version again gives the same object, by which a scorer recognises it.
+        """
+        return self._read(self._folder(version))
+
+    def notes(self, version: int | None = None) -> dict[str, Any]:
+        """What was noted when a version was saved, such as its training settings."""
+        return Folder(self._spark, self._folder(version)).read_json(_DESCRIPTION)["notes"]
+
+    def _read_folder(self, folder: str) -> FactorModel:
         shapes = Folder(self._spark, folder).read_json(_DESCRIPTION)["shapes"]
 
         def read_side(key: str) -> Factors:
@@ -86,10 +100,6 @@ class ModelStore:
 
         return FactorModel(read_side(USER), read_side(SONG))
 
-    def notes(self, version: int | None = None) -> dict[str, Any]:
-        """What was noted when a version was saved, such as its training settings."""
-        return Folder(self._spark, self._folder(version)).read_json(_DESCRIPTION)["notes"]
-
     def _folder(self, version: int | None) -> str:
         wanted = self.current_version() if version is None else version
         for commit in self._versions.finished():
@@ -105,10 +115,36 @@ def _side_path(folder: str, key: str) -> str:
 
 def is_spark_ml_model(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` was written by Spark ML's ``ALSModel.save``."""
-    return {"metadata", "userFactors", "itemFactors"} <= set(Folder(spark, path).names())
+    return {"metadata", *_SPARK_ML_SIDES.values()} <= set(Folder(spark, path).names())
 
 
 def read_spark_ml_model(spark: SparkSession, path: str) -> FactorModel:
     """A model that Spark ML saved, for use in any job without retraining."""
     vectors = spark_ml_vectors(ALSModel.read().session(spark).load(path))
     return FactorModel.measured(vectors[USER], vectors[SONG])
+
+
+def wide_ids(model: FactorModel) -> DataFrame:
+    """The ``side`` and ``entity_id`` of the vectors whose id does not fit Spark ML's 32 bits."""
+    ids = both_sides(model.users.ids().rows, model.songs.ids().rows)
+    return ids.where(~F.col("entity_id").between(-(2**31), 2**31 - 1))
+
+
+def write_spark_ml_model(model: FactorModel, path: str) -> None:
+    """Write a new folder that ``ALSModel.load`` reads. A model with wide ids is refused."""
+    if examples := wide_ids(model).take(3):
+        raise ValueError(f"Spark ML takes only 32-bit ids, unlike {list(map(tuple, examples))}")
+    spark = model.users.rows.sparkSession
+    for key, name in _SPARK_ML_SIDES.items():
+        rows = conform(model.side(key).rows, FACTORS[key])
+        rows.select(F.col(key).cast("int").alias("id"), FEATURES).write.parquet(f"{path}/{name}")
+    metadata = {
+        "class": "org.apache.spark.ml.recommendation.ALSModel",
+        "timestamp": time.time_ns() // 1_000_000,
+        "sparkVersion": spark.version,
+        "uid": "als_playmill",
+        "paramMap": {"userCol": USER, "itemCol": SONG, "coldStartStrategy": "nan"},
+        "defaultParamMap": {},
+        "rank": model.users.length or model.songs.length,
+    }
+    Folder(spark, f"{path}/metadata").write_json("part-00000", metadata)

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 from playmill.operators.factors import FactorModel
 from playmill.runtime import summary_frame
 from playmill.schemas import LINES
+from playmill.sources.commits import Commits
 from playmill.sources.csv_files import read_lines
 from playmill.sources.documents import Collection
 from playmill.sources.inputs import Inputs, read_table
@@ -18,7 +19,7 @@ COLLECTION_PREFIX = "collection:"
 
 TABLE_FORMS = f"a Parquet path, a table that a job wrote, or {COLLECTION_PREFIX}NAME"
 LINES_FORMS = "a folder of CSV files, or a .parquet table of their lines"
-MODEL_FORMS = "a model store, a saved Spark ML model, or a folder with both factor tables"
+MODEL_FORMS = "a model store, an export or saved Spark ML model, or a folder with both factor tables"
 
 
 def open_table(spark: SparkSession, place: str | None, schema: StructType) -> DataFrame:
@@ -51,6 +52,8 @@ def follow_model(spark: SparkSession, place: str) -> Callable[[], FactorModel]:
     store = ModelStore(spark, place)
     if store.versions():
         return store.load
+    if exports := Commits(spark, place).finished():
+        place = exports[-1].folder
     if is_spark_ml_model(spark, place):
         model = read_spark_ml_model(spark, place)
     else:

@@ -8,7 +8,7 @@ Folders stand in for a service that is not set.
 
 from pyspark.sql import SparkSession
 
-from playmill.sources.documents import Collection
+from playmill.sources.documents import Collection, DatabaseCollection, FolderCollection
 from playmill.sources.topics import FolderTopic, KafkaTopic, Topic
 
 KAFKA_PREFIX = "spark.playmill.kafka."
@@ -44,8 +44,9 @@ class Services:
     def collection(self, name: str) -> Collection:
         """The database's collection, or its stand-in."""
         if self._format:
-            return Collection(self._spark, self._format, {**self._database, "collection": name})
-        return Collection.in_folder(self._spark, self._stand_in(name))
+            options = {**self._database, "collection": name}
+            return DatabaseCollection(self._spark, self._format, options)
+        return FolderCollection(self._spark, self._stand_in(name))
 
     def _stand_in(self, name: str) -> str:
         return f"{self._stand_in_folder}/{name}" if self._stand_in_folder else name

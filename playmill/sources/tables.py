@@ -1,4 +1,4 @@
-"""Parquet result tables that jobs replace, append to or upsert into, once per numbered write."""
+"""Result tables that jobs replace, append to or upsert into, once per numbered write."""
 
 import logging
 from collections.abc import Sequence
@@ -51,10 +51,13 @@ class Table:
     must hold a key at most once. Schema and rule are stored, so a reader needs only the path.
     """
 
-    def __init__(self, spark: SparkSession, path: str, rule: MergeRule | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, rule: MergeRule | None = None, format: str = "parquet"
+    ):
         self.spark = spark
         self.path = path
         self._rule = rule
+        self._format = format
         self._commits = Commits(spark, path)
         # The writer knows the current folders and need not list them for every batch.
         self._written: list[Commit] | None = None
@@ -72,7 +75,7 @@ class Table:
         return self.has(0)
 
     def folders(self) -> list[str]:
-        """The Parquet folders that make up the table now."""
+        """The folders that make up the table now."""
         return [commit.folder for commit in self._current()]
 
     def superseded(self) -> list[str]:
@@ -84,9 +87,12 @@ class Table:
         current = set(_in_force(finished))
         return [path for old in finished if old not in current for path in (old.folder, old.marker)]
 
-    def read(self) -> DataFrame:
-        """The table as it is now; later writes do not change the returned DataFrame."""
-        current = self._current()
+    def read(self, since: int = 0) -> DataFrame:
+        """The table as it is now; later writes do not change the returned DataFrame.
+
+        Folders that hold only writes numbered below ``since`` are left out.
+        """
+        current = [commit for commit in self._current() if commit.last >= since]
         if not current:
             raise FileNotFoundError(f"no table has been written to {self.path}")
         return self._read(current).drop(_WRITE_NUMBER)
@@ -114,6 +120,13 @@ class Table:
             self._written = [self._write(self._stamp(rows, number), 0, number, partition_by)]
         return self
 
+    def compact(self) -> "Table":
+        """Merge all folders into one, so that readers of a keyed table need not merge rows."""
+        if len(current := self._current()) > 1:
+            self._rule = self._description(current)[1]
+            self._written = [self._write(self._read(current), 0, current[-1].last)]
+        return self
+
     def _current(self) -> list[Commit]:
         return _in_force(self._commits.finished()) if self._written is None else self._written
 
@@ -126,26 +139,27 @@ class Table:
         description = {"schema": rows.schema.jsonValue(), "rule": self._rule and asdict(self._rule)}
 
         def write(folder: str) -> None:
-            rows.write.parquet(folder, partitionBy=list(partition_by))
+            rows.write.save(folder, self._format, partitionBy=list(partition_by))
             Folder(self.spark, folder).write_json(_DESCRIPTION, description)
 
         return self._commits.publish(first, last, write)
 
+    def _description(self, commits: Sequence[Commit]) -> tuple[StructType, MergeRule | None]:
+        stored = Folder(self.spark, commits[-1].folder).read_json(_DESCRIPTION)
+        return StructType.fromJson(stored["schema"]), stored["rule"] and MergeRule(**stored["rule"])
+
     def _read(self, commits: Sequence[Commit]) -> DataFrame:
-        description = Folder(self.spark, commits[-1].folder).read_json(_DESCRIPTION)
-        schema = StructType.fromJson(description["schema"])
-        rows = self.spark.read.schema(schema).parquet(*(commit.folder for commit in commits))
-        if description["rule"] and len(commits) > 1:
-            return MergeRule(**description["rule"]).apply(rows)
-        return rows.select(*schema.names)
+        schema, rule = self._description(commits)
+        rows = self.spark.read.load([commit.folder for commit in commits], self._format, schema)
+        return rule.apply(rows) if rule and len(commits) > 1 else rows.select(*schema.names)
 
     def _merge_small_folders(self) -> None:
-        """Keep the number of folders logarithmic in the number of writes."""
+        """Keep the small folders few. Large ones are never merged here, which bounds a write."""
         while len(self._written) >= FOLDERS_PER_MERGE:
             newest = self._written[-FOLDERS_PER_MERGE:]
             first, last = newest[0].first, newest[-1].last
             oldest_is_wider = (newest[0].last - first + 1) * FOLDERS_PER_MERGE > last - first + 1
-            if oldest_is_wider or (not self._rule and any(map(self._is_large, newest))):
+            if oldest_is_wider or any(map(self._is_large, newest)):
                 return
             merged = self._write(self._read(newest), first, last)
             self._written = [*self._written[:-FOLDERS_PER_MERGE], merged]

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmill.schemas import MESSAGES
@@ -20,6 +20,8 @@ DEFAULT_BATCH_BYTES = 256 * 2**30
 DEFAULT_BATCH_MESSAGES = 2_000_000_000
 # A Kafka record's msg_id is its partition above this many bits of offset.
 OFFSET_BITS = 48
+# The record header that holds the sender's time, as decimal microseconds since 1970.
+SENT_AT_HEADER = "sent_at"
 
 
 class Topic(Protocol):
@@ -37,7 +39,7 @@ class Topic(Protocol):
         """A stream of ``schemas.MESSAGES`` for the consumer that owns ``state_folder``."""
 
     def publish(self, messages: DataFrame) -> None:
-        """Send ``msg_key`` and ``msg_value`` from the executors."""
+        """Send ``msg_key``, ``msg_value`` and ``sent_at``, by default now, from the executors."""
 
 
 @dataclass(frozen=True)
@@ -48,7 +50,7 @@ class FolderTopic:
     path: str
     start: str = EARLIEST
     files_per_batch: int | None = None
-    bytes_per_batch: int | None = DEFAULT_BATCH_BYTES
+    bytes_per_batch: int = DEFAULT_BATCH_BYTES
     max_disorder: str | None = None
 
     def records(self) -> DataFrame:
@@ -60,7 +62,7 @@ class FolderTopic:
         reader = self.spark.readStream.schema(MESSAGES)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        elif self.bytes_per_batch:
+        else:
             reader = reader.option("maxBytesPerTrigger", self.bytes_per_batch)
         stream = reader.parquet(stream_pattern(self.spark, self.path))
         backlog_end = self._end_at_first_start(state_folder) if self.start == LATEST else None
@@ -76,7 +78,7 @@ class FolderTopic:
         last_id = self.records().agg(F.coalesce(F.max("msg_id"), F.lit(-1))).first()[0]
         stamps = {
             "msg_id": F.monotonically_increasing_id() + (last_id + 1),
-            "sent_at": F.current_timestamp(),
+            "sent_at": _sent_at(messages),
             "arrived_at": F.current_timestamp(),
         }
         self.add_records(messages.withColumns(stamps))
@@ -100,7 +102,8 @@ class FolderTopic:
 class KafkaTopic:
     """A Kafka topic; needs the ``spark-sql-kafka-0-10`` package.
 
-    ``start`` applies to a consumer's first run. Later runs continue from its checkpoint.
+    ``start`` applies to a consumer's first run. Later runs continue from its checkpoint. A record's
+    timestamp is its ``arrived_at``, so the topic should stamp records with ``LogAppendTime``.
     """
 
     spark: SparkSession
@@ -116,6 +119,7 @@ class KafkaTopic:
             "subscribe": self.name,
             "startingOffsets": self.start,
             "maxOffsetsPerTrigger": str(self.messages_per_batch),
+            "includeHeaders": "true",
             **self._client_options(),
         }
 
@@ -127,7 +131,9 @@ class KafkaTopic:
 
     def publish(self, messages: DataFrame) -> None:
         """Send the messages at least once: a retried task sends its share again."""
-        records = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
+        micros = F.unix_micros(_sent_at(messages)).cast("string").cast("binary")
+        headers = F.array(F.struct(F.lit(SENT_AT_HEADER).alias("key"), micros.alias("value")))
+        records = messages.select("msg_key", "msg_value", headers).toDF("key", "value", "headers")
         records.write.save(format=KAFKA_FORMAT, mode="append", **self.sink_options())
 
     def _client_options(self) -> dict[str, str]:
@@ -136,12 +142,21 @@ class KafkaTopic:
 
 
 def from_kafka(records: DataFrame) -> DataFrame:
-    """Kafka's columns as ``schemas.MESSAGES``. Its one timestamp serves as both of ours."""
+    """Kafka's columns as ``schemas.MESSAGES``.
+
+    A record without the header was sent when it arrived; one with an unreadable header is undated.
+    """
+    header = F.get(F.filter("headers", lambda header: header["key"] == SENT_AT_HEADER), 0)
+    stated = F.timestamp_micros(header["value"].cast("string").try_cast("bigint"))
     msg_id = F.shiftleft(F.col("partition").cast("bigint"), OFFSET_BITS) + F.col("offset")
     return records.select(
         msg_id.alias("msg_id"),
         F.col("key").cast("string").alias("msg_key"),
         F.col("value").cast("string").alias("msg_value"),
-        F.col("timestamp").alias("sent_at"),
+        F.when(header.isNull(), F.col("timestamp")).otherwise(stated).alias("sent_at"),
         F.col("timestamp").alias("arrived_at"),
     )
+
+
+def _sent_at(messages: DataFrame) -> Column:
+    return F.col("sent_at") if "sent_at" in messages.columns else F.current_timestamp()

@@ -81,7 +81,7 @@ def run_live(
     def balance(name: str) -> DataFrame:
         documents = mirrors[name].read(record(**{DOCUMENT_ID: LongType()}))
         rejects = Table(spark, f"{output}/{name}/rejects").read()
-        return documents.agg(F.count_distinct(DOCUMENT_ID).alias("stored")).select(
+        return documents.agg(F.count("*").alias("stored")).select(
             F.lit(name).alias("consumer"),
             F.lit(services.broker_kind).alias("broker"),
             F.lit(mirrors[name].format).alias("store"),

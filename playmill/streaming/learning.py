@@ -1,8 +1,8 @@
 """Consumers that keep the model and its recommendations in step with the stream."""
 
-from bisect import bisect_right
+import logging
 from dataclasses import asdict
-from functools import reduce
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from playmill.functions.lists import unnest
 from playmill.operators.factors import FactorModel, Factors, fill_cold
 from playmill.operators.history import with_log
-from playmill.operators.lookup import attach
 from playmill.operators.matrix import TrainingSet
 from playmill.operators.ordering import running_sum
 from playmill.operators.recommending import CANDIDATES, LIST_LENGTH, songs_for_users
+from playmill.operators.scoring import BatchScorer, ResidentVectors
 from playmill.operators.search import MATCHES, MatchIndex
 from playmill.operators.training import DEFAULT_TRAINING, TrainingSettings, fit
-from playmill.runtime import cached, new_run_folder, pin, together
-from playmill.schemas import PREDICTION, SONG, SONG_RANK, USER
+from playmill.runtime import new_run_folder, pin
+from playmill.schemas import FEATURES, PREDICTION, SONG, SONG_RANK, USER
 from playmill.sources.inputs import Inputs
 from playmill.sources.models import ModelStore
 from playmill.sources.tables import MergeRule, Table
@@ -45,6 +45,8 @@ from playmill.streaming.runner import (
 RETRAIN_EVERY = 10
 DAY_SECONDS = 86_400
 
+logger = logging.getLogger(__name__)
+
 
 def reaches_multiple(size: int | Column, added: int | Column, step: int) -> bool | Column:
     """Whether a log that grew by ``added`` to ``size`` reached or passed a multiple of ``step``."""
@@ -119,33 +121,70 @@ def start_retrain_schedule(
     return start_upserts(flat, ["batch_start"], output, interval, with_schedule)
 
 
-class DailyModels:
-    """One model version per day with plays, each fitted to all that came before its day."""
-
-    def __init__(
-        self, store: ModelStore, first: FactorModel, past: DataFrame, settings: TrainingSettings
-    ):
-        self._store = store
-        self._first = first
-        self._past = past
-        self._settings = settings
-        self._days = [store.notes(version)["day"] for version in store.versions()]
+class DailyScorer:
+    """Scores the stored ``arrivals`` one day at a time, each with a model of all days before it.
 
-    def version_for(self, day: int, streamed: DataFrame) -> int:
-        """The day's version, trained if the day is new.
+    A day is one write to ``scored`` or, if it came too late for a version, to ``set_aside``. Those
+    rows name their day and batch, from which a restarted scorer learns how far it had come.
+    """
 
-        A day that turns up only after a later one gets the version that was then in force.
-        """
+    def __init__(self, first: FactorModel, past: DataFrame, output: str, settings: TrainingSettings):
+        spark = past.sparkSession
+        self._first, self._past, self._settings = first, past, settings
+        self.arrivals, self.scored, self.set_aside = (
+            Table(spark, f"{output}/{name}") for name in ("arrivals", "scored", "set_aside")
+        )
+        self._store, self._scorer = ModelStore(spark, f"{output}/models"), BatchScorer()
+        self._days = [self._store.notes(version)["day"] for version in self._store.versions()]
+        self._next_batch, self._done = 0, {}
+        for table in filter(Table.exists, (self.scored, self.set_aside)):
+            self._done |= _last_batches(table.read())
+
+    def score_new(self) -> None:
+        """Deal with all that has arrived, earliest day first."""
+        if not self.arrivals.has(self._next_batch):
+            return
+        recent = self.arrivals.read(since=self._next_batch)
+        for day, last_batch in sorted(_last_batches(recent).items()):
+            if last_batch > (done := self._done.get(day, SEED)):
+                self._score_day(day, recent.where((F.col("day") == day) & (F.col("batch") > done)))
+                self._done[day] = last_batch
+        self._next_batch = self.arrivals.next_number
+
+    def finish(self) -> None:
+        """Score what is left, and leave a readable table even if there was no play."""
+        self.score_new()
+        if not self.scored.exists():
+            self._append(self._first, 0, self.arrivals.read())
+        self._scorer.release()
+
+    def _score_day(self, day: int, plays: DataFrame) -> None:
         if not self._days or day > self._days[-1]:
-            model = self._fit(streamed.where(F.col("day") < day)) if self._days else self._first
-            self._store.save(model, len(self._days), day=day)
+            self._store.save(self._model_before(day), len(self._days), day=day)
             self._days.append(day)
         self._store.make_current(len(self._days) - 1)
-        return max(bisect_right(self._days, day) - 1, 0)
+        if day in self._days:
+            version = self._days.index(day)
+            self._append(self._store.load(version), version, plays)
+        else:
+            date = datetime.fromtimestamp(day, UTC).date()
+            logger.warning("%s came after a later day; see %s", date, self.set_aside.path)
+            self.set_aside.append(plays)
+
+    def _model_before(self, day: int) -> FactorModel:
+        if not self._days:
+            return self._first
+        plays = with_log(self._past, self.arrivals.read().where(F.col("day") < day))
+        return fit(TrainingSet(plays, self._settings.implicit), self._settings)
 
-    def _fit(self, streamed: DataFrame) -> FactorModel:
-        plays = TrainingSet(with_log(self._past, streamed), self._settings.implicit)
-        return fit(plays, self._settings)
+    def _append(self, model: FactorModel, version: int, plays: DataFrame) -> None:
+        scored = fill_cold(self._scorer.score(model, plays))
+        columns = [*plays.columns, F.lit(version).alias("model_version"), "cold", PREDICTION]
+        self.scored.append(scored.select(*columns))
+
+
+def _last_batches(plays: DataFrame) -> dict[int, int]:
+    return dict(plays.groupBy("day").agg(F.max("batch")).collect())
 
 
 def start_model_swap(
@@ -159,36 +198,24 @@ def start_model_swap(
 ) -> Consumer:
     """Score plays into ``output/scored``, starting with ``model`` and retraining every UTC day.
 
-    Each play records the version that scored it. Batches must come in order of arrival; within a
-    batch the order is free.
+    Each play records the version that scored it. A consumer that catches up stores its whole
+    backlog first, so the order of the batches does not matter. A running one scores after every
+    batch; a day that begins only after a later one goes to ``output/set_aside``, with a warning.
     """
-    store = ModelStore(topic.spark, f"{output}/models")
-    models = DailyModels(store, model, with_log(plays, log), settings)
-    scored = Table(topic.spark, f"{output}/scored")
-
-    def score(day_plays: DataFrame, day_model: FactorModel, version: int) -> DataFrame:
-        rows = fill_cold(day_model.score(day_plays)).withColumn("model_version", F.lit(version))
-        return rows.select(*LOG_COLUMNS, "day", "model_version", "cold", PREDICTION)
+    daily = DailyScorer(model, with_log(plays, log), output, settings)
 
     def write_batch(batch: DataFrame, number: int) -> None:
-        if scored.has(number):
-            return
-        streamed = batch
-        if scored.exists():
-            streamed = batch.unionByName(scored.read().select(*batch.columns))
-        with cached(batch):
-            parts = []
-            for (day,) in sorted(batch.select("day").distinct().collect()):
-                version = models.version_for(day, streamed)
-                parts.append(score(batch.where(F.col("day") == day), store.load(version), version))
-            scored.append(reduce(DataFrame.unionByName, parts or [score(batch, model, 0)]), number)
+        numbered = batch.withColumn("batch", F.lit(number).cast("bigint"))
+        daily.arrivals.append(numbered.sortWithinPartitions("day"), number)
+        if interval is not CATCH_UP:
+            daily.score_new()
 
     def result() -> DataFrame:
-        return scored.read().select("msg_id", USER, SONG, "model_version", "cold", PREDICTION)
+        return daily.scored.read().select("msg_id", USER, SONG, "model_version", "cold", PREDICTION)
 
     day = F.unix_seconds(period_start("arrived_at", DAY_SECONDS)).alias("day")
     stream = streamed_plays(topic, output).select(*LOG_COLUMNS, day)
-    return start_consumer(stream, output, interval, write_batch, result)
+    return start_consumer(stream, output, interval, write_batch, result, daily.finish)
 
 
 def start_fresh_lists(
@@ -200,27 +227,24 @@ def start_fresh_lists(
 ) -> Consumer:
     """Keep in ``output/lists`` the best songs that each streaming user has not played yet.
 
-    Only a batch's own users are searched again, against an index that is built once.
+    The distinct songs of each user are streaming state, which is read by key. So a batch touches
+    only its own users, and searches for them again in an index that is built once.
     """
-    index = MatchIndex(model.songs)
-    heard = Table(topic.spark, f"{output}/heard")
+    index, users = MatchIndex(model.songs), ResidentVectors(model.users)
     lists = Table(topic.spark, f"{output}/lists", MergeRule([USER]))
 
-    def write_batch(batch: DataFrame, number: int) -> None:
-        pairs = pin(batch.distinct())
-        _, active = together(
-            topic.spark,
-            lambda: heard.append(pairs, number),
-            lambda: Factors.measured(pin(model.users.only(pairs).rows), USER),
-        )
-        played = attach(heard.read(), active.ids(), how="left_semi")
+    def write_batch(changed: DataFrame, number: int) -> None:
+        changed = pin(changed)
+        known = users.attach(changed.select(USER)).toDF(USER, FEATURES).dropna()
+        active = Factors.measured(pin(known), USER)
+        played = changed.select(USER, F.explode("heard").alias(SONG))
         lists.append(index.search(active, list_length, played), number)
 
     def result() -> DataFrame:
         return unnest(lists.read(), MATCHES, SONG_RANK)
 
-    stream = streamed_plays(topic, output).select(USER, SONG)
-    return start_consumer(stream, output, interval, write_batch, result)
+    stream = streamed_plays(topic, output).groupBy(USER).agg(F.collect_set(SONG).alias("heard"))
+    return start_consumer(stream, output, interval, write_batch, result, users.release)
 
 
 def retraining_consumer_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,10 +262,8 @@ def stream_retrain_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_model_swap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each streamed play scored by the model version of its day."""
     inputs, output = Inputs(spark, data_dir), new_run_folder(spark, "model-swap")
-    # Recorded files are in no order of arrival, so they are not divided into batches.
-    topic = inputs.topic(bytes_per_batch=None)
     sources = (inputs.model(), inputs.plays(), inputs.log())
-    return start_model_swap(topic, *sources, output, CATCH_UP).wait()
+    return start_model_swap(inputs.topic(), *sources, output, CATCH_UP).wait()
 
 
 def stream_user_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

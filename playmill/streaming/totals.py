@@ -60,7 +60,7 @@ def start_baseline(
 
 
 def read_baseline(spark: SparkSession, output: str) -> DataFrame:
-    """The song baseline that :func:`start_baseline` keeps under ``output``."""
+    """The song baseline from the sums that its consumer keeps under ``output``."""
     sums = Table(spark, f"{output}/song_baseline").read()
     mean = sums.agg(F.sum(baselines.NAMES[SONG].total) / F.sum("play_rows")).scalar()
     return baselines.deviations(sums, SONG, mean)

@@ -5,6 +5,7 @@ They keep their records in local folders, named by the option that would hold th
 
 import json
 import sys
+import time
 import uuid
 from datetime import UTC, datetime
 from pathlib import Path
@@ -21,6 +22,11 @@ from pyspark.sql.datasource import (
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+RECORDS = (
+    "key binary, value binary, partition int, offset bigint, timestamp timestamp, "
+    "headers array<struct<key string, value binary>>"
+)
+
 
 class FakeBroker(DataSource):
     @classmethod
@@ -28,14 +34,15 @@ class FakeBroker(DataSource):
         return "fake_broker"
 
     def schema(self):
-        return "key binary, value binary, partition int, offset bigint, timestamp timestamp"
+        return RECORDS
 
     def writer(self, schema, overwrite):
-        assert schema.names == ["key", "value"] and not overwrite
+        assert schema.names == ["key", "value", "headers"] and not overwrite
         return _Writer(Path(self.options["kafka.bootstrap.servers"], self.options["topic"]))
 
     def streamReader(self, schema):
         assert self.options["startingOffsets"] == "earliest"
+        assert self.options["includeHeaders"] == "true"
         return _Subscriber(Path(self.options["kafka.bootstrap.servers"], self.options["subscribe"]))
 
 
@@ -60,7 +67,8 @@ class _Writer(DataSourceWriter):
 
     def write(self, rows):
         self.folder.mkdir(parents=True, exist_ok=True)
-        (self.folder / uuid.uuid4().hex).write_text(json.dumps([row.asDict() for row in rows]))
+        text = json.dumps([row.asDict() for row in rows], default=lambda data: data.decode())
+        (self.folder / f"{time.time_ns()}-{uuid.uuid4().hex}").write_text(text)
         return WriterCommitMessage()
 
 
@@ -83,8 +91,12 @@ class _Subscriber(DataSourceStreamReader):
     def read(self, partition):
         number, name = partition.value
         for offset, record in enumerate(json.loads((self.folder / name).read_text())):
-            key, value = (None if text is None else text.encode() for text in record.values())
-            yield key, value, number, offset, datetime.now(UTC)
+            headers = [(name, _encoded(text)) for name, text in record.pop("headers")]
+            yield *map(_encoded, record.values()), number, offset, datetime.now(UTC), headers
+
+
+def _encoded(text):
+    return None if text is None else text.encode()
 
 
 class _Documents(DataSourceReader):

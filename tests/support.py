@@ -178,14 +178,14 @@ class Stopped(Exception):
 
 
 @contextmanager
-def stopping_before_commit(table_name: str) -> Iterator[None]:
+def stopping_before_commit(table_name: str, first_number: int = 0) -> Iterator[None]:
     """Let writes to the table with this name fail after their files are in place."""
     publish = Commits.publish
 
     def publish_and_stop(commits, first, last, write):
         def write_and_stop(folder):
             write(folder)
-            if Path(folder).parent.name == table_name:
+            if Path(folder).parent.name == table_name and last >= first_number:
                 raise Stopped
 
         return publish(commits, first, last, write_and_stop)

@@ -58,6 +58,7 @@ def test_fits_and_estimates_on_empty_tables(on_empty, name):
         "evaluate_factor_model": 1,
         "learn_blend_weights": 4,
         "live_broker_and_store_job": 2,
+        "stream_progress_report": 1,
         "tune_factor_model": 6,
         "warm_start_refresh": 5,
     }

@@ -1,12 +1,18 @@
 """Collections and broker settings. No test here needs, or reaches, a real service."""
 
+from datetime import UTC, datetime
+
 import pytest
 from pyspark.errors import PySparkException
 
 from playmill.schemas import LOGGED_PLAYS, MESSAGES, SONGS
-from playmill.sources.documents import Collection
+from playmill.sources.documents import DatabaseCollection, FolderCollection
 from playmill.sources.services import Services
-from playmill.sources.topics import FolderTopic, from_kafka
+from playmill.sources.tables import Table
+from playmill.sources.topics import EARLIEST, FolderTopic, KafkaTopic, from_kafka
+from playmill.streaming.runner import CATCH_UP
+from playmill.streaming.windows import start_sent_windows
+from tests.fake_services import RECORDS, FakeBroker, FakeDatabase
 from tests.support import at, frame, rows_of, session_settings
 
 # Made-up addresses.
@@ -21,7 +27,7 @@ LIVE_SETTINGS = {
 
 def read_documents(spark, folder, *documents, schema=LOGGED_PLAYS):
     (folder / "plays.json").write_text("\n".join(documents))
-    return Collection.in_folder(spark, str(folder)).read(schema)
+    return FolderCollection(spark, str(folder)).read(schema)
 
 
 def test_documents_are_conformed_by_field_name(spark, tmp_path):
@@ -71,15 +77,42 @@ def test_settings_choose_the_broker_and_the_database(spark):
 def test_folders_stand_in_without_settings(spark):
     services = Services(spark, "/data")
     assert services.topic("plays") == FolderTopic(spark, "/data/plays")
-    assert services.collection("log") == Collection.in_folder(spark, "/data/log")
+    assert services.collection("log") == FolderCollection(spark, "/data/log")
 
 
 def test_kafka_records_become_messages_with_unique_ids(spark):
-    schema = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
-    rows = [(b"7", b"1,2,3,4", 0, 5, at(1)), (None, None, 1, 5, at(2))]
-    messages = from_kafka(frame(spark, rows, schema))
+    rows = [
+        (b"7", b"1,2,3,4", 0, 5, at(1), None),
+        (None, None, 1, 5, at(2), [("trace", b"9"), ("sent_at", b"0")]),
+        (None, None, 1, 6, at(3), [("sent_at", b"soon")]),
+    ]
+    messages = from_kafka(frame(spark, rows, RECORDS))
     assert messages.schema.simpleString() == MESSAGES.simpleString()
     assert sorted(rows_of(messages)) == [
         (5, "7", "1,2,3,4", at(1), at(1)),
-        (2**48 + 5, None, None, at(2), at(2)),
+        (2**48 + 5, None, None, datetime.fromtimestamp(0, UTC), at(2)),
+        (2**48 + 6, None, None, None, at(3)),
     ]
+
+
+def test_a_late_message_is_recognised_after_passing_the_broker(spark, tmp_path, output, monkeypatch):
+    spark.dataSource.register(FakeBroker)
+    monkeypatch.setattr("playmill.sources.topics.KAFKA_FORMAT", FakeBroker.name())
+    topic = KafkaTopic(spark, str(tmp_path), "plays", start=EARLIEST)
+    times = (datetime.now(UTC), at(0), None)
+    topic.publish(frame(spark, [(0, None, "1,2,3,4", time, None) for time in times], MESSAGES))
+    start_sent_windows(topic, output, CATCH_UP).wait()
+    set_aside = Table(spark, f"{output}/set_aside").read()
+    assert rows_of(set_aside.select("reason")) == [("late",), ("undated",)]
+
+
+@pytest.mark.parametrize("in_database", [False, True])
+def test_storing_a_table_again_repeats_no_document_and_loses_no_copy(spark, output, in_database):
+    spark.dataSource.register(FakeDatabase)
+    options = {"connection.uri": output, "collection": "plays"}
+    database = DatabaseCollection(spark, FakeDatabase.name(), options)
+    collection = database if in_database else FolderCollection(spark, output)
+    plays = frame(spark, [(1, 2, 3.0, 4), (1, 2, 3.0, 4), (1, None, 3.0, 2)], LOGGED_PLAYS)
+    for _ in range(2):
+        collection.replace(plays)
+    assert rows_of(collection.read(LOGGED_PLAYS)) == rows_of(plays)

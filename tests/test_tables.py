@@ -109,3 +109,14 @@ def test_a_saved_model_loads_back_equal(spark, odd, output):
     for before, after in [(model.users, loaded.users), (model.songs, loaded.songs)]:
         assert rows_of(after.rows) == rows_of(before.rows)
         assert (after.max_rows, after.length) == (before.rows.count(), 10)
+
+
+def test_large_folders_are_merged_only_on_request(spark, output, monkeypatch):
+    monkeypatch.setattr(tables, "FOLDERS_PER_MERGE", 2)
+    monkeypatch.setattr(tables, "LARGE_FOLDER_BYTES", 1)
+    for value in (1, 2, 3):
+        Table(spark, output, MergeRule([], summed=["value"])).append(numbers(spark, value))
+    assert len(Table(spark, output).folders()) == 3
+    assert len(Table(spark, output).compact().folders()) == 1
+    Table(spark, output, MergeRule([], summed=["value"])).append(numbers(spark, 4), number=3)
+    assert rows_of(Table(spark, output).read()) == [(10,)]
