@@ -18,14 +18,31 @@ from pyspark.sql.types import StructType
 
 from playmill import schemas
 from playmill.operators.training import DEFAULT_TRAINING, TrainingSettings
-from playmill.plans import blends, loading, producers, recommendations, repairs, training
+from playmill.plans import (
+    blends,
+    exchange,
+    loading,
+    producers,
+    recommendations,
+    repairs,
+    similarity,
+    training,
+)
 from playmill.queries import named_queries
 from playmill.runtime import build_session
 from playmill.sources import places
 from playmill.sources.services import Services
 from playmill.sources.tables import Table, save
 from playmill.sources.topics import EARLIEST, LATEST
-from playmill.streaming import consumers, end_to_end, learning, monitoring, totals, windows
+from playmill.streaming import (
+    consumers,
+    end_to_end,
+    learning,
+    monitoring,
+    sessions,
+    totals,
+    windows,
+)
 from playmill.streaming.runner import CATCH_UP, Consumer
 
 COMMANDS: dict[str, Callable] = {
@@ -35,6 +52,9 @@ COMMANDS: dict[str, Callable] = {
     "upsert-songs": loading.run_upsert_songs,
     "merge-log": loading.run_merge_log,
     "to-collection": loading.run_to_collection,
+    "load-collections": exchange.run_load_and_publish,
+    "collection-lists": exchange.run_collection_lists,
+    "export-model": exchange.run_export_model,
     "repair-plays": repairs.run_repair_plays,
     "repair-songs": repairs.run_repair_songs,
     "split": training.run_split,
@@ -49,6 +69,7 @@ COMMANDS: dict[str, Callable] = {
     "fold-in-users": recommendations.run_fold_in_users,
     "fold-in-songs": recommendations.run_fold_in_songs,
     "serving-lists": recommendations.run_serving_lists,
+    "similar-songs": similarity.run_similar_songs,
     "final-lists": blends.run_final_lists,
     "song-report": blends.run_song_report,
     "user-lookup": blends.run_user_lookup,
@@ -63,12 +84,15 @@ COMMANDS: dict[str, Callable] = {
     "song-totals": totals.start_song_totals,
     "user-totals": totals.start_user_totals,
     "baseline": totals.start_baseline,
+    "show-baseline": totals.read_baseline,
     "heavy-songs": totals.start_heavy_songs,
     "song-windows": windows.start_song_windows,
     "user-windows": windows.start_user_windows,
     "gauge": windows.start_gauge,
     "sent-windows": windows.start_sent_windows,
     "hourly-chart": windows.start_hourly_chart,
+    "sessions": sessions.start_sessions,
+    "show-sessions": sessions.read_sessions,
     "throughput": monitoring.start_throughput,
     "audience": monitoring.start_audience,
     "drift": monitoring.start_drift,
@@ -116,6 +140,7 @@ OPTION_HELP = {
     "counters": "songs to remember",
     "factor_choices": "numbers of factors to try",
     "factors": "length of each user's and song's vector",
+    "gap_seconds": "silence after which a play starts a new session",
     "implicit": "take counts as confidence rather than as ratings",
     "interval": "time between batches",
     "iterations": "times that both sides are solved",
@@ -157,6 +182,10 @@ def build_parser() -> argparse.ArgumentParser:
         "superseded", parents=[common], help="Print the paths that a table no longer needs."
     )
     unused.add_argument("table", metavar="PATH")
+    compact = subcommands.add_parser(
+        "compact", parents=[common], help="Merge the folders of a table whose writer is stopped."
+    )
+    compact.add_argument("table", metavar="PATH")
 
     for name, function in COMMANDS.items():
         text = inspect.getdoc(function).replace("``", "").replace("%", "%%")
@@ -164,7 +193,8 @@ def build_parser() -> argparse.ArgumentParser:
             name, parents=[common], help=text.partition("\n")[0], description=text
         )
         for parameter in inspect.signature(function).parameters.values():
-            _add_parameter(command, parameter)
+            if parameter.name != "spark":
+                _add_parameter(command, parameter)
     return parser
 
 
@@ -212,6 +242,8 @@ def _flag(name: str) -> str:
 
 
 def _argument(spark: SparkSession, name: str, options: dict[str, Any]) -> Any:
+    if name == "spark":
+        return spark
     if name == "settings":
         return TrainingSettings(**{field: options[field] for field in asdict(DEFAULT_TRAINING)})
     if name == "topic":
@@ -231,6 +263,8 @@ def run(spark: SparkSession, options: argparse.Namespace) -> Any:
         return Table(spark, options.table).read()
     if options.command == "superseded":
         return Table(spark, options.table).superseded()
+    if options.command == "compact":
+        return Table(spark, options.table).compact().folders()
     function = COMMANDS[options.command]
     names = inspect.signature(function).parameters
     outcome = function(**{name: _argument(spark, name, vars(options)) for name in names})
@@ -247,7 +281,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger(__package__).setLevel(logging.INFO)
     settings = dict(setting.partition("=")[::2] for setting in options.conf)
     outcome = run(build_session(f"playmill {options.command}", settings), options)
-    is_stored = vars(options).get("output") is not None
+    is_stored = vars(options).get("output") and not options.command.startswith("show")
     if isinstance(outcome, DataFrame) and (options.show or not is_stored):
         outcome.show(options.show or 20, truncate=False)
     elif isinstance(outcome, list):

@@ -8,26 +8,37 @@ from pyspark.sql import DataFrame, SparkSession
 from playmill.plans import (
     baselines,
     blends,
+    exchange,
     loading,
     producers,
     profiles,
     recommendations,
     repairs,
+    similarity,
     training,
 )
-from playmill.streaming import consumers, end_to_end, learning, monitoring, totals, windows
+from playmill.streaming import (
+    consumers,
+    end_to_end,
+    learning,
+    monitoring,
+    sessions,
+    totals,
+    windows,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_BATCH = (loading, repairs, profiles, baselines, recommendations, blends, training, producers)
-_STREAMING = (consumers, totals, windows, monitoring, learning, end_to_end)
+_STORING = (loading, repairs, producers, exchange)
+_ANALYSING = (profiles, baselines, recommendations, similarity, blends, training)
+_STREAMING = (consumers, totals, windows, sessions, monitoring, learning, end_to_end)
 
 
 def named_queries() -> dict[str, Query]:
     """The public functions of ``(spark, data_dir)``, by name."""
     return {
         name: function
-        for module in (*_BATCH, *_STREAMING)
+        for module in (*_STORING, *_ANALYSING, *_STREAMING)
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and not name.startswith("_")

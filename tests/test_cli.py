@@ -15,7 +15,7 @@ def run(spark):
     return lambda line: cli.run(spark, cli.build_parser().parse_args(line.split()))
 
 
-@pytest.mark.parametrize("command", ["query", "show", "superseded", *cli.COMMANDS])
+@pytest.mark.parametrize("command", ["query", "show", "superseded", "compact", *cli.COMMANDS])
 def test_every_command_has_help(command, capsys):
     with pytest.raises(SystemExit, match="0"):
         cli.build_parser().parse_args([command, "--help"])

@@ -26,6 +26,8 @@ from playmill.streaming import (
     learning_sql,
     monitoring,
     monitoring_sql,
+    sessions,
+    sessions_sql,
     totals,
     totals_sql,
     windows,
@@ -66,6 +68,7 @@ CONSUMERS = [
     (windows.start_gauge, [], windows_sql.STREAM_SLIDING_20S),
     (windows.start_sent_windows, [], windows_sql.STREAM_EVENT_TIME_TOTALS),
     (windows.start_hourly_chart, [], windows_sql.STREAM_HOURLY_CHART),
+    (sessions.start_sessions, [], sessions_sql.STREAM_LISTENING_SESSIONS),
     (monitoring.start_throughput, [], monitoring_sql.STREAM_THROUGHPUT),
     (monitoring.start_drift, [Inputs.model], monitoring_sql.STREAM_MODEL_DRIFT),
     (learning.start_retrain_schedule, [Inputs.log], learning_sql.STREAM_RETRAIN_SCHEDULE),
@@ -279,8 +282,8 @@ def test_each_day_is_scored_by_a_model_of_the_days_before(spark, sample, feed, o
             (6, None, "a day with nothing but this made-up broken value", None, at(4 * day)),
         ]
     )
-    for step in ("versions", "scored"):
-        with stopping_before_commit(step), pytest.raises(StreamingQueryException):
+    for step in ("arrivals", "versions", "scored"):
+        with stopping_before_commit(step), pytest.raises((StreamingQueryException, Stopped)):
             consume()
     scored = sorted(consume().collect())
     assert [(row.msg_id, row.model_version, row.cold) for row in scored] == [
@@ -299,6 +302,42 @@ def test_each_day_is_scored_by_a_model_of_the_days_before(spark, sample, feed, o
         assert row.prediction == pytest.approx(np.dot(user, vectors_of(model.songs.rows)[song]))
 
 
+def test_versions_do_not_depend_on_the_order_of_the_batches(spark, sample, feed, output):
+    inputs, days = Inputs(spark, sample), [5, 0, 2, 5, 0]
+    for msg_id, day in enumerate(days):
+        feed.deliver([message(msg_id, day * 86_400, user=777_777, song=417)])
+    sources = (inputs.model(), inputs.plays(), inputs.log())
+    scored = learning.start_model_swap(feed.topic, *sources, output, CATCH_UP, QUICK).wait()
+    found = rows_of(scored.select("msg_id", "model_version", "cold"))
+    assert found == [(0, 2, False), (1, 0, True), (2, 1, False), (3, 2, False), (4, 0, True)]
+
+
+def test_a_running_scorer_reports_a_day_that_comes_too_late(spark, sample, feed, output, caplog):
+    inputs = Inputs(spark, sample)
+    sources = (inputs.model(), inputs.plays(), inputs.log())
+    consumer = learning.start_model_swap(feed.topic, *sources, output, settings=QUICK)
+    try:
+        for msg_id, day in enumerate([3, 0, 3]):
+            feed.deliver([message(msg_id, day * 86_400)])
+            consumer.query.processAllAvailable()
+    finally:
+        scored = consumer.stop()
+    assert rows_of(scored.select("msg_id", "model_version")) == [(0, 0), (2, 0)]
+    assert rows_of(Table(spark, f"{output}/set_aside").read().select("msg_id")) == [(1,)]
+    assert "2025-03-07 came after a later day" in caplog.text
+
+
+def test_a_late_play_unites_two_sessions(spark, feed, output):
+    feed.deliver([message(1, 0), message(2, 3_600, song=2), message(3, 5_400.000001)])
+    assert sessions.start_sessions(feed.topic, output, CATCH_UP).wait().count() == 3
+    feed.deliver([message(4, 1_800)])
+    sessions.start_sessions(feed.topic, output, CATCH_UP).wait()
+    assert sorted(rows_of(sessions.read_sessions(spark, output))) == [
+        (1, at(0), at(3_600), 3, 2, 3.0),
+        (1, at(5_400.000001), at(5_400.000001), 1, 1, 1.0),
+    ]
+
+
 def test_progress_has_a_row_per_batch_across_restarts(spark, feed, output):
     for sizes in [(), (3, 5), (2,)]:
         for size in sizes:

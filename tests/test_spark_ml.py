@@ -1,18 +1,24 @@
-"""A model that Spark ML saved can be used as it is, and gives what Spark ML's own methods give."""
+"""Models pass to and from Spark ML's layout, and give what Spark ML's own methods give."""
+
+from pathlib import Path
 
 import pytest
 from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.recommendation import ALS
+from pyspark.ml.recommendation import ALS, ALSModel
 
 from playmill import cli
 from playmill.functions.lists import unnest
 from playmill.operators.evaluation import error_report
 from playmill.operators.factors import fill_cold
 from playmill.operators.history import is_usable, split
+from playmill.operators.matrix import TrainingSet
 from playmill.operators.recommending import songs_for_users, users_for_songs
+from playmill.operators.training import TrainingSettings, fit
+from playmill.plans.exchange import run_export_model
 from playmill.schemas import COUNT, PREDICTION, SONG, USER
 from playmill.sources.inputs import Inputs
-from playmill.sources.models import read_spark_ml_model
+from playmill.sources.models import read_spark_ml_model, write_spark_ml_model
+from playmill.sources.places import open_model
 from tests.support import rows_of
 
 # Spark ML multiplies in single precision.
@@ -69,3 +75,28 @@ def test_users_for_all_songs(theirs, ours):
 def test_a_command_takes_the_saved_folder_as_its_model(spark, sample, path):
     line = f"user-lookup --model {path} --plays {sample}/plays.parquet --user 299"
     assert cli.run(spark, cli.build_parser().parse_args(line.split())).count() == 10
+
+
+def test_spark_ml_predicts_and_recommends_from_an_exported_model(spark, sets, output):
+    model = fit(TrainingSet(sets[0]), TrainingSettings(iterations=1))
+    write_spark_ml_model(model, output)
+    loaded = ALSModel.load(output)
+    found, wanted = loaded.transform(sets[1]).fillna(0), fill_cold(model.score(sets[1]))
+    assert_same_scores(found.select(USER, SONG, PREDICTION), wanted.select(USER, SONG, PREDICTION))
+    assert loaded.recommendForAllUsers(1).count() == model.users.max_rows
+
+
+def test_an_export_replaces_the_earlier_one_and_serves_as_a_model(spark, sample, ours, output):
+    inputs = Inputs(spark, sample)
+    for model in (inputs.model(), ours):
+        run_export_model(model, inputs.log(), output)
+    assert rows_of(open_model(spark, output).songs.rows) == rows_of(ours.songs.rows)
+
+
+def test_a_model_with_wide_ids_is_not_exported(spark, odd, output):
+    inputs = Inputs(spark, odd)
+    with pytest.raises(ValueError, match="32-bit"):
+        write_spark_ml_model(inputs.model(), output)
+    report = run_export_model(inputs.model(), inputs.log(), output)
+    assert {row.outcome for row in report.collect()} == {"too_wide"}
+    assert not Path(output).exists()
