@@ -161,14 +161,15 @@ class _Search:
         for cell, own in enumerate(np.split(visitors, np.cumsum(np.bincount(probed.flat))[:-1])):
             for targets, queries, scores in self._screen(cell, own):
                 groups = min(len(targets), GROUPS_PER_CELL)
-                grouped = scores[: len(targets) // groups * groups].reshape(-1, groups, len(queries))
+                whole = scores[: len(targets) // groups * groups]
+                grouped = whole.reshape(-1, groups, len(queries))
                 winners[queries, done[queries], :groups] = grouped.max(axis=0).T
                 done[queries] += 1
         winners = winners.reshape(len(probed), probed.shape[1] * GROUPS_PER_CELL)
         return np.partition(winners, -self._k)[:, -self._k]
 
     def _screen(self, cell: int, visitors: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Tiles of a cell's targets, ascending visitors, and scores; excluded pairs reach no bar."""
+        """Tiles of a cell's targets, its ascending visitors and their scores, -inf if excluded."""
         members = self._block.cells[cell]
         targets = members[self._block.earlier_copies[members] < self._depth]
         if not len(visitors) or not len(targets):

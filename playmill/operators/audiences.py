@@ -62,7 +62,8 @@ def _counts(heard: DataFrame, users: DataFrame, songs: DataFrame) -> DataFrame:
 
     # Plain numbers, counted as they are generated, keep the pairs out of the shuffle.
     own, other = ["listeners", SONG, "mask"], ["other_listeners", "other_id", "other_mask"]
-    pairs = meetings.select(F.inline("songs"), "others").select(*own, F.inline("others").alias(*other))
+    pairs = meetings.select(F.inline("songs"), "others")
+    pairs = pairs.select(*own, F.inline("others").alias(*other))
     counts = pairs.where(F.col(SONG) < F.col("other_id")).groupBy(*own, *other).count()
     ends = F.struct(*own), F.struct(*(F.col(old).alias(new) for old, new in zip(other, own)))
     both_ways = ({"song": one, "other": two} for one, two in (ends, ends[::-1]))

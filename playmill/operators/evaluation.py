@@ -98,11 +98,12 @@ def errors_by_history(plays: DataFrame, model: FactorModel, baselines: Baselines
 
     baseline, _, blended = blends(baselines).values()
     estimates = {"baseline": baseline, "model": F.col(PREDICTION), "blend": blended}.items()
+    known = ~F.col("cold")
     return scored.groupBy(F.coalesce("history_rows", F.lit(0)).alias("history_rows")).agg(
         F.count("*").alias("scored_rows"),
         F.count_if("cold").alias("cold_rows"),
         *(rmse(value).alias(f"{name}_rmse") for name, value in estimates),
-        *(rmse(F.when(~F.col("cold"), each)).alias(f"{name}_rmse_known") for name, each in estimates),
+        *(rmse(F.when(known, value)).alias(f"{name}_rmse_known") for name, value in estimates),
     )
 
 

@@ -42,10 +42,10 @@ AXES_PER_BLOCK = 2
 class MatchIndex:
     """Target vectors laid out for any number of searches.
 
-    No task and no broadcast holds more than ``spark.playmill.searchBlockRows`` targets, or more than
-    ``spark.playmill.broadcastBytes``. With a ``reach`` below ``EXACT``, blocks and their cells are
-    passed over unless a target within that share of their cone's angle could enter a list. Lists
-    are then still full and their scores true, but may miss some of the best targets.
+    No task and no broadcast holds more targets than ``spark.playmill.searchBlockRows`` and
+    ``spark.playmill.broadcastBytes`` allow. With a ``reach`` below ``EXACT``, blocks and their
+    cells are passed over unless a target within that share of their cone's angle could enter a
+    list. Lists are then still full and their scores true, but may miss some of the best targets.
     """
 
     def __init__(self, targets: Factors, reach: float = EXACT):
@@ -118,7 +118,8 @@ class MatchIndex:
         band = F.floor(F.log(BAND_RATIO, F.try_divide(F.lit(longest), length)))
         later = later.select(*rows.columns, band.alias("band"), bearing(FEATURES).alias("bearing"))
         later = number_rows(later, ["band", "bearing.axis", key], "place", self._block_rows)
-        cones = later.groupBy(block, "band", "bearing.axis").agg(F.min("bearing.cosine"), F.max(length))
+        cones = later.groupBy(block, "band", "bearing.axis")
+        cones = cones.agg(F.min("bearing.cosine"), F.max(length))
         self._block_of_cone, _, axis, cosines, lengths = map(np.array, zip(*cones.collect()))
         self._later_cones = Cones(axes[axis], cosines, lengths)
         self._blocks = first.select(*rows.columns, block).union(later.select(*rows.columns, block))
@@ -177,7 +178,8 @@ class MatchIndex:
             return visitors.select(own.names).append_column(MATCHES, matches)
 
         shards = integer_at(self._shard_counts(unsettled), F.col("block"))
-        visits = unsettled.select(*queries.rows.columns, "floor", F.explode("to_visit").alias("block"))
+        block = F.explode("to_visit").alias("block")
+        visits = unsettled.select(*queries.rows.columns, "floor", block)
         visits = _with_exclusions(visits, exclusions, queries.key)
         visits = visits.withColumn("shard", F.pmod(F.xxhash64(queries.key), shards))
         copies = self._blocks.where(shards > 0).withColumn(

@@ -19,7 +19,7 @@ COLLECTION_PREFIX = "collection:"
 
 TABLE_FORMS = f"a Parquet path, a table that a job wrote, or {COLLECTION_PREFIX}NAME"
 LINES_FORMS = "a folder of CSV files, or a .parquet table of their lines"
-MODEL_FORMS = "a model store, an export or saved Spark ML model, or a folder with both factor tables"
+MODEL_FORMS = "a model store, an export, a Spark ML model, or a folder with both factor tables"
 
 
 def open_table(spark: SparkSession, place: str | None, schema: StructType) -> DataFrame:

@@ -128,7 +128,9 @@ class DailyScorer:
     rows name their day and batch, from which a restarted scorer learns how far it had come.
     """
 
-    def __init__(self, first: FactorModel, past: DataFrame, output: str, settings: TrainingSettings):
+    def __init__(
+        self, first: FactorModel, past: DataFrame, output: str, settings: TrainingSettings
+    ):
         spark = past.sparkSession
         self._first, self._past, self._settings = first, past, settings
         self.arrivals, self.scored, self.set_aside = (

@@ -6,8 +6,7 @@ have. Together this takes every message into account exactly once.
 """
 
 import threading
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playmill.operators.messages import decode, well_formed
-from playmill.runtime import summary_frame
+from playmill.runtime import default_settings, summary_frame
 from playmill.sources.tables import MergeRule, Table
 from playmill.sources.topics import Topic
 
@@ -105,7 +104,8 @@ def start_consumer(
 
     trigger = {"availableNow": True} if interval is CATCH_UP else {"processingTime": interval}
     writer = stream.writeStream.outputMode("update").trigger(**trigger).foreachBatch(on_batch)
-    with _stream_settings(spark):
+    # A query copies the session's settings when it starts; afterwards they are put back.
+    with _settings_lock, default_settings(spark, STREAM_SETTINGS):
         return Consumer(writer.start(checkpointLocation=f"{output}/checkpoint"), result, finish)
 
 
@@ -143,17 +143,3 @@ def start_sums(
         totals.append(sums_of(batch), number)
 
     return start_consumer(stream, output, interval, add, totals.read)
-
-
-@contextmanager
-def _stream_settings(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings when it starts; afterwards they are put back."""
-    with _settings_lock:
-        unset = [name for name in STREAM_SETTINGS if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, STREAM_SETTINGS[name])
-        try:
-            yield
-        finally:
-            for name in unset:
-                spark.conf.unset(name)

@@ -112,8 +112,8 @@ def test_vectors_of_different_lengths_are_refused(spark):
 
 def test_among_unit_vectors_few_are_screened_and_fewer_for_near_best_lists(monkeypatch):
     users, songs = np.split(unit(np.random.default_rng(4).normal(size=(101_000, 10))), [1_000])
-    excluded = pa.nulls(len(users), pa.list_(pa.int64()))
-    queries = pa.table({"features": to_lists(users), "floor": [-np.inf] * 1_000, "excluded": excluded})
+    floors, excluded = [-np.inf] * len(users), pa.nulls(len(users), pa.list_(pa.int64()))
+    queries = pa.table({"features": to_lists(users), "floor": floors, "excluded": excluded})
     targets = pa.table({"song": np.arange(len(songs)), "features": to_lists(songs)})
     screened, shares, scores = [], [], []
 

@@ -95,7 +95,7 @@ def test_kafka_records_become_messages_with_unique_ids(spark):
     ]
 
 
-def test_a_late_message_is_recognised_after_passing_the_broker(spark, tmp_path, output, monkeypatch):
+def test_a_late_message_is_still_late_behind_the_broker(spark, tmp_path, output, monkeypatch):
     spark.dataSource.register(FakeBroker)
     monkeypatch.setattr("playmill.sources.topics.KAFKA_FORMAT", FakeBroker.name())
     topic = KafkaTopic(spark, str(tmp_path), "plays", start=EARLIEST)
