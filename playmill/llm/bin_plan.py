@@ -37,7 +37,7 @@ def reduce_by_dominance(counts: np.ndarray) -> tuple[list[Pattern], np.ndarray]:
         for length in np.flatnonzero(counts)[::-1]:
             while counts[length] and (mates := _dominant_mates(counts, length)) is not None:
                 lengths, items = np.unique([length, *mates], return_counts=True)
-                # Taking items away adds no alternative, so the set dominates for as long as it lasts.
+                # Taking items away adds no alternative, so the set dominates while it lasts.
                 bins = int((counts[lengths] // items).min())
                 counts[lengths] -= bins * items
                 fixed.append(Pattern(tuple(zip(lengths.tolist(), items.tolist()))[::-1], bins))
@@ -81,7 +81,7 @@ def best_fit_decreasing(counts: np.ndarray) -> list[Pattern]:
         items = int(counts[length])
         while items:
             room, pattern = by_room.pop(bisect_left(by_room, length, key=room_of))
-            # A bin that takes an item becomes the fullest, so it goes on taking them while they fit.
+            # A bin that takes an item is then the fullest, so it takes all that fit.
             each = min(room // length, items)
             bins = min(items // each, pattern.bins)
             items -= bins * each

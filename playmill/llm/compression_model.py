@@ -152,7 +152,7 @@ def _features(windows: Words, gains: np.ndarray) -> np.ndarray:
     gain = gains[windows.codes]
     notable = gain >= GAIN_THRESHOLDS[0]
     owner, gain, texts = owners_of(windows.counts)[notable], gain[notable], len(windows.counts)
-    hits = np.column_stack([np.bincount(owner[gain >= t], minlength=texts) for t in GAIN_THRESHOLDS])
+    hits = np.array([np.bincount(owner[gain >= bar], minlength=texts) for bar in GAIN_THRESHOLDS]).T
     # Length only tells how many hits chance would bring, so it is no evidence without any.
     length = np.log1p(windows.counts) * (hits[:, 0] > 0)
     return np.column_stack([np.ones(texts), length, hits > 0, np.log1p(hits)])

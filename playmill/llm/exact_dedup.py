@@ -12,16 +12,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmill.llm.frames import (
-    default_settings,
-    doc_id,
-    join_groups,
-    scratch_path,
-    sha256,
-    store,
-    whole_text,
-)
+from playmill.llm.frames import doc_id, join_groups, scratch_path, sha256, store, whole_text
 from playmill.operators.lookup import Dimension, attach
+from playmill.runtime import default_settings
 from playmill.sources.files import stream_pattern
 from playmill.sources.tables import MergeRule, Table
 from playmill.streaming.runner import CATCH_UP, Consumer, Interval, start_consumer
@@ -107,8 +100,9 @@ class ExactDeduplicator:
         witnesses = store(witnesses.select("digest", "group_size", F.col("text").alias("known")))
         compared = join_groups(hits, witnesses, "digest", "group_size", "locator")
         false_hits = compared.where("text != known").selectExpr("locator", "text AS other_text")
+        false_hits = Dimension.measured(store(false_hits), "locator")
 
-        self._rows.append(attach(arrivals, Dimension.measured(store(false_hits), "locator")), number)
+        self._rows.append(attach(arrivals, false_hits), number)
         self._groups.append(groups.select("digest", "group_size", "keeper"), number)
 
     def _with_text(self, located: DataFrame) -> DataFrame:

@@ -2,14 +2,12 @@
 
 import pickle
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmill.runtime import shared_folder
+from playmill.runtime import default_settings, shared_folder
 
 # A hot group is cut into slices of at most one in this many of an average task's rows.
 SLICES_PER_TASK = 4
@@ -35,19 +33,6 @@ def sha256(content: Column) -> Column:
     return F.unhex(F.sha2(content, 256))
 
 
-@contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, use ``settings`` wherever the session has made no choice of its own."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 def scratch_path(spark: SparkSession) -> str:
     """An unused path beside the application's checkpoints, which all executors can reach."""
     shared_folder(spark)

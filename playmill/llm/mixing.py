@@ -72,8 +72,9 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
 def mix_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     """Each row as often as :func:`plan_mix` takes it, with all columns whatever their names."""
     rows = store_numbered(docs.select(F.struct("*").alias("row")), "number")
-    sized = rows.select("number", "row.doc_id", "row.text", "row.source").select("number", *_sized())
-    taken = store(_draw(store(sized), mix).where("copies > 0").select("number", "copies"))
+    needed = rows.select("number", "row.doc_id", "row.text", "row.source")
+    sized = store(needed.select("number", *_sized()))
+    taken = store(_draw(sized, mix).where("copies > 0").select("number", "copies"))
     chosen = attach(rows, Dimension.measured(taken, "number"), how="inner")
     return chosen.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 

@@ -5,6 +5,8 @@ from math import acos, ceil, log, pi, sqrt
 
 import numpy as np
 
+from playmill.functions.kernels.cones import unit
+
 # The most principal directions that one rotation turns into bits.
 ROTATION_BITS = 128
 ROTATION_STEPS = 20
@@ -34,12 +36,6 @@ class Quantiser:
         return np.bitwise_count(differences).sum(axis=1) <= self.radius
 
 
-def unit(vectors: np.ndarray) -> np.ndarray:
-    """The rows scaled to length 1; rows of zeros stay."""
-    lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
-    return vectors / np.where(lengths > 0, lengths, 1)
-
-
 def fit_quantiser(
     sample: np.ndarray, cosine: float, key_bits: int, recall: float, seed: int
 ) -> Quantiser:

@@ -42,7 +42,8 @@ repeats AS (
     FROM (SELECT doc_id, digits, unnest(range(n_bytes - 399)) AS start FROM texts)
     QUALIFY count(*) OVER (PARTITION BY md5(substring(digits, 2 * start + 1, 800))) > 1),
 steps AS (
-    SELECT doc_id, coalesce(start - lag(start) OVER (PARTITION BY doc_id ORDER BY start), 401) AS step
+    SELECT doc_id,
+        coalesce(start - lag(start) OVER (PARTITION BY doc_id ORDER BY start), 401) AS step
     FROM repeats)
 SELECT doc_id, n_bytes, coalesce(sum(least(step, 400)) FILTER (step > 0), 0)::BIGINT AS n_removed,
     count(*) FILTER (step > 400) AS n_spans
@@ -80,4 +81,4 @@ parts AS MATERIALIZED (
 SELECT page_id, host, path, rule_host || rule_path AS "rule", coalesce(verdict, 'allow') AS verdict
 FROM parts LEFT JOIN rules
     ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
-QUALIFY row_number() OVER (PARTITION BY page_row ORDER BY length(rule_host || rule_path) DESC) = 1"""
+QUALIFY row_number() OVER (PARTITION BY page_row ORDER BY length("rule") DESC) = 1"""

@@ -44,7 +44,7 @@ SLICE_BYTES = 2**16
 _RUNS = "stretch bigint, anchor bigint, first int, end int, occurrences int"
 _FOUND = "digest binary, start bigint, end bigint, bytes binary"
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
-_RESULT = "doc_id bigint, n_bytes bigint, spans array<struct<start bigint, end bigint>>, kept binary"
+_RESULT = "doc_id long, n_bytes long, spans array<struct<start long, end long>>, kept binary"
 
 
 def remove_repeats(docs: DataFrame, window: int = 400, runs_per_merge: int = 256) -> DataFrame:
@@ -81,8 +81,8 @@ def _stretches(rows: DataFrame, window: int) -> DataFrame:
     """The distinct texts in overlapping parts, such that each window lies in exactly one."""
     texts = rows.where(F.length("bytes") >= window).groupBy("bytes").count()
     starts = F.sequence(F.lit(0), F.length("bytes") - window, F.lit(STRETCH_WINDOWS))
-    parts = texts.withColumn("digest", sha256(F.col("bytes"))).withColumn("start", F.explode(starts))
-    return parts.select(
+    named = texts.withColumn("digest", sha256(F.col("bytes")))
+    return named.withColumn("start", F.explode(starts)).select(
         "digest",
         F.col("start").cast("bigint"),
         F.substring("bytes", F.col("start") + 1, STRETCH_WINDOWS + window - 1).alias("bytes"),
@@ -120,7 +120,8 @@ def _segments(
     so_far = Window.partitionBy("stretch").orderBy("merge", "first")
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     skipped = F.col("end") - F.sum(F.col("end") - F.col("first")).over(so_far)
-    extents = routed.withColumn("skipped", skipped).groupBy("stretch", "merge", "is_part", "skipped")
+    routed = routed.withColumn("skipped", skipped)
+    extents = routed.groupBy("stretch", "merge", "is_part", "skipped")
     extents = store(extents.agg(F.min("first").alias("first"), F.max("end").alias("end")))
     located = attach(stretches, Dimension.measured(extents.drop("skipped"), "stretch"), how="inner")
     return located.selectExpr(

@@ -2,9 +2,9 @@
 
 Written from its last label, a host has its parent domains as prefixes, and all keys with one prefix
 form an interval of the sort order. Such intervals nest, so one sweep over sorted URLs and interval
-borders knows the open ones as a stack. A first sweep finds the rule hosts that a URL lies under, and
-a second, for each of them, the longest rule path. Neither URLs nor rules are broadcast, and a hot
-host is spread over as many ranges as its size calls for.
+borders knows the open ones as a stack. A first sweep finds the rule hosts that a URL lies under,
+and a second, for each of them, the longest rule path. Neither URLs nor rules are broadcast, and a
+hot host is spread over as many ranges as its size calls for.
 """
 
 from collections.abc import Iterable

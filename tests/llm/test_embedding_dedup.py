@@ -3,8 +3,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from playmill.functions.kernels.cones import unit
 from playmill.llm.embedding_dedup import IndexSettings, link_embeddings
-from playmill.llm.quantisation import fit_quantiser, learn_rotation, unit
+from playmill.llm.quantisation import fit_quantiser, learn_rotation
 from tests.llm.support import smallest_ids, tally, with_clashing
 from tests.support import frame
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playmill.llm.language_model import ModelSettings, score_documents
 from tests.llm.support import documents, odd_documents, prose, words_of
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, rows_of
 
 END = " "
 
@@ -63,4 +63,4 @@ def test_fluent_held_out_text_beats_the_same_words_shuffled(spark):
 
 def test_without_training_rows_every_score_is_zero(spark):
     scores = score_documents(documents(spark, [(1, "some words"), (2, None)]), F.lit(True))
-    assert sorted(map(tuple, scores.collect())) == [(1, True, 3, 0, 0, 0, 0), (2, True, 1, 0, 0, 0, 0)]
+    assert rows_of(scores) == [(1, True, 3, 0, 0, 0, 0), (2, True, 1, 0, 0, 0, 0)]

@@ -12,6 +12,7 @@ BSD = FULL_TEXTS["BSD-3-Clause"][0]
 def test_wordings_match_in_any_form_but_not_when_changed(spark, any_size):
     commented = textwrap.indent(textwrap.fill(MIT.upper(), 37), " * ")
     header = textwrap.fill(FULL_TEXTS["MPL-2.0"][0], 50)
+    tagged = "// SPDX-License-Identifier: GPL-2.0\nAll rights reserved"
     # The copyright holders are made up for the test.
     cases = [
         (f"MIT License\r\n\r\nCopyright (c) 2031 Ann Onymous\r\n{MIT}", ["MIT"], True),
@@ -22,7 +23,7 @@ def test_wordings_match_in_any_form_but_not_when_changed(spark, any_size):
         (MIT.replace("free of charge", "for a fee"), [], False),
         (f"{prose(1, 9)}\n\n{header}\n\n{prose(2, 9)}", ["MPL-2.0"], False),
         (f"{prose(1, 30_000)}\nLicenced under CC BY-NC 4.0.", ["CC-BY-NC-4.0"], False),
-        ("// SPDX-License-Identifier: GPL-2.0\nAll rights reserved", ["GPL-2.0", RIGHTS_RESERVED], False),
+        (tagged, ["GPL-2.0", RIGHTS_RESERVED], False),
         ("This is not released under the MIT License.", [], False),
         ("Copyright 2020 Nobody", [], False),
     ]
@@ -38,9 +39,10 @@ def test_every_known_wording_gives_just_its_own_licence(spark):
 
 
 def test_odd_rows_and_own_wordings(spark):
-    shared = odd_documents()[3][1]
+    rows = odd_documents()
+    shared = rows[3][1]
     wordings = [("b", shared), ("a", shared), ("a", shared), ("c", None), ("d", "!"), (None, "one")]
     known = frame(spark, wordings, "licence string, text string")
-    found = scan_licences(documents(spark, odd_documents()), known)
-    wanted = ((own, "a" if (text or "").lower() == shared else None) for own, text, _ in odd_documents())
+    found = scan_licences(documents(spark, rows), known)
+    wanted = ((own, "a" if (text or "").lower() == shared else None) for own, text, _ in rows)
     assert tally(found, "doc_id", "licence") == Counter(wanted)

@@ -10,6 +10,7 @@ from tests.support import plan_of
 MIX = Mix(cycling_weights(3, 1, 2), share=1.5)
 SOURCES = ["hot"] * 6 + ["Z", "a", "é", None]
 ROWS = [(i, prose(i, i * 7 % 90), SOURCES[i % 10]) for i in range(2000)]
+ODD_ROWS = [*odd_documents(), (9, "", "no words")]
 
 
 def targets_by_resharing(sizes):
@@ -27,7 +28,7 @@ def targets_by_resharing(sizes):
             del weights[name]
 
 
-@pytest.mark.parametrize("rows", [ROWS, [*odd_documents(), (9, "", "no words")]], ids=["hot", "odd"])
+@pytest.mark.parametrize("rows", [ROWS, ODD_ROWS], ids=["hot", "odd"])
 def test_every_source_comes_within_one_document_of_its_target(spark, as_if_large, rows):
     sizes = Counter()
     for _, text, source in rows:

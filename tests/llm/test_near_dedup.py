@@ -25,7 +25,8 @@ def by_brute_force(rows, width, percent):
     links = [
         (i, j)
         for (i, one), (j, other) in combinations(enumerate(sets), 2)
-        if (common := len(one & other)) and 100 * common >= percent * (len(one) + len(other) - common)
+        if (common := len(one & other))
+        and 100 * common >= percent * (len(one) + len(other) - common)
     ]
     ids = [row[0] for row in rows]
     return Counter(

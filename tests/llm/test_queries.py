@@ -78,6 +78,6 @@ def test_each_stage_of_the_pipeline_takes_effect(spark):
     dropped, known = Counter(labels.get(own) for own, _ in raw - clean), Counter(labels.values())
     assert dropped[1] > 0.75 * known[1] and dropped[0] < 0.02 * known[0]
     assert distinct < unique < clean < raw
-    assert sorted(text or "" for _, text in unique.elements()) == sorted({t or "" for _, t in clean})
+    assert sorted(t or "" for _, t in unique.elements()) == sorted({t or "" for _, t in clean})
     assert mixed.keys() <= distinct.keys() and set(mixed.values()) == {1, 2}
     assert tally(packed.where("piece = 0"), "doc_id") == tally(corpora[-1], "doc_id")

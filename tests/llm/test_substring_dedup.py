@@ -29,7 +29,7 @@ def by_brute_force(rows, window):
 
 def assert_as_brute_force(spark, rows, window, **limits):
     result = remove_repeats(documents(spark, rows), window, **limits).collect()
-    found = Counter((own, size, tuple(map(tuple, spans)), kept) for own, size, spans, kept in result)
+    found = Counter((*row[:2], tuple(map(tuple, row.spans)), row.kept) for row in result)
     assert found == Counter(by_brute_force(rows, window))
 
 

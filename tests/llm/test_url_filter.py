@@ -12,7 +12,8 @@ RULES = "host string, path string, verdict string"
 
 
 def pages(spark, urls):
-    return with_clashing(frame(spark, [(i % 7 or None, url, "old") for i, url in enumerate(urls)], PAGES))
+    rows = [(i % 7 or None, url, "old") for i, url in enumerate(urls)]
+    return with_clashing(frame(spark, rows, PAGES))
 
 
 def by_brute_force(url, rules):
