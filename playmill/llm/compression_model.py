@@ -16,8 +16,7 @@ import zstandard
 from playmill.llm.batches import changes, owners_of, starts_of
 from playmill.llm.words import Words, split_words
 
-LEVEL = 6
-GAIN_THRESHOLDS = np.arange(2, 10)
+GAIN_THRESHOLDS = np.arange(1, 10)
 # The most windows in a dictionary, and of those in the ordinary one that resemble toxic ones.
 DICTIONARY_WINDOWS = 8000
 LOOKALIKE_WINDOWS = 4000
@@ -25,10 +24,24 @@ LOOKALIKE_WINDOWS = 4000
 WINDOWS_PER_TEXT = 3
 # A window is telling if, by so many standard deviations, toxic texts have it more than their share.
 CONFIDENCE = 2.0
+# It must also be so many times as likely in a toxic text as in an ordinary one.
+TELLING_ODDS = 10
+STEM_BYTES = (4, 5, 6, 7)
+TYPICAL_WINDOWS = 1000
 CALIBRATION_FOLDS = 3
 RIDGE = 0.3
 NEWTON_STEPS = 25
 
+# Many windows begin alike, and only a deep search finds the longest match among them.
+_MATCH_FINDER = {
+    "strategy": zstandard.STRATEGY_BTLAZY2,
+    "window_log": 18,
+    "hash_log": 17,
+    "chain_log": 17,
+    "search_log": 6,
+    "min_match": 5,
+    "target_length": 32,
+}
 _BORDER = b"  "
 # Zstandard looks for no matches in the last bytes of its input, or in very short input.
 _PADDING = bytes(24)
@@ -78,51 +91,71 @@ def fit_model(texts: pa.Array, toxic: np.ndarray, stands_for: np.ndarray) -> Tox
     """
     windows = windows_of(texts)
     vocabulary = windows.vocabulary
-    pairs = np.sort(owners_of(windows.counts) * len(vocabulary) + windows.codes)
-    text, window = np.divmod(pairs[changes(pairs)], max(len(vocabulary), 1))
-
+    trainer = _DictionaryTrainer(windows, toxic)
     fold = np.arange(len(toxic)) % CALIBRATION_FOLDS
     features = _features(windows, np.zeros(len(vocabulary), dtype=np.int64))
     for unseen in (fold == number for number in range(CALIBRATION_FOLDS)):
-        seen = ~unseen[text]
-        needed = np.bincount(window[~seen], minlength=len(vocabulary)) > 0
+        used = windows.codes[np.repeat(unseen, windows.counts)]
+        needed = np.bincount(used, minlength=len(vocabulary)) > 0
         gains = np.zeros(len(vocabulary), dtype=np.int64)
-        dictionaries = _train_dictionaries(vocabulary, text[seen], window[seen], toxic)
-        gains[needed] = dictionaries.gains(vocabulary.filter(needed))
+        gains[needed] = trainer.train(~unseen).gains(vocabulary.filter(needed))
         features[unseen] = _features(windows, gains)[unseen]
     weights = _fit_logistic(features, toxic, stands_for)
-    return ToxicityModel(_train_dictionaries(vocabulary, text, window, toxic), weights)
+    return ToxicityModel(trainer.train(np.ones_like(toxic)), weights)
 
 
-def _train_dictionaries(
-    vocabulary: pa.Array, text: np.ndarray, window: np.ndarray, toxic: np.ndarray
-) -> Dictionaries:
-    """Choose the dictionaries' contents, given which text has which window.
+class _DictionaryTrainer:
+    """Chooses the dictionaries' contents from the windows of labelled texts.
 
     Zstandard's own trainer picks what is frequent, which is the same in both kinds of text. The
     toxic dictionary takes what sets each toxic text apart instead. The ordinary one takes the most
     frequent ordinary windows, and those that the toxic dictionary would compress too well.
     """
-    in_toxic = np.bincount(window[toxic[text]], minlength=len(vocabulary))
-    in_ordinary = np.bincount(window[~toxic[text]], minlength=len(vocabulary))
-    purity = _lower_bound(in_toxic, in_toxic + in_ordinary)
-    share = in_toxic.sum() / max(len(window), 1)
-    telling = (purity > share) & (in_toxic * (1 - share) > 10 * share * in_ordinary)
-
-    offered = toxic[text] & telling[window] & (in_toxic[window] > 1)
-    text, window = text[offered], window[offered]
-    best_first = np.lexsort((-purity[window], text))
-    place = np.arange(len(text)) - np.searchsorted(text, text)
-    chosen = np.unique(window[best_first][place < WINDOWS_PER_TEXT])
-    listed = vocabulary.to_numpy(zero_copy_only=False)
-    toxic_content = _content(listed[_highest(chosen, purity[chosen], DICTIONARY_WINDOWS)])
-
-    ordinary = np.flatnonzero((in_ordinary > 0) & ~telling)
-    savings = pc.binary_length(vocabulary).to_numpy()[ordinary]
-    savings = savings - _compressed_sizes(listed[ordinary], toxic_content)
-    lookalikes = _highest(ordinary, savings + np.log(in_ordinary[ordinary]), LOOKALIKE_WINDOWS)
-    frequent = _highest(ordinary, in_ordinary[ordinary], DICTIONARY_WINDOWS - LOOKALIKE_WINDOWS)
-    return Dictionaries(toxic_content, _content(listed[np.r_[frequent, lookalikes]]))
+
+    def __init__(self, windows: Words, toxic: np.ndarray):
+        self._toxic, self._listed = toxic, windows.vocabulary.to_numpy(zero_copy_only=False)
+        self._text, self._window = _distinct_pairs(owners_of(windows.counts), windows.codes)
+        # A rare form of a word is as telling as the stem that it shares with other forms.
+        stems = (pc.binary_slice(windows.vocabulary, 0, length) for length in STEM_BYTES)
+        forms = (np.asarray(f.dictionary_encode().indices) for f in (windows.vocabulary, *stems))
+        self._forms = [(form, *_distinct_pairs(self._text, form[self._window])) for form in forms]
+
+    def train(self, seen: np.ndarray) -> Dictionaries:
+        """The dictionaries of the ``seen`` texts."""
+        purity = np.max([self._purity(seen, *form) for form in self._forms], axis=0)
+        offered = (seen & self._toxic)[self._text] & (purity > 0)[self._window]
+        text, window = self._text[offered], self._window[offered]
+        best_first = np.lexsort((-purity[window], text))
+        place = np.arange(len(text)) - np.searchsorted(text, text)
+        chosen = np.unique(window[best_first][place < WINDOWS_PER_TEXT])
+        toxic = _content(self._listed[_highest(chosen, purity[chosen], DICTIONARY_WINDOWS)])
+
+        texts = np.bincount(self._window[(seen & ~self._toxic)[self._text]], minlength=len(purity))
+        texts[chosen] = 0
+        ordinary = np.flatnonzero(texts)
+        listed, texts = self._listed[ordinary], texts[ordinary]
+        savings = np.fromiter(map(len, listed), int) - _compressed_sizes(listed, toxic)
+        lookalikes = _highest(listed, savings + np.log(texts), LOOKALIKE_WINDOWS)
+        frequent = _highest(listed, texts, DICTIONARY_WINDOWS - LOOKALIKE_WINDOWS)
+        return Dictionaries(toxic, _content([*frequent, *lookalikes]))
+
+    def _purity(
+        self, seen: np.ndarray, form_of: np.ndarray, text: np.ndarray, form: np.ndarray
+    ) -> np.ndarray:
+        """Per window, the least share of toxic texts among those with its form, if telling."""
+        in_all, in_toxic = (
+            np.bincount(form[among[text]], minlength=len(form_of))
+            for among in (seen, seen & self._toxic)
+        )
+        purity, share = _lower_bound(in_toxic, in_all), in_toxic.sum() / max(in_all.sum(), 1)
+        is_likelier = in_toxic * (1 - share) > TELLING_ODDS * share * (in_all - in_toxic)
+        return np.where((purity > share) & is_likelier & (in_toxic > 1), purity, 0)[form_of]
+
+
+def _distinct_pairs(text: np.ndarray, window: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    pairs = np.sort(text.astype(np.int64) << 32 | window)
+    pairs = pairs[changes(pairs)]
+    return (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
 
 
 def _highest(items: np.ndarray, merit: np.ndarray, count: int) -> np.ndarray:
@@ -142,20 +175,22 @@ def _content(windows: Iterable[bytes]) -> bytes:
 
 def _compressed_sizes(windows: np.ndarray, content: bytes) -> np.ndarray:
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    compress = zstandard.ZstdCompressor(LEVEL, dict_data=dictionary).compress
+    settings = zstandard.ZstdCompressionParameters(**_MATCH_FINDER)
+    compress = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings).compress
     tail = _BORDER + _PADDING
     return np.array([len(compress(_BORDER + window + tail)) for window in windows], dtype=np.int64)
 
 
 def _features(windows: Words, gains: np.ndarray) -> np.ndarray:
-    """Per text: 1, its length, and for each threshold whether and how often windows reach it."""
+    """Per text: 1, and for each threshold three measures of how often windows reach it."""
     gain = gains[windows.codes]
     notable = gain >= GAIN_THRESHOLDS[0]
     owner, gain, texts = owners_of(windows.counts)[notable], gain[notable], len(windows.counts)
     hits = np.array([np.bincount(owner[gain >= bar], minlength=texts) for bar in GAIN_THRESHOLDS]).T
-    # Length only tells how many hits chance would bring, so it is no evidence without any.
-    length = np.log1p(windows.counts) * (hits[:, 0] > 0)
-    return np.column_stack([np.ones(texts), length, hits > 0, np.log1p(hits)])
+    # Hits that come by chance grow with the length, and their spread with its root.
+    length = (windows.counts[:, None] + 1) / TYPICAL_WINDOWS
+    measures = np.tanh(hits), np.tanh(hits / np.sqrt(length)), np.log1p(hits / length) / 2
+    return np.column_stack([np.ones(texts), *measures])
 
 
 def _logistic(odds: np.ndarray) -> np.ndarray:
@@ -163,14 +198,20 @@ def _logistic(odds: np.ndarray) -> np.ndarray:
 
 
 def _fit_logistic(features: np.ndarray, toxic: np.ndarray, stands_for: np.ndarray) -> np.ndarray:
-    """Ridge logistic regression. One ordinary text without words stands in for missing labels."""
+    """Ridge logistic regression in which no hit may count in favour of a text.
+
+    One ordinary text without words is added, so that there is a fit even without labels.
+    """
     features = np.vstack([features, np.eye(1, features.shape[1])])
     toxic, stands_for = np.r_[toxic, False], np.r_[stands_for, 1.0]
-    stands_for = stands_for / stands_for.mean()
-    weights, ridge = np.zeros(features.shape[1]), RIDGE * np.eye(features.shape[1])
-    for _ in range(NEWTON_STEPS):
-        chance = _logistic(features @ weights)
-        slope = features.T @ (stands_for * (chance - toxic)) + ridge @ weights
-        curvature = (features.T * (stands_for * chance * (1 - chance))) @ features + ridge
-        weights -= np.linalg.solve(curvature, slope)
-    return weights
+    stands_for, ridge = stands_for / stands_for.mean(), RIDGE * np.eye(features.shape[1])
+    while True:
+        weights = np.zeros(features.shape[1])
+        for _ in range(NEWTON_STEPS):
+            chance = _logistic(features @ weights)
+            slope = features.T @ (stands_for * (chance - toxic)) + ridge @ weights
+            curvature = (features.T * (stands_for * chance * (1 - chance))) @ features + ridge
+            weights -= np.linalg.solve(curvature, slope)
+        if weights[1:].min() >= 0:
+            return weights
+        features[:, 1 + weights[1:].argmin()] = 0
