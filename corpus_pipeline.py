@@ -1,6 +1,6 @@
 """From raw documents to packed training sequences.
 
-Toxic documents go, then exact and near copies; the rest is mixed to the sources' weights and packed.
+Toxic documents go, then exact and near copies; the rest is mixed by source and packed.
 Each stage is written to the shared folder, and the next one reads it from there.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py INPUT_FOLDER OUTPUT
