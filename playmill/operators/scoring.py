@@ -26,21 +26,21 @@ class ResidentVectors:
     def __init__(self, factors: Factors):
         self._factors, spark = factors, factors.rows.sparkSession
         rows = factors.rows.select(factors.key, FEATURES)
+        self._tasks = task_count(spark, factors.max_rows, VECTORS_PER_TASK)
         self._shared = self._cached = None
         if factors.max_rows and factors.dimension().fits_broadcast:
             table = rows.toArrow().sort_by(factors.key)
             lookup = np.asarray(table[factors.key]), table[FEATURES].combine_chunks()
             self._shared = spark.sparkContext.broadcast(lookup)
         else:
-            tasks = task_count(spark, factors.max_rows, VECTORS_PER_TASK)
-            self._cached = rows.repartition(tasks, factors.key).persist()
+            self._cached = rows.repartition(self._tasks, factors.key).persist()
 
     def attach(self, batch: DataFrame, source: DataFrame | None = None) -> DataFrame:
         """Add each row's vector, or null, in the side's ``column``; ``source`` has the same ids."""
         key, shared = self._factors.key, self._shared
         if shared is None:
             source = batch if source is None else source
-            ids = source.select(key).distinct().hint("shuffle_hash")
+            ids = source.select(key).distinct().repartition(self._tasks, key).hint("shuffle_hash")
             used = Factors.measured(pin(self._cached.join(ids, key, "left_semi")), key)
             return attach(batch, used.dimension(), source=source)
 
