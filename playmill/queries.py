@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,10 +36,15 @@ _STREAMING = (consumers, totals, windows, sessions, monitoring, learning, end_to
 
 
 def named_queries() -> dict[str, Query]:
-    """The public functions of ``(spark, data_dir)``, by name."""
+    """The queries over plays, songs and messages."""
+    return queries_in(*_STORING, *_ANALYSING, *_STREAMING)
+
+
+def queries_in(*modules: ModuleType) -> dict[str, Query]:
+    """The modules' public functions of ``(spark, data_dir)``, by name."""
     return {
         name: function
-        for module in (*_STORING, *_ANALYSING, *_STREAMING)
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and not name.startswith("_")
