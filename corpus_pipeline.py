@@ -3,6 +3,9 @@
 Toxic documents go, then exact and near copies; the rest is mixed by source and packed.
 Each stage is written to the shared folder, and the next one reads it from there.
 
+Every stage takes null in any column, texts of any length, repeated rows and no rows at all. All but
+the last return the rows that they keep unchanged, with any further columns whatever their names.
+
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py INPUT_FOLDER OUTPUT
 """
 
