@@ -52,7 +52,8 @@ class ExactDeduplicator:
         limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
         reader = self._spark.readStream.schema(self._schema).options(**limit)
         files = reader.parquet(stream_pattern(self._spark, self._source))
-        arrivals = files.select(doc_id(), self._digest(whole_text()).alias("digest"), _locator())
+        digest = self._digest(whole_text()).alias("digest")
+        arrivals = files.select(doc_id(), digest, _locator(files))
         witness = F.min(F.struct("batch_time", "locator"))["locator"].alias("witness")
         timed = arrivals.withColumn("batch_time", F.current_timestamp())
         state = timed.groupBy("digest").agg(*_group_figures(), witness)
@@ -84,7 +85,8 @@ class ExactDeduplicator:
 
     def unique_rows(self) -> DataFrame:
         """Catch up, and return the rows that stay, with all their columns."""
-        rows = self._files().select(F.struct("*").alias("row"), _locator())
+        files = self._files()
+        rows = files.select(F.struct("*").alias("row"), _locator(files))
         dropped = store(self.start().wait().where("NOT kept").select("locator"))
         return attach(rows, Dimension.measured(dropped, "locator"), how="left_anti").select("row.*")
 
@@ -109,9 +111,10 @@ class ExactDeduplicator:
         """Fetch the texts at the locators, opening only the files that they name."""
         located = store(located)
         names = [row.file for row in located.select("locator.file").distinct().collect()]
-        files = self._files().where(F.col("_metadata.file_path").isin(names))
+        files = self._files()
+        named = files.where(files.metadataColumn("_metadata")["file_path"].isin(names))
         wanted = Dimension.measured(located, "locator")
-        return attach(files.select(_locator(), whole_text()), wanted, how="inner")
+        return attach(named.select(_locator(files), whole_text()), wanted, how="inner")
 
     def _files(self) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(self._source)
@@ -125,8 +128,9 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     return ExactDeduplicator(docs.sparkSession, path).unique_rows().toDF(*docs.columns)
 
 
-def _locator() -> Column:
-    place = F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")
+def _locator(files: DataFrame) -> Column:
+    metadata = files.metadataColumn("_metadata")
+    place = metadata["file_path"].alias("file"), metadata["row_index"].alias("row")
     return F.struct(*place).alias("locator")
 
 

@@ -64,7 +64,7 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     any other. One without words or without a positive weight gets no copies. Rows of equal size are
     ordered by a hash of their id, and repeated rows are each drawn. Other columns are ignored.
     """
-    drawn = _draw(store(docs.select(*_sized())), mix)
+    drawn = _draw(store_numbered(docs.select(*_sized()), "number"), mix)
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return drawn.select("doc_id", "size", "source_size", "target", taken, "copies", "source")
 
@@ -89,7 +89,7 @@ def _sized() -> list[Column]:
 
 def _draw(sized: DataFrame, mix: Mix) -> DataFrame:
     rows = attach(sized, Dimension.measured(store(_sources(sized, mix)), "key"))
-    order = ["key", "size", F.xxhash64("doc_id", F.lit(mix.seed)), "doc_id"]
+    order = ["key", "size", F.xxhash64("doc_id", F.lit(mix.seed)), "doc_id", "number"]
     line = running_sum(rows, order, "expected", "reached")
     after, before = "reached + shift", "reached + shift - expected"
     passed = F.expr(f"({after}) DIV {STEPS_PER_COPY} - ({before}) DIV {STEPS_PER_COPY}")

@@ -5,8 +5,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from playmill.llm.exact_dedup import ExactDeduplicator, drop_exact_duplicates
-from tests.llm.support import DOCUMENTS, documents, odd_documents, tally
-from tests.support import frame, plan_of, stopping_before_commit
+from tests.llm.support import documents, odd_documents, tally
+from tests.support import plan_of, stopping_before_commit
 
 DECISION = ("doc_id", "keep_id", "group_size", "kept")
 
@@ -23,7 +23,7 @@ def by_brute_force(rows):
 
 
 def add_file(spark, folder, rows):
-    frame(spark, rows, DOCUMENTS).coalesce(1).write.parquet(folder, mode="append")
+    documents(spark, rows, partitions=1).write.parquet(folder, mode="append")
 
 
 def test_different_texts_with_one_digest_stay_apart(spark, tmp_path, as_if_large):

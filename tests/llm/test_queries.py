@@ -9,25 +9,11 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from playmill.llm import queries, queries_sql
 from playmill.llm.frames import store
+from playmill.queries import queries_in
 from tests.llm.support import documents, odd_documents, run_sql, tally
 from tests.support import assert_same_rows, sample_folder, side_by_side
 
-QUERIES = {
-    query.__name__: query
-    for query in (
-        queries.embedding_near_dedup,
-        queries.exact_dedup,
-        queries.language_model_scores,
-        queries.best_fit_packing,
-        queries.substring_dedup,
-        queries.toxicity_scores,
-        queries.licence_scan,
-        queries.minhash_near_dedup,
-        queries.source_mix,
-        queries.url_verdicts,
-        corpus_pipeline.run,
-    )
-}
+QUERIES = queries_in(queries) | {"pipeline": corpus_pipeline.run}
 STATEMENTS = {
     "exact_dedup": (queries_sql.EXACT_DEDUP, "documents"),
     "language_model_scores": (queries_sql.BASE_SCORES, "documents"),
