@@ -60,6 +60,11 @@ def joined_values(column: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray
     return np.frombuffer(pc.binary_join(whole, b"")[0].as_buffer(), dtype)
 
 
+def matrix_of(lists: pa.ListArray) -> np.ndarray:
+    """A non-empty column of equally long lists, in its own type of number."""
+    return lists.flatten().to_numpy().reshape(len(lists), -1)
+
+
 def as_binary(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
     """Runs of numbers with the given ``lengths`` as the values of a binary column."""
     offsets = np.r_[0, np.cumsum(lengths)].astype(np.int64) * values.itemsize

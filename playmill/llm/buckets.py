@@ -3,23 +3,25 @@
 An item is a ``node`` with one of its ``keys`` for each table. The pairs of a bucket never become
 rows: its members are cut into blocks of bounded size, and two blocks meet in a *tile*, which is
 the unit of work. A pair that shares several buckets belongs to the first of those tables only.
-Tiles are first screened by the keys alone, so the items' bulky contents travel only to the tiles
-in which they have a likely partner.
+
+Items of one ``group`` are known to belong together and are not compared. Blocks of a bucket's
+largest group do not meet each other, so a group of any size costs linear work. Tiles are first
+screened by sketches, so bulky contents travel only to the tiles where they have a likely partner.
 """
 
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playmill.llm.batches import Batches, changes, starts_of, whole_groups
+from playmill.llm.batches import Batches, changes, matrix_of, starts_of, whole_groups
 from playmill.llm.frames import join_groups, store
 
-# From the bitwise differences of pairs' keys, one row per pair: which pairs deserve a comparison.
-Likely = Callable[[np.ndarray], np.ndarray]
+# Makes for a batch the test that tells which pairs of its row numbers deserve a comparison.
+Screen = Callable[[pa.RecordBatch], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
 TILE = ("bucket", "low_block", "high_block")
 _LOW_SIDE, _BOTH_SIDES = -1, 0
@@ -33,35 +35,53 @@ def shared_buckets(items: DataFrame, *scope: str) -> DataFrame:
     entries = items.select("node", *scope, F.posexplode("keys").alias("table", "key"))
     members = entries.select(F.xxhash64(*scope, "table", "key").alias("bucket"), "table", "node")
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("leader"))
-    return join_groups(members, store(sizes.where("size > 1")), "bucket", "size", "node")
+    return store(join_groups(members, store(sizes.where("size > 1")), "bucket", "size", "node"))
 
 
 def screened_tiles(
-    members: DataFrame, items: DataFrame, block: Column, partners: Column, likely: Likely
+    members: DataFrame, items: DataFrame, block_load: int, screen: Screen
 ) -> DataFrame:
-    """The members with their keys, once for every tile in which they have a likely partner.
+    """The ``items`` (node, keys, group, load), once for each tile where they have a likely partner.
 
-    A member lies in ``block`` of its bucket, and meets the blocks below ``partners``.
+    The loads in a block add up to about ``block_load``. A bucket's strays, those outside its
+    largest group, fill its first blocks and meet all blocks.
     """
-    met = members.join(items.select("node", "keys"), "node").withColumn("block", block)
-    met = met.withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
+    members = members.select("bucket", "table", "node")
+    members = store(members.join(items.select("node", "group", "load"), "node"))
+    groups = members.groupBy("bucket", "group").agg(
+        F.sum("load").alias("load"), F.count("*").alias("size")
+    )
+    divided = groups.groupBy("bucket").agg(
+        F.sum("size").alias("size"),
+        F.max_by("group", "load").alias("main_group"),
+        F.ceil(F.max("load") / block_load).alias("main_blocks"),
+        F.ceil((F.sum("load") - F.max("load")) / block_load).alias("stray_blocks"),
+    )
+    strays, main = F.col("stray_blocks"), F.col("main_blocks")
+    members = join_groups(members, store(divided.where(strays > 0)), "bucket", "size", "node")
+
+    is_stray, lot = F.col("group") != F.col("main_group"), F.xxhash64("node")
+    block = F.when(is_stray, F.pmod(lot, strays)).otherwise(strays + F.pmod(lot, main))
+    partners = F.when(is_stray, strays + main).otherwise(strays)
+    dealt = members.select("bucket", "table", "node", block.alias("block"), partners.alias("met"))
+    partner = F.explode(F.sequence(F.lit(0), F.col("met") - 1))
+    met = dealt.join(items, "node").withColumn("partner", partner)
     tiles = met.select(
         "bucket",
         F.least("block", "partner").alias("low_block"),
         F.greatest("block", "partner").alias("high_block"),
         F.signum(F.col("block") - F.col("partner")).cast("int").alias("side"),
         "table",
-        "node",
-        "keys",
+        *items.columns,
     )
 
-    def screen(batch: pa.RecordBatch) -> pa.RecordBatch:
+    def keep_likely(batch: pa.RecordBatch) -> pa.RecordBatch:
         has_partner = np.zeros(batch.num_rows, dtype=bool)
-        for left, right in candidates(batch, likely):
+        for left, right in candidates(batch, screen):
             has_partner[left] = has_partner[right] = True
         return batch.filter(has_partner)
 
-    return over_tiles(tiles, screen, tiles.schema)
+    return over_tiles(tiles, keep_likely, tiles.schema)
 
 
 def over_tiles(
@@ -75,16 +95,16 @@ def over_tiles(
     return tiles.repartition(*TILE).sortWithinPartitions(*TILE, "side").mapInArrow(run, schema)
 
 
-def candidates(batch: pa.RecordBatch, likely: Likely) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def candidates(batch: pa.RecordBatch, screen: Screen) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The row numbers of the likely pairs in a batch of tiles, at most a batchful at a time."""
-    keys = batch["keys"].flatten().to_numpy().reshape(batch.num_rows, -1)
-    table = batch["table"].to_numpy()
+    keys, is_likely = matrix_of(batch["keys"]), screen(batch)
+    table, group = batch["table"].to_numpy(), batch["group"].to_numpy()
     for left, right in _meetings(batch):
-        differences = keys[left] ^ keys[right]
-        shared = differences == 0
-        first = np.where(shared.any(axis=1), shared.argmax(axis=1), -1)
-        own = np.flatnonzero((first == table[left]) & (first == table[right]))
-        own = own[likely(differences[own])]
+        is_open = (group[left] != group[right]) & (table[left] == table[right])
+        left, right = left[is_open], right[is_open]
+        shared = keys[left] == keys[right]
+        own = np.flatnonzero((shared.argmax(axis=1) == table[left]) & shared.any(axis=1))
+        own = own[is_likely(left[own], right[own])]
         yield left[own], right[own]
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from playmill.functions.kernels.arrays import to_lists
 from playmill.llm.batches import Batches
-from playmill.llm.buckets import Likely, candidates, over_tiles, screened_tiles, shared_buckets
+from playmill.llm.buckets import Screen, candidates, over_tiles, screened_tiles, shared_buckets
 from playmill.llm.components import UnionFind, label_components
 from playmill.llm.frames import join_groups, sha256, store, store_numbered
 from playmill.llm.quantisation import fit_quantiser
@@ -76,7 +76,8 @@ def link_embeddings(
     neighbours = found.groupBy("node").agg(F.sum("neighbours").alias("neighbours"))
     counted = classes.drop("scope", "embedding").join(neighbours, "node", "left")
     labelled = store(label_components(counted, found))
-    linked = join_groups(linkable.select("vec_id", "digest"), labelled, "digest", "copies", "vec_id")
+    named = linkable.select("vec_id", "digest")
+    linked = join_groups(named, labelled, "digest", "copies", "vec_id")
     n_links = F.coalesce("neighbours", F.lit(0)) + F.col("copies") - 1
     alone = rows.where(F.isnull("digest")).select("vec_id", F.lit(0), "vec_id")
     result = linked.select("vec_id", n_links.alias("n_links"), "component_id").union(alone)
@@ -106,15 +107,15 @@ def _links(classes: DataFrame, cosine: float, index: IndexSettings) -> DataFrame
 
     items = classes.select("node", "scope", "embedding")
     items = store(items.mapInArrow(encode, "node bigint, scope binary, keys array<bigint>"))
-    blocks = F.ceil(F.col("size") / index.block_rows)
-    block, near = F.pmod(F.xxhash64("node"), blocks), quantiser.within_radius
-    tiles = screened_tiles(shared_buckets(items, "scope"), items, block, blocks, near)
+    members, near = shared_buckets(items, "scope"), quantiser.screen
+    items = items.select("node", "keys", F.col("node").alias("group"), F.lit(1).alias("load"))
+    tiles = screened_tiles(members, items, index.block_rows, near)
     tiles = tiles.join(classes.select("node", "copies", "scope", "embedding"), "node")
     rerank = partial(_rerank, near=near, cosine=cosine, width=width)
     return over_tiles(tiles, rerank, "node bigint, root bigint, neighbours bigint")
 
 
-def _rerank(batch: pa.RecordBatch, near: Likely, cosine: float, width: int) -> pa.RecordBatch:
+def _rerank(batch: pa.RecordBatch, near: Screen, cosine: float, width: int) -> pa.RecordBatch:
     vectors, copies = _padded(batch["embedding"], width), batch["copies"].to_numpy()
     lengths = np.linalg.norm(vectors, axis=1)
     scope = batch["scope"].dictionary_encode().indices.to_numpy()

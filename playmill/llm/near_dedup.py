@@ -5,7 +5,7 @@ settles a group of near copies of any size with linear work. Where a bucket stil
 components, all members outside its largest are compared with all others, so no link is lost.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -17,14 +17,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmill.functions.kernels.arrays import to_lists
-from playmill.llm.batches import Batches, as_lists, slices
+from playmill.llm.batches import Batches, as_lists, matrix_of, slices
 from playmill.llm.buckets import candidates, over_tiles, screened_tiles, shared_buckets
 from playmill.llm.components import UnionFind, label_components, roots, with_root
 from playmill.llm.frames import doc_id, join_groups, sha256, store, store_numbered, whole_text
-from playmill.llm.superminhash import band_keys, shingle_sets, signatures
+from playmill.llm.superminhash import band_keys, parity_bitmaps, shingle_sets, signatures
 from playmill.operators.lookup import Dimension, attach
 
 BAND_SLOTS = 6
+BITMAP_WORDS = 16
 # The text that a task turns into shingles at once.
 SLICE_BYTES = 2**19
 # Signatures may differ in so many standard deviations more slots than expected at the threshold.
@@ -61,11 +62,20 @@ class Likeness:
         """The similarity in whole numbers, so that a tie at the threshold is decided exactly."""
         return Fraction(self.similarity).limit_denominator().as_integer_ratio()
 
-    def likely(self, differences: np.ndarray) -> np.ndarray:
-        """Whether whole signatures agree well enough for the texts to be alike."""
+    def screen(self, batch: pa.RecordBatch) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+        """Rule out pairs by their bitmaps, which long texts saturate, and by whole signatures."""
+        keys, sizes, ratio = matrix_of(batch["keys"]), batch["n_shingles"].to_numpy(), self.ratio
+        bitmaps = matrix_of(batch["bitmap"]).view(np.uint64)
         expected = self.slots * (1 - self.similarity)
         allowed = expected + SCREEN_DEVIATIONS * sqrt(expected * self.similarity)
-        return np.count_nonzero(differences.view(np.uint8), axis=1) <= allowed
+
+        def is_likely(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+            apart = np.bitwise_count(bitmaps[left] ^ bitmaps[right]).sum(axis=1, dtype=int)
+            most_in_common = (sizes[left] + sizes[right] - apart) // 2
+            slots = np.count_nonzero((keys[left] ^ keys[right]).view(np.uint8), axis=1)
+            return _is_alike(most_in_common, sizes[left], sizes[right], ratio) & (slots <= allowed)
+
+        return is_likely
 
 
 def near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -126,25 +136,26 @@ def _grouped(docs: DataFrame, likeness: Likeness) -> tuple[DataFrame, DataFrame]
         "node",
     )
 
-    members = store(shared_buckets(classes.where("n_shingles > 0")))
+    members = shared_buckets(classes.where("n_shingles > 0"))
     sets = _shingle_table(rows, classes.join(members, "node", "left_semi"), likeness)
-    settled = roots(_links_to_leaders(members, sets, likeness))
+    settled = roots(_links_to_leaders(members, sets.drop("bitmap"), likeness))
     links = settled.union(_remaining_links(members, settled, classes, sets, likeness))
     return signed, store(label_components(classes.drop("keys"), links))
 
 
 def _shingle_table(rows: DataFrame, wanted: DataFrame, likeness: Likeness) -> DataFrame:
-    """The ``shingles`` of the wanted classes; most texts share no bucket and need none."""
+    """The ``shingles`` and ``bitmap`` of the wanted classes; most texts share no bucket."""
 
     def shingle(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", SLICE_BYTES):
             shingles, sizes = shingle_sets(batch["text"], likeness.words)
             lists = as_lists(shingles.view(np.int64), sizes)
-            yield pa.record_batch({"node": batch["node"], "shingles": lists})
+            bitmaps = to_lists(parity_bitmaps(shingles, sizes, BITMAP_WORDS).view(np.int64))
+            yield pa.record_batch({"node": batch["node"], "shingles": lists, "bitmap": bitmaps})
 
     wanted = Dimension.measured(store(wanted.select("digest", "node")), "digest")
     texts = attach(rows, wanted, how="inner").select("node", "text").dropDuplicates(["node"])
-    return store(texts.mapInArrow(shingle, "node bigint, shingles array<bigint>"))
+    return store(texts.mapInArrow(shingle, "node long, shingles array<long>, bitmap array<long>"))
 
 
 def _links_to_leaders(members: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
@@ -159,26 +170,13 @@ def _links_to_leaders(members: DataFrame, sets: DataFrame, likeness: Likeness) -
 def _remaining_links(
     members: DataFrame, settled: DataFrame, classes: DataFrame, sets: DataFrame, likeness: Likeness
 ) -> DataFrame:
-    """Compare the strays of each bucket, those outside its largest component, with all members."""
-    loads = classes.select("node", (F.col("n_shingles") + ROW_SHINGLES).alias("load"))
-    members = members.where("size > 2").select("bucket", "table", "node").join(loads, "node")
-    members = store(with_root(members, settled))
-    parts = members.groupBy("bucket", "root").agg(
-        F.sum("load").alias("load"), F.count("*").alias("size")
-    )
-    divided = parts.groupBy("bucket").agg(
-        F.sum("size").alias("size"),
-        F.max_by("root", "load").alias("main_root"),
-        F.ceil(F.max("load") / likeness.block_shingles).alias("main_blocks"),
-        F.ceil((F.sum("load") - F.max("load")) / likeness.block_shingles).alias("stray_blocks"),
-    )
-    strays, main = F.col("stray_blocks"), F.col("main_blocks")
-    members = join_groups(members, store(divided.where(strays > 0)), "bucket", "size", "node")
-
-    is_stray, lot = F.col("root") != F.col("main_root"), F.xxhash64("node")
-    block = F.when(is_stray, F.pmod(lot, strays)).otherwise(strays + F.pmod(lot, main))
-    partners = F.when(is_stray, strays + main).otherwise(strays)
-    tiles = screened_tiles(members, classes, block, partners, likeness.likely).join(sets, "node")
+    """The links between components that share a bucket; a bucket of two is settled already."""
+    items = classes.select("node", "n_shingles", "keys").join(sets.drop("shingles"), "node")
+    items = with_root(items, settled).withColumnRenamed("root", "group")
+    items = store(items.withColumn("load", F.col("n_shingles") + ROW_SHINGLES))
+    members = members.where("size > 2")
+    tiles = screened_tiles(members, items, likeness.block_shingles, likeness.screen)
+    tiles = tiles.join(sets.drop("bitmap"), "node")
     return over_tiles(tiles, partial(_verify, likeness=likeness), "node bigint, root bigint")
 
 
@@ -190,7 +188,7 @@ def _verify(batch: pa.RecordBatch, likeness: Likeness) -> pa.RecordBatch:
         return _is_alike(common, len(one), len(other), ratio)
 
     groups = UnionFind(batch.num_rows)
-    for pairs in candidates(batch, likeness.likely):
+    for pairs in candidates(batch, likeness.screen):
         left, right = groups.apart(*pairs)
         linked = np.fromiter(map(alike, shingles[left], shingles[right]), bool, len(left))
         groups.unite(left[linked], right[linked])

@@ -1,11 +1,14 @@
 """Binary codes for directions by iterative quantisation (Gong and Lazebnik, 2011)."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from math import acos, ceil, log, pi, sqrt
 
 import numpy as np
+import pyarrow as pa
 
 from playmill.functions.kernels.cones import unit
+from playmill.llm.batches import matrix_of
 
 # The most principal directions that one rotation turns into bits.
 ROTATION_BITS = 128
@@ -31,9 +34,10 @@ class Quantiser:
         bits = (unit(vectors) - self.centre) @ self.planes > 0
         return bits.reshape(len(vectors), -1, self.key_bits) @ (1 << np.arange(self.key_bits))
 
-    def within_radius(self, differences: np.ndarray) -> np.ndarray:
-        """Whether the Hamming distance of whole codes allows the vectors to be near."""
-        return np.bitwise_count(differences).sum(axis=1) <= self.radius
+    def screen(self, batch: pa.RecordBatch) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+        """Pass the pairs whose whole codes lie within the Hamming radius."""
+        keys = matrix_of(batch["keys"])
+        return lambda one, other: np.bitwise_count(keys[one] ^ keys[other]).sum(1) <= self.radius
 
 
 def fit_quantiser(

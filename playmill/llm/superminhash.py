@@ -69,3 +69,14 @@ def band_keys(signature: np.ndarray, band_slots: int) -> np.ndarray:
     """Pack the lowest byte of each of a band's slots into one key."""
     low_bytes = signature.astype(np.uint8).reshape(len(signature), -1, band_slots)
     return low_bytes @ (1 << 8 * np.arange(band_slots))
+
+
+def parity_bitmaps(elements: np.ndarray, sizes: np.ndarray, words: int) -> np.ndarray:
+    """Per set, so many 64-bit ``words`` in which each element has flipped one bit.
+
+    Common elements cancel out, so two sets differ in at least as many elements as bits.
+    """
+    bitmaps = np.zeros((len(sizes), words), dtype=np.uint64)
+    word, bit = np.divmod(elements % np.uint64(64 * words), np.uint64(64))
+    np.bitwise_xor.at(bitmaps.reshape(-1), owners_of(sizes) * words + word.astype(int), 1 << bit)
+    return bitmaps
