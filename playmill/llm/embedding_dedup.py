@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from math import sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,8 @@ from playmill.llm.quantisation import fit_quantiser
 
 # The vectors that are multiplied with the planes at once.
 CODING_ROWS = 1000
+# Keeps the rim of a ball clear of where rounding could decide a link.
+ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -108,11 +111,37 @@ def _links(classes: DataFrame, cosine: float, index: IndexSettings) -> DataFrame
     items = classes.select("node", "scope", "embedding")
     items = store(items.mapInArrow(encode, "node bigint, scope binary, keys array<bigint>"))
     members, near = shared_buckets(items, "scope"), quantiser.screen
-    items = items.select("node", "keys", F.col("node").alias("group"), F.lit(1).alias("load"))
+    balls = _balls(members.where(F.col("size") > index.block_rows), classes, cosine)
+    items = items.join(balls, "node", "left").select(
+        "node", "keys", F.coalesce("root", "node").alias("group"), F.lit(1).alias("load")
+    )
     tiles = screened_tiles(members, items, index.block_rows, near)
     tiles = tiles.join(classes.select("node", "copies", "scope", "embedding"), "node")
     rerank = partial(_rerank, near=near, cosine=cosine, width=width)
-    return over_tiles(tiles, rerank, "node bigint, root bigint, neighbours bigint")
+    return over_tiles(tiles, rerank, "node bigint, root bigint, neighbours bigint").union(balls)
+
+
+def _balls(members: DataFrame, classes: DataFrame, cosine: float) -> DataFrame:
+    """Gather the members of crowded buckets around leaders, within half the angle of a link.
+
+    All vectors of such a ball link with each other, so their links are counted and not tested.
+    """
+    pairs = store(members.select("node", "leader").distinct())
+    vectors = classes.select("node", "copies", "scope", F.col("embedding").cast("array<double>"))
+    leaders = vectors.drop("copies").toDF("leader", "leader_scope", "centre")
+    leaders = leaders.join(pairs.groupBy("leader").count(), "leader")
+    met = join_groups(pairs.join(vectors, "node"), leaders, "leader", "count", "node")
+    lengths = F.sqrt(_dot("embedding", "embedding") * _dot("centre", "centre"))
+    is_close = _dot("embedding", "centre") > (sqrt((1 + cosine) / 2) + ROUNDING) * lengths
+    close = met.where(is_close & (F.col("scope") == F.col("leader_scope")))
+    inside = store(close.groupBy("node", "copies").agg(F.min("leader").alias("root")))
+    sizes = inside.groupBy("root").agg(F.count("*").alias("size"), F.sum("copies").alias("rows"))
+    counted = join_groups(inside, sizes, "root", "size", "node")
+    return store(counted.selectExpr("node", "root", "rows - copies AS neighbours"))
+
+
+def _dot(one: str, other: str) -> Column:
+    return F.aggregate(F.zip_with(one, other, lambda x, y: x * y), F.lit(0.0), lambda x, y: x + y)
 
 
 def _rerank(batch: pa.RecordBatch, near: Screen, cosine: float, width: int) -> pa.RecordBatch:

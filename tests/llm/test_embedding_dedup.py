@@ -28,10 +28,11 @@ def true_links(vectors, labels):
     return np.argwhere(np.triu(linked, 1))
 
 
-def test_a_dense_cluster_shared_among_tiles_gets_its_exact_links(spark, as_if_large):
+@pytest.mark.parametrize("tightness", [0.97, 0.992])
+def test_a_dense_cluster_shared_among_tiles_gets_its_exact_links(spark, as_if_large, tightness):
     random = np.random.default_rng(1)
     spread = unit(random.normal(size=(200, 32)))
-    cluster = at_cosine(np.tile(spread[0], (150, 1)), 0.97, random)
+    cluster = at_cosine(np.tile(spread[0], (150, 1)), tightness, random)
     vectors = np.vstack([spread, cluster, cluster[:20], at_cosine(spread[1:40], 0.925, random)])
     labels = (np.arange(len(vectors)) % 5 == 0).astype(int)
     rows = list(zip(range(len(vectors)), vectors.tolist(), labels.tolist()))
