@@ -71,6 +71,14 @@ def find_axes(vectors: np.ndarray, count: int) -> np.ndarray:
     return axes
 
 
+def in_neighbourly_order(axes: np.ndarray) -> np.ndarray:
+    """The axes sorted by halving them along their widest coordinate, again and again."""
+    if len(axes) < 2:
+        return axes
+    halves = np.array_split(axes[np.argsort(axes[:, axes.var(axis=0).argmax()])], 2)
+    return np.vstack([in_neighbourly_order(half) for half in halves])
+
+
 def nearest_axis(vectors: np.ndarray, axes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each vector's nearest axis, and its cosine with that."""
     directions, columns = unit(vectors), axes.astype(np.float32).T

@@ -18,7 +18,14 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from playmill.functions.columns import integer_at
 from playmill.functions.kernels.arrays import to_matrix
-from playmill.functions.kernels.cones import BAND_RATIO, EXACT, Cones, find_axes, nearest_axis
+from playmill.functions.kernels.cones import (
+    BAND_RATIO,
+    EXACT,
+    Cones,
+    find_axes,
+    in_neighbourly_order,
+    nearest_axis,
+)
 from playmill.functions.kernels.products import TargetBlock
 from playmill.functions.lists import ranked_list
 from playmill.functions.measures import dot
@@ -108,6 +115,7 @@ class MatchIndex:
 
         sample = to_matrix(first.select(FEATURES).toArrow()[FEATURES])
         axes = find_axes(sample, AXES_PER_BLOCK * ceil(self._targets.max_rows / self._block_rows))
+        axes = in_neighbourly_order(axes)
 
         @F.arrow_udf("struct<axis bigint, cosine double>")
         def bearing(vectors: pa.Array) -> pa.Array:
