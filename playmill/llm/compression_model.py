@@ -13,22 +13,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 
-from playmill.llm.batches import changes, owners_of, starts_of
-from playmill.llm.words import Words, split_words
+from playmill.llm.batches import owners_of, starts_of
+from playmill.llm.words import WordMemory, Words, split_words
 
 GAIN_THRESHOLDS = np.arange(1, 10)
-# The most windows in a dictionary, and of those in the ordinary one that resemble toxic ones.
-DICTIONARY_WINDOWS = 8000
-LOOKALIKE_WINDOWS = 4000
-# Each toxic text adds this many of its most telling windows to the toxic dictionary.
-WINDOWS_PER_TEXT = 3
-# A window is telling if, by so many standard deviations, toxic texts have it more than their share.
-CONFIDENCE = 2.0
-# It must also be so many times as likely in a toxic text as in an ordinary one.
-TELLING_ODDS = 10
-STEM_BYTES = (4, 5, 6, 7)
+FEATURES = 1 + 3 * len(GAIN_THRESHOLDS)
 TYPICAL_WINDOWS = 1000
-CALIBRATION_FOLDS = 3
 RIDGE = 0.3
 NEWTON_STEPS = 25
 
@@ -68,8 +58,7 @@ class Dictionaries:
 
     def gains(self, windows: pa.Array) -> np.ndarray:
         """The bytes by which the toxic dictionary beats the ordinary one on each window."""
-        listed = windows.to_numpy(zero_copy_only=False)
-        return _compressed_sizes(listed, self.ordinary) - _compressed_sizes(listed, self.toxic)
+        return compressed_sizes(windows, self.ordinary) - compressed_sizes(windows, self.toxic)
 
 
 @dataclass(frozen=True)
@@ -79,111 +68,32 @@ class ToxicityModel:
     dictionaries: Dictionaries
     weights: np.ndarray
 
-    def chances(self, windows: Words, gains: np.ndarray) -> np.ndarray:
-        """The chance that each text is toxic, given the ``gains`` of the windows' vocabulary."""
-        return _logistic(_features(windows, gains) @ self.weights)
+    def chances(self, texts: pa.Array, memory: WordMemory) -> np.ndarray:
+        """The chance that each text is toxic."""
+        return _logistic((features_of(texts, self.dictionaries, memory) * self.weights).sum(axis=1))
 
 
-def fit_model(texts: pa.Array, toxic: np.ndarray, stands_for: np.ndarray) -> ToxicityModel:
-    """Learn from distinct texts, each of which ``stands_for`` so many labelled ones.
+def content_of(windows: Iterable[str]) -> bytes:
+    """A dictionary that holds these windows."""
+    return b"".join(_BORDER + window.encode() + _BORDER for window in windows)
 
-    The weights are calibrated on gains from dictionaries that have not seen the text.
-    """
-    windows = windows_of(texts)
-    vocabulary = windows.vocabulary
-    trainer = _DictionaryTrainer(windows, toxic)
-    fold = np.arange(len(toxic)) % CALIBRATION_FOLDS
-    features = _features(windows, np.zeros(len(vocabulary), dtype=np.int64))
-    for unseen in (fold == number for number in range(CALIBRATION_FOLDS)):
-        used = windows.codes[np.repeat(unseen, windows.counts)]
-        needed = np.bincount(used, minlength=len(vocabulary)) > 0
-        gains = np.zeros(len(vocabulary), dtype=np.int64)
-        gains[needed] = trainer.train(~unseen).gains(vocabulary.filter(needed))
-        features[unseen] = _features(windows, gains)[unseen]
-    weights = _fit_logistic(features, toxic, stands_for)
-    return ToxicityModel(trainer.train(np.ones_like(toxic)), weights)
-
-
-class _DictionaryTrainer:
-    """Chooses the dictionaries' contents from the windows of labelled texts.
-
-    Zstandard's own trainer picks what is frequent, which is the same in both kinds of text. The
-    toxic dictionary takes what sets each toxic text apart instead. The ordinary one takes the most
-    frequent ordinary windows, and those that the toxic dictionary would compress too well.
-    """
 
-    def __init__(self, windows: Words, toxic: np.ndarray):
-        self._toxic, self._listed = toxic, windows.vocabulary.to_numpy(zero_copy_only=False)
-        self._text, self._window = _distinct_pairs(owners_of(windows.counts), windows.codes)
-        # A rare form of a word is as telling as the stem that it shares with other forms.
-        stems = (pc.binary_slice(windows.vocabulary, 0, length) for length in STEM_BYTES)
-        forms = (np.asarray(f.dictionary_encode().indices) for f in (windows.vocabulary, *stems))
-        self._forms = [(form, *_distinct_pairs(self._text, form[self._window])) for form in forms]
-
-    def train(self, seen: np.ndarray) -> Dictionaries:
-        """The dictionaries of the ``seen`` texts."""
-        purity = np.max([self._purity(seen, *form) for form in self._forms], axis=0)
-        offered = (seen & self._toxic)[self._text] & (purity > 0)[self._window]
-        text, window = self._text[offered], self._window[offered]
-        best_first = np.lexsort((-purity[window], text))
-        place = np.arange(len(text)) - np.searchsorted(text, text)
-        chosen = np.unique(window[best_first][place < WINDOWS_PER_TEXT])
-        toxic = _content(self._listed[_highest(chosen, purity[chosen], DICTIONARY_WINDOWS)])
-
-        texts = np.bincount(self._window[(seen & ~self._toxic)[self._text]], minlength=len(purity))
-        texts[chosen] = 0
-        ordinary = np.flatnonzero(texts)
-        listed, texts = self._listed[ordinary], texts[ordinary]
-        savings = np.fromiter(map(len, listed), int) - _compressed_sizes(listed, toxic)
-        lookalikes = _highest(listed, savings + np.log(texts), LOOKALIKE_WINDOWS)
-        frequent = _highest(listed, texts, DICTIONARY_WINDOWS - LOOKALIKE_WINDOWS)
-        return Dictionaries(toxic, _content([*frequent, *lookalikes]))
-
-    def _purity(
-        self, seen: np.ndarray, form_of: np.ndarray, text: np.ndarray, form: np.ndarray
-    ) -> np.ndarray:
-        """Per window, the least share of toxic texts among those with its form, if telling."""
-        in_all, in_toxic = (
-            np.bincount(form[among[text]], minlength=len(form_of))
-            for among in (seen, seen & self._toxic)
-        )
-        purity, share = _lower_bound(in_toxic, in_all), in_toxic.sum() / max(in_all.sum(), 1)
-        is_likelier = in_toxic * (1 - share) > TELLING_ODDS * share * (in_all - in_toxic)
-        return np.where((purity > share) & is_likelier & (in_toxic > 1), purity, 0)[form_of]
-
-
-def _distinct_pairs(text: np.ndarray, window: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.sort(text.astype(np.int64) << 32 | window)
-    pairs = pairs[changes(pairs)]
-    return (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
-
-
-def _highest(items: np.ndarray, merit: np.ndarray, count: int) -> np.ndarray:
-    """The best items, with the very best last, where a dictionary's matches are cheapest."""
-    return items[np.argsort(merit, kind="stable")[-count:]]
-
-
-def _lower_bound(hits: np.ndarray, trials: np.ndarray) -> np.ndarray:
-    """The lower end of Wilson's interval for a share."""
-    spread = np.sqrt(hits * (trials - hits) / np.maximum(trials, 1) + CONFIDENCE**2 / 4)
-    return (hits + CONFIDENCE**2 / 2 - CONFIDENCE * spread) / (trials + CONFIDENCE**2)
-
-
-def _content(windows: Iterable[bytes]) -> bytes:
-    return b"".join(_BORDER + window + _BORDER for window in windows)
-
-
-def _compressed_sizes(windows: np.ndarray, content: bytes) -> np.ndarray:
+def compressed_sizes(windows: pa.Array, content: bytes) -> np.ndarray:
+    """The size of each window when it alone is compressed with this dictionary."""
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     settings = zstandard.ZstdCompressionParameters(**_MATCH_FINDER)
     compress = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings).compress
-    tail = _BORDER + _PADDING
-    return np.array([len(compress(_BORDER + window + tail)) for window in windows], dtype=np.int64)
+    listed, tail = windows.cast(pa.binary()).to_numpy(zero_copy_only=False), _BORDER + _PADDING
+    return np.array([len(compress(_BORDER + window + tail)) for window in listed], dtype=np.int64)
+
 
+def features_of(batch: pa.Array, dictionaries: Dictionaries, memory: WordMemory) -> np.ndarray:
+    """Per text: 1, and for each threshold three measures of how often windows gain that much.
 
-def _features(windows: Words, gains: np.ndarray) -> np.ndarray:
-    """Per text: 1, and for each threshold three measures of how often windows reach it."""
-    gain = gains[windows.codes]
+    ``memory`` holds the gains that these dictionaries have given so far.
+    """
+    windows = windows_of(batch)
+    gain = memory.recall(windows.vocabulary, dictionaries.gains).to_numpy()[windows.codes]
     notable = gain >= GAIN_THRESHOLDS[0]
     owner, gain, texts = owners_of(windows.counts)[notable], gain[notable], len(windows.counts)
     hits = np.array([np.bincount(owner[gain >= bar], minlength=texts) for bar in GAIN_THRESHOLDS]).T
@@ -193,11 +103,7 @@ def _features(windows: Words, gains: np.ndarray) -> np.ndarray:
     return np.column_stack([np.ones(texts), *measures])
 
 
-def _logistic(odds: np.ndarray) -> np.ndarray:
-    return (1 + np.tanh(odds / 2)) / 2
-
-
-def _fit_logistic(features: np.ndarray, toxic: np.ndarray, stands_for: np.ndarray) -> np.ndarray:
+def fit_weights(features: np.ndarray, toxic: np.ndarray, stands_for: np.ndarray) -> np.ndarray:
     """Ridge logistic regression in which no hit may count in favour of a text.
 
     One ordinary text without words is added, so that there is a fit even without labels.
@@ -215,3 +121,7 @@ def _fit_logistic(features: np.ndarray, toxic: np.ndarray, stands_for: np.ndarra
         if weights[1:].min() >= 0:
             return weights
         features[:, 1 + weights[1:].argmin()] = 0
+
+
+def _logistic(odds: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(odds / 2)) / 2

@@ -1,61 +1,65 @@
 """Scoring and filtering documents for toxicity with a pair of compression dictionaries."""
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmill.llm.batches import slices
-from playmill.llm.compression_model import ToxicityModel, fit_model, windows_of
+from playmill.functions.kernels.arrays import to_lists, to_matrix
+from playmill.llm.batches import Batches, slices
+from playmill.llm.compression_model import (
+    FEATURES,
+    Dictionaries,
+    ToxicityModel,
+    features_of,
+    fit_weights,
+)
+from playmill.llm.dictionary_training import train_dictionaries
 from playmill.llm.frames import broadcast_with_code, doc_id, sha256, store, whole_text
 from playmill.llm.words import WordMemory
 from playmill.operators.lookup import Dimension, attach
-from playmill.operators.ordering import top_per_key
+from playmill.operators.ordering import first_rows
 
+CALIBRATION_FOLDS = 3
 # The text that a task scores at once.
-SLICE_BYTES = 8 * 2**20
-
-
-@dataclass(frozen=True)
-class SampleBound:
-    """The most distinct labelled ``texts``, and ``text_bytes``, to learn from for each label."""
-
-    texts: int = 4000
-    text_bytes: int = 32 * 2**20
+SLICE_BYTES = 2 * 2**20
 
 
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound()
+    docs: DataFrame, labels: DataFrame, texts_per_label: int = 4000
 ) -> ToxicityModel:
     """Learn from the rows (doc_id, text) that have ``labels`` (doc_id, toxic).
 
-    The sample is the texts with the lowest digests, so reruns agree. Only texts are inputs of the
-    model. A text counts once, as toxic if any of its labels says so. Null ids and labels are left
-    out. Without toxic examples, the model finds nothing toxic.
+    The sample is, for each label, the ``texts_per_label`` distinct texts with the lowest digests,
+    so reruns agree. Only texts are inputs of the model. Its weights are calibrated on the gains of
+    dictionaries that have not seen the text.
+
+    A text is toxic if any of its labels says so. Null ids and labels are left out. Without toxic
+    examples, the model finds nothing toxic.
     """
     marks = labels.select(doc_id(), F.col("toxic").cast("boolean")).dropna()
     marks = store(marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
     digest = sha256(whole_text()).alias("digest")
-    rows = docs.select(doc_id(), digest, F.octet_length(whole_text()).alias("size"))
-    texts = attach(rows, Dimension.measured(marks, "doc_id"), how="inner").groupBy("digest")
-    texts = store(texts.agg(*(F.max(name).alias(name) for name in ("toxic", "size"))))
+    rows = attach(docs.select(doc_id(), "text"), Dimension.measured(marks, "doc_id"), how="inner")
+    texts = store(rows.groupBy(digest).agg(F.max("toxic").alias("toxic")))
     labelled = dict(texts.groupBy("toxic").count().collect())
 
-    fitting = texts.where(F.col("size") <= bound.text_bytes)
-    chosen = top_per_key(fitting, "toxic", ["digest"], bound.texts, "place")
-    so_far = F.sum("size").over(Window.partitionBy("toxic").orderBy("place"))
-    chosen = chosen.withColumn("so_far", so_far).where(F.col("so_far") <= bound.text_bytes)
+    sides = (texts.where(side) for side in ("toxic", "NOT toxic"))
+    chosen = DataFrame.union(*(first_rows(s, ["digest"], texts_per_label, "number") for s in sides))
     sample = docs.select(digest, whole_text()).join(F.broadcast(chosen), "digest")
-    sample = sample.dropDuplicates(["digest"]).select("toxic", "place", "text").toArrow()
-    sample = sample.sort_by([("toxic", "ascending"), ("place", "ascending")])
+    sample = sample.dropDuplicates(["digest"]).drop("digest")
+    sample = store(sample.withColumn("fold", F.col("number") % CALIBRATION_FOLDS))
+    *without_fold, of_all = train_dictionaries(sample, CALIBRATION_FOLDS + 1)
 
-    toxic = sample["toxic"].to_numpy().astype(bool)
+    unseen = _unseen_features(sample, without_fold).toArrow()
+    unseen = unseen.sort_by([("toxic", "ascending"), ("number", "ascending")])
+    toxic = unseen["toxic"].to_numpy().astype(bool)
     stands_for = np.where(toxic, labelled.get(True, 0), labelled.get(False, 0))
     stands_for = stands_for / np.where(toxic, toxic.sum(), (~toxic).sum())
-    return fit_model(sample["text"].combine_chunks(), toxic, stands_for)
+    weights = fit_weights(to_matrix(unseen["features"], FEATURES), toxic, stands_for)
+    return ToxicityModel(of_all, weights)
 
 
 def toxicity_of(spark: SparkSession, model: ToxicityModel) -> Column:
@@ -67,15 +71,10 @@ def toxicity_of(spark: SparkSession, model: ToxicityModel) -> Column:
     shared = broadcast_with_code(spark, (model, WordMemory(pa.int64())))
 
     @F.arrow_udf("double")
-    def chance(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def chance(texts: pa.Array) -> pa.Array:
         model, memory = shared.value
-        for texts in batches:
-            chances = []
-            for part in slices([pa.record_batch({"text": texts})], "text", SLICE_BYTES):
-                windows = windows_of(part["text"])
-                gains = memory.recall(windows.vocabulary, model.dictionaries.gains)
-                chances.append(model.chances(windows, gains.to_numpy()))
-            yield pa.array(np.concatenate(chances))
+        parts = slices([pa.record_batch({"text": texts})], "text", SLICE_BYTES)
+        return pa.array(np.concatenate([model.chances(part["text"], memory) for part in parts]))
 
     return chance(whole_text())
 
@@ -83,3 +82,15 @@ def toxicity_of(spark: SparkSession, model: ToxicityModel) -> Column:
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """The rows whose :func:`toxicity_of` is below ``threshold``, with all their columns."""
     return docs.where(toxicity_of(docs.sparkSession, model) < threshold)
+
+
+def _unseen_features(sample: DataFrame, without_fold: list[Dictionaries]) -> DataFrame:
+    def measure(batches: Batches) -> Iterator[pa.RecordBatch]:
+        memories = [WordMemory(pa.int64()) for _ in without_fold]
+        for batch in slices(batches, "text", SLICE_BYTES):
+            for fold, (dictionaries, memory) in enumerate(zip(without_fold, memories)):
+                own = batch.filter(batch["fold"].to_numpy() == fold)
+                features = to_lists(features_of(own["text"], dictionaries, memory))
+                yield own.select(["number", "toxic"]).append_column("features", features)
+
+    return sample.mapInArrow(measure, "number int, toxic boolean, features array<double>")

@@ -3,7 +3,7 @@ import random
 import pytest
 
 from playmill.llm.queries import read, toxicity_scores
-from playmill.llm.toxicity import SampleBound, drop_toxic, toxicity_of, train_toxicity
+from playmill.llm.toxicity import drop_toxic, toxicity_of, train_toxicity
 from tests.llm.support import documents, odd_documents, prose, tally
 from tests.support import frame, sample_folder
 
@@ -22,7 +22,7 @@ def model(spark):
     marks = [(i, int(i % 4 == 0)) for i in range(100, 700)]
     rows = [(i, insulting(i) if toxic else prose(i, 10 + i % 150)) for i, toxic in marks]
     labels = frame(spark, [*marks, *marks[:9], (None, 1), (4, None), (1, 0), (999, 1)], LABELS)
-    return train_toxicity(documents(spark, rows + odd_documents()), labels, SampleBound(texts=200))
+    return train_toxicity(documents(spark, rows + odd_documents()), labels, texts_per_label=200)
 
 
 def test_toxic_rows_go_and_odd_ones_stay_with_their_columns(spark, model):
