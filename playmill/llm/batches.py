@@ -21,6 +21,8 @@ def slices(batches: Batches, column: str, max_bytes: int) -> Iterator[pa.RecordB
         part = starts_of(byte_lengths(batch[column]) + 1) // max_bytes
         for start, end in pairwise([*np.flatnonzero(changes(part)), batch.num_rows]):
             yield batch.slice(start, end - start)
+        # Arrow keeps freed memory, and a worker would hold it while others are busy.
+        pa.default_memory_pool().release_unused()
 
 
 def whole_groups(batches: Batches, keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
@@ -72,6 +74,6 @@ def as_binary(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers).cast(pa.binary())
 
 
-def as_lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
-    """Runs of numbers with the given ``lengths`` as a column of lists."""
+def as_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
+    """Runs of values with the given ``lengths`` as a column of lists."""
     return pa.ListArray.from_arrays(np.r_[0, np.cumsum(lengths)], values)

@@ -14,8 +14,12 @@ SLICES_PER_TASK = 4
 # Smaller slices would cost more in copies of the group's row than they save.
 MIN_SLICE_ROWS = 64
 
-# Once a table is written, nothing can need the shuffle files that led to it.
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STORE_SETTINGS = {
+    # Once a table is written, nothing can need the shuffle files that led to it.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Rows hold whole texts, and both the JVM and its Python worker keep a batch outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def doc_id() -> Column:
@@ -43,7 +47,7 @@ def store(frame: DataFrame, path: str | None = None) -> DataFrame:
     """Compute ``frame`` once into a table of the shared folder, where it outlives any executor."""
     spark = frame.sparkSession
     path = path or scratch_path(spark)
-    with default_settings(spark, _RELEASE_SHUFFLES):
+    with default_settings(spark, _STORE_SETTINGS):
         frame.write.parquet(path, compression="zstd")
     return spark.read.schema(frame.schema).parquet(path)
 

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 import xxhash
 
 # The most bytes of words, and of what was computed for them, that a worker remembers.
-MEMORY_BYTES = 48 * 2**20
+MEMORY_BYTES = 32 * 2**20
 
 # The shifts and multipliers of the SplitMix64 finaliser.
 _MIX_STEPS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB))
@@ -43,6 +43,7 @@ class WordMemory:
         self, vocabulary: pa.Array, compute: Callable[[pa.Array], pa.Array | np.ndarray]
     ) -> pa.Array:
         """The value of each of the distinct words, computing only those not remembered."""
+        pa.default_memory_pool().release_unused()
         words = vocabulary.cast(pa.binary())
         asked_as = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         place = np.full(len(words), -1)
