@@ -16,6 +16,7 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,13 +37,15 @@ _BLOCKS = (
     "doc_ids array<bigint>, held_out array<boolean>, lengths array<bigint>, tokens binary, "
     "hashes binary, all_tokens bigint, train_tokens bigint"
 )
-_REQUESTS = "block bigint, shard bigint, ngrams binary, counts binary"
-_ANSWERS = "block bigint, shard bigint, counts binary, seen_in_shard bigint"
+_REQUESTS = "block bigint, shard bigint, ngrams binary, small binary, large binary"
+_ANSWERS = "block bigint, shard bigint, small binary, large binary, seen_in_shard bigint"
 _SCORES = (
     "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
     "base_score double, score double"
 )
 _END_HASH = np.uint64(1)
+# Nearly all counts fit one byte. This value stands for the others, which are listed apart.
+_LARGE = 255
 
 
 @dataclass(frozen=True)
@@ -102,7 +105,9 @@ def _block(batch: pa.RecordBatch) -> pa.RecordBatch:
     lengths = words.counts + 1
     per_doc = {"doc_ids": batch["doc_id"], "held_out": batch["held_out"], "lengths": lengths}
     row = {name: pa.ListArray.from_arrays([0, len(x)], x) for name, x in per_doc.items()}
-    row["tokens"] = [tokens.astype(np.int32).tobytes()]
+    # All first bytes, then all second bytes and so on, compress much better than whole numbers.
+    planes = tokens.astype(np.int32).view(np.uint8).reshape(-1, 4).T
+    row["tokens"] = [zstandard.compress(planes.tobytes(), level=1)]
     row["hashes"] = [np.insert(words.hashes(), END, _END_HASH).tobytes()]
     row["all_tokens"] = [lengths.sum()]
     row["train_tokens"] = [lengths[~batch["held_out"].to_numpy(zero_copy_only=False)].sum()]
@@ -110,8 +115,25 @@ def _block(batch: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _stream(block: pa.RecordBatch | pa.Table) -> TokenStream:
-    tokens, hashes = block["tokens"], block["hashes"]
-    return TokenStream(joined_values(tokens, np.int32), joined_values(hashes, np.uint64))
+    planes = np.frombuffer(zstandard.decompress(block["tokens"][0].as_py()), np.uint8)
+    tokens = planes.reshape(4, -1).T.ravel().view(np.int32)
+    return TokenStream(tokens, joined_values(block["hashes"], np.uint64))
+
+
+def _packed(counts: np.ndarray, sizes: np.ndarray) -> dict[str, pa.Array]:
+    """Non-empty runs of counts, with the given ``sizes``, as two binary columns."""
+    is_large = counts >= _LARGE
+    large_sizes = np.add.reduceat(is_large, starts_of(sizes), dtype=np.int64)
+    return {
+        "small": as_binary(np.minimum(counts, _LARGE).astype(np.uint8), sizes),
+        "large": as_binary(counts[is_large].astype(np.int64), large_sizes),
+    }
+
+
+def _unpacked(rows: pa.Table) -> np.ndarray:
+    counts = joined_values(rows["small"], np.uint8).astype(np.int64)
+    counts[counts == _LARGE] = joined_values(rows["large"], np.int64)
+    return counts
 
 
 def _corpus_counts(blocks: DataFrame, length: int, shards: int) -> DataFrame:
@@ -127,7 +149,7 @@ def _corpus_counts(blocks: DataFrame, length: int, shards: int) -> DataFrame:
                     "block": pa.repeat(block["block"][0], len(shard)),
                     "shard": shard.astype(np.int64),
                     "ngrams": as_binary(ngrams, sizes),
-                    "counts": as_binary(counts, sizes),
+                    **_packed(counts, sizes),
                 }
             )
 
@@ -151,11 +173,16 @@ def _local_counts(block: pa.RecordBatch, length: int) -> tuple[np.ndarray, np.nd
 def _answer(requests: pa.Table) -> pa.Table:
     """Add up a shard's counts. Answers keep the order of the request, and so need no hashes."""
     ngram = np.unique(joined_values(requests["ngrams"], np.uint64), return_inverse=True)[1]
-    totals = np.bincount(ngram, joined_values(requests["counts"], np.int32)).astype(np.int64)
+    totals = np.bincount(ngram, _unpacked(requests)).astype(np.int64)
     sizes = byte_lengths(requests["ngrams"]) // np.dtype(np.uint64).itemsize
-    answers = requests.select(["block", "shard"])
-    answers = answers.append_column("counts", as_binary(totals[ngram], sizes))
-    return answers.append_column("seen_in_shard", pa.repeat(np.count_nonzero(totals), len(sizes)))
+    return pa.table(
+        {
+            "block": requests["block"],
+            "shard": requests["shard"],
+            **_packed(totals[ngram], sizes),
+            "seen_in_shard": np.full(len(sizes), np.count_nonzero(totals)),
+        }
+    )
 
 
 def _score_block(
@@ -163,7 +190,7 @@ def _score_block(
 ) -> pa.Table:
     stream, answers = _stream(block), answers.sort_by("shard")
     counts = [
-        joined_values(answers.filter(pc.equal(answers["length"], length))["counts"], np.int64)
+        _unpacked(answers.filter(pc.equal(answers["length"], length)))
         for length in range(1, settings.order + 1)
     ]
     seen = counts[0][np.unique(stream.hashes, return_inverse=True)[1]]
