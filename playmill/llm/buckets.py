@@ -38,6 +38,15 @@ def shared_buckets(items: DataFrame, *scope: str) -> DataFrame:
     return store(join_groups(members, store(sizes.where("size > 1")), "bucket", "size", "node"))
 
 
+def beside_leaders(members: DataFrame, items: DataFrame, *columns: str) -> DataFrame:
+    """Each distinct (node, leader) with the items' ``columns``, as structs ``own`` and ``lead``."""
+    pairs = store(members.select("node", "leader").distinct())
+    contents = items.select("node", F.struct(*columns).alias("own"))
+    followers = store(pairs.groupBy("leader").count())
+    leaders = followers.join(contents.toDF("leader", "lead"), "leader")
+    return join_groups(pairs.join(contents, "node"), leaders, "leader", "count", "node")
+
+
 def screened_tiles(
     members: DataFrame, items: DataFrame, block_load: int, screen: Screen
 ) -> DataFrame:

@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 
 from playmill.functions.kernels.arrays import to_lists
 from playmill.llm.batches import Batches
-from playmill.llm.buckets import Screen, candidates, over_tiles, screened_tiles, shared_buckets
+from playmill.llm.buckets import (
+    Screen,
+    beside_leaders,
+    candidates,
+    over_tiles,
+    screened_tiles,
+    shared_buckets,
+)
 from playmill.llm.components import UnionFind, label_components
 from playmill.llm.frames import join_groups, sha256, store, store_numbered
 from playmill.llm.quantisation import fit_quantiser
@@ -126,22 +133,20 @@ def _balls(members: DataFrame, classes: DataFrame, cosine: float) -> DataFrame:
 
     All vectors of such a ball link with each other, so their links are counted and not tested.
     """
-    pairs = store(members.select("node", "leader").distinct())
-    vectors = classes.select("node", "copies", "scope", F.col("embedding").cast("array<double>"))
-    leaders = vectors.drop("copies").toDF("leader", "leader_scope", "centre")
-    leaders = leaders.join(pairs.groupBy("leader").count(), "leader")
-    met = join_groups(pairs.join(vectors, "node"), leaders, "leader", "count", "node")
-    lengths = F.sqrt(_dot("embedding", "embedding") * _dot("centre", "centre"))
-    is_close = _dot("embedding", "centre") > (sqrt((1 + cosine) / 2) + ROUNDING) * lengths
-    close = met.where(is_close & (F.col("scope") == F.col("leader_scope")))
-    inside = store(close.groupBy("node", "copies").agg(F.min("leader").alias("root")))
+    met = beside_leaders(members, classes, "copies", "scope", "embedding")
+    own, lead = "own.embedding", "lead.embedding"
+    lengths = F.sqrt(_dot(own, own) * _dot(lead, lead))
+    close = met.where(_dot(own, lead) > (sqrt((1 + cosine) / 2) + ROUNDING) * lengths)
+    close = close.where("own.scope = lead.scope").groupBy("node", "own.copies")
+    inside = store(close.agg(F.min("leader").alias("root")))
     sizes = inside.groupBy("root").agg(F.count("*").alias("size"), F.sum("copies").alias("rows"))
     counted = join_groups(inside, sizes, "root", "size", "node")
     return store(counted.selectExpr("node", "root", "rows - copies AS neighbours"))
 
 
 def _dot(one: str, other: str) -> Column:
-    return F.aggregate(F.zip_with(one, other, lambda x, y: x * y), F.lit(0.0), lambda x, y: x + y)
+    terms = F.zip_with(one, other, lambda x, y: x.cast("double") * y)
+    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
 
 
 def _rerank(batch: pa.RecordBatch, near: Screen, cosine: float, width: int) -> pa.RecordBatch:

@@ -18,7 +18,13 @@ from pyspark.sql import functions as F
 
 from playmill.functions.kernels.arrays import to_lists
 from playmill.llm.batches import Batches, as_lists, matrix_of, slices
-from playmill.llm.buckets import candidates, over_tiles, screened_tiles, shared_buckets
+from playmill.llm.buckets import (
+    beside_leaders,
+    candidates,
+    over_tiles,
+    screened_tiles,
+    shared_buckets,
+)
 from playmill.llm.components import UnionFind, label_components, roots, with_root
 from playmill.llm.frames import doc_id, join_groups, sha256, store, store_numbered, whole_text
 from playmill.llm.superminhash import band_keys, parity_bitmaps, shingle_sets, signatures
@@ -33,6 +39,13 @@ SCREEN_DEVIATIONS = 6
 # Besides its shingles, a text counts as so many towards a block, which bounds the block's rows.
 ROW_SHINGLES = 2000
 
+# Gives the shingle sets of some nodes.
+SetsOf = Callable[[DataFrame], DataFrame]
+
+_SKETCH = ("n_shingles", "keys", "bitmap")
+_SIGNED = "doc_id long, digest binary, n_shingles long, keys array<long>, bitmap array<long>"
+_SETS = "node long, shingles array<long>"
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -120,63 +133,65 @@ def _grouped(docs: DataFrame, likeness: Likeness) -> tuple[DataFrame, DataFrame]
     def sign(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", SLICE_BYTES):
             shingles, sizes = shingle_sets(batch["text"], likeness.words)
-            keys = to_lists(band_keys(signatures(shingles, sizes, likeness.slots), BAND_SLOTS))
-            signed = batch.drop_columns("text").append_column("n_shingles", pa.array(sizes))
-            yield signed.append_column("keys", keys)
+            keys = band_keys(signatures(shingles, sizes, likeness.slots), BAND_SLOTS)
+            bitmaps = parity_bitmaps(shingles, sizes, BITMAP_WORDS).view(np.int64)
+            columns = [batch["doc_id"], batch["digest"], sizes, to_lists(keys), to_lists(bitmaps)]
+            yield pa.record_batch(columns, ["doc_id", "digest", *_SKETCH])
 
     rows = docs.select(doc_id(), _digest(), whole_text())
-    schema = "doc_id bigint, digest binary, n_shingles bigint, keys array<bigint>"
-    signed = store(rows.mapInArrow(sign, schema))
-    classes = store_numbered(
-        signed.groupBy("digest").agg(
-            F.count("*").alias("copies"),
-            F.min("doc_id").alias("first_id"),
-            *(F.first(name).alias(name) for name in ("n_shingles", "keys")),
-        ),
-        "node",
-    )
+    signed = store(rows.mapInArrow(sign, _SIGNED))
+    figures = F.count("*").alias("copies"), F.min("doc_id").alias("first_id")
+    sketch = (F.first(name).alias(name) for name in _SKETCH)
+    classes = store_numbered(signed.groupBy("digest").agg(*figures, *sketch), "node")
 
     members = shared_buckets(classes.where("n_shingles > 0"))
-    sets = _shingle_table(rows, classes.join(members, "node", "left_semi"), likeness)
-    settled = roots(_links_to_leaders(members, sets.drop("bitmap"), likeness))
-    links = settled.union(_remaining_links(members, settled, classes, sets, likeness))
-    return signed, store(label_components(classes.drop("keys"), links))
+    items = store(classes.select("node", *_SKETCH).join(members, "node", "left_semi"))
+    sets_of = partial(_shingle_table, rows, classes, likeness.words)
+    settled = roots(_links_to_leaders(members, items, sets_of, likeness))
+    remaining = _remaining_links(members, with_root(items, settled), sets_of, likeness)
+    labelled = label_components(classes.drop("keys", "bitmap"), settled.union(remaining))
+    return signed, store(labelled)
 
 
-def _shingle_table(rows: DataFrame, wanted: DataFrame, likeness: Likeness) -> DataFrame:
-    """The ``shingles`` and ``bitmap`` of the wanted classes; most texts share no bucket."""
+def _shingle_table(rows: DataFrame, classes: DataFrame, words: int, nodes: DataFrame) -> DataFrame:
+    """The ``shingles`` of just these ``nodes``; most texts have no likely partner and need none."""
 
     def shingle(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", SLICE_BYTES):
-            shingles, sizes = shingle_sets(batch["text"], likeness.words)
+            shingles, sizes = shingle_sets(batch["text"], words)
             lists = as_lists(shingles.view(np.int64), sizes)
-            bitmaps = to_lists(parity_bitmaps(shingles, sizes, BITMAP_WORDS).view(np.int64))
-            yield pa.record_batch({"node": batch["node"], "shingles": lists, "bitmap": bitmaps})
+            yield pa.record_batch({"node": batch["node"], "shingles": lists})
 
-    wanted = Dimension.measured(store(wanted.select("digest", "node")), "digest")
-    texts = attach(rows, wanted, how="inner").select("node", "text").dropDuplicates(["node"])
-    return store(texts.mapInArrow(shingle, "node long, shingles array<long>, bitmap array<long>"))
+    wanted = store(classes.select("digest", "node").join(nodes.distinct(), "node"))
+    texts = attach(rows, Dimension.measured(wanted, "digest"), how="inner").select("node", "text")
+    return store(texts.dropDuplicates(["node"]).mapInArrow(shingle, _SETS))
 
 
-def _links_to_leaders(members: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
-    pairs = store(members.where("node != leader").select("node", "leader").distinct())
-    leaders = sets.toDF("leader", "leader_shingles").join(pairs.groupBy("leader").count(), "leader")
-    compared = join_groups(pairs.join(sets, "node"), leaders, "leader", "count", "node")
-    common = F.size(F.array_intersect("shingles", "leader_shingles")).cast("bigint")
-    alike = _is_alike(common, F.size("shingles"), F.size("leader_shingles"), likeness.ratio)
-    return compared.where(alike).select("node", F.col("leader").alias("root"))
+def _links_to_leaders(
+    members: DataFrame, items: DataFrame, sets_of: SetsOf, likeness: Likeness
+) -> DataFrame:
+    @F.arrow_udf("boolean")
+    def is_likely(own: pa.Array, lead: pa.Array) -> pa.Array:
+        both = pa.RecordBatch.from_struct_array(pa.concat_arrays([own, lead]))
+        return pa.array(likeness.screen(both)(*np.arange(len(both)).reshape(2, -1)))
+
+    sketched = beside_leaders(members.where("node != leader"), items, *_SKETCH)
+    pairs = store(sketched.where(is_likely("own", "lead")).select("node", "leader"))
+    sets = sets_of(pairs.select(F.explode(F.array("node", "leader")).alias("node")))
+    own, lead = "own.shingles", "lead.shingles"
+    common = F.size(F.array_intersect(own, lead)).cast("bigint")
+    alike = _is_alike(common, F.size(own), F.size(lead), likeness.ratio)
+    return beside_leaders(pairs, sets, "shingles").where(alike).selectExpr("node", "leader AS root")
 
 
 def _remaining_links(
-    members: DataFrame, settled: DataFrame, classes: DataFrame, sets: DataFrame, likeness: Likeness
+    members: DataFrame, items: DataFrame, sets_of: SetsOf, likeness: Likeness
 ) -> DataFrame:
     """The links between components that share a bucket; a bucket of two is settled already."""
-    items = classes.select("node", "n_shingles", "keys").join(sets.drop("shingles"), "node")
-    items = with_root(items, settled).withColumnRenamed("root", "group")
-    items = store(items.withColumn("load", F.col("n_shingles") + ROW_SHINGLES))
-    members = members.where("size > 2")
-    tiles = screened_tiles(members, items, likeness.block_shingles, likeness.screen)
-    tiles = tiles.join(sets.drop("bitmap"), "node")
+    members, items = members.where("size > 2"), items.withColumnRenamed("root", "group")
+    items = items.withColumn("load", F.col("n_shingles") + ROW_SHINGLES)
+    tiles = store(screened_tiles(members, items, likeness.block_shingles, likeness.screen))
+    tiles = tiles.join(sets_of(tiles.select("node")), "node")
     return over_tiles(tiles, partial(_verify, likeness=likeness), "node bigint, root bigint")
 
 
