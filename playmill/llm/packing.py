@@ -4,6 +4,7 @@ Spark tokenizes, cuts, counts and places the pieces. Only the histogram of their
 per length, comes to the planner, so the whole corpus is packed as one problem.
 """
 
+import zlib
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -15,7 +16,7 @@ from pyspark.sql.types import LongType
 
 from playmill.llm.batches import Batches, as_lists, owners_of, slices, starts_of
 from playmill.llm.bin_plan import plan_bins
-from playmill.llm.frames import broadcast_with_code, doc_id, store, whole_text
+from playmill.llm.frames import broadcast_with_code, doc_id, store_numbered, whole_text
 from playmill.llm.tokenizing import Encoder
 from playmill.operators.lookup import Dimension, attach
 from playmill.operators.ordering import number_rows
@@ -23,20 +24,26 @@ from playmill.runtime import summary_frame
 from playmill.schemas import record
 
 # The text that a task tokenizes at once.
-SLICE_BYTES = 8 * 2**20
+SLICE_BYTES = 4 * 2**20
 
-_PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids array<int>"
+_PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 _SLOT_FIELDS = ("length", "first_place", "end_place", "per_sequence", "first_sequence", "offset")
 _SLOTS = record(**dict.fromkeys(_SLOT_FIELDS, LongType()))
 
 
 def cut_into_pieces(
-    docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int, by_word: bool = False
+    docs: DataFrame,
+    tokenizer_file: str,
+    end_id: int,
+    capacity: int,
+    by_word: bool = False,
+    with_ids: bool = True,
 ) -> DataFrame:
     """Tokenize rows (doc_id, text), add ``end_id``, and cut only those longer than ``capacity``.
 
-    Returns per piece: doc_id, piece (from 0), start (the document's ids before it), length and
-    ids. All pieces of a document but its last are full. ``by_word`` is explained at ``Encoder``.
+    Returns per piece: doc_id, piece (from 0), start (the document's ids before it), length,
+    ids_crc32 (of the ids as little-endian 32-bit numbers) and, if ``with_ids``, the ids. All pieces
+    of a document but its last are full. ``by_word`` is explained at ``Encoder``.
 
     A null or empty text is the end id alone. Repeated rows and null ids give pieces like any
     other row. Other columns are ignored. Executors need not see the file; it is sent to them.
@@ -52,17 +59,20 @@ def cut_into_pieces(
             owner = owners_of(pieces)
             piece = np.arange(len(owner)) - starts_of(pieces)[owner]
             lengths = np.minimum(counts[owner] - piece * capacity, capacity)
+            parts = np.split(ids.astype("<u4", copy=False), starts_of(lengths)[1:])
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"].take(owner),
                     "piece": piece.astype(np.int32),
                     "start": piece * capacity,
                     "length": lengths,
-                    "ids": as_lists(ids.view(np.int32), lengths),
+                    "ids_crc32": np.fromiter(map(zlib.crc32, parts), np.int64),
+                    **({"ids": as_lists(ids.view(np.int32), lengths)} if with_ids else {}),
                 }
             )
 
-    return docs.select(doc_id(), whole_text()).mapInArrow(cut, _PIECES)
+    schema = f"{_PIECES}, ids array<int>" if with_ids else _PIECES
+    return docs.select(doc_id(), whole_text()).mapInArrow(cut, schema)
 
 
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
@@ -72,18 +82,18 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     reruns agree; repeated rows each get a place. A length that is null or not within 1 and
     ``capacity`` is an error. Other columns are kept, unless they have one of the two new names.
     """
-    pieces = store(pieces.drop("sequence_id", "offset"))
+    rows = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"), "length")
+    rows = store_numbered(rows, "number")
     counts = np.zeros(capacity + 1, dtype=np.int64)
     length = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)
-    for found, count in pieces.groupBy(length).count().collect():
+    for found, count in rows.groupBy(length).count().collect():
         counts[found] = count
     if counts[0]:
         raise ValueError(f"{counts[0]} pieces have no length between 1 and {capacity}")
 
     slots = list(_slots(counts))
     table = summary_frame(pieces.sparkSession, slots, _SLOTS)
-    rows = pieces.select(F.struct("*").alias("row"), "length")
-    rows = number_rows(rows, ["length", "row.doc_id", "row.piece"], "place")
+    rows = number_rows(rows, ["length", "row.doc_id", "row.piece", "number"], "place")
     placed = attach(rows, Dimension.counted(table, "length", len(slots)), how="inner")
     return placed.where("first_place <= place AND place < end_place").selectExpr(
         "row.*",

@@ -5,9 +5,7 @@ The folder holds ``documents`` (doc_id, text, source), ``labels`` (doc_id, toxic
 """
 
 import os
-import zlib
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -117,15 +115,9 @@ def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
 
     The tokenizer's folder is by default that in the environment variable ``TOKENIZER_DIR``.
     """
-
-    @F.arrow_udf("bigint")
-    def ids_crc32(ids: pa.Array) -> pa.Array:
-        lists = ids.to_numpy(zero_copy_only=False)
-        return pa.array([zlib.crc32(own.astype("<u4")) for own in lists], pa.int64())
-
     file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = cut_into_pieces(docs, file, END_ID, SEQUENCE_TOKENS, by_word=True)
-    return pack(pieces.withColumn("ids_crc32", ids_crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    pieces = cut_into_pieces(docs, file, END_ID, SEQUENCE_TOKENS, by_word=True, with_ids=False)
+    return pack(pieces, SEQUENCE_TOKENS)
 
 
 def _path(folder: str, table: str) -> str:
