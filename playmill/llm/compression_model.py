@@ -17,8 +17,9 @@ from playmill.llm.batches import owners_of, starts_of
 from playmill.llm.words import WordMemory, Words, split_words
 
 GAIN_THRESHOLDS = np.arange(1, 10)
-FEATURES = 1 + 3 * len(GAIN_THRESHOLDS)
+FEATURES = 1 + 4 * len(GAIN_THRESHOLDS)
 TYPICAL_WINDOWS = 1000
+PARAGRAPH_WINDOWS = 100
 RIDGE = 0.3
 NEWTON_STEPS = 25
 
@@ -88,7 +89,7 @@ def compressed_sizes(windows: pa.Array, content: bytes) -> np.ndarray:
 
 
 def features_of(batch: pa.Array, dictionaries: Dictionaries, memory: WordMemory) -> np.ndarray:
-    """Per text: 1, and for each threshold three measures of how often windows gain that much.
+    """Per text: 1, and for each threshold four measures of how often windows gain that much.
 
     ``memory`` holds the gains that these dictionaries have given so far.
     """
@@ -100,7 +101,9 @@ def features_of(batch: pa.Array, dictionaries: Dictionaries, memory: WordMemory)
     # Hits that come by chance grow with the length, and their spread with its root.
     length = (windows.counts[:, None] + 1) / TYPICAL_WINDOWS
     measures = np.tanh(hits), np.tanh(hits / np.sqrt(length)), np.log1p(hits / length) / 2
-    return np.column_stack([np.ones(texts), *measures])
+    # One hit is a high rate in a very short text, and may still be chance; further ones are not.
+    repeats = np.maximum(hits - 1, 0) / (1 + windows.counts[:, None] / PARAGRAPH_WINDOWS)
+    return np.column_stack([np.ones(texts), *measures, 2 * np.tanh(repeats)])
 
 
 def fit_weights(features: np.ndarray, toxic: np.ndarray, stands_for: np.ndarray) -> np.ndarray:

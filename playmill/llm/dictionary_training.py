@@ -3,6 +3,9 @@
 Zstandard's own trainer picks what is frequent, which is the same in both kinds of text. The toxic
 dictionary takes what sets each toxic text apart instead. The ordinary one takes the most frequent
 ordinary windows, and those that the toxic dictionary would compress too well.
+
+A long text has many words by chance, so each of them says less about its label than a word of a
+short text does. Weighing them so is what lets a few hundred labels suffice.
 """
 
 import numpy as np
@@ -18,14 +21,18 @@ from playmill.operators.lookup import Dimension, attach
 
 # The most windows in a dictionary. Half of the ordinary ones are those that resemble toxic ones.
 DICTIONARY_WINDOWS = 8000
-# Each toxic text adds this many of its most telling windows to the toxic dictionary.
-WINDOWS_PER_TEXT = 3
+# A toxic text is explained by its most telling window, and by those with this share of its merit.
+MERIT_SHARE = 0.8
+# In a text with so many distinct windows, each counts half.
+HALF_WEIGHT_WINDOWS = 500
+# Weights are whole numbers of these steps, so that their sums do not depend on order.
+WEIGHT_STEPS = 2**10
 # A form is telling if, by so many standard deviations, toxic texts have it more than their share.
 CONFIDENCE = 2.0
 # It must also be so many times as likely in a toxic text as in an ordinary one.
 TELLING_ODDS = 10
 # A rare word is as telling as the stem of so many characters that it shares with others.
-STEM_LENGTHS = (4, 5, 6, 7)
+STEM_LENGTHS = range(3, 8)
 
 
 def train_dictionaries(sample: DataFrame, splits: int) -> list[Dictionaries]:
@@ -46,31 +53,37 @@ def train_dictionaries(sample: DataFrame, splits: int) -> list[Dictionaries]:
 
 
 def _forms(window: Column) -> Column:
-    """The whole window, marked by a space after it, and its stems."""
+    """The whole window, marked by a space after it, and the stems that are shorter than it."""
     stems = (F.substring(window, 1, length) for length in STEM_LENGTHS)
-    return F.array(F.concat(window, F.lit(" ")), *stems)
+    shorter = F.greatest(F.length(window) - STEM_LENGTHS[0], F.lit(0))
+    return F.slice(F.array(F.concat(window, F.lit(" ")), *stems), 1, 1 + shorter)
 
 
 def _form_counts(texts: DataFrame, splits: int) -> DataFrame:
-    """Per form and split, the number of toxic and of ordinary texts that have it."""
-    form = F.explode(F.array_distinct(F.flatten(F.transform("windows", _forms)))).alias("form")
-    toxic, fold = F.col("toxic"), F.col("fold")
+    """Per form and split, the weight of the windows that have it in toxic and in ordinary texts."""
+    steps = F.ceil(WEIGHT_STEPS / (1 + F.size("windows") / HALF_WEIGHT_WINDOWS))
+    weighed = texts.withColumn("weight", steps / WEIGHT_STEPS)
+    weighed = weighed.select("toxic", "fold", "weight", F.explode("windows").alias("window"))
+
+    def weight_in(side: Column, split: int) -> Column:
+        return F.sum(F.when(side & (F.col("fold") != split), F.col("weight")).otherwise(0))
+
     per_split = (
         F.struct(
             F.lit(split).alias("split"),
-            F.count_if(toxic & (fold != split)).alias("in_toxic"),
-            F.count_if(~toxic & (fold != split)).alias("in_ordinary"),
+            weight_in(F.col("toxic"), split).alias("in_toxic"),
+            weight_in(~F.col("toxic"), split).alias("in_ordinary"),
         )
         for split in range(splits)
     )
-    forms = texts.select(form, toxic, fold).groupBy("form")
+    forms = weighed.withColumn("form", F.explode(_forms(F.col("window")))).groupBy("form")
     return forms.agg(F.array(*per_split).alias("splits")).select("form", F.inline("splits"))
 
 
 def _toxic_windows(texts: DataFrame, counts: DataFrame) -> DataFrame:
     hits, misses = F.col("in_toxic"), F.col("in_ordinary")
     share = counts.agg(F.try_divide(F.sum(hits), F.sum(hits + misses))).first()[0] or 0.0
-    # The lower end of Wilson's interval for the share of toxic texts among those with the form.
+    # The lower end of Wilson's interval for the share of the form's weight that is toxic.
     spread = F.sqrt(F.try_divide(hits * misses, hits + misses) + CONFIDENCE**2 / 4)
     purity = (hits + CONFIDENCE**2 / 2 - CONFIDENCE * spread) / (hits + misses + CONFIDENCE**2)
     is_likelier = hits * (1 - share) > TELLING_ODDS * share * misses
@@ -82,7 +95,8 @@ def _toxic_windows(texts: DataFrame, counts: DataFrame) -> DataFrame:
     offered = attach(offered, telling, how="inner").where("fold != split")
     merit = F.max("merit").alias("merit")
     offered = offered.groupBy("split", "number", "window").agg(merit)
-    chosen = _best(offered, ["split", "number"], WINDOWS_PER_TEXT).groupBy("split", "window")
+    bar = MERIT_SHARE * F.max("merit").over(Window.partitionBy("split", "number"))
+    chosen = offered.withColumn("bar", bar).where("merit >= bar").groupBy("split", "window")
     return _best(chosen.agg(merit), ["split"], DICTIONARY_WINDOWS)
 
 

@@ -49,8 +49,9 @@ def test_empty_tables_give_no_rows(on_empty, name):
     assert on_empty[name].result() == []
 
 
-def test_each_stage_of_the_pipeline_takes_effect(spark):
-    folder = sample_folder("sf0.1")
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_each_stage_of_the_pipeline_takes_effect(spark, scale):
+    folder = sample_folder(scale)
     docs = queries.read(spark, folder, "documents")
     odd = documents(spark, odd_documents()).withColumn("doc_id", F.col("doc_id") % 1000 - 5000)
     stages = [docs.unionByName(odd, allowMissingColumns=True)]

@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from playmill.llm.queries import read, toxicity_scores
+from playmill.llm.queries import read, toxicity_model, toxicity_scores
 from playmill.llm.toxicity import drop_toxic, toxicity_of, train_toxicity
 from tests.llm.support import documents, odd_documents, prose, tally
 from tests.support import frame, sample_folder
@@ -43,6 +43,16 @@ def test_without_labels_nothing_is_toxic(spark):
     assert drop_toxic(docs, train_toxicity(docs, frame(spark, [], LABELS))).count() == 2
 
 
+def test_a_few_hundred_labels_suffice_for_another_corpus(spark):
+    few, folder = toxicity_model(spark, sample_folder("sf0.01")), sample_folder("sf0.1")
+    seen = read(spark, sample_folder("sf0.01"), "documents")
+    docs = read(spark, folder, "documents").join(seen, "text", "left_anti")
+    docs = docs.join(read(spark, folder, "labels"), "doc_id")
+    outcomes = tally(docs.select("toxic", toxicity_of(spark, few) >= 0.5))
+    assert outcomes[1, True] > 0.8 * (outcomes[1, True] + outcomes[1, False])
+    assert outcomes[0, True] < 0.01 * (outcomes[0, True] + outcomes[0, False])
+
+
 def test_accuracy_on_held_out_documents(spark):
     folder = sample_folder("sf0.1")
     scores = toxicity_scores(spark, folder).where("held_out")
