@@ -2,9 +2,11 @@
 
 The model is never in one place. Documents are cut into blocks. Each block sends its distinct
 n-grams, with their counts in its training texts, to shards that own ranges of n-gram hashes, and
-the shards answer with the counts in the whole corpus. A frequent n-gram is so sent once per block,
-and all shards are equally large. From the answers a block builds the part of the backoff automaton
-that its texts can reach, and runs them through it.
+the shards answer with the counts in the whole corpus. From the answers a block builds the part of
+the backoff automaton that its texts can reach, and runs them through it.
+
+Every block asks for the most frequent n-grams. Where that is too much for one task, the requests
+go through *relays*, each of which adds up those of some blocks and asks in their place.
 """
 
 from collections.abc import Iterator
@@ -32,6 +34,7 @@ from playmill.llm.batches import (
 )
 from playmill.llm.frames import doc_id, store, store_numbered, whole_text
 from playmill.llm.words import split_words
+from playmill.operators.lookup import Dimension, attach
 
 _BLOCKS = (
     "doc_ids array<bigint>, held_out array<boolean>, lengths array<bigint>, tokens binary, "
@@ -53,8 +56,8 @@ class ModelSettings:
     """An ``order``-gram model.
 
     ``prior`` is the number of occurrences after which a history is trusted as much as the shorter
-    one, and ``added`` is added to the count of every single token. ``block_bytes`` and
-    ``shard_ngrams`` bound a task's memory and have no effect on the scores.
+    one, and ``added`` is added to the count of every single token. ``block_bytes``,
+    ``shard_ngrams`` and ``shard_requests`` bound a task's memory and have no effect on the scores.
     """
 
     order: int = 3
@@ -62,6 +65,11 @@ class ModelSettings:
     added: float = 0.1
     block_bytes: int = 4 * 2**20
     shard_ngrams: int = 1_000_000
+    shard_requests: int = 2_000_000
+
+    def __post_init__(self):
+        if self.order < 1 or self.shard_requests < 2:
+            raise ValueError("order must be positive, and shard_requests at least 2")
 
 
 def score_documents(
@@ -84,10 +92,15 @@ def score_documents(
         return map(_block, slices(batches, "text", settings.block_bytes))
 
     blocks = store_numbered(rows.mapInArrow(into_blocks, _BLOCKS), "block")
-    totals = blocks.agg(F.sum("all_tokens"), F.sum("train_tokens")).first()
-    all_tokens, train_tokens = (total or 0 for total in totals)
+    totals = blocks.agg(F.count("*"), F.sum("all_tokens"), F.sum("train_tokens")).first()
+    askers, all_tokens, train_tokens = (total or 0 for total in totals)
     shards = max(1, ceil(all_tokens / settings.shard_ngrams))
-    answers = [_corpus_counts(blocks, length, shards) for length in range(1, settings.order + 1)]
+
+    def corpus_counts(length: int) -> DataFrame:
+        found = _answers(_requests(blocks, length, shards), askers, settings.shard_requests)
+        return found.withColumn("length", F.lit(length))
+
+    answers = [corpus_counts(length) for length in range(1, settings.order + 1)]
     per_shard = answers[0].select("shard", "seen_in_shard").distinct()
     vocabulary = per_shard.agg(F.sum("seen_in_shard")).first()[0] or 0
 
@@ -136,8 +149,8 @@ def _unpacked(rows: pa.Table) -> np.ndarray:
     return counts
 
 
-def _corpus_counts(blocks: DataFrame, length: int, shards: int) -> DataFrame:
-    """For every block and shard, the training counts of the block's n-grams of this length."""
+def _requests(blocks: DataFrame, length: int, shards: int) -> DataFrame:
+    """For every block and shard, the block's n-grams of this length and its own counts of them."""
     hashes_per_shard = np.uint64((2**64 - 1) // shards)
 
     def ask(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -153,8 +166,26 @@ def _corpus_counts(blocks: DataFrame, length: int, shards: int) -> DataFrame:
                 }
             )
 
-    answers = blocks.mapInArrow(ask, _REQUESTS).groupBy("shard").applyInArrow(_answer, _ANSWERS)
-    return store(answers).withColumn("length", F.lit(length))
+    return blocks.mapInArrow(ask, _REQUESTS)
+
+
+def _answers(requests: DataFrame, askers: int, limit: int) -> DataFrame:
+    """Answer the requests of so many ``askers``, giving no task much more than ``limit``."""
+    if askers <= limit:
+        return store(requests.groupBy("shard").applyInArrow(_answer, _ANSWERS))
+    requests = store(requests)
+    crowded = requests.groupBy("shard").count().where(F.col("count") > limit).select("shard")
+    crowded = Dimension.measured(store(crowded), "shard")
+    direct = attach(requests, crowded, how="left_anti").groupBy("shard")
+
+    relays = ceil(askers / limit)
+    relayed = attach(requests, crowded, how="left_semi")
+    relayed = store(relayed.withColumn("relay", F.pmod(F.xxhash64("block"), F.lit(relays))))
+    relayed = relayed.groupBy("relay", "shard")
+    sums = _answers(relayed.applyInArrow(_joint_request, _REQUESTS), relays, limit)
+    met = relayed.cogroup(sums.groupBy("block", "shard"))
+    answers = direct.applyInArrow(_answer, _ANSWERS)
+    return store(answers.union(met.applyInArrow(_hand_back, _ANSWERS)))
 
 
 def _local_counts(block: pa.RecordBatch, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -171,16 +202,40 @@ def _local_counts(block: pa.RecordBatch, length: int) -> tuple[np.ndarray, np.nd
 
 
 def _answer(requests: pa.Table) -> pa.Table:
-    """Add up a shard's counts. Answers keep the order of the request, and so need no hashes."""
-    ngram = np.unique(joined_values(requests["ngrams"], np.uint64), return_inverse=True)[1]
-    totals = np.bincount(ngram, _unpacked(requests)).astype(np.int64)
+    """Answer all requests of a shard."""
+    _, ngram, totals = _added_up(requests)
+    return _replies(requests, totals[ngram], np.count_nonzero(totals))
+
+
+def _joint_request(requests: pa.Table) -> pa.Table:
+    """The one request by which a relay asks a shard for all of its own."""
+    ngrams, _, totals = _added_up(requests)
+    size = np.array([len(ngrams)])
+    asker = {"block": requests["relay"][:1], "shard": requests["shard"][:1]}
+    return pa.table({**asker, "ngrams": as_binary(ngrams, size), **_packed(totals, size)})
+
+
+def _hand_back(requests: pa.Table, answer: pa.Table) -> pa.Table:
+    """Answer a relay's requests from the ``answer`` to its joint request."""
+    _, ngram, _ = _added_up(requests)
+    return _replies(requests, _unpacked(answer)[ngram], answer["seen_in_shard"][0].as_py())
+
+
+def _added_up(requests: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct n-grams in order, which of them each entry is, and their summed counts."""
+    ngrams, ngram = np.unique(joined_values(requests["ngrams"], np.uint64), return_inverse=True)
+    return ngrams, ngram, np.bincount(ngram, _unpacked(requests)).astype(np.int64)
+
+
+def _replies(requests: pa.Table, counts: np.ndarray, seen_in_shard: int) -> pa.Table:
+    """Answers keep the order of the request, and so need no hashes."""
     sizes = byte_lengths(requests["ngrams"]) // np.dtype(np.uint64).itemsize
     return pa.table(
         {
             "block": requests["block"],
             "shard": requests["shard"],
-            **_packed(totals[ngram], sizes),
-            "seen_in_shard": np.full(len(sizes), np.count_nonzero(totals)),
+            **_packed(counts, sizes),
+            "seen_in_shard": np.full(len(sizes), seen_in_shard),
         }
     )
 

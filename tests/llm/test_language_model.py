@@ -51,6 +51,14 @@ def test_the_automaton_gives_the_probabilities_of_the_formula(spark, order):
     assert_same_rows(found, frame(spark, list(wanted), found.schema))
 
 
+def test_relays_leave_the_probabilities_as_they_are(spark):
+    rows = [(i, f"of the {prose(i, 12, vocabulary=400)} {'the ' * 40}") for i in range(14)]
+    settings = ModelSettings(order=2, block_bytes=1, shard_ngrams=10, shard_requests=3)
+    found = score_documents(documents(spark, rows), F.col("doc_id") % 3 == 0, settings)
+    wanted = by_brute_force(rows, lambda own: own % 3 == 0, settings)
+    assert_same_rows(found, frame(spark, list(wanted), found.schema))
+
+
 def test_fluent_held_out_text_beats_the_same_words_shuffled(spark):
     words = prose(0, 50).split()
     rows = [(i, " ".join(words)) for i in range(1, 200)]
