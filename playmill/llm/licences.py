@@ -34,6 +34,15 @@ def known_licences(spark: SparkSession) -> DataFrame:
     return summary_frame(spark, rows, record(licence=StringType(), text=StringType()))
 
 
+def read_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """The wordings (licence, text) of a folder with one file per licence, as in the SPDX list.
+
+    A licence is named after its file, without ``.txt``.
+    """
+    name = F.regexp_replace(F.col("_metadata.file_name"), r"\.txt$", "")
+    return spark.read.text(folder, wholetext=True).select(name, "value").toDF("licence", "text")
+
+
 def canonical_lines(text: Column) -> Column:
     """The canonical form of ``text``, still with its line breaks."""
     text = F.regexp_replace(F.concat(F.lit("\n"), F.lower(text)), _LINE_NOISE, "\n")

@@ -2,7 +2,7 @@ import textwrap
 from collections import Counter
 
 from playmill.llm.licence_texts import FULL_TEXTS, MIT, RIGHTS_RESERVED
-from playmill.llm.licences import known_licences, scan_licences
+from playmill.llm.licences import known_licences, read_licences, scan_licences
 from tests.llm.support import documents, odd_documents, prose, tally
 from tests.support import frame
 
@@ -38,6 +38,16 @@ def test_every_known_wording_gives_just_its_own_licence(spark):
     assert [row.licences for row in sorted(found.collect())] == [[row.licence] for row in known]
 
 
+def test_licences_are_read_from_a_folder_of_texts(spark, tmp_path):
+    terms = f"{prose(1, 900)}\n\n{prose(2, 900)}"
+    (tmp_path / "Long-1.0+.txt").write_text(f"Copyright (C) <year> <name>\n{terms}")
+    (tmp_path / "Short").write_text(prose(3, 20))
+    known = known_licences(spark).union(read_licences(spark, str(tmp_path)))
+    texts = [textwrap.fill(terms.upper(), 60), prose(3, 20), MIT, prose(1, 900)]
+    found = sorted(scan_licences(documents(spark, list(enumerate(texts))), known).collect())
+    assert [row.licence for row in found] == ["Long-1.0+", "Short", "MIT", None]
+
+
 def test_odd_rows_and_own_wordings(spark):
     rows = odd_documents()
     shared = rows[3][1]
