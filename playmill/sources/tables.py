@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from playmill.operators.lookup import Dimension, attach
 from playmill.sources.commits import Commit, Commits
 from playmill.sources.files import Folder
 
@@ -17,6 +18,7 @@ LARGE_FOLDER_BYTES = 2**30
 
 _DESCRIPTION = "_table.json"
 _WRITE_NUMBER = "_write"
+_KEY = "_key"
 
 logger = logging.getLogger(__name__)
 
@@ -43,6 +45,18 @@ class MergeRule:
         )
         return merged.select(*rows.columns)
 
+    def update(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        """:meth:`apply` to both. If few keys changed, the other ``stored`` rows do not move."""
+        key = F.struct(*self.keys)
+        changed = Dimension.of_keys(changes.withColumn(_KEY, key), _KEY)
+        if not changed.fits_broadcast:
+            return self.apply(stored.union(changes))
+        touched, untouched = (
+            attach(stored.withColumn(_KEY, key), changed, how=how).select(*stored.columns)
+            for how in ("left_semi", "left_anti")
+        )
+        return untouched.union(self.apply(touched.union(changes)))
+
 
 class Table:
     """A table at ``path``; readers see each write wholly or not at all.
@@ -150,8 +164,16 @@ class Table:
 
     def _read(self, commits: Sequence[Commit]) -> DataFrame:
         schema, rule = self._description(commits)
-        rows = self.spark.read.load([commit.folder for commit in commits], self._format, schema)
-        return rule.apply(rows) if rule and len(commits) > 1 else rows.select(*schema.names)
+
+        def rows_in(some: Sequence[Commit]) -> DataFrame:
+            folders = [commit.folder for commit in some]
+            return self.spark.read.load(folders, self._format, schema).select(*schema.names)
+
+        if not rule or len(commits) == 1:
+            return rows_in(commits)
+        if rule.keys and self._is_large(commits[0]):
+            return rule.update(rows_in(commits[:1]), rows_in(commits[1:]))
+        return rule.apply(rows_in(commits))
 
     def _merge_small_folders(self) -> None:
         """Keep the small folders few. Large ones are never merged here, which bounds a write."""

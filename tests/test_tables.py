@@ -10,7 +10,7 @@ from playmill.sources import tables
 from playmill.sources.inputs import Inputs
 from playmill.sources.models import ModelStore
 from playmill.sources.tables import MergeRule, Table
-from tests.support import Stopped, frame, rows_of, stopping_before_commit
+from tests.support import Stopped, frame, plan_of, rows_of, stopping_before_commit
 
 
 def numbers(spark, *values):
@@ -50,7 +50,11 @@ def test_reading_a_table_that_was_never_written_fails(spark, output):
         Table(spark, output).read()
 
 
-def test_upserts_add_sums_and_keep_the_latest_of_the_rest(spark, output):
+@pytest.mark.parametrize("large_bytes", [tables.LARGE_FOLDER_BYTES, 1])
+def test_upserts_add_sums_and_keep_the_latest_of_the_rest(
+    spark, output, any_size, monkeypatch, large_bytes
+):
+    monkeypatch.setattr(tables, "LARGE_FOLDER_BYTES", large_bytes)
     table = Table(spark, output, MergeRule(["key"], summed=["total"]))
     schema = "key int, total double, label string"
     table.append(frame(spark, [(1, 1.0, "old"), (2, None, "kept"), (None, 1.0, "a")], schema))
@@ -59,6 +63,24 @@ def test_upserts_add_sums_and_keep_the_latest_of_the_rest(spark, output):
     assert found == {(1, 3.0, None), (2, None, "kept"), (None, 1.0, "b")}
 
 
+def test_a_large_folder_is_regrouped_only_where_keys_changed(spark, output, monkeypatch):
+    monkeypatch.setattr(tables, "LARGE_FOLDER_BYTES", 1)
+    table = Table(spark, output, MergeRule(["id"], summed=["total"]))
+    for ids in (spark.range(1000), spark.range(998, 1001), spark.range(1000, 1002)):
+        table.append(ids.withColumn("total", F.lit(1).cast("bigint")))
+    regrouped, apply = [], MergeRule.apply
+
+    def counting(rule, rows):
+        regrouped.append(rows.count())
+        return apply(rule, rows)
+
+    monkeypatch.setattr(MergeRule, "apply", counting)
+    found = Table(spark, output).read()
+    assert dict(rows_of(found)) == {key: 1 + (998 <= key <= 1000) for key in range(1002)}
+    assert regrouped == [7]
+    assert "SortMergeJoin" not in plan_of(found)
+
+
 @pytest.mark.parametrize("rule", [None, MergeRule(["key"], summed=["total"])])
 def test_many_writes_leave_few_folders(spark, output, monkeypatch, rule):
     monkeypatch.setattr(tables, "FOLDERS_PER_MERGE", 3)
