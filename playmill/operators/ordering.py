@@ -13,6 +13,8 @@ Order = Sequence[Column | str]
 
 # monotonically_increasing_id() keeps a row's place within its partition in the low 33 bits.
 _PLACE_MASK = 2**33 - 1
+# A plain limit gathers this many rows of every task in one, which suits only few rows.
+MAX_GATHERED_ROWS = 10_000
 
 
 def top_per_key(
@@ -74,6 +76,13 @@ def number_rows(frame: DataFrame, order: Order, name: str, start: int = 0) -> Da
     return ranges.with_column(name, integer_at(offsets, F.col("_range")) + F.col("_place"))
 
 
+def leading_rows(frame: DataFrame, order: Order, k: int) -> DataFrame:
+    """A table's first ``k`` rows, for any ``k``; many of them stay spread over tasks."""
+    if k <= MAX_GATHERED_ROWS:
+        return pin(frame.orderBy(*order).limit(k))
+    return number_rows(frame, order, "_number").where(F.col("_number") < k).drop("_number")
+
+
 def running_sum(
     frame: DataFrame, order: Order, column: str, name: str, start: int = 0
 ) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from playmill.operators.history import PLAY_FIELDS
 from playmill.operators.messages import encode
-from playmill.runtime import new_run_folder, pin
+from playmill.operators.ordering import leading_rows
+from playmill.runtime import new_run_folder
 from playmill.sources.inputs import Inputs
 from playmill.sources.topics import FolderTopic, Topic
 
@@ -48,8 +49,9 @@ def run_export(plays: DataFrame, topic: Topic) -> SendReport:
 
 def run_replay(plays: DataFrame, topic: Topic, replay_rows: int = REPLAY_ROWS) -> SendReport:
     """Publish the first ``replay_rows`` plays by ``tid`` as messages in parentheses."""
-    first = plays.select(*PLAY_FIELDS).orderBy(*map(F.asc_nulls_last, PLAY_FIELDS))
-    return send(encode(pin(first.limit(replay_rows)), parenthesised=True), topic)
+    order = [F.asc_nulls_last(name) for name in PLAY_FIELDS]
+    first = leading_rows(plays.select(*PLAY_FIELDS), order, replay_rows)
+    return send(encode(first, parenthesised=True), topic)
 
 
 def export_producer_job(spark: SparkSession, data_dir: str) -> DataFrame:

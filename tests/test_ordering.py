@@ -60,3 +60,11 @@ def test_id_numbers_equal_those_of_spark_ml(spark, sample):
     labels = StringIndexer(inputCol="song_id", outputCol="index").fit(plays).labels
     numbers = dict(fresh_numbers(plays, SONG).rows.collect())
     assert numbers == {label: number for number, label in enumerate(labels)}
+
+
+@pytest.mark.parametrize("k", [0, 5, 6, 150, 2**40])
+def test_leading_rows_are_the_same_gathered_or_spread(spark, as_if_large, monkeypatch, k):
+    monkeypatch.setattr(ordering, "MAX_GATHERED_ROWS", 5)
+    first = ordering.leading_rows(spark.range(200).selectExpr("id % 50 AS value"), ["value"], k)
+    assert sorted(row.value for row in first.collect()) == sorted([*range(50)] * 4)[:k]
+    assert k < 150 or first.selectExpr("spark_partition_id()").distinct().count() > 1
