@@ -21,6 +21,8 @@ from playmill.operators.lookup import Dimension, attach
 
 # The most windows in a dictionary. Half of the ordinary ones are those that resemble toxic ones.
 DICTIONARY_WINDOWS = 8000
+# Longer windows are scored but enter no dictionary, which bounds the size of a model.
+MAX_ENTRY_BYTES = 128
 # A toxic text is explained by its most telling window, and by those with this share of its merit.
 MERIT_SHARE = 0.8
 # In a text with so many distinct windows, each counts half.
@@ -121,7 +123,8 @@ def _ordinary_windows(counts: DataFrame, chosen: DataFrame, toxic: list[bytes])
 
 def _best(windows: DataFrame, keys: list[str], count: int) -> DataFrame:
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("merit"), "window"))
-    return windows.withColumn("place", place).where(F.col("place") <= count)
+    entries = windows.where(F.octet_length("window") <= MAX_ENTRY_BYTES)
+    return entries.withColumn("place", place).where(F.col("place") <= count)
 
 
 def _contents(best: DataFrame, splits: int) -> list[bytes]:

@@ -21,6 +21,7 @@ def insulting(seed):
 def model(spark):
     marks = [(i, int(i % 4 == 0)) for i in range(100, 700)]
     rows = [(i, insulting(i) if toxic else prose(i, 10 + i % 150)) for i, toxic in marks]
+    rows += [(100, "gromblat" + "t" * 500_000), (101, "ha" * 500_000)]
     labels = frame(spark, [*marks, *marks[:9], (None, 1), (4, None), (1, 0), (999, 1)], LABELS)
     return train_toxicity(documents(spark, rows + odd_documents()), labels, texts_per_label=200)
 
@@ -32,6 +33,10 @@ def test_toxic_rows_go_and_odd_ones_stay_with_their_columns(spark, model):
     assert tally(kept) == tally(documents(spark, odd_documents()))
 
 
+def test_very_long_words_do_not_swell_the_model(model):
+    assert len(model.dictionaries.toxic) + len(model.dictionaries.ordinary) < 200_000
+
+
 def test_a_null_text_scores_as_an_empty_one(spark, model):
     scores = documents(spark, [(1, None), (2, "")]).select(toxicity_of(spark, model)).collect()
     assert scores[0] == scores[1]
