@@ -3,6 +3,8 @@
 import io
 import math
 import os
+import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
@@ -93,6 +95,25 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+@contextmanager
+def measured_tasks(spark: SparkSession) -> Iterator[Counter]:
+    """After the block, what the tasks of its jobs shuffled and returned, by Spark's names."""
+    context, group, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield totals
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    for number in {number for job in jobs for number in job.stageIds}:
+        if tracker.getStageInfo(number):
+            stage = context._jsc.sc().statusStore().lastStageAttempt(number)
+            for name in ("shuffleWriteRecords", "shuffleWriteBytes", "resultSize"):
+                totals[name] += getattr(stage, name)()
+
+
 def side_by_side(request: pytest.FixtureRequest, work: Callable) -> dict[str, Future]:
     """Do ``work`` for the ``name`` of every selected test that uses the requesting fixture.
 
