@@ -38,7 +38,7 @@ class Ridge:
         """
         fixed = fixed.sort_by("id")
         partners, vectors = np.asarray(fixed["id"]), to_matrix(fixed["features"], self._length)
-        for slices in _in_chunks(batches):
+        for slices in in_chunks(batches, CELLS_PER_CHUNK):
             places = np.searchsorted(partners, np.asarray(slices["partner"].flatten()))
             sums = self._sum_cells(slices, vectors[places].T.copy())
             parts = pa.array(np.arange(len(slices)), mask=np.asarray(slices["is_whole"]))
@@ -91,8 +91,9 @@ def _offsets(slices: pa.RecordBatch) -> np.ndarray:
     return offsets - offsets[0]
 
 
-def _in_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def in_chunks(batches: Iterable[pa.RecordBatch], cells: int) -> Iterator[pa.RecordBatch]:
+    """The slices in batches of about so many ``cells``."""
     for slices in batches:
-        _, firsts = np.unique(_offsets(slices)[:-1] // CELLS_PER_CHUNK, return_index=True)
+        _, firsts = np.unique(_offsets(slices)[:-1] // cells, return_index=True)
         for first, end in pairwise([*firsts, len(slices)]):
             yield slices[first:end]

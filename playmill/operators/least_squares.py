@@ -47,8 +47,8 @@ def solve_side(
     confidence 1 + its sum, and every other pair a preference of 0 held with confidence 1
     (Hu, Koren and Volinsky, ICDM 2008).
 
-    The step is pinned. Without ``keep`` it serves only the next step, and vectors that this will
-    broadcast anyway are not written first.
+    The step is pinned. Without ``keep`` it serves only the next step, and is not written first if
+    that will broadcast it anyway or has fewer vectors to write.
     """
     if regularisation <= 0:
         raise ValueError("regularisation must be above 0, or some vectors are undetermined")
@@ -58,7 +58,8 @@ def solve_side(
     slices = matrix.map_blocks(ridge.solve_slices, fixed, SOLVED_OR_SUMMED)
     factors = Factors(slices.withColumnRenamed("id", key), key, matrix.plays.sizes[key], length)
     has_hot = matrix.plays.has_hot[key]
-    if keep or implicit or has_hot or not factors.dimension().fits_broadcast:
+    is_passing = matrix.broadcasts(factors.dimension()) or factors.max_rows > fixed.max_rows
+    if keep or implicit or has_hot or not is_passing:
         slices = pin(slices)
     solved = slices.where(F.isnull("sums")).drop("sums")
     if has_hot:
@@ -120,7 +121,7 @@ def refresh(
     stored = plays.entities(SONG).join(songs.rows, SONG, "left")
     start_rows = stored.select(SONG, F.coalesce(FEATURES, zeros).alias(FEATURES))
     start = Factors(start_rows, SONG, plays.sizes[SONG], songs.length)
-    with BlockMatrix(plays) as matrix:
+    with BlockMatrix(plays, 2 * iterations) as matrix:
         steps = alternate(matrix, start, 2 * iterations, regularisation)
     fits = (
         _fit_after(*both_steps, plays).select(F.lit(number).alias("iteration"), "*")

@@ -2,6 +2,7 @@
 
 import threading
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import replace
 from math import ceil
 from typing import Self
 
@@ -9,6 +10,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmill.functions.kernels.parcels import (
+    ROUTES,
+    SLICE_PARCELS,
+    VECTOR_PARCELS,
+    pack_slices,
+    pack_vectors,
+    routes_to,
+    unpack_slices,
+    unpack_vectors,
+)
 from playmill.functions.measures import sum_or_zero
 from playmill.operators.factors import Factors
 from playmill.operators.history import is_side, is_usable, one_side, per_entity
@@ -18,6 +29,12 @@ from playmill.schemas import COUNT, FEATURES, OTHER_SIDE, SONG, USER
 from playmill.settings import SLICE_ROWS
 
 PLAYS_PER_TASK = 2_000_000
+# What a block may have: its compressed plays, its own users or songs, and their partners.
+PLAYS_PER_BLOCK = 32_000_000
+MEMBERS_PER_BLOCK = 1_500_000
+PARTNERS_PER_BLOCK = 8_000_000
+# Fits that share the cores are not equally fast, so they bring some tasks to spare.
+TASKS_PER_CORE = 1.5
 # Slices grow so that no more users or songs than this exceed one; their list is broadcast.
 MAX_HOT_KEYS = 1_000_000
 
@@ -90,11 +107,12 @@ class _Matrix:
     """A training set's cells, cached on first use once by user and once by song.
 
     Use a matrix in a ``with`` block, and pin results before the block ends. Fits that run at the
-    same time may share one.
+    same time may share one. ``steps`` is how many steps they take in all.
     """
 
-    def __init__(self, plays: TrainingSet):
+    def __init__(self, plays: TrainingSet, steps: int = 1):
         self.plays = plays
+        self._steps = steps
         self._tasks = task_count(plays.spark, plays.row_count, PLAYS_PER_TASK)
         self._cells = plays.cells
         self._cached: dict[tuple[Callable, str], DataFrame] = {}
@@ -107,6 +125,10 @@ class _Matrix:
         for rows in reversed(self._cached.values()):
             rows.unpersist()
 
+    def broadcasts(self, values: Dimension) -> bool:
+        """Whether the driver may pass on such ``values`` at every step, all within one limit."""
+        return replace(values, size_bytes=values.size_bytes * self._steps).fits_broadcast
+
     def _once(self, lay_out: Callable[[str], DataFrame], key: str) -> DataFrame:
         with self._lock:
             if (lay_out, key) not in self._cached:
@@ -141,43 +163,68 @@ class BlockMatrix(_Matrix):
 
     A slice has its user's or song's ``id``, whether it ``is_whole``, and its cells as the parallel
     lists ``partner``, ``play_rows`` and ``listen_sum``.
+
+    A vector travels once to each block that needs it, so the blocks are as few as memory and the
+    cores allow. They are held compressed, and ``fits`` that run side by side share the cores.
     """
 
+    def __init__(self, plays: TrainingSet, steps: int = 1, fits: int = 1):
+        super().__init__(plays, steps)
+        self._fits = fits
+
     def map_blocks(self, kernel: BlockKernel, fixed: Factors, schema: str) -> DataFrame:
         """Run ``kernel`` on each block of the side opposite ``fixed``.
 
         The blocks stay where they are. Unless ``fixed`` is small enough to be broadcast, each of
         its vectors is sent once to every block that has a use for it.
         """
-        key = OTHER_SIDE[fixed.key]
+        key, length = OTHER_SIDE[fixed.key], fixed.length
         blocks = self._once(self._blocks_of, key)
         vectors = fixed.rows.select(F.col(fixed.key).alias("id"), FEATURES)
-        if fixed.dimension().fits_broadcast:
-            shared = self.plays.spark.sparkContext.broadcast(vectors.toArrow())
-            return blocks.mapInArrow(lambda slices: kernel(slices, shared.value), schema)
+        if self.broadcasts(fixed.dimension()):
+            shared = self.plays.spark.sparkContext.broadcast(vectors.toArrow().combine_chunks())
+            return blocks.mapInArrow(lambda own: kernel(unpack_slices(own), shared.value), schema)
 
-        def run_block(slices: pa.Table, partners: pa.Table) -> pa.Table:
-            return pa.Table.from_batches(kernel(slices.to_batches(), partners))
+        def run_block(own: pa.Table, partners: pa.Table) -> pa.Table:
+            slices = unpack_slices(own.to_batches())
+            return pa.Table.from_batches(kernel(slices, unpack_vectors(partners, length)))
 
-        sent = self._once(self._partners_of, key).join(vectors, "id")
-        arrived = sent.repartitionById(self._tasks, "to_block").groupBy("to_block")
+        routed = self._once(self._routes_to, key).join(vectors.hint("merge"), "id")
+        sent = routed.mapInArrow(pack_vectors, VECTOR_PARCELS)
+        arrived = sent.repartitionById(self._block_count(key), "to_block").groupBy("to_block")
         return blocks.groupBy("block").cogroup(arrived).applyInArrow(run_block, schema)
 
+    def _block_count(self, key: str) -> int:
+        plays = self.plays
+        cores = min(self._tasks, plays.spark.sparkContext.defaultParallelism)
+        has_few_partners = plays.sizes[OTHER_SIDE[key]] <= PARTNERS_PER_BLOCK
+        return max(
+            min(cores, ceil(TASKS_PER_CORE * cores / self._fits)),
+            ceil(plays.row_count / (PLAYS_PER_BLOCK if has_few_partners else PARTNERS_PER_BLOCK)),
+            ceil(plays.sizes[key] / MEMBERS_PER_BLOCK),
+        )
+
     def _blocks_of(self, key: str) -> DataFrame:
-        block = F.pmod(F.hash(key, "slice"), F.lit(self._tasks))
+        """The blocks as parcels of slices; several tasks share the packing of a large one."""
+        blocks = self._block_count(key)
+        tasks = blocks * ceil(self._tasks / blocks)
+        task = F.pmod(F.hash(key, "slice"), F.lit(tasks))
         cell = F.struct(F.col(OTHER_SIDE[key]).alias("partner"), "play_rows", "listen_sum")
         slices = (
             self.plays.sliced(self._cells, key)
-            .withColumns({"block": block, "is_whole": F.col("slices") == 1})
-            .repartitionById(self._tasks, "block")
-            .groupBy("block", F.col(key).alias("id"), "slice", "is_whole")
+            .withColumns({"task": task, "is_whole": F.col("slices") == 1})
+            .repartitionById(tasks, "task")
+            .groupBy("task", F.col(key).alias("id"), "slice", "is_whole")
             .agg(F.collect_list(cell).alias("cells"))
         )
         lists = ["cells.partner", "cells.play_rows", "cells.listen_sum"]
-        return slices.select("block", "id", "is_whole", *lists)
+        slices = slices.select((F.col("task") % blocks).alias("block"), "id", "is_whole", *lists)
+        packed = slices.mapInArrow(pack_slices, SLICE_PARCELS)
+        return packed.repartitionById(blocks, "block").sortWithinPartitions("block")
 
-    def _partners_of(self, key: str) -> DataFrame:
+    def _routes_to(self, key: str) -> DataFrame:
         """Each ``id`` of the other side with the blocks of this one that need its vector."""
-        blocks = self._once(self._blocks_of, key)
-        uses = blocks.select(F.explode("partner").alias("id"), F.col("block").alias("to_block"))
-        return uses.distinct().repartition(self._tasks, "id").sortWithinPartitions("id")
+        uses = self._once(self._blocks_of, key).mapInArrow(routes_to, ROUTES)
+        routes = uses.groupBy("id", "word").agg(F.bit_or("bits").alias("bits"))
+        tasks = self._block_count(OTHER_SIDE[key])
+        return routes.repartition(tasks, "id").sortWithinPartitions("id")

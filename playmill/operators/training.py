@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from playmill.operators.factors import FactorModel, Factors
 from playmill.operators.least_squares import solve_side
 from playmill.operators.matrix import BlockMatrix, TrainingSet
-from playmill.runtime import together
+from playmill.runtime import MAX_CONCURRENT_ACTIONS, together
 from playmill.schemas import FACTORS, FEATURES, SONG, USER, conform
 
 START_SPREAD = 0.3
@@ -49,7 +49,8 @@ def fit_each(plays: TrainingSet, trials: Sequence[TrainingSettings]) -> list[Fac
         raise ValueError("training set and settings must both be implicit, or neither")
     if not plays.row_count:
         return [FactorModel(_start(plays, USER, t), _start(plays, SONG, t)) for t in trials]
-    with BlockMatrix(plays) as matrix:
+    steps = sum(2 * trial.iterations for trial in trials)
+    with BlockMatrix(plays, steps, fits=min(len(trials), MAX_CONCURRENT_ACTIONS)) as matrix:
         return together(plays.spark, *(partial(_fit, matrix, trial) for trial in trials))
 
 

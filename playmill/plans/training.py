@@ -192,6 +192,7 @@ def run_tune(
         for regularisation in regularisation_choices
     ]
     models = fit_each(TrainingSet(training, settings.implicit), trials)
+    test = pin_large(test.select(USER, SONG, COUNT))
     errors = together(spark, *(partial(_errors, model, test) for model in models))
     rows = [
         {**asdict(trial), "scored_rows": own.scored_rows - own.cold_rows, "rmse": own.rmse_known}

@@ -3,6 +3,7 @@
 import io
 import math
 import os
+import tracemalloc
 import uuid
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
@@ -68,6 +69,15 @@ def frame(spark: SparkSession, rows: list[tuple], schema: StructType | str) -> D
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
+def scattered_plays(spark: SparkSession, users: int, songs: int, plays_per_user: int) -> DataFrame:
+    """Equally many plays of each user, with songs and counts drawn by hash."""
+    return spark.range(users * plays_per_user).selectExpr(
+        f"id % {users} AS {schemas.USER}",
+        f"pmod(xxhash64(id), {songs}) AS {schemas.SONG}",
+        f"double(1 + pmod(hash(id), 9)) AS {schemas.COUNT}",
+    )
+
+
 def write_tables(folder: Path, **rows: list[tuple]) -> str:
     """A folder of input tables; those not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -114,6 +124,16 @@ def measured_tasks(spark: SparkSession) -> Iterator[Counter]:
                 totals[name] += getattr(stage, name)()
 
 
+def peak_bytes(work: Callable[[], object]) -> int:
+    """The most memory that Python and numpy hold at once for ``work``."""
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def side_by_side(request: pytest.FixtureRequest, work: Callable) -> dict[str, Future]:
     """Do ``work`` for the ``name`` of every selected test that uses the requesting fixture.
 
