@@ -7,7 +7,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from playmill.functions.kernels.arrays import to_lists, to_matrix
+from playmill.functions.kernels.arrays import as_matrix, to_lists, to_matrix
 
 SOLVED = "id bigint, features array<double>, fitted_rows bigint, penalty double, gain double"
 SOLVED_OR_SUMMED = f"{SOLVED}, sums array<double>"
@@ -36,11 +36,10 @@ class Ridge:
         A slice has an ``id`` and the parallel lists ``partner``, ``play_rows`` and ``listen_sum``.
         Unless it ``is_whole``, its row has ``sums`` and is not yet the answer for its id.
         """
-        fixed = fixed.sort_by("id")
-        partners, vectors = np.asarray(fixed["id"]), to_matrix(fixed["features"], self._length)
+        partners = _Partners(fixed, self._length)
         for slices in in_chunks(batches, CELLS_PER_CHUNK):
-            places = np.searchsorted(partners, np.asarray(slices["partner"].flatten()))
-            sums = self._sum_cells(slices, vectors[places].T.copy())
+            vectors = partners.vectors_of(np.asarray(slices["partner"].flatten()))
+            sums = self._sum_cells(slices, vectors.T.copy())
             parts = pa.array(np.arange(len(slices)), mask=np.asarray(slices["is_whole"]))
             yield self._solve(slices["id"], sums).append_column("sums", to_lists(sums).take(parts))
 
@@ -85,6 +84,27 @@ class Ridge:
         )
 
 
+class _Partners:
+    """Finds vectors by id in the batches that they arrived in, which are too large to copy."""
+
+    def __init__(self, fixed: pa.Table, length: int):
+        self._length = length
+        self._parts = [as_matrix(part, length) for part in fixed["features"].chunks]
+        self._starts = np.cumsum([0, *map(len, self._parts)])
+        self._ids = np.concatenate([np.empty(0, np.int64), *fixed["id"].chunks])
+        self._rows = np.argsort(self._ids, kind="stable").astype(np.int32)
+        self._ids.sort(kind="stable")
+
+    def vectors_of(self, ids: np.ndarray) -> np.ndarray:
+        """A row of doubles for each of the ``ids``."""
+        rows = self._rows[np.searchsorted(self._ids, ids)]
+        vectors = np.empty((len(ids), self._length))
+        for part, (start, end) in zip(self._parts, pairwise(self._starts)):
+            inside = np.flatnonzero((rows >= start) & (rows < end))
+            vectors[inside] = part.take(rows[inside] - start, axis=0)
+        return vectors
+
+
 def _offsets(slices: pa.RecordBatch) -> np.ndarray:
     """Where each slice's cells start among those of all, and where the last one's end."""
     offsets = np.asarray(slices["partner"].offsets)
