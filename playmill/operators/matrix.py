@@ -140,15 +140,20 @@ class CellMatrix(_Matrix):
     """A row per cell, for fits whose step is a join and an aggregation."""
 
     def joined(self, fixed: Dimension) -> DataFrame:
-        """The cells with one side's current values. Only the values move, never the cells."""
-        if fixed.fits_broadcast:
+        """The cells with one side's current values. Only the values move, never the cells.
+
+        Broadcasting the smaller side is enough: the cells then lie by the larger, whose values
+        are joined there and need not pass through the driver.
+        """
+        is_smaller = fixed.key == min((SONG, USER), key=self.plays.sizes.get)
+        if self.broadcasts(fixed) or (is_smaller and fixed.fits_broadcast):
             cells = self._once(self._cells_by, OTHER_SIDE[fixed.key])
             return cells.join(F.broadcast(fixed.rows), fixed.key)
         on = self._task_key(fixed.key)
         every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
         values = self.plays.with_slices(fixed.rows, fixed.key).withColumn("slice", every_slice)
         cells = self._once(self._cells_by, fixed.key)
-        return cells.join(values, on).drop("slice", "slices")
+        return cells.join(values.hint("merge"), on).drop("slice", "slices")
 
     def _cells_by(self, key: str) -> DataFrame:
         cells, task_key = self.plays.sliced(self._cells, key).drop("slices"), self._task_key(key)
