@@ -6,8 +6,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from playmill.llm.bwt import repeated_windows
+from playmill.llm.frames import store
 from playmill.llm.substring_dedup import STRETCH_WINDOWS, remove_repeats
 from tests.llm.support import documents, edited, odd_documents, prose
+from tests.support import measured_tasks
 
 
 def windows_in(content, window):
@@ -71,5 +73,15 @@ def test_a_passage_too_frequent_for_one_merge(spark, as_if_large):
     assert_as_brute_force(spark, list(enumerate(texts)), 80, runs_per_merge=16)
 
 
+def test_texts_without_copies_are_not_shuffled(spark):
+    # Random digits, made up for the test so that a shuffle cannot compress them.
+    texts = [np.random.default_rng(seed).bytes(10_000).hex() for seed in range(100)]
+    docs = store(documents(spark, list(enumerate([*texts, texts[0]]))))
+    with measured_tasks(spark) as totals:
+        kept = dict(remove_repeats(docs).select("doc_id", "kept").collect())
+    assert kept == dict(enumerate([b"", *map(str.encode, texts[1:]), b""]))
+    assert totals["shuffleWriteBytes"] < sum(map(len, texts))
+
+
 def test_windows_of_one_byte(spark):
     assert_as_brute_force(spark, [(1, "abc"), (2, "cde"), (3, "e"), (4, "ffg")], 1)
