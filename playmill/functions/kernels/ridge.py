@@ -14,6 +14,8 @@ SOLVED_OR_SUMMED = f"{SOLVED}, sums array<double>"
 
 # About so many cells are summed at a time, which keeps their vectors in the processor's cache.
 CELLS_PER_CHUNK = 8_192
+# A chunk that ends in a long slice is summed in pieces of at most so many.
+MAX_CELLS_AT_ONCE = 2 * CELLS_PER_CHUNK
 
 
 @dataclass(frozen=True)
@@ -38,8 +40,7 @@ class Ridge:
         """
         partners = _Partners(fixed, self._length)
         for slices in in_chunks(batches, CELLS_PER_CHUNK):
-            vectors = partners.vectors_of(np.asarray(slices["partner"].flatten()))
-            sums = self._sum_cells(slices, vectors.T.copy())
+            sums = self._sum_slices(slices, partners)
             parts = pa.array(np.arange(len(slices)), mask=np.asarray(slices["is_whole"]))
             yield self._solve(slices["id"], sums).append_column("sums", to_lists(sums).take(parts))
 
@@ -52,11 +53,25 @@ class Ridge:
     def _length(self) -> int:
         return len(self.shared_gram)
 
-    def _sum_cells(self, slices: pa.RecordBatch, elements: np.ndarray) -> np.ndarray:
-        """Each slice's sums; ``elements`` has a column with the partner's vector for each cell."""
-        rows, listens = (np.asarray(slices[name].flatten()) for name in ("play_rows", "listen_sum"))
-        weights, targets = (listens, 1 + listens) if self.implicit else (rows, listens)
+    def _sum_slices(self, slices: pa.RecordBatch, partners: "_Partners") -> np.ndarray:
+        """Each slice's sums, in working memory that does not grow with the longest slice."""
+        columns = ("partner", "play_rows", "listen_sum")
+        ids, rows, listens = (np.asarray(slices[name].flatten()) for name in columns)
         starts = _offsets(slices)[:-1]
+        sums = np.zeros((len(slices), (self._length + 1) * (self._length + 2) // 2))
+        for first in range(0, len(ids), MAX_CELLS_AT_ONCE):
+            piece = slice(first, first + MAX_CELLS_AT_ONCE)
+            owners = slice(starts.searchsorted(first, "right") - 1, starts.searchsorted(piece.stop))
+            elements = partners.vectors_of(ids[piece]).T.copy()
+            own_starts = np.maximum(starts[owners] - first, 0)
+            sums[owners] += self._sum_cells(elements, rows[piece], listens[piece], own_starts)
+        return sums
+
+    def _sum_cells(
+        self, elements: np.ndarray, rows: np.ndarray, listens: np.ndarray, starts: np.ndarray
+    ) -> np.ndarray:
+        """The sums from each start to the next; ``elements`` has each cell's vector as a column."""
+        weights, targets = (listens, 1 + listens) if self.implicit else (rows, listens)
 
         def per_slice(terms: np.ndarray) -> np.ndarray:
             return np.add.reduceat(terms, starts, axis=-1)

@@ -2,9 +2,10 @@
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from playmill.functions.kernels.arrays import to_lists
-from playmill.functions.kernels.ridge import Ridge
+from playmill.functions.kernels.ridge import CELLS_PER_CHUNK, Ridge
 from tests.support import peak_bytes
 
 
@@ -22,3 +23,25 @@ def test_partner_vectors_are_used_where_they_lie():
     design = vectors[used].astype(float)
     wanted = np.linalg.solve(design.T @ design + 0.3 * np.eye(10), design.T @ [1, 2, 3])
     assert np.allclose(solved[0]["features"].to_pylist(), wanted)
+
+
+@pytest.mark.parametrize("implicit", [False, True])
+def test_a_much_played_song_is_summed_without_a_vector_for_every_play(implicit):
+    rng, sizes = np.random.default_rng(0), [3, 400_000, 1, 2 * CELLS_PER_CHUNK - 1, 5]
+    vectors = rng.normal(size=(1_000, 10))
+    partners = pa.table({"id": np.arange(len(vectors)), "features": to_lists(vectors)})
+    cells = {
+        "partner": [rng.integers(len(vectors), size=size) for size in sizes],
+        "play_rows": [rng.integers(1, 4, size=size) for size in sizes],
+        "listen_sum": [rng.uniform(1, 9, size=size) for size in sizes],
+    }
+    slices = pa.record_batch({"id": range(len(sizes)), "is_whole": [True] * len(sizes), **cells})
+    ridge, solved = Ridge(0.1, implicit, shared_gram=np.zeros((10, 10))), []
+
+    peak = peak_bytes(lambda: solved.extend(ridge.solve_slices([slices], partners)))
+    assert peak < max(sizes) * vectors[0].nbytes / 4
+    found = pa.Table.from_batches(solved)["features"].to_pylist()
+    for vector, ids, rows, listens in zip(found, *cells.values(), strict=True):
+        weights, targets = (listens, 1 + listens) if implicit else (rows, listens)
+        gram = vectors[ids].T * weights @ vectors[ids] + 0.1 * rows.sum() * np.eye(10)
+        assert np.allclose(vector, np.linalg.solve(gram, vectors[ids].T @ targets))
