@@ -1,4 +1,4 @@
-"""Many slices or vectors as one row of bytes, which is cheap to cache, shuffle and hold."""
+"""Many cells or vectors as one row of bytes, which is cheap to cache, shuffle and hold."""
 
 from collections.abc import Iterable, Iterator
 
@@ -7,36 +7,123 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from playmill.functions.kernels.arrays import as_matrix
-from playmill.functions.kernels.ridge import in_chunks
 
-SLICE_PARCELS = "block int, slices binary"
+CELL_PARCELS = "part int, count int, cells binary"
+SLICE_PARCELS = "block int, count int, cells binary"
 VECTOR_PARCELS = "to_block int, ids binary, vectors binary"
 # An id goes to each block `BLOCKS_PER_WORD * word + n` for which bit n of `bits` is set.
 ROUTES = "id bigint, word int, bits bigint"
 BLOCKS_PER_WORD = 63
 # About so many cells are compressed together.
 CELLS_PER_BATCH = 2**16
+# About so many cells are sorted at once, however large their task or block is.
+CELLS_PER_PART = 2**18
+
+_FIELDS = {
+    "id": np.int64,
+    "partner": np.int64,
+    "is_whole": np.int64,
+    "play_rows": np.int64,
+    "listen_sum": np.float64,
+}
+_ID, _PARTNER = 0, 1
 
 Batches = Iterable[pa.RecordBatch]
 
 
-def pack_slices(batches: Batches) -> Iterator[pa.RecordBatch]:
-    """A compressed row of ``SLICE_PARCELS`` for each batch, whose slices share their ``block``."""
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    for batch in filter(len, batches):
-        sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
-            for slices in in_chunks([batch], CELLS_PER_BATCH):
-                writer.write_batch(slices)
-        yield pa.record_batch({"block": batch["block"][:1], "slices": [bytes(sink.getvalue())]})
+def pack_cells(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Rows of ``CELL_PARCELS``, each with many cells that share their ``part``.
+
+    A cell also has an ``id``, ``is_whole``, ``partner``, ``play_rows`` and ``listen_sum``.
+    """
+    for table in _gathered(batches, CELLS_PER_PART):
+        table = table.sort_by([("part", "ascending"), ("id", "ascending")])
+        parts = np.asarray(table["part"])
+        starts = _run_starts(parts)
+        yield _parcels(_as_words(table), starts, "part", parts[starts])
+
+
+def pack_slices(parcels: pa.Table, blocks: int) -> pa.Table:
+    """All ``CELL_PARCELS`` of one part as ``SLICE_PARCELS``, which keep an id's cells together."""
+    words = np.hstack(list(_opened(parcels.to_batches())))
+    order = np.lexsort((words[_PARTNER], words[_ID]))
+    for field in words:
+        field[:] = field[order]
+    starts = _run_starts(words[_ID])
+    starts = starts[_run_starts(starts // CELLS_PER_BATCH)]
+    block = np.full(len(starts), parcels["part"][0].as_py() % blocks)
+    return pa.Table.from_batches([_parcels(words, starts, "block", block)])
 
 
 def unpack_slices(parcels: Batches) -> Iterator[pa.RecordBatch]:
-    """The slices in the ``parcels``, of which only one batch is unpacked at a time."""
-    options = pa.ipc.IpcReadOptions(use_threads=False)
+    """The slices in the ``parcels``, of which only one is unpacked at a time."""
+    for batch in parcels:
+        for block, words in zip(batch["block"], _opened([batch])):
+            ids, partners, is_whole, play_rows, listen_sums = words
+            starts = _run_starts(ids)
+            offsets = pa.array(np.r_[starts, len(ids)], pa.int32())
+            yield pa.record_batch(
+                {
+                    "block": pa.repeat(block, len(starts)),
+                    "id": ids[starts],
+                    "is_whole": is_whole[starts] != 0,
+                    "partner": pa.ListArray.from_arrays(offsets, partners),
+                    "play_rows": pa.ListArray.from_arrays(offsets, play_rows),
+                    "listen_sum": pa.ListArray.from_arrays(offsets, listen_sums.view(np.float64)),
+                }
+            )
+
+
+def _gathered(batches: Batches, rows: int) -> Iterator[pa.Table]:
+    """The batches as tables of about so many ``rows``."""
+    held, count = [], 0
+    for batch in batches:
+        held.append(batch)
+        if (count := count + len(batch)) >= rows:
+            yield pa.Table.from_batches(held)
+            held, count = [], 0
+    if count:
+        yield pa.Table.from_batches(held)
+
+
+def _run_starts(values: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.r_[True, values[1:] != values[:-1]])
+
+
+def _as_words(cells: pa.Table) -> np.ndarray:
+    """A row of 64-bit words for each field of the ``cells``; doubles keep all their bits."""
+    words = np.empty((len(_FIELDS), len(cells)), np.int64)
+    for field, (name, kind) in zip(words, _FIELDS.items()):
+        field.view(kind)[:] = np.asarray(cells[name])
+    return words
+
+
+def _parcels(words: np.ndarray, starts: np.ndarray, name: str, homes: np.ndarray) -> pa.RecordBatch:
+    """A parcel from each start to the next, with its home in the column ``name``.
+
+    Ids are stored as differences, and the words byte place by byte place, which compresses well.
+    """
+    pieces, contents = np.split(words, starts[1:], axis=1), []
+    for piece in pieces:
+        piece = piece.copy()
+        piece[_ID, 1:] = np.diff(piece[_ID])
+        planes = piece.view(np.uint8).reshape(*piece.shape, -1).transpose(0, 2, 1)
+        contents.append(pa.compress(planes.tobytes(), "zstd", asbytes=True))
+    counts = pa.array([piece.shape[1] for piece in pieces], pa.int32())
+    return pa.record_batch({name: homes.astype(np.int32), "count": counts, "cells": contents})
+
+
+def _opened(parcels: Batches) -> Iterator[np.ndarray]:
+    """The words of each parcel."""
     for batch in parcels:
-        for parcel in batch["slices"]:
-            yield from pa.ipc.open_stream(parcel.as_buffer(), options=options)
+        for count, content in zip(batch["count"].to_pylist(), batch["cells"]):
+            words = np.empty((len(_FIELDS), count), np.int64)
+            planes = pa.decompress(content.as_buffer(), words.nbytes, "zstd")
+            planes = np.frombuffer(planes, np.uint8).reshape(len(words), -1, count)
+            for place in range(words.itemsize):
+                words.view(np.uint8)[:, place :: words.itemsize] = planes[:, place]
+            np.cumsum(words[_ID], out=words[_ID])
+            yield words
 
 
 def routes_to(parcels: Batches) -> Iterator[pa.RecordBatch]:

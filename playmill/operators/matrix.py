@@ -11,9 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmill.functions.kernels.parcels import (
+    CELL_PARCELS,
+    CELLS_PER_PART,
     ROUTES,
     SLICE_PARCELS,
     VECTOR_PARCELS,
+    pack_cells,
     pack_slices,
     pack_vectors,
     routes_to,
@@ -210,21 +213,22 @@ class BlockMatrix(_Matrix):
         )
 
     def _blocks_of(self, key: str) -> DataFrame:
-        """The blocks as parcels of slices; several tasks share the packing of a large one."""
+        """The blocks as parcels of slices, put together in parts of bounded size.
+
+        The cells are packed before they move, so no shuffle or sort has a row for each of them.
+        """
         blocks = self._block_count(key)
-        tasks = blocks * ceil(self._tasks / blocks)
-        task = F.pmod(F.hash(key, "slice"), F.lit(tasks))
-        cell = F.struct(F.col(OTHER_SIDE[key]).alias("partner"), "play_rows", "listen_sum")
-        slices = (
-            self.plays.sliced(self._cells, key)
-            .withColumns({"task": task, "is_whole": F.col("slices") == 1})
-            .repartitionById(tasks, "task")
-            .groupBy("task", F.col(key).alias("id"), "slice", "is_whole")
-            .agg(F.collect_list(cell).alias("cells"))
+        parts = blocks * max(1, ceil(self.plays.row_count / CELLS_PER_PART / blocks))
+        cells = self.plays.sliced(self._cells, key).select(
+            F.pmod(F.hash(key, "slice"), F.lit(parts)).alias("part"),
+            F.col(key).alias("id"),
+            (F.col("slices") == 1).alias("is_whole"),
+            F.col(OTHER_SIDE[key]).alias("partner"),
+            "play_rows",
+            "listen_sum",
         )
-        lists = ["cells.partner", "cells.play_rows", "cells.listen_sum"]
-        slices = slices.select((F.col("task") % blocks).alias("block"), "id", "is_whole", *lists)
-        packed = slices.mapInArrow(pack_slices, SLICE_PARCELS)
+        sent = cells.mapInArrow(pack_cells, CELL_PARCELS).repartitionById(self._tasks, "part")
+        packed = sent.groupBy("part").applyInArrow(lambda p: pack_slices(p, blocks), SLICE_PARCELS)
         return packed.repartitionById(blocks, "block").sortWithinPartitions("block")
 
     def _routes_to(self, key: str) -> DataFrame:
