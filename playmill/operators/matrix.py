@@ -205,11 +205,11 @@ class BlockMatrix(_Matrix):
     def _block_count(self, key: str) -> int:
         plays = self.plays
         cores = min(self._tasks, plays.spark.sparkContext.defaultParallelism)
-        has_few_partners = plays.sizes[OTHER_SIDE[key]] <= PARTNERS_PER_BLOCK
         return max(
             min(cores, ceil(TASKS_PER_CORE * cores / self._fits)),
-            ceil(plays.row_count / (PLAYS_PER_BLOCK if has_few_partners else PARTNERS_PER_BLOCK)),
+            ceil(plays.row_count / PLAYS_PER_BLOCK),
             ceil(plays.sizes[key] / MEMBERS_PER_BLOCK),
+            _blocks_to_hold(plays.sizes[OTHER_SIDE[key]], plays.row_count),
         )
 
     def _blocks_of(self, key: str) -> DataFrame:
@@ -237,3 +237,14 @@ class BlockMatrix(_Matrix):
         routes = uses.groupBy("id", "word").agg(F.bit_or("bits").alias("bits"))
         tasks = self._block_count(OTHER_SIDE[key])
         return routes.repartition(tasks, "id").sortWithinPartitions("id")
+
+
+def _blocks_to_hold(partners: int, plays: int) -> int:
+    """The fewest blocks of which each can expect at most ``PARTNERS_PER_BLOCK`` of the partners.
+
+    Blocks are dealt by hash, so a partner with n plays misses one of b blocks with a chance of at
+    least (1 - 1/b)^n. The fewest miss it when all partners have equally many plays.
+    """
+    if partners <= PARTNERS_PER_BLOCK:
+        return 1
+    return ceil(1 / (1 - (1 - PARTNERS_PER_BLOCK / partners) ** (partners / plays)))
