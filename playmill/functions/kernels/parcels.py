@@ -26,7 +26,7 @@ _FIELDS = {
     "play_rows": np.int64,
     "listen_sum": np.float64,
 }
-_ID, _PARTNER = 0, 1
+_ID, _PARTNER, _PLAY_ROWS, _LISTEN_SUM = 0, 1, 3, 4
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -34,13 +34,15 @@ Batches = Iterable[pa.RecordBatch]
 def pack_cells(batches: Batches) -> Iterator[pa.RecordBatch]:
     """Rows of ``CELL_PARCELS``, each with many cells that share their ``part``.
 
-    A cell also has an ``id``, ``is_whole``, ``partner``, ``play_rows`` and ``listen_sum``.
+    A cell also has an ``id``, ``is_whole``, ``partner``, ``play_rows`` and ``listen_sum``. It may
+    come in several rows. Those that meet here are added up, so that no cell can flood its part.
     """
     for table in _gathered(batches, CELLS_PER_PART):
-        table = table.sort_by([("part", "ascending"), ("id", "ascending")])
-        parts = np.asarray(table["part"])
+        table = table.sort_by([(name, "ascending") for name in ("part", "id", "partner")])
+        words, firsts = _summed(_as_words(table))
+        parts = np.asarray(table["part"])[firsts]
         starts = _run_starts(parts)
-        yield _parcels(_as_words(table), starts, "part", parts[starts])
+        yield _parcels(words, starts, "part", parts[starts])
 
 
 def pack_slices(parcels: pa.Table, blocks: int) -> pa.Table:
@@ -49,6 +51,7 @@ def pack_slices(parcels: pa.Table, blocks: int) -> pa.Table:
     order = np.lexsort((words[_PARTNER], words[_ID]))
     for field in words:
         field[:] = field[order]
+    words, _ = _summed(words)
     starts = _run_starts(words[_ID])
     starts = starts[_run_starts(starts // CELLS_PER_BATCH)]
     block = np.full(len(starts), parcels["part"][0].as_py() % blocks)
@@ -90,6 +93,16 @@ def _run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.r_[True, values[1:] != values[:-1]])
 
 
+def _summed(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Add up, in place, the neighbours with one id and partner; also gives where each sum began."""
+    ids, partners = words[_ID], words[_PARTNER]
+    firsts = np.flatnonzero(np.r_[True, (ids[1:] != ids[:-1]) | (partners[1:] != partners[:-1])])
+    for place, kind in enumerate(_FIELDS.values()):
+        field, is_sum = words[place].view(kind), place in (_PLAY_ROWS, _LISTEN_SUM)
+        field[: len(firsts)] = np.add.reduceat(field, firsts) if is_sum else field[firsts]
+    return words[:, : len(firsts)], firsts
+
+
 def _as_words(cells: pa.Table) -> np.ndarray:
     """A row of 64-bit words for each field of the ``cells``; doubles keep all their bits."""
     words = np.empty((len(_FIELDS), len(cells)), np.int64)

@@ -3,6 +3,7 @@
 import threading
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import replace
+from functools import cached_property
 from math import ceil
 from typing import Self
 
@@ -48,10 +49,10 @@ BlockKernel = Callable[[Iterable[pa.RecordBatch], pa.Table], Iterator[pa.RecordB
 class TrainingSet:
     """The plays that have user, song and count, profiled once for any number of fits.
 
-    The plays are read once. ``cells`` holds them summed per user and song, which is all that a
-    fit needs of them. ``sizes`` counts the users and the songs. ``has_hot`` says for both whether
-    one of them has too many plays for one task. An ``implicit`` fit takes only positive counts,
-    and each cell as one play.
+    The plays are read once, into ``terms``. Summed per user and song, these are the ``cells``,
+    which are all that a fit needs of them. ``sizes`` counts the users and the songs. ``has_hot``
+    says for both whether one of them has too many plays for one task. An ``implicit`` fit takes
+    only positive counts, and each cell as one play.
     """
 
     def __init__(self, plays: DataFrame, implicit: bool = False):
@@ -59,26 +60,32 @@ class TrainingSet:
         self.implicit = implicit
         count = F.col(COUNT)
         is_fitted = is_usable() & (count > 0) if implicit else is_usable()
-        self.rows = plays.where(is_fitted).select(USER, SONG, COUNT)
-        cells = pin(
-            self.rows.groupBy(USER, SONG).agg(
-                (F.lit(1).cast("bigint") if implicit else F.count("*")).alias("play_rows"),
-                F.sum(count).alias("listen_sum"),
-                (F.sum(count) ** 2 if implicit else F.sum(count * count)).alias("square_sum"),
-            )
-        )
-        self.cells = cells.drop("square_sum")
-        sums = (F.sum(name).alias(name) for name in ("listen_sum", "square_sum"))
-        self._entities = pin(per_entity(cells, F.sum("play_rows").alias("fitted_rows"), *sums))
+        self.rows = fitted = plays.where(is_fitted).select(USER, SONG, COUNT)
+        if implicit:
+            fitted = fitted.groupBy(USER, SONG).agg(F.sum(count).alias(COUNT))
+        one_row = F.lit(1).cast("bigint").alias("play_rows")
+        self.terms = pin(fitted).select(USER, SONG, one_row, count.alias("listen_sum"))
+        sums = (F.sum(name).alias(name) for name in ("play_rows", "listen_sum"))
+        self.cells = self.terms if implicit else self.terms.groupBy(USER, SONG).agg(*sums)
+        self._entities = pin(per_entity(self.terms, F.sum("play_rows").alias("fitted_rows")))
         users, songs = self._entities.agg(_side_totals(USER), _side_totals(SONG)).first()
         self.row_count: int = users.fitted_rows
-        self.square_sum: float = users.square_sum
-        self.mean = users.listen_sum / self.row_count if self.row_count else None
         self.sizes = {USER: users.entities, SONG: songs.entities}
         self._slice_rows = max(SLICE_ROWS.of(self.spark), ceil(self.row_count / MAX_HOT_KEYS))
         largest = {USER: users.largest or 0, SONG: songs.largest or 0}
         self.has_hot = {key: rows > self._slice_rows for key, rows in largest.items()}
 
+    @cached_property
+    def mean(self) -> float | None:
+        """The average count; none without plays."""
+        return self.terms.agg(F.avg("listen_sum")).first()[0]
+
+    @cached_property
+    def square_sum(self) -> float:
+        """The sum of the squared counts."""
+        count = F.col("listen_sum")
+        return self.terms.agg(sum_or_zero(count * count)).first()[0]
+
     def entities(self, key: str) -> DataFrame:
         """Every user or every song with its ``fitted_rows``."""
         return one_side(self._entities, key).select(key, "fitted_rows")
@@ -98,11 +105,11 @@ class TrainingSet:
 
 
 def _side_totals(key: str) -> Column:
-    sums = ("fitted_rows", "listen_sum", "square_sum")
+    rows = F.when(is_side(key), F.col("fitted_rows"))
     return F.struct(
         F.count_if(is_side(key)).alias("entities"),
-        F.max(F.when(is_side(key), F.col("fitted_rows"))).alias("largest"),
-        *(sum_or_zero(F.when(is_side(key), F.col(name))).alias(name) for name in sums),
+        F.max(rows).alias("largest"),
+        sum_or_zero(rows).alias("fitted_rows"),
     )
 
 
@@ -117,7 +124,6 @@ class _Matrix:
         self.plays = plays
         self._steps = steps
         self._tasks = task_count(plays.spark, plays.row_count, PLAYS_PER_TASK)
-        self._cells = plays.cells
         self._cached: dict[tuple[Callable, str], DataFrame] = {}
         self._lock = threading.RLock()
 
@@ -159,7 +165,8 @@ class CellMatrix(_Matrix):
         return cells.join(values.hint("merge"), on).drop("slice", "slices")
 
     def _cells_by(self, key: str) -> DataFrame:
-        cells, task_key = self.plays.sliced(self._cells, key).drop("slices"), self._task_key(key)
+        cells = self.plays.sliced(self.plays.cells, key).drop("slices")
+        task_key = self._task_key(key)
         return cells.repartition(self._tasks, *task_key).sortWithinPartitions(*task_key)
 
     def _task_key(self, key: str) -> list[str]:
@@ -215,11 +222,12 @@ class BlockMatrix(_Matrix):
     def _blocks_of(self, key: str) -> DataFrame:
         """The blocks as parcels of slices, put together in parts of bounded size.
 
-        The cells are packed before they move, so no shuffle or sort has a row for each of them.
+        The plays are packed before they move and summed to cells on the way, so no shuffle or sort
+        has a row for each of them.
         """
         blocks = self._block_count(key)
         parts = blocks * max(1, ceil(self.plays.row_count / CELLS_PER_PART / blocks))
-        cells = self.plays.sliced(self._cells, key).select(
+        cells = self.plays.sliced(self.plays.terms, key).select(
             F.pmod(F.hash(key, "slice"), F.lit(parts)).alias("part"),
             F.col(key).alias("id"),
             (F.col("slices") == 1).alias("is_whole"),

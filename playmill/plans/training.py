@@ -15,7 +15,7 @@ from playmill.operators import catalog, least_squares
 from playmill.operators.baselines import Baselines
 from playmill.operators.blending import Blend
 from playmill.operators.evaluation import error_report, list_churn
-from playmill.operators.factors import FactorModel, Factors, fill_cold
+from playmill.operators.factors import FactorModel, Factors, fill_cold, score_each
 from playmill.operators.history import PLAY_FIELDS, both_sides, is_usable, split, with_log
 from playmill.operators.lookup import Dimension, attach_to_costly
 from playmill.operators.matrix import TrainingSet
@@ -47,6 +47,7 @@ CONTEST = record(
     rmse=DoubleType(),
     is_current=BooleanType(),
 )
+_NOTHING_SCORED = Row(scored_rows=0, cold_rows=0, rmse_filled=None)
 
 logger = logging.getLogger(__name__)
 
@@ -229,7 +230,9 @@ def run_contest(
         lambda: pin_large(well_formed(decode(messages)).select(USER, SONG, COUNT)),
     )
     versions = {"stored": stored_version, "retrained": store.save(retrained, **asdict(settings))}
-    old, new = together(spark, *(partial(_errors, store.load(v), test) for v in versions.values()))
+    scored = score_each({name: store.load(version) for name, version in versions.items()}, test)
+    reports = {row.model: row for row in error_report(fill_cold(scored), "model").collect()}
+    old, new = (reports.get(name, _NOTHING_SCORED) for name in versions)
     winner = "retrained" if new.scored_rows and new.rmse_filled < old.rmse_filled else "stored"
     store.make_current(versions[winner])
     rows = (
