@@ -10,7 +10,7 @@ from playmill.functions.kernels.arrays import as_matrix
 
 CELL_PARCELS = "part int, count int, cells binary"
 SLICE_PARCELS = "block int, count int, cells binary"
-VECTOR_PARCELS = "to_block int, ids binary, vectors binary"
+VECTOR_PARCELS = "to_block int, count int, ids binary, vectors binary"
 # An id goes to each block `BLOCKS_PER_WORD * word + n` for which bit n of `bits` is set.
 ROUTES = "id bigint, word int, bits bigint"
 BLOCKS_PER_WORD = 63
@@ -112,25 +112,28 @@ def _as_words(cells: pa.Table) -> np.ndarray:
 
 
 def _parcels(words: np.ndarray, starts: np.ndarray, name: str, homes: np.ndarray) -> pa.RecordBatch:
-    """A parcel from each start to the next, with its home in the column ``name``.
-
-    Ids are stored as differences, and the words byte place by byte place, which compresses well.
-    """
-    pieces, contents = np.split(words, starts[1:], axis=1), []
-    for piece in pieces:
-        piece = piece.copy()
-        piece[_ID, 1:] = np.diff(piece[_ID])
-        planes = piece.view(np.uint8).reshape(*piece.shape, -1).transpose(0, 2, 1)
-        contents.append(pa.compress(planes.tobytes(), "zstd", asbytes=True))
+    """A parcel from each start to the next, with its home in the column ``name``."""
+    pieces = np.split(words, starts[1:], axis=1)
+    contents = [_compressed(piece) for piece in pieces]
     counts = pa.array([piece.shape[1] for piece in pieces], pa.int32())
     return pa.record_batch({name: homes.astype(np.int32), "count": counts, "cells": contents})
 
 
-def _opened(parcels: Batches) -> Iterator[np.ndarray]:
-    """The words of each parcel."""
+def _compressed(words: np.ndarray) -> bytes:
+    """Stores ids as differences, and the words byte place by byte place, which compresses well."""
+    words = words.copy()
+    words[_ID, 1:] = np.diff(words[_ID])
+    planes = words.view(np.uint8).reshape(*words.shape, -1).transpose(0, 2, 1)
+    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def _opened(
+    parcels: Batches, column: str = "cells", fields: int = len(_FIELDS)
+) -> Iterator[np.ndarray]:
+    """The words of so many ``fields`` in each parcel's ``column``."""
     for batch in parcels:
-        for count, content in zip(batch["count"].to_pylist(), batch["cells"]):
-            words = np.empty((len(_FIELDS), count), np.int64)
+        for count, content in zip(batch["count"].to_pylist(), batch[column]):
+            words = np.empty((fields, count), np.int64)
             planes = pa.decompress(content.as_buffer(), words.nbytes, "zstd")
             planes = np.frombuffer(planes, np.uint8).reshape(len(words), -1, count)
             for place in range(words.itemsize):
@@ -162,17 +165,19 @@ def pack_vectors(routed: Batches) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(
             {
                 "to_block": pa.array(blocks, pa.int32()),
-                "ids": [ids[sent].tobytes() for sent in members],
+                "count": pa.array([len(sent) for sent in members], pa.int32()),
+                "ids": [_compressed(ids[None, sent]) for sent in members],
                 "vectors": [vectors[sent].tobytes() for sent in members],
             }
         )
 
 
 def unpack_vectors(parcels: pa.Table, length: int) -> pa.Table:
-    """Every ``id`` and its ``features``, in the precision that they came in and without a copy."""
+    """Every ``id`` with its ``features``, which keep their precision and are not copied."""
 
     def unpacked(batch: pa.RecordBatch) -> pa.RecordBatch:
-        ids, content = np.frombuffer(_joined(batch["ids"]), np.int64), _joined(batch["vectors"])
+        ids = np.hstack(list(_opened([batch], "ids", fields=1)))[_ID]
+        content = _joined(batch["vectors"])
         elements = np.frombuffer(content, f"f{len(content) // len(ids) // length}")
         features = pa.FixedSizeListArray.from_arrays(elements, length)
         return pa.record_batch({"id": ids, "features": features})

@@ -25,8 +25,9 @@ from playmill.schemas import FEATURES, OTHER_SIDE, SONG
 class Solution:
     """One solved side.
 
-    Beside each vector, ``rows`` holds its ``fitted_rows``, its ``penalty``, and its ``gain``: by
-    how much its squared errors plus penalty are lower than those of a zero vector.
+    Unless only the vectors were asked for, ``rows`` also holds each one's ``fitted_rows``, its
+    ``penalty``, and its ``gain``: by how much its squared errors plus penalty are lower than those
+    of a zero vector.
     """
 
     rows: DataFrame
@@ -39,6 +40,7 @@ def solve_side(
     regularisation: float,
     implicit: bool = False,
     keep: bool = True,
+    vectors_only: bool = False,
 ) -> Solution:
     """The best vector for each user or song opposite ``fixed``.
 
@@ -48,14 +50,20 @@ def solve_side(
     (Hu, Koren and Volinsky, ICDM 2008).
 
     The step is pinned. Without ``keep`` it serves only the next step, and is not written first if
-    that will broadcast it anyway or has fewer vectors to write.
+    that will broadcast it anyway or has fewer vectors to write. With ``vectors_only`` its rows are
+    just what a model stores, in single precision, which halves what is written and sent on.
     """
     if regularisation <= 0:
         raise ValueError("regularisation must be above 0, or some vectors are undetermined")
+
+    def trimmed(rows: DataFrame, *also: str) -> DataFrame:
+        single = F.col(FEATURES).cast("array<float>")
+        return rows.select("id", single, *also) if vectors_only else rows
+
     key, length = OTHER_SIDE[fixed.key], fixed.length
     shared_gram = _gram(fixed) if implicit else np.zeros((length, length))
     ridge = Ridge(regularisation, implicit, shared_gram)
-    slices = matrix.map_blocks(ridge.solve_slices, fixed, SOLVED_OR_SUMMED)
+    slices = trimmed(matrix.map_blocks(ridge.solve_slices, fixed, SOLVED_OR_SUMMED), "sums")
     factors = Factors(slices.withColumnRenamed("id", key), key, matrix.plays.sizes[key], length)
     has_hot = matrix.plays.has_hot[key]
     is_passing = matrix.broadcasts(factors.dimension()) or factors.max_rows > fixed.max_rows
@@ -63,7 +71,7 @@ def solve_side(
         slices = pin(slices)
     solved = slices.where(F.isnull("sums")).drop("sums")
     if has_hot:
-        solved = solved.unionByName(_add_up(slices).mapInArrow(ridge.solve_sums, SOLVED))
+        solved = solved.unionByName(trimmed(_add_up(slices).mapInArrow(ridge.solve_sums, SOLVED)))
     rows = solved.withColumnRenamed("id", key)
     return Solution(rows, factors.with_rows(rows.select(key, FEATURES)))
 

@@ -56,8 +56,9 @@ def fit_each(plays: TrainingSet, trials: Sequence[TrainingSettings]) -> list[Fac
 
 def _fit(matrix: BlockMatrix, settings: TrainingSettings) -> FactorModel:
     def solve(fixed: Factors, keep: bool) -> Factors:
-        solution = solve_side(matrix, fixed, settings.regularisation, settings.implicit, keep)
-        return _single_precision(solution.factors)
+        return solve_side(
+            matrix, fixed, settings.regularisation, settings.implicit, keep, vectors_only=True
+        ).factors
 
     users = _start(matrix.plays, USER, settings)
     for remaining in reversed(range(settings.iterations)):
