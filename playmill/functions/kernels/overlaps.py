@@ -1,7 +1,7 @@
-"""Counting the listeners that two bounded groups of songs share, and keeping each song's best.
+"""Counting the listeners that the songs of a bounded group share, and keeping each song's best.
 
-Pairs exist only for a few songs at a time. Those songs' counts are then complete within the two
-groups, so all but their closest partners can be dropped at once.
+Pairs exist only for a few songs at a time. Those songs' counts are then complete within the
+group, so all but their closest partners can be dropped at once.
 """
 
 from collections.abc import Iterable, Iterator
@@ -20,13 +20,17 @@ _BITS_SET = np.array([mask.bit_count() for mask in range(2**16)], dtype=np.int8)
 class _Group:
     """A group's songs, by listeners and then id, and each user's places among them."""
 
-    def __init__(self, songs: list[pa.Array], sizes: bytearray, places: bytearray):
+    def __init__(self, songs: list[pa.Array], sizes: bytearray, places: bytearray, key: str | None):
         listed = pa.concat_arrays(songs)
         listeners, ids, masks = (np.asarray(listed.field(n)) for n in ("listeners", "id", "mask"))
         order = np.lexsort((ids, listeners))
         self.listeners, self.ids, self.masks = listeners[order], ids[order], masks[order]
         self.sizes, self.places = np.frombuffer(sizes, np.int32), np.frombuffer(places, np.int32)
         self.offsets = np.r_[0, np.cumsum(self.sizes)]
+        if key:
+            keys, place_of = np.unique(np.asarray(listed.field(key))[order], return_index=True)
+            for part in np.array_split(self.places, len(self.places) // PAIRS_PER_CHUNK + 1):
+                part[:] = place_of[np.searchsorted(keys, part)]
 
     def heard_by(self, users: np.ndarray) -> np.ndarray:
         """The places of the songs of each of the ``users``, one user after the other."""
@@ -44,53 +48,90 @@ class _Group:
                 yield self.places[cells][order].astype(np.int64), users[order]
 
 
-def closest_in_tile(batches: Iterable[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
-    """Rows of ``COUNTED``: each song of two groups with its ``k`` closest of the other group.
+def lines_through(numbers: np.ndarray, side: int) -> Iterator[np.ndarray]:
+    """For each direction in a square grid, the line on which each of these song numbers lies.
 
-    A row gives listeners, id and mask of a ``song`` or an ``other``, or lists the places of one
-    user's ``songs`` and ``others``. A group that meets itself has no others. Each bit that two
-    masks have in common is one more shared listener.
+    Lines wrap around the edges. As ``side`` is prime, exactly one line joins any two cells.
+    Consecutive numbers follow a parabola, which no line meets more than twice, so the most popular
+    songs do not crowd into one tile.
+    """
+    row, column = np.divmod(numbers, side)
+    row = (row + column**2) % side
+    yield column
+    for slope in range(1, side + 1):
+        yield slope * side + (row + slope * column) % side
+
+
+def songs_by_tile(batches: Iterable[pa.RecordBatch], side: int) -> Iterator[pa.RecordBatch]:
+    """Each ``song`` with every ``tile`` that its number belongs to."""
+    for batch in batches:
+        for tiles in lines_through(np.asarray(batch["song"].field("number")), side):
+            yield pa.record_batch({"tile": tiles, "song": batch["song"]})
+
+
+def histories_by_tile(batches: Iterable[pa.RecordBatch], side: int) -> Iterator[pa.RecordBatch]:
+    """Of each user's song ``numbers``, the ``songs`` in every ``tile`` that has two or more."""
+    for batch in batches:
+        for first, end in _chunks(np.asarray(batch["numbers"].value_lengths())):
+            lists = batch["numbers"][first:end]
+            numbers, users = np.asarray(lists.flatten()), np.asarray(lists.value_parent_indices())
+            for tiles in lines_through(numbers, side):
+                order = np.argsort(tiles, kind="stable")
+                is_border = (np.diff(tiles[order]) != 0) | (np.diff(users[order]) != 0)
+                offsets = np.flatnonzero(np.r_[True, is_border, True])
+                songs = pa.ListArray.from_arrays(offsets, numbers[order])
+                parts = pa.record_batch({"tile": tiles[order[offsets[:-1]]], "songs": songs})
+                yield parts.filter(np.diff(offsets) > 1)
+
+
+def closest_in_tile(
+    batches: Iterable[pa.RecordBatch], k: int, key: str | None = None
+) -> Iterator[pa.RecordBatch]:
+    """Rows of ``COUNTED``: each song of a group with its ``k`` closest in that group.
+
+    A row gives listeners, id and mask of a ``song``, or lists one user's ``songs``: by their field
+    ``key`` if there is one, and else by their places. Each bit that two masks have in common is one
+    more shared listener.
     """
     # Byte arrays grow in place, so the histories are never held twice.
-    sides = {name: ([], bytearray(), bytearray()) for name in ("song", "other")}
+    named, sizes, places = [], bytearray(), bytearray()
     for batch in batches:
-        for name, (named, sizes, places) in sides.items():
-            named.append(batch[name].drop_null())
-            lists = batch[f"{name}s"].drop_null()
-            sizes.extend(np.asarray(lists.value_lengths(), np.int32).tobytes())
-            places.extend(np.asarray(lists.flatten(), np.int32).tobytes())
-    groups = [_Group(named, sizes, places) for named, sizes, places in sides.values() if places]
-    for own, other in zip(groups, groups[::-1]):
-        for songs, others, counts in _counts(own, other):
-            if own is other:
-                differ = songs != others
-                songs, others, counts = songs[differ], others[differ], counts[differ]
-            shared = counts + _BITS_SET[own.masks[songs] & other.masks[others]]
-            best = _closest(songs, others, shared, other, k)
-            yield pa.record_batch(
-                {
-                    "id": own.ids[songs[best]],
-                    "listeners": own.listeners[songs[best]],
-                    "other_id": other.ids[others[best]],
-                    "other_listeners": other.listeners[others[best]],
-                    "shared": shared[best],
-                }
-            )
-
-
-def _counts(own: _Group, other: _Group) -> Iterator[tuple[np.ndarray, ...]]:
+        named.append(batch["song"].drop_null())
+        lists = batch["songs"].drop_null()
+        sizes.extend(np.asarray(lists.value_lengths(), np.int32).tobytes())
+        places.extend(np.asarray(lists.flatten(), np.int32).tobytes())
+    if not places:
+        return
+    group = _Group(named, sizes, places, key)
+    for songs, others, counts in _counts(group):
+        differ = songs != others
+        songs, others, counts = songs[differ], others[differ], counts[differ]
+        shared = counts + _BITS_SET[group.masks[songs] & group.masks[others]]
+        best = _closest(songs, others, shared, group, k)
+        yield pa.record_batch(
+            {
+                "id": group.ids[songs[best]],
+                "listeners": group.listeners[songs[best]],
+                "other_id": group.ids[others[best]],
+                "other_listeners": group.listeners[others[best]],
+                "shared": shared[best],
+            }
+        )
+
+
+def _counts(group: _Group) -> Iterator[tuple[np.ndarray, ...]]:
     """Ascending pairs of places with their common users; all pairs of a song come together."""
-    bits = len(other.ids).bit_length()
+    bits = len(group.ids).bit_length()
     # The counts of the last song so far, whose listeners may go on in the next chunk.
-    open_song, tally = 0, np.zeros(len(other.ids), dtype=np.int64)
+    open_song, tally = 0, np.zeros(len(group.ids), dtype=np.int64)
 
     def close() -> tuple[np.ndarray, ...]:
         others = np.flatnonzero(tally != 0)
         counts, tally[others] = tally[others], 0
         return np.full(len(others), open_song), others, counts
 
-    for songs, users in _in_chunks(own, other):
-        pairs = np.repeat((songs - open_song) << bits, other.sizes[users]) | other.heard_by(users)
+    for songs, users in _in_chunks(group):
+        pairs = np.repeat((songs - open_song) << bits, group.sizes[users]) | group.heard_by(users)
         last = (songs[-1] - open_song) << bits
         # Narrow numbers sort faster.
         pairs = pairs.astype(np.int32) if last + (1 << bits) < 2**31 else pairs
@@ -105,10 +146,10 @@ def _counts(own: _Group, other: _Group) -> Iterator[tuple[np.ndarray, ...]]:
     yield close()
 
 
-def _in_chunks(own: _Group, other: _Group) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The ``own`` audiences in parts that make about one chunk of pairs each."""
-    for songs, users in own.audiences():
-        for first, end in _chunks(other.sizes[users]):
+def _in_chunks(group: _Group) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The group's audiences in parts that make about one chunk of pairs each."""
+    for songs, users in group.audiences():
+        for first, end in _chunks(group.sizes[users]):
             yield songs[first:end], users[first:end]
 
 

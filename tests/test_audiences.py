@@ -1,15 +1,18 @@
 """Similar songs are exact, and what they shuffle follows the plays rather than their pairs."""
 
+from collections import Counter
 from fractions import Fraction
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from playmill.functions.kernels import overlaps
+from playmill.operators import audiences
 from playmill.operators.audiences import closest_songs
 from playmill.schemas import LOGGED_PLAYS
-from tests.support import frame, measured_tasks, rows_of
+from tests.support import frame, measured_tasks, rows_of, scattered_plays
 
 
 def by_brute_force(heard, k):
@@ -45,6 +48,44 @@ def test_heavy_and_light_listeners_add_up(spark, any_size):
     assert closest(spark, heard, 4) == by_brute_force(heard, 4)
 
 
+def test_repeated_unheard_and_nameless_plays_add_no_listener(spark, any_size):
+    heard, far = uneven_audiences(3), 2**62
+    cells = [(user - far, song + far) for user, song in np.argwhere(heard).tolist()]
+    plays = [(*cell, 1.0, 0) for cell in cells + cells[::2]]
+    plays += [(7, song, count, 0) for _, song in cells[::9] for count in (None, 0.0, -1.0)]
+    plays += [(None, song, 1.0, 0) for _, song in cells[::9]]
+    plays += [(user, None, 1.0, 0) for user, _ in cells[::9]]
+    found = closest_songs(frame(spark, plays, LOGGED_PLAYS), 4).drop("similarity")
+    wanted = [(song + far, rank, to + far, n) for song, rank, to, n in by_brute_force(heard, 4)]
+    assert sorted(rows_of(found)) == wanted
+
+
+def test_tiles_of_a_third_of_the_songs_take_four_copies_of_a_history(spark, monkeypatch):
+    received, kernel = spark.sparkContext.accumulator(0), overlaps.closest_in_tile
+
+    def counting_kernel(batches, **settings):
+        batches = list(batches)
+        columns = [column for batch in batches for column in batch.columns]
+        received.add(sum(len(each.flatten()) for each in columns if pa.types.is_list(each.type)))
+        assert sum(len(batch["song"].drop_null()) for batch in batches) <= 180 / 3
+        return kernel(batches, **settings)
+
+    monkeypatch.setattr(audiences, "task_count", lambda *_: 6)
+    monkeypatch.setattr(audiences, "closest_in_tile", counting_kernel)
+    plays = scattered_plays(spark, users=200, songs=180, plays_per_user=40)
+    assert len(closest_songs(plays, 3).collect()) == 180 * 3
+    assert 0 < received.value <= 4 * plays.drop("listen_count").distinct().count()
+
+
+@pytest.mark.parametrize("least", [0, 3, 4, 8])
+def test_all_songs_meet_but_no_three_of_like_popularity(least):
+    side = audiences._prime_from(least)
+    tiles = [set(own) for own in zip(*overlaps.lines_through(np.arange(2 * side**2 + 1), side))]
+    assert set().union(*tiles) == set(range(side * (side + 1)))
+    assert all(own & other for own, other in combinations(tiles, 2))
+    assert max(Counter(tile for own in tiles[:side] for tile in own).values()) == 2
+
+
 @pytest.mark.parametrize("chunk", [1, 50, 1_000, 10**6])
 @pytest.mark.parametrize("k", [1, 5, 300])
 def test_a_tile_is_exact_in_chunks_of_any_size(monkeypatch, chunk, k):
