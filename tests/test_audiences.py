@@ -43,6 +43,20 @@ def test_long_histories_are_counted_without_shuffling_their_pairs(spark):
     assert totals["shuffleWriteRecords"] < 20 * heard.sum()
 
 
+def test_plays_are_shuffled_as_histories_rather_than_one_by_one(spark, monkeypatch):
+    monkeypatch.setattr(audiences, "task_count", lambda *_: 6)
+    plays = scattered_plays(spark, users=400, songs=300, plays_per_user=150).coalesce(2)
+    with measured_tasks(spark) as totals:
+        assert len(closest_songs(plays, 3).collect()) == 300 * 3
+    assert totals["shuffleWriteRecords"] < 400 * 150 / 2
+
+
+def test_many_songs_make_a_user_heavy_but_many_repeats_do_not(spark):
+    plays = [(user, 0, 1.0, 0) for user in range(20) for _ in range(100)]
+    plays += [(20, song, 1.0, 0) for song in range(50)]
+    assert (20, 2) in rows_of(audiences._heavy_users(frame(spark, plays, LOGGED_PLAYS)))
+
+
 def test_heavy_and_light_listeners_add_up(spark, any_size):
     heard = uneven_audiences(2)
     assert closest(spark, heard, 4) == by_brute_force(heard, 4)
