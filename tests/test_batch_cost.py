@@ -9,8 +9,9 @@ from playmill.schemas import LOGGED_PLAYS, MESSAGES
 from playmill.sources.inputs import Inputs
 from playmill.sources.tables import Table
 from playmill.sources.topics import FolderTopic
-from playmill.streaming.consumers import start_scoring
+from playmill.streaming.consumers import start_scoring, start_with_rejects
 from playmill.streaming.learning import start_fresh_lists
+from playmill.streaming.runner import CATCH_UP
 from tests.support import arrow_table, assert_same_rows, at, frame, write_tables
 
 BATCHES = 30
@@ -55,3 +56,31 @@ def test_later_batches_read_neither_the_model_nor_a_stored_table(spark, tmp_path
         scored, lists = [consumer.stop() for consumer in consumers]
     assert scored.where(F.col("prediction") == F.col("newsongid")).count() == BATCHES
     assert tuple(lists.first()) == (1, 1, 99 - BATCHES, 99.0 - BATCHES)
+
+
+def test_a_batch_is_read_once_and_before_the_writes_of_its_plays(
+    spark, tmp_path, output, monkeypatch
+):
+    # Made up for the test: a play, its resend and three malformed messages.
+    values = ["1,7,1.0,0", "1,7,1.0,0", None, "", "1,7"]
+    messages = [(number, None, value, at(0), at(0)) for number, value in enumerate(values)]
+    topic = Inputs(spark, write_tables(tmp_path / "in", play_messages=messages)).topic()
+    reads, subscribe, seen = spark.sparkContext.accumulator(0), FolderTopic.subscribe, []
+
+    @F.udf("bigint")
+    def counted(msg_id):
+        reads.add(1)
+        return msg_id
+
+    def counted_subscribe(*arguments):
+        return subscribe(*arguments).withColumn("msg_id", counted.asNondeterministic()("msg_id"))
+
+    def write_plays(plays, number):
+        seen.append((reads.value, plays.count()))
+
+    monkeypatch.setattr(FolderTopic, "subscribe", counted_subscribe)
+    rejects = Table(spark, f"{output}/rejects")
+    consumer = start_with_rejects(topic, output, CATCH_UP, write_plays, rejects.read)
+    assert consumer.wait().count() == 3
+    assert seen == [(len(messages), 2)]
+    assert reads.value == len(messages)
