@@ -107,7 +107,7 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 @contextmanager
 def measured_tasks(spark: SparkSession) -> Iterator[Counter]:
-    """After the block, what the tasks of its jobs shuffled and returned, by Spark's names."""
+    """After the block, what its jobs' tasks read, shuffled and returned, by Spark's names."""
     context, group, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -120,7 +120,7 @@ def measured_tasks(spark: SparkSession) -> Iterator[Counter]:
     for number in {number for job in jobs for number in job.stageIds}:
         if tracker.getStageInfo(number):
             stage = context._jsc.sc().statusStore().lastStageAttempt(number)
-            for name in ("shuffleWriteRecords", "shuffleWriteBytes", "resultSize"):
+            for name in ("inputRecords", "shuffleWriteRecords", "shuffleWriteBytes", "resultSize"):
                 totals[name] += getattr(stage, name)()
 
 

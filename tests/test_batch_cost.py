@@ -2,19 +2,31 @@
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from playmill.operators.scoring import BatchScorer
-from playmill.schemas import LOGGED_PLAYS, MESSAGES
+from playmill.schemas import LOGGED_PLAYS, MESSAGES, SONG, USER
 from playmill.sources.inputs import Inputs
 from playmill.sources.tables import Table
 from playmill.sources.topics import FolderTopic
-from playmill.streaming.consumers import start_scoring, start_with_rejects
+from playmill.streaming.consumers import PlayLog, start_scoring, start_with_rejects
 from playmill.streaming.learning import start_fresh_lists
 from playmill.streaming.runner import CATCH_UP
-from tests.support import arrow_table, assert_same_rows, at, frame, write_tables
+from tests.support import (
+    Stopped,
+    arrow_table,
+    assert_same_rows,
+    at,
+    frame,
+    measured_tasks,
+    rows_of,
+    stopping_before_commit,
+    write_tables,
+)
 
 BATCHES = 30
+ODD_PLAYS = [(1, 7, 2.0, 0), (1, 7, 2.0, 0), (None, 7, -1.0, 1), (1, None, None, None)]
 
 
 def write_model(folder, weight):
@@ -84,3 +96,42 @@ def test_a_batch_is_read_once_and_before_the_writes_of_its_plays(
     assert consumer.wait().count() == 3
     assert seen == [(len(messages), 2)]
     assert reads.value == len(messages)
+
+
+@pytest.mark.parametrize("plays", [ODD_PLAYS, []], ids=["odd", "empty"])
+def test_the_size_of_a_log_takes_no_pass_of_its_own(spark, tmp_path, output, plays):
+    earlier = Inputs(spark, write_tables(tmp_path / "in", stream_plays=plays)).log()
+    log = PlayLog(spark, output)
+    with measured_tasks(spark) as totals:
+        log.append(earlier, 0)
+    assert rows_of(log.size.read()) == [(len(plays), len(plays))]
+    assert totals["inputRecords"] == len(plays)
+
+
+@pytest.mark.parametrize("table", ["log", "log_size"])
+def test_a_stopped_and_repeated_write_is_counted_once(spark, output, table):
+    plays = frame(spark, ODD_PLAYS, LOGGED_PLAYS)
+    PlayLog(spark, output, SONG, USER).append(plays.limit(1), 0)
+    with stopping_before_commit(table), pytest.raises(Stopped):
+        PlayLog(spark, output, SONG, USER).append(plays, 1)
+    log = PlayLog(spark, output, SONG, USER)
+    for _ in range(2):
+        log.append(plays, 1)
+    assert log.plays.read().count() == 5
+    assert rows_of(log.size.read()) == [(5, 4)]
+    assert rows_of(log.totals[SONG].read()) == [(7, 3, 5.0), (None, 1, None)]
+    assert rows_of(log.totals[USER].read()) == [(1, 3, 6.0), (None, 1, -1.0)]
+
+
+@pytest.mark.parametrize(("value", "added"), [("1,7,1.0,0", 2), (None, 0)])
+def test_a_scored_batch_adds_its_plays_to_the_size(spark, tmp_path, output, any_size, value, added):
+    tables = {
+        "play_messages": [(number, None, value, at(0), at(0)) for number in range(2)],
+        "stream_plays": ODD_PLAYS,
+        "user_factors": [(1, [2.0])],
+        "song_factors": [(7, [3.0])],
+    }
+    inputs = Inputs(spark, write_tables(tmp_path / "in", **tables))
+    scored = start_scoring(inputs.topic(), inputs.model, inputs.log(), output, CATCH_UP).wait()
+    assert scored.count() == added
+    assert rows_of(PlayLog(spark, output).size.read()) == [(len(ODD_PLAYS) + added, added)]
